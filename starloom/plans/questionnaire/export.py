@@ -1,0 +1,25 @@
+"""Landing the form's CSV export."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
+
+from starloom.sources.csv_files import read_csv
+from starloom.sources.layout import GENDER, RESPONSES, SENT
+from starloom.sources.warehouse import Warehouse
+
+LAYER = "landing/questionnaire"
+LANDED = f"{LAYER}/{RESPONSES.name}"
+
+# The columns that the form tool titles differently.
+EXPORT_TITLES = {SENT: "Timestamp", GENDER: "Genere"}
+EXPORT_SCHEMA = StructType(
+    [StructField(EXPORT_TITLES.get(field.name, field.name), field.dataType) for field in RESPONSES.schema]
+)
+
+
+def load_questionnaire_export(warehouse: Warehouse, export_dir: str) -> DataFrame:
+    """Reset the questionnaire's landing layer to the exported responses, with no value changed."""
+    responses = read_csv(warehouse.spark, export_dir, EXPORT_SCHEMA).toDF(*RESPONSES.schema.names)
+    with warehouse.load() as load:
+        load.empty(LAYER)
+        return load.replace(LANDED, responses)
