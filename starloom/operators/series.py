@@ -33,19 +33,31 @@ def missing_periods(rows: DataFrame, series: Sequence[str], period: str) -> Data
     return gaps.where(F.col("n_periods") > 0)
 
 
-def linear_trends(cells: DataFrame, series: Sequence[str], period: str, value: str) -> DataFrame:
-    """Each series' least-squares `slope`, `n_periods`, `last_period`, and the `forecast` for the next."""
-    slope = F.regr_slope(value, period)
-    ahead = F.max(period) + 1.0 - F.avg(period)
-    return (
-        cells.where(F.isnotnull(value))
+def linear_trends(cells: DataFrame, series: Sequence[str], period: str, count: str) -> DataFrame:
+    """Each series' `n_periods`, `last_period`, least-squares `slope` and `forecast` for the next period.
+
+    The sums are whole numbers and are kept exact up to the final division, so a small forecast is not
+    lost between large counts, and the result doesn't depend on the order of the rows.
+    """
+    x = F.col(period).cast("decimal(10,0)")
+    terms = {"x": x, "y": F.col(count).cast("decimal(20,0)"), "xx": x * x, "xy": x * F.col(count)}
+    sums = [F.sum(term).alias(f"_{name}") for name, term in terms.items()]
+    totals = (
+        cells.where(F.isnotnull(count))
         .groupBy(*series)
-        .agg(
-            F.count("*").alias("n_periods"),
-            F.max(period).alias("last_period"),
-            slope.alias("slope"),
-            (F.avg(value) + slope * ahead).alias("forecast"),
-        )
+        .agg(F.count("*").alias("n_periods"), F.max(period).alias("last_period"), *sums)
+    )
+    n, sum_x, sum_y, sum_xx, sum_xy = map(F.col, ("n_periods", "_x", "_y", "_xx", "_xy"))
+    spread, rise = n * sum_xx - sum_x * sum_x, n * sum_xy - sum_x * sum_y
+    ahead = n * (F.col("last_period").cast("bigint") + 1) - sum_x
+    exact = F.try_add(F.try_multiply(sum_y, spread), F.try_multiply(rise, ahead))
+    scaled_forecast = F.coalesce(exact.cast("double"), sum_y.cast("double") * spread + rise.cast("double") * ahead)
+    return totals.select(
+        *series,
+        "n_periods",
+        "last_period",
+        F.try_divide(rise.cast("double"), spread).alias("slope"),
+        F.try_divide(scaled_forecast, n * spread).alias("forecast"),
     )
 
 

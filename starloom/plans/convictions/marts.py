@@ -9,7 +9,7 @@ from starloom.operators.facts import Star, role, strict_fact
 from starloom.operators.integrity import require_none
 from starloom.operators.joins import keep_listed
 from starloom.operators.reconciliation import reconcile_counts
-from starloom.plans.stars import replace_dimensions, store_fact, stored_members
+from starloom.plans.stars import replace_dimensions, store_fact
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     ABROAD,
@@ -138,10 +138,9 @@ def conviction_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: s
         "eta_condannato": OFFENDER_AGES,
     }
     feeds = [*dimension_feeds(landing.convictions, landing.calls), (landing.convictions_by_age, [OFFENDER_AGES])]
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.load() as load:
-        replace_dimensions(load, *feeds)
-    return list_members(listed, stored_members(warehouse, listed.values()))
+    with Warehouse(spark, warehouse_dir).load() as load:
+        members = list_members(listed, replace_dimensions(load, *feeds))
+    return members.select("dimension", "member_key", "label", "source_system", "load_timestamp")
 
 
 def _require_all_loaded(load: Load, star: Star, expected: DataFrame, fact: DataFrame) -> None:
