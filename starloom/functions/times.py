@@ -18,8 +18,8 @@ def start_of(day: date) -> Column:
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
-    """Microseconds from 1970 to a timestamp without a zone."""
-    return F.timestamp_diff("MICROSECOND", start_of(date(1970, 1, 1)), time)
+    """Microseconds from 1970 to a timestamp without a zone, which `timestamp_diff` would give the session's."""
+    return F.call_function("div", as_column(time) - start_of(date(1970, 1, 1)), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def time_then_number(time: ColumnOrName, number: ColumnOrName) -> Column:

@@ -22,7 +22,10 @@ def column_associations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     column has a single value.
     """
     pairs = list(combinations(sorted(columns), 2))
-    sides = [F.struct(F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for pair, (a, b) in enumerate(pairs)]
+    sides = [
+        F.struct(F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+        for pair, (a, b) in enumerate(pairs)
+    ]
     cells = (
         rows.groupBy(*columns)
         .count()
@@ -81,20 +84,23 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     mined through its distinct baskets, which Spark's FP-growth can't do. Sets grow by one item per
     step, each only by the items that follow it in a basket that holds it.
     """
-    tails = baskets.toDF("tail", "weight").withColumn("items", F.slice("tail", 1, 0))
+    baskets = baskets.toDF("tail", "weight")
+    singles = baskets.withColumn("item", F.explode("tail")).groupBy("item").agg(F.sum("weight").alias("support"))
+    # There are no more frequent items than the baskets' items in all, divided by `min_count`.
+    frequent = singles.where(F.col("support") >= min_count).agg(F.collect_list("item")).scalar()
+    tails = baskets.withColumns({"items": F.slice("tail", 1, 0), "tail": F.array_intersect("tail", frequent)})
     levels = []
-    while not levels or not levels[-1].isEmpty():
-        if levels:
-            tails = join_lookup(tails, levels[-1].select("items"), ["items"], "left_semi")
+    while not levels or not tails.where(F.size("tail") > 0).isEmpty():
         grown = tails.select("*", F.posexplode("tail").alias("position", "item")).select(
             F.array_append("items", F.col("item")).alias("items"),
             F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail"),
             "weight",
         )
-        tails = materialize(grown.groupBy("items", "tail").agg(F.sum("weight").alias("weight")))
-        support = tails.groupBy("items").agg(F.sum("weight").alias("support"))
-        levels.append(materialize(support.where(F.col("support") >= min_count)))
-    return union_all(levels)
+        merged = grown.groupBy("items", "tail").agg(F.sum("weight").alias("weight"))
+        support = merged.groupBy("items").agg(F.sum("weight").alias("support"))
+        tails = materialize(join_lookup(merged, support.where(F.col("support") >= min_count), ["items"]))
+        levels.append(tails.select("items", "support"))
+    return materialize(union_all(levels).distinct())
 
 
 def association_rules(baskets: DataFrame, min_support: Fraction, min_confidence: Fraction) -> DataFrame:

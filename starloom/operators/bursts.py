@@ -5,38 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.hashing import text_digest
 from starloom.functions.times import epoch_micros, time_then_number
 
 
 def bursts(events: DataFrame, alike_in: Sequence[str], time: str, row_id: str, gap_seconds: int) -> DataFrame:
     """One row per run of like events at most `gap_seconds` apart: `first_id`, `n_events`, `start`, `end`.
 
+    Events are alike if the text columns `alike_in` are equal, and those without a time are ignored.
     The events of one gap-long slot always belong together, so they are merged before the shuffle.
     However many events a group has, its window then holds one row per slot of the calendar at most.
     """
     gap = gap_seconds * 1_000_000
+    timed = events.select(text_digest(*alike_in).alias("group"), time, row_id, epoch_micros(time).alias("micros"))
     slots = (
-        events.withColumn("_precedence", time_then_number(time, row_id))
-        .groupBy(*alike_in, (epoch_micros(time) - F.pmod(epoch_micros(time), F.lit(gap))).alias("_slot"))
+        timed.withColumn("precedence", time_then_number(time, row_id))
+        .groupBy("group", (F.col("micros") - F.pmod("micros", F.lit(gap))).alias("slot"))
         .agg(
-            F.min_by(row_id, "_precedence").alias("first_id"),
+            F.min_by(row_id, "precedence").alias("first_id"),
             F.count(time).alias("n_events"),
             F.min(time).alias("start"),
             F.max(time).alias("end"),
         )
         .where(F.col("n_events") > 0)
-        .withColumn("_group", F.xxhash64(*alike_in))
     )
-    in_time = Window.partitionBy("_group", *alike_in).orderBy("_slot")
+    in_time = Window.partitionBy("group").orderBy("slot")
     pause = epoch_micros("start") - epoch_micros(F.lag("end").over(in_time))
-    numbered = slots.withColumn("_opens", pause > gap).withColumn("_burst", F.count_if("_opens").over(in_time))
+    numbered = slots.withColumn("opens", pause > gap).withColumn("burst", F.count_if("opens").over(in_time))
     return (
-        numbered.groupBy("_group", *alike_in, "_burst")
+        numbered.groupBy("group", "burst")
         .agg(
             F.min_by("first_id", "start").alias("first_id"),
             F.sum("n_events").alias("n_events"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
-        .select("first_id", "n_events", "start", "end")
+        .drop("group", "burst")
     )

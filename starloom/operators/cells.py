@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_then_number
-from starloom.operators.joins import fits_broadcast, join_lookup
+from starloom.operators.joins import join_lookup
+from starloom.runtime.sizes import fits_broadcast
 
 
 def window_per(*labels: str) -> WindowSpec:

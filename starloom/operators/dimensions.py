@@ -143,7 +143,7 @@ def track_members(known: DataFrame | None, rows: DataFrame, dimension: Dimension
         )
     )
     keyed = members.where(F.isnotnull(key))
-    added = number_rows(members.where(F.isnull(key)).drop(key), key, order_by=["first_seen", label])
+    added = number_rows(members.where(F.isnull(key)).drop(key), key, order_by=["first_seen", label], aggregated=True)
     return continue_keys(added, key, keyed).unionByName(keyed)
 
 
@@ -169,10 +169,10 @@ class _LabelPool:
         self.slots = {dimension: str(position) for position, dimension in enumerate(self.types)}
 
     def labels(self) -> DataFrame:
-        values = union_all(self._values(rows, fed) for rows, fed in self.feeds).distinct()
+        values = union_all(self._values(rows, fed).distinct() for rows, fed in self.feeds)
         ruled = [dimension for dimension in self.slots if dimension.members]
         if not ruled:
-            return values
+            return values.distinct()
         slot, value = F.col("slot"), F.col("label")
         labels = F.array(value)
         for dimension in ruled:
@@ -187,7 +187,7 @@ class _LabelPool:
             for dimension, kind in self.types.items()
             if kind != StringType()
         ]
-        numbered = number_rows(labels, "key", order_by=[*typed, "label"], within=["slot"])
+        numbered = number_rows(labels, "key", order_by=[*typed, "label"], within=["slot"], aggregated=True)
         return {
             dimension: numbered.where(slot == self.slots[dimension])
             .select("key", label.try_cast(kind))

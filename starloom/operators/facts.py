@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dimensions import UNKNOWN_KEY, Dimension, Members, real_members
 from starloom.operators.joins import join_lookup, translate
 from starloom.operators.numbering import number_rows
+from starloom.runtime.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -44,14 +45,15 @@ def role(
 class Star:
     """A fact table: its row id, one key per role, and the source columns it carries, by their new names.
 
-    Row ids start again at 1 for each group of `numbered_within`. `source_system` asks for audit columns.
+    With `split_by`, there is one fact for each value of that column, with its own row ids, and `table`
+    is the prefix of their names. `source_system` asks for audit columns.
     """
 
     table: str
     roles: Sequence[Role]
     carried: Mapping[str, str]
     row_id: str = "ids"
-    numbered_within: Sequence[str] = ()
+    split_by: str | None = None
     source_system: str | None = None
 
     @property
@@ -79,14 +81,17 @@ def attach_keys(
 
     A value must equal a member's label, and null equals none. For the dimensions in `spellings`, a
     table of `first_match` says instead which values stand for which key.
+
+    Small dimensions come first, so that fewer and narrower rows are shuffled for a large one.
     """
-    for each in roles:
-        dimension = each.dimension
-        if spellings and dimension in spellings:
-            rows = translate(rows, each.value, spellings[dimension], each.key, how)
+    spellings = spellings or {}
+    keyed = rows
+    for each in _small_first(roles, {**members, **spellings}):
+        if each.dimension in spellings:
+            keyed = translate(keyed, each.value, spellings[each.dimension], each.key, how)
         else:
-            rows = join_lookup(rows, _members_as(each, members), {each.label: each.value}, how)
-    return rows
+            keyed = join_lookup(keyed, _members_as(each, members), {each.label: each.value}, how)
+    return keyed.select(*rows.columns, *[each.key for each in roles])
 
 
 def attach_keys_or_unknown(
@@ -115,10 +120,14 @@ def bridge(rows: DataFrame, row_id: str, items: Column, dimension: Dimension, me
 
 
 def with_labels(fact: DataFrame, roles: Sequence[Role], members: Members) -> DataFrame:
-    """Add the label behind each role's key; null for the placeholder."""
-    for each in roles:
-        fact = join_lookup(fact, _members_as(each, members), [each.key], "left")
-    return fact
+    """Add the label behind each role's key; null for the placeholder.
+
+    Large dimensions come first, while the rows to shuffle hold nothing but keys.
+    """
+    labelled = fact
+    for each in reversed(_small_first(roles, members)):
+        labelled = join_lookup(labelled, _members_as(each, members), [each.key], "left")
+    return labelled.select(*fact.columns, *[each.label for each in roles])
 
 
 def fact_content(keyed: DataFrame, star: Star) -> DataFrame:
@@ -126,6 +135,10 @@ def fact_content(keyed: DataFrame, star: Star) -> DataFrame:
     return keyed.select(*star.keys, *star.carried).toDF(*star.content)
 
 
+def _small_first(roles: Sequence[Role], members: Members) -> list[Role]:
+    return sorted(roles, key=lambda each: not fits_broadcast(members[each.dimension]))
+
+
 def _members_as(used_by: Role, members: Members) -> DataFrame:
     dimension = used_by.dimension
     pairs = real_members(members[dimension], dimension).select(dimension.key, dimension.label)
@@ -133,4 +146,4 @@ def _members_as(used_by: Role, members: Members) -> DataFrame:
 
 
 def _numbered(keyed: DataFrame, star: Star) -> DataFrame:
-    return number_rows(fact_content(keyed, star), star.row_id, within=star.numbered_within)
+    return number_rows(fact_content(keyed, star), star.row_id, within=[star.split_by] if star.split_by else [])

@@ -56,13 +56,13 @@ def repeated_member_keys(members: Members) -> DataFrame:
 
 def orphans(*relations: ForeignKey) -> DataFrame:
     """Per `relation`, each child value without a parent (`orphan`) and the `n_rows` that hold it."""
-    unmatched = _key_usage(relations).where(F.col("parent_rows") == 0)
+    unmatched = key_usage(*relations).where(F.col("parent_rows") == 0)
     return unmatched.select("relation", "value", "child_rows").toDF("relation", "orphan", "n_rows")
 
 
 def broken_keys(*relations: ForeignKey) -> DataFrame:
     """The values that have no parent row, or more than one: foreign and unique keys in one pass."""
-    return _key_usage(relations).where(F.col("parent_rows") != 1)
+    return key_usage(*relations).where(F.col("parent_rows") != 1)
 
 
 def star_relations(fact: DataFrame, roles: Sequence[Role], members: Members) -> list[ForeignKey]:
@@ -78,24 +78,25 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}, for example: {[example.asDict() for example in examples]}")
 
 
-def _key_usage(relations: Sequence[ForeignKey]) -> DataFrame:
-    """How many child and parent rows hold each non-null value. Mixed types are compared as text."""
+def key_usage(*relations: ForeignKey) -> DataFrame:
+    """The `child_rows` and `parent_rows` of each `relation` and non-null `value`; as text if types are mixed."""
     children = [(each.child, each.name, each.column) for each in relations]
     parents = [(each.parent, each.name, each.key) for each in relations]
     types = {rows.schema[column].dataType.simpleString() for rows, _, column in children + parents}
     kind = types.pop() if len(types) == 1 else "string"
-    sides = stack_tables({"child": _values(children, kind), "parent": _values(parents, kind)}, "side")
-    is_child = F.col("side") == "child"
+    # Children are counted before they are pooled, which keeps each scan and its count in one compiled stage.
+    used = [values.groupBy("relation", "value").count() for values in _values(children, kind)]
     return (
-        sides.where(F.isnotnull("value"))
+        union_all([*used, union_all(_values(parents, kind))])
+        .where(F.isnotnull("value"))
         .groupBy("relation", "value")
-        .agg(F.count_if(is_child).alias("child_rows"), F.count_if(~is_child).alias("parent_rows"))
+        .agg(F.zeroifnull(F.sum("count")).alias("child_rows"), F.count_if(F.isnull("count")).alias("parent_rows"))
     )
 
 
-def _values(uses: Iterable[tuple[DataFrame, str, str]], kind: str) -> DataFrame:
+def _values(uses: Iterable[tuple[DataFrame, str, str]], kind: str) -> list[DataFrame]:
     """The (relation, value) pairs of several columns, with one scan per table."""
     tables: dict[DataFrame, dict] = {}
     for rows, relation, column in uses:
         tables.setdefault(rows, {})[relation] = F.col(column).cast(kind)
-    return union_all(stack_columns(rows, columns, "relation", "value") for rows, columns in tables.items())
+    return [stack_columns(rows, columns, "relation", "value") for rows, columns in tables.items()]

@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import ColumnOrName, as_column
 from starloom.operators.stacking import union_all
 from starloom.runtime.scratch import materialize
-
-BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the files behind `rows` is within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+from starloom.runtime.sizes import fits_broadcast
 
 
 def sized_for_join(lookup: DataFrame) -> DataFrame:

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from starloom.functions import ColumnOrName
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
+from starloom.runtime.sizes import tasks_for
 from starloom.sources.seeds import seed_table
 
 _ORIGIN, _BLOCK, _POSITION, _SHIFT = "_origin", "_block", "_position", "_shift"
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[ColumnOrName] = (),
+    within: Sequence[str] = (),
+    aggregated: bool = False,
 ) -> DataFrame:
     """Put a column in front that runs 1..N, separately for each group of `within`.
 
@@ -25,12 +30,16 @@ def number_rows(
 
     A group may be of any size, but `within` is meant for few groups, such as the tables or files of
     one load: one count per task and group is collected.
+
+    Spark may size the sorting tasks by their bytes only if the rows are `aggregated`. Otherwise there
+    can be a mass of copies, which compress so well that they would be merged back into one task.
     """
     columns = rows.columns
     if order_by:
         order = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in (*within, *order_by)]
-        # Ranges may also end between equal rows from different tasks, which splits a mass of copies.
-        ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order, _ORIGIN)
+        tasks = [] if aggregated else [tasks_for(rows)]
+        # Ranges may also end between equal rows from different tasks, which splits a mass of ties.
+        ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*tasks, *order, _ORIGIN)
         rows = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
     elif within:
         rows = rows.sortWithinPartitions(*within)
@@ -53,8 +62,8 @@ def _shifts(stored: DataFrame, within: Sequence[str]) -> DataFrame:
     return seed_table(stored.sparkSession, shifts, runs.drop("_size").schema)
 
 
-def rank_largest_first(rows: DataFrame, value: str, name: str) -> DataFrame:
+def rank_largest_first(totals: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger `value`, null being the largest, and sort by it."""
-    numbered = number_rows(rows, "_place", order_by=[F.desc_nulls_first(value)])
+    numbered = number_rows(totals, "_place", order_by=[F.desc_nulls_first(value)], aggregated=True)
     ranks = numbered.groupBy(value).agg(F.min("_place").alias(name))
     return join_lookup(numbered.drop("_place"), ranks, [value], null_safe=[value]).orderBy(name)

@@ -2,16 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.hashing import row_hash
+from starloom.runtime.sizes import shuffle_tasks
+
 COPIES_PER_CHUNK = 100_000
 
 
+def row_count(rows: DataFrame) -> Column:
+    """A table's number of rows, as a value for another query."""
+    return rows.agg(F.count("*")).scalar()
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row, with each table's number of rows in a column of the given name."""
     spark = next(iter(tables.values())).sparkSession
-    counts = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in tables.items()]
+    counts = [row_count(rows).alias(name) for name, rows in tables.items()]
     return spark.range(1, numPartitions=1).select(*counts)
 
 
@@ -22,6 +30,11 @@ def reconcile_counts(source: DataFrame, fact: DataFrame) -> DataFrame:
     return counts.withColumns({"balanced": F.col("source_rows") == fact_rows, "has_rows": fact_rows > 0})
 
 
+def checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes: equal for the same rows in any order, with no shuffle."""
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash(*rows.columns).cast("decimal(28,0)"))).first())
+
+
 def missing_rows(expected: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct expected rows that no stored row equals in `columns`, with how often (`n_rows`).
 
@@ -42,6 +55,5 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_CHUNK))))
     size = F.least(count - F.col("_done"), F.lit(COPIES_PER_CHUNK)).cast("int")
     # The number of tasks is stated because the chunks are tiny until they are expanded.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, *columns, "_done")
+    spread = chunks.repartition(shuffle_tasks(rows), *columns, "_done")
     return spread.select(*columns, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop("_copy")

@@ -41,4 +41,5 @@ def fit_logistic(
     weights = zip(indicators.vocabulary, model.coefficients.toArray().tolist())
     coefficients = [("intercept", None, model.intercept), *[(*term.split("=", 1), each) for term, each in weights]]
     probability = F.get(vector_to_array("probability"), 1).alias("probability")
-    return model.transform(encoded).select(*patterns.columns, probability), seed_table(spark, coefficients, _COEFFICIENTS)
+    scored = model.transform(encoded).select(*patterns.columns, probability)
+    return scored, seed_table(spark, coefficients, _COEFFICIENTS)

@@ -19,14 +19,21 @@ from starloom.runtime.scratch import materialize
 from starloom.sources.seeds import seed_table
 
 EXTRA_STARTS = 3
-MAX_STEPS = 200
+TRIAL_STEPS = 4
+MAX_STEPS = 500
+# A partition is settled once at most this share of the weight is nearer to another segment's mean.
+TOLERANCE = 0.005
 
 
 @dataclass
-class _Start:
-    """One run of Lloyd's algorithm. A row of zeros in `centres` is a segment without members."""
+class _Run:
+    """One run of Lloyd's algorithm: the partition by nearest of the `centres`, and its own `means`.
 
-    centres: np.ndarray
+    Both have one row per segment, all zeros if it has no members.
+    """
+
+    centres: np.ndarray | None
+    means: np.ndarray
     cost: float = float("inf")
     settled: bool = False
 
@@ -34,22 +41,22 @@ class _Start:
 def segment_patterns(patterns: DataFrame, columns: Sequence[str], weight: str, k: int, baseline: str) -> DataFrame:
     """Add a `segment` from 1 to `k` and the squared `distance` to its mean to distinct answer patterns.
 
-    Several starts share each pass over the patterns and the tightest result wins. One of them divides
+    Several starts share the first passes over the patterns, and the tightest goes on. One start divides
     by the commonest values of the `baseline` column, so the result is at least as tight as that.
     """
     answers = _ranked_answers(patterns, columns, weight)
     if not answers:
         return patterns.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
-    model = _Model(_encoded(patterns, columns, answers), weight, len(columns), len(answers), k)
+    passes = _Passes(_encoded(patterns, columns, answers), weight, len(columns), len(answers), k)
     first_code = next(code for code, (column, _) in enumerate(answers) if column == baseline)
     by_baseline = F.least(F.get("_codes", columns.index(baseline)) - first_code, F.lit(k - 1))
-    starts = [model.start_from(by_baseline), *model.starts_at_heaviest(EXTRA_STARTS)]
-    for _ in range(MAX_STEPS):
-        if not (moving := [start for start in starts if not start.settled]):
-            best = min(starts, key=lambda start: start.cost)
-            assigned = model.assign([best]).withColumn("segment", F.col("segment") + 1)
-            return assigned.select(*patterns.columns, "segment", "distance")
-        model.step(moving)
+    runs = [passes.start_from(by_baseline), *passes.start_from_heaviest(EXTRA_STARTS)]
+    for step in range(1, MAX_STEPS):
+        passes.step([run for run in runs if not run.settled])
+        if step >= TRIAL_STEPS or all(run.settled for run in runs):
+            runs = [min(runs, key=lambda run: run.cost)]
+            if runs[0].settled:
+                return passes.members(runs[0]).select(*patterns.columns, "segment", "distance")
     raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
@@ -70,67 +77,87 @@ def _encoded(patterns: DataFrame, columns: Sequence[str], answers: list[tuple[st
     return materialize(coded.select(*patterns.columns, as_array.alias("_codes")))
 
 
-class _Model:
+@dataclass(frozen=True)
+class _Passes:
     """The passes over the encoded patterns."""
 
-    def __init__(self, patterns: DataFrame, weight: str, n_columns: int, n_answers: int, k: int):
-        self.patterns, self.weight = patterns, weight
-        self.n_columns, self.n_answers, self.k = n_columns, n_answers, k
-
-    def start_from(self, segment: Column) -> _Start:
-        (counts,) = self._tally(self.patterns.withColumns({"start": F.lit(0), "segment": segment}), 1)
-        return _Start(self._means(counts))
-
-    def starts_at_heaviest(self, n_starts: int) -> list[_Start]:
-        heaviest = self.patterns.orderBy(F.desc(self.weight), "_codes").select("_codes").take(n_starts * self.k)
-        starts = [_Start(np.zeros((self.k, self.n_answers))) for _ in range(len(heaviest) // self.k)]
-        for position, pattern in enumerate(heaviest[: len(starts) * self.k]):
-            segment, start = divmod(position, len(starts))
-            starts[start].centres[segment, pattern["_codes"]] = 1.0
-        return starts
-
-    def assign(self, starts: Sequence[_Start]) -> DataFrame:
-        """For each pattern and `start`, the nearest `segment` (from 0) and the `distance` to it."""
-        far = 4.0 * self.n_columns
-        literal = [
-            [{"norm": float(centre @ centre) or far, "share": centre.tolist()} for centre in start.centres]
-            for start in starts
-        ]
-        centres = F.from_json(F.lit(json.dumps(literal)), "array<array<struct<norm: double, share: array<double>>>>")
-        distances = F.array(*[self._distance(segment) for segment in range(self.k)])
-        scored = self.patterns.select("*", F.posexplode(centres).alias("start", "_centres"))
-        nearest = F.array_min("_distances")
-        return scored.withColumn("_distances", distances).withColumns(
-            {
-                "segment": F.array_position("_distances", nearest).cast("int") - 1,
-                "distance": F.greatest(nearest, F.lit(0.0)),
-            }
-        )
-
-    def step(self, starts: Sequence[_Start]) -> None:
-        """Move every centre to the mean of its patterns; once none moves, fill an empty segment."""
-        for start, counts in zip(starts, self._tally(self.assign(starts), len(starts))):
-            means = self._means(counts)
-            unmoved = np.array_equal(means, start.centres)
-            start.centres, start.cost = means, float((counts * (1 - means)).sum())
-            empty = np.flatnonzero(~means.any(axis=1))
-            if unmoved and empty.size and start.cost > 0:
-                farthest = self.assign([start]).orderBy(F.desc("distance"), "_codes").select("_codes").first()
-                start.centres[empty[0], farthest["_codes"]] = 1.0
+    patterns: DataFrame
+    weight: str
+    n_columns: int
+    n_answers: int
+    k: int
+
+    def start_from(self, segment: Column) -> _Run:
+        divided = self.patterns.withColumns({"run": F.lit(0), "segment": segment, "moves": F.lit(False)})
+        counts, _ = self._tally(divided, 1)
+        return _Run(None, self._means(counts[0]))
+
+    def start_from_heaviest(self, n_runs: int) -> list[_Run]:
+        heaviest = self.patterns.orderBy(F.desc(self.weight), "_codes").select("_codes").take(n_runs * self.k)
+        runs = [_Run(None, np.zeros((self.k, self.n_answers))) for _ in range(len(heaviest) // self.k)]
+        for position, pattern in enumerate(heaviest[: len(runs) * self.k]):
+            segment, run = divmod(position, len(runs))
+            runs[run].means[segment, pattern["_codes"]] = 1.0
+        return runs
+
+    def step(self, runs: Sequence[_Run]) -> None:
+        """Move every pattern to its nearest mean, unless so few would move that the run is settled."""
+        nearest = F.expr(self._nearest("means"))
+        moved = self._with_runs(runs).withColumns({"segment": nearest, "moves": nearest != F.col("own")})
+        for run, counts, moving in zip(runs, *self._tally(moved, len(runs))):
+            empty = np.flatnonzero(~run.means.any(axis=1))
+            if run.centres is None or moving > TOLERANCE * counts.sum():
+                run.centres, run.means = run.means, self._means(counts)
+                run.cost = float((counts * (1 - run.means)).sum())
+            elif run.cost == 0 or not empty.size:
+                run.settled = True
             else:
-                start.settled = unmoved
-
-    def _distance(self, segment: int) -> Column:
-        shared = " + ".join(f"_centres[{segment}].share[_codes[{column}]]" for column in range(self.n_columns))
-        return F.expr(f"{self.n_columns} + _centres[{segment}].norm - 2 * ({shared})")
-
-    def _tally(self, assigned: DataFrame, n_starts: int) -> np.ndarray:
-        """The weight behind each start, segment and answer."""
-        answers = assigned.select("start", "segment", F.explode("_codes").alias("code"), self.weight)
-        counts = np.zeros((n_starts, self.k, self.n_answers), dtype=np.int64)
-        for start, segment, code, n in answers.groupBy("start", "segment", "code").sum(self.weight).collect():
-            counts[start, segment, code] = n
-        return counts
+                farthest = self.members(run).orderBy(F.desc("distance"), "_codes").select("_codes").first()
+                run.centres = None
+                run.means[empty[0], farthest["_codes"]] = 1.0
+
+    def members(self, run: _Run) -> DataFrame:
+        """The patterns with their `segment` and the `distance` to its mean."""
+        distance = F.greatest(F.expr(f"{self._distances('means')}[own]"), F.lit(0.0))
+        return self._with_runs([run]).withColumns({"segment": F.col("own") + 1, "distance": distance})
+
+    def _with_runs(self, runs: Sequence[_Run]) -> DataFrame:
+        """Each pattern once per `run`, with that run's points and the pattern's `own` segment in it."""
+
+        def points(rows: np.ndarray) -> list[dict]:
+            out_of_reach = 4.0 * self.n_columns
+            return [{"norm": float(row @ row) or out_of_reach, "share": row.tolist()} for row in rows]
+
+        values = [
+            {"centres": points(run.means if run.centres is None else run.centres), "means": points(run.means)}
+            for run in runs
+        ]
+        kind = "array<struct<norm: double, share: array<double>>>"
+        literal = F.from_json(F.lit(json.dumps(values)), f"array<struct<centres: {kind}, means: {kind}>>")
+        repeated = self.patterns.select("*", F.posexplode(literal).alias("run", "_points"))
+        return repeated.withColumn("own", F.expr(self._nearest("centres")))
+
+    def _distances(self, points: str) -> str:
+        """SQL for a pattern's squared distances. It has one 1 per column, so only those shares matter."""
+
+        def distance(point: str) -> str:
+            shared = " + ".join(f"{point}.share[_codes[{column}]]" for column in range(self.n_columns))
+            return f"{self.n_columns} + {point}.norm - 2 * ({shared})"
+
+        return "array({})".format(", ".join(distance(f"_points.{points}[{segment}]") for segment in range(self.k)))
+
+    def _nearest(self, points: str) -> str:
+        distances = self._distances(points)
+        return f"int(array_position({distances}, array_min({distances}))) - 1"
+
+    def _tally(self, assigned: DataFrame, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weight behind each run, segment and answer, and per run how much of it moves."""
+        answers = assigned.select("run", "segment", F.explode("_codes").alias("code"), "moves", self.weight)
+        counts, moving = np.zeros((n_runs, self.k, self.n_answers), dtype=np.int64), np.zeros(n_runs)
+        for run, segment, code, moves, n in answers.groupBy(answers.columns[:-1]).sum(self.weight).collect():
+            counts[run, segment, code] += n
+            moving[run] += n * moves
+        return counts, moving
 
     def _means(self, counts: np.ndarray) -> np.ndarray:
         sizes = counts.sum(axis=1, keepdims=True) // self.n_columns

@@ -25,7 +25,8 @@ def _pieces(names: DataFrame, count: int) -> DataFrame:
     length, part = F.col("length"), F.col("part")
     start, end = [F.floor(length * edge / count).cast("int") for edge in (part, part + 1)]
     parts = names.select("name", F.length("name").alias("length"), F.explode(F.lit([*range(count)])).alias("part"))
-    return parts.withColumns({"start": start, "width": end - start, "piece": F.substring("name", start + 1, end - start)})
+    piece = F.substring("name", start + 1, end - start)
+    return parts.withColumns({"start": start, "width": end - start, "piece": piece})
 
 
 def _probes(pieces: DataFrame, max_distance: int) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import all_present
 from starloom.operators.dimensions import NOT_NULL, Dimension, Feed, list_members, only, without
-from starloom.operators.facts import Star, role, strict_fact
+from starloom.operators.facts import Star, role
 from starloom.operators.integrity import require_none
 from starloom.operators.joins import keep_listed
 from starloom.operators.reconciliation import reconcile_counts
-from starloom.plans.stars import replace_dimensions, store_fact
+from starloom.plans.stars import load_strict_star, replace_dimensions
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     ABROAD,
@@ -68,9 +68,9 @@ BY_AGE_AND_REGION = Star(
 )
 
 
-def dimension_feeds(convictions: DataFrame, calls: DataFrame) -> list[Feed]:
+def dimension_feeds(landing: Landing) -> list[Feed]:
     """The years span the helpline calls too, so that both subjects can share a time axis."""
-    return [(convictions, [OFFENCES, SEXES, YEARS]), (calls, [YEARS, MACRO_AREAS])]
+    return [(landing.convictions, [OFFENCES, SEXES, YEARS]), (landing.calls, [YEARS, MACRO_AREAS])]
 
 
 def country_members(spark: SparkSession) -> DataFrame:
@@ -86,20 +86,18 @@ def is_country() -> Column:
     return F.col(TERRITORY).isin(ITALY, ABROAD)
 
 
-def load_convictions(load: Load, convictions: DataFrame, calls: DataFrame) -> DataFrame:
+def load_convictions(load: Load, landing: Landing) -> DataFrame:
     """Store the country-level star, check it against its source and return the stored fact."""
-    members = replace_dimensions(load, *dimension_feeds(convictions, calls))
-    members[COUNTRIES] = load.create_if_absent(COUNTRIES.table, country_members(load.spark))
-    fact = store_fact(load, BY_COUNTRY, strict_fact(convictions, BY_COUNTRY, members), members)
-    _require_all_loaded(load, BY_COUNTRY, convictions.where(is_country() & is_detail()), fact)
+    load.create_if_absent(COUNTRIES.table, country_members(load.spark))
+    fact = load_strict_star(load, BY_COUNTRY, landing.convictions, *dimension_feeds(landing))
+    _require_all_loaded(load, BY_COUNTRY, landing.convictions.where(is_country() & is_detail()), fact)
     return fact
 
 
 def mart_convictions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the star of convictions by country, offence, sex and year."""
-    landing = Landing(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load() as load:
-        return load_convictions(load, landing.convictions, landing.calls)
+        return load_convictions(load, Landing(spark, source_dir))
 
 
 def mart_convictions_all_territories(
@@ -108,9 +106,9 @@ def mart_convictions_all_territories(
     """Load the conviction fact that has no territory key and so keeps the rows of every level."""
     landing = Landing(spark, source_dir)
     convictions = landing.convictions
+    feeds = [(convictions, [OFFENCES, SEXES, YEARS]), (landing.calls, [YEARS])]
     with Warehouse(spark, warehouse_dir).load() as load:
-        members = replace_dimensions(load, (convictions, [OFFENCES, SEXES, YEARS]), (landing.calls, [YEARS]))
-        fact = store_fact(load, ALL_TERRITORIES, strict_fact(convictions, ALL_TERRITORIES, members), members)
+        fact = load_strict_star(load, ALL_TERRITORIES, convictions, *feeds)
         _require_all_loaded(load, ALL_TERRITORIES, convictions.where(is_detail()), fact)
         return fact
 
@@ -122,9 +120,9 @@ def mart_convictions_by_age_region(
     landing = Landing(spark, source_dir)
     convictions = landing.convictions_by_age
     regional = keep_listed(convictions, TERRITORY, landing.territories, REGION)
+    feeds = [(regional, [_AGE_REGIONS]), (convictions, _AGE_LABELS)]
     with Warehouse(spark, warehouse_dir).load() as load:
-        members = replace_dimensions(load, (regional, [_AGE_REGIONS]), (convictions, _AGE_LABELS))
-        return store_fact(load, BY_AGE_AND_REGION, strict_fact(convictions, BY_AGE_AND_REGION, members), members)
+        return load_strict_star(load, BY_AGE_AND_REGION, convictions, *feeds)
 
 
 def conviction_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -137,7 +135,7 @@ def conviction_dimensions(spark: SparkSession, source_dir: str, warehouse_dir: s
         "sesso": SEXES,
         "eta_condannato": OFFENDER_AGES,
     }
-    feeds = [*dimension_feeds(landing.convictions, landing.calls), (landing.convictions_by_age, [OFFENDER_AGES])]
+    feeds = [*dimension_feeds(landing), (landing.convictions_by_age, [OFFENDER_AGES])]
     with Warehouse(spark, warehouse_dir).load() as load:
         members = list_members(listed, replace_dimensions(load, *feeds))
     return members.select("dimension", "member_key", "label", "source_system", "load_timestamp")

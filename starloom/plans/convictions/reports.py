@@ -54,7 +54,7 @@ def conviction_star_report(spark: SparkSession, source_dir: str, warehouse_dir:
     """Load the conviction star and report its totals by offence and year, largest first."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        load_convictions(load, landing.convictions, landing.calls)
+        load_convictions(load, landing)
     return totals_by_offence_and_year(warehouse)
 
 
@@ -71,7 +71,7 @@ def conviction_control_totals(
     """Load the conviction star and set the source's control totals beside those of the stored fact."""
     landing = Landing(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load() as load:
-        fact = load_convictions(load, landing.convictions, landing.calls)
+        fact = load_convictions(load, landing)
     stored = fact.agg(F.struct(F.count("*").alias("fact_rows"), F.sum(CONVICTED).alias("fact_total")))
     source = landing.convictions.agg(
         F.count("*").alias("source_rows"),

@@ -10,7 +10,7 @@ from starloom.operators.facts import Star, attach_keys, fact_content, role, stri
 from starloom.operators.hierarchy import level_spellings
 from starloom.operators.integrity import require_none
 from starloom.operators.joins import first_match, join_lookup
-from starloom.operators.reconciliation import missing_rows, reconcile_counts, repeat_rows
+from starloom.operators.reconciliation import checksum, missing_rows, reconcile_counts, repeat_rows
 from starloom.plans.crime import REPORTED
 from starloom.plans.helpline.marts import REGIONS, SEXES, YEARS, region_feed
 from starloom.plans.stars import absent, read_star, replace_dimensions, store_fact, stored_members
@@ -46,7 +46,7 @@ _LABELLED = [REGION, INDICATOR, REPORTED_OFFENCE, SEX, AGE, YEAR, REPORTED]
 
 def missing_shared_feeds(tables: Tables, landing: Landing) -> list[Feed]:
     """The feeds of those region, sex and year dimensions that no helpline load has stored yet."""
-    regional_calls, regions = region_feed(landing.calls, landing.territories)
+    regional_calls, regions = region_feed(landing)
     return [(regional_calls, absent(tables, regions)), (landing.victims, absent(tables, [SEXES, YEARS]))]
 
 
@@ -83,6 +83,7 @@ def store_report_star(load: Load, reports: DataFrame, landing: Landing) -> DataF
 
     Totals over the sexes are left out. Provinces and their regions both stay, under the region's key.
     """
+    load.drop(REPORTS.table)
     replace_dimensions(load, (reports, OWN_DIMENSIONS), *missing_shared_feeds(load, landing))
     members = stored_members(load, REPORTS.dimensions)
     spellings = report_spellings(members, landing.territories)
@@ -91,17 +92,24 @@ def store_report_star(load: Load, reports: DataFrame, landing: Landing) -> DataF
 
 
 def load_crime_reports(load: Load, landing: Landing) -> DataFrame:
-    """Store the star, record its row counts, and fail if a report that should be in it is not."""
+    """Store the star, record its row counts, and fail if a report that should be in it is not.
+
+    The expected rows are worked out afresh by routing the source. They are compared with the stored
+    ones row by row, which shuffles both, only if their checksums differ.
+    """
     reports = landing.crime_reports
     fact = store_report_star(load, reports, landing)
     members = stored_members(load, REPORTS.dimensions)
     accepted = route_reports(reports, members, landing.territories).where(F.col("outcome") == LOADED)
     expected = fact_content(attach_keys(accepted, [role(each) for each in OWN_DIMENSIONS], members), REPORTS)
-    run_together(
+    expected_sum, stored_sum, _ = run_together(
         load.spark,
-        lambda: require_none(missing_rows(expected, fact, REPORTS.content), f"{REPORTS.table} lacks rows"),
+        lambda: checksum(expected),
+        lambda: checksum(fact.select(*REPORTS.content)),
         lambda: load.replace(ROW_COUNTS, reconcile_counts(reports, fact).drop("balanced")),
     )
+    if expected_sum != stored_sum:
+        require_none(missing_rows(expected, fact, REPORTS.content), f"{REPORTS.table} lacks rows")
     return fact
 
 

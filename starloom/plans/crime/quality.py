@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.hashing import row_hash
 from starloom.functions.predicates import all_present
 from starloom.functions.text import fold_upper
 from starloom.operators.cells import current_cells
@@ -41,12 +42,10 @@ def approx_distinct_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each row enters one year's sketches only; the overall figures come from merging those.
     """
-    # The hash skips nulls, so the flags keep apart series whose nulls lie in different labels.
-    series = F.xxhash64(*SERIES, *map(F.isnull, SERIES))
     offence = F.when(F.isnotnull(REPORTED_OFFENCE), F.xxhash64(REPORTED_OFFENCE))
     yearly = (
         Landing(spark, source_dir)
-        .crime_reports.select(YEAR, series.alias("series"), offence.alias("offences"))
+        .crime_reports.select(YEAR, row_hash(*SERIES).alias("series"), offence.alias("offences"))
         .groupBy(YEAR)
         .agg(
             F.count("*").alias("n_rows"),

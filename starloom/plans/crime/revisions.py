@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import start_of
-from starloom.operators.cells import cell_changes, cell_history, current_cells, merge_cells
+from starloom.operators.cells import cell_changes, cell_history, current_cells, merge_cells, versions_at
 from starloom.operators.dimensions import Dimension, track_members
 from starloom.operators.integrity import repeated_keys, require_none
 from starloom.operators.stacking import stack_columns
@@ -83,3 +83,25 @@ def crime_reports_revision_history(
 def crime_reports_snapshot_diff(spark: SparkSession, source_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
     """List the cells that were added or revised from a day on."""
     return cell_changes(Landing(spark, source_dir).crime_reports, CELL, VALUE, IMPORTED, start_of(since))
+
+
+def crime_reports_as_of(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Quote every cell as it stood at the start of a day, from the stored history, which is built if absent."""
+    versions = cell_history(Landing(spark, source_dir).crime_reports, CELL, VALUE, IMPORTED)
+    with Warehouse(spark, warehouse_dir).load() as load:
+        history = load.create_if_absent(REPORT_VERSIONS, versions)
+    revised_since = F.isnotnull("valid_to").alias("revised_since")
+    return versions_at(history, start_of(day)).select(*CELL, "version_no", VALUE, revised_since)
+
+
+def crime_report_imports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what each import changed: new cells, those of them later than the following year, and revisions."""
+    versions = cell_history(Landing(spark, source_dir).crime_reports, CELL, VALUE, IMPORTED)
+    is_new = F.col("version_no") == 1
+    return versions.groupBy(F.col("valid_from").alias(IMPORTED)).agg(
+        F.count_if(is_new).alias("n_new"),
+        F.count_if(is_new & (F.col(YEAR) < F.year("valid_from") - 1)).alias("n_late"),
+        F.count_if(~is_new).alias("n_revised"),
+    )

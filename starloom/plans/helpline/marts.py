@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import Dimension, Feed
-from starloom.operators.facts import Star, attach_keys, role, strict_fact
+from starloom.operators.facts import Star, attach_keys, role
 from starloom.operators.integrity import broken_keys, require_none, star_relations
 from starloom.operators.joins import keep_listed
-from starloom.plans.stars import absent, keys_and_labels, read_star, replace_dimensions, store_fact, stored_members
+from starloom.plans.stars import absent, keys_and_labels, load_strict_star, read_star, replace_dimensions
 from starloom.sources.landing import Landing
 from starloom.sources.layout import REASON, REGION, SEX, TERRITORY, VALUE, YEAR
 from starloom.sources.warehouse import Load, Warehouse
@@ -40,29 +40,27 @@ CALLS = Star(
 )
 
 
-def region_feed(calls: DataFrame, territories: DataFrame) -> Feed:
+def region_feed(landing: Landing) -> Feed:
     """The region dimension holds the listed regions that the calls name exactly."""
-    return keep_listed(calls, TERRITORY, territories, REGION), [REGIONS]
+    return keep_listed(landing.calls, TERRITORY, landing.territories, REGION), [REGIONS]
 
 
-def load_victims(load: Load, victims: DataFrame) -> DataFrame:
+def load_victims(load: Load, landing: Landing) -> DataFrame:
     """Store the victims' star, with totals and every territory level, and return the stored fact."""
-    members = replace_dimensions(load, (victims, VICTIMS.dimensions))
-    return store_fact(load, VICTIMS, strict_fact(victims, VICTIMS, members), members)
+    return load_strict_star(load, VICTIMS, landing.victims, (landing.victims, VICTIMS.dimensions))
 
 
-def load_calls(load: Load, calls: DataFrame, victims: DataFrame, territories: DataFrame) -> DataFrame:
+def load_calls(load: Load, landing: Landing) -> DataFrame:
     """Store the regional call fact on the victims' dimensions, which are built only if absent."""
-    replace_dimensions(load, region_feed(calls, territories), (victims, absent(load, [SEXES, REASONS, YEARS])))
-    members = stored_members(load, CALLS.dimensions)
-    return store_fact(load, CALLS, strict_fact(calls, CALLS, members), members)
+    shared_feed = (landing.victims, absent(load, [SEXES, REASONS, YEARS]))
+    return load_strict_star(load, CALLS, landing.calls, region_feed(landing), shared_feed)
 
 
 def mart_victims(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the star of victims' calls by territory, sex, reason and year."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        load_victims(load, Landing(spark, source_dir).victims)
+        load_victims(load, Landing(spark, source_dir))
     return read_star(warehouse, VICTIMS).select("ids", *keys_and_labels(VICTIMS), CALLED)
 
 
@@ -70,7 +68,7 @@ def mart_calls(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     """Load the audited fact of helpline calls by region, sex, reason and year."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        load_calls(load, landing.calls, landing.victims, landing.territories)
+        load_calls(load, landing)
     return read_star(warehouse, CALLS).select(
         "ids", *keys_and_labels(CALLS), CALLED, "load_timestamp", "source_system"
     )
@@ -85,7 +83,7 @@ def territory_seed_load(spark: SparkSession, source_dir: str, warehouse_dir: str
     landing = Landing(spark, source_dir)
     in_region = [role(REGIONS, REGION)]
     with Warehouse(spark, warehouse_dir).load() as load:
-        members = replace_dimensions(load, region_feed(landing.calls, landing.territories))
+        members = replace_dimensions(load, region_feed(landing))
         linked = attach_keys(landing.territories, in_region, members, "left").select(
             "ids_provincia",
             "sigla_territorio",

@@ -1,23 +1,16 @@
-"""Landing extracts: clean exports as a whole, and raw conviction files line by line with a quarantine."""
+"""Landing raw conviction extracts line by line, with a quarantine for the lines that don't fit."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.csv_files import read_csv
 from starloom.sources.landing import Landing
-from starloom.sources.layout import CONVICTIONS, EXTRACT_LINES, LandingTable
+from starloom.sources.layout import CONVICTIONS, EXTRACT_LINES
 from starloom.sources.lines import OK, parse_lines, read_lines
 from starloom.sources.warehouse import Warehouse
 
 FILE, LINE_NO, LINE = EXTRACT_LINES.schema.names
-LANDED = "landing/extracts/lt_estratti"
-QUARANTINE = "landing/extracts/et_estratti"
-
-
-def load_csv_export(warehouse: Warehouse, table: LandingTable, location: str) -> DataFrame:
-    """Replace a statistical landing table by its CSV export. One row that doesn't fit fails the load."""
-    with warehouse.load() as load:
-        return load.replace(f"landing/statistics/{table.name}", read_csv(load.spark, location, table.schema))
+LANDED = f"{EXTRACT_LINES.layer}/lt_estratti"
+QUARANTINE = f"{EXTRACT_LINES.layer}/et_estratti"
 
 
 def parse_extracts(lines: DataFrame) -> DataFrame:

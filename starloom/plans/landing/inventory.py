@@ -24,8 +24,9 @@ from starloom.sources.layout import (
 
 def statistical_labels(landing: Landing, *labels: str) -> DataFrame:
     """The `n_rows` of each `table_name` and combination of labels, over all statistical tables."""
-    tables = {table.name: landing.read(table).select(*labels) for table in STATISTICAL_TABLES}
-    return stack_tables(tables, "table_name").groupBy("table_name", *labels).agg(F.count("*").alias("n_rows"))
+    n_rows = F.count("*").alias("n_rows")
+    tables = {table.name: landing.read(table).groupBy(*labels).agg(n_rows) for table in STATISTICAL_TABLES}
+    return stack_tables(tables, "table_name")
 
 
 def landing_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:

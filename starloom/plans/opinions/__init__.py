@@ -1,7 +1 @@
 """Public opinion on gender roles and violence: seven extracts, stacked in one landing table."""
-
-EXTRACT = "tavola"
-FREQUENCY = "frequenza"
-STATEMENT = "voce"
-DEGREE = "grado"
-STATUS = "stato_dell_osservazione"

@@ -6,13 +6,24 @@ from pyspark.sql import functions as F
 from starloom.functions.predicates import all_present
 from starloom.operators.dimensions import Dimension, build_dimensions
 from starloom.operators.facts import Star, attach_keys, role, strict_fact, with_labels
+from starloom.operators.integrity import ForeignKey, orphans
 from starloom.operators.stacking import union_all
-from starloom.plans.opinions import DEGREE, EXTRACT, FREQUENCY, STATEMENT, STATUS
-from starloom.plans.opinions.extracts import EXTRACTS
 from starloom.plans.stars import replace_dimensions, require_sound_keys, stored_members
 from starloom.sources.landing import Landing
-from starloom.sources.layout import INDICATOR, SEX, TERRITORY, VALUE, YEAR
-from starloom.sources.warehouse import Load, Tables, Warehouse
+from starloom.sources.layout import (
+    DEGREE,
+    EXTRACT,
+    FREQUENCY,
+    INDICATOR,
+    SEX,
+    STATEMENT,
+    STATUS,
+    TERRITORY,
+    VALUE,
+    YEAR,
+)
+from starloom.sources.opinion_extracts import EXTRACTS
+from starloom.sources.warehouse import Load, Warehouse
 
 ANCHOR = "accettabilita_stereotipi"
 
@@ -22,12 +33,11 @@ TERRITORIES = Dimension(f"{LAYER}/dim_territorio", "ids_territorio", TERRITORY)
 SEXES = Dimension(f"{LAYER}/dim_sesso", "ids_sesso", SEX)
 WAVES = Dimension(f"{LAYER}/dim_time", "ids_time", YEAR)
 
-# The layout that all the facts share. Each one's table is named by this prefix and its extract.
 FACTS = Star(
     f"{LAYER}/fact_",
     [role(FREQUENCIES), role(TERRITORIES), role(SEXES), role(WAVES)],
     {name: name for name in (EXTRACT, INDICATOR, STATEMENT, DEGREE, VALUE, STATUS)},
-    numbered_within=[EXTRACT],
+    split_by=EXTRACT,
 )
 
 
@@ -35,16 +45,13 @@ def anchor_extract(opinions: DataFrame) -> DataFrame:
     return opinions.where(F.col(EXTRACT) == ANCHOR)
 
 
-def fact_tables(tables: Tables) -> list[str]:
-    return [name for name in tables.names(LAYER) if name.startswith(FACTS.table)]
-
-
-def load_opinions(load: Load, opinions: DataFrame, conformed: bool = False) -> DataFrame:
+def load_opinions(load: Load, landing: Landing, conformed: bool = False) -> DataFrame:
     """Rebuild the opinion layer and return its facts as stored, stacked.
 
     The dimensions come from the anchor extract, so the others lose the rows whose labels it lacks.
     With `conformed` they come from all extracts. The facts are keyed and written in one pass.
     """
+    opinions = landing.opinions
     load.empty(LAYER)
     members = replace_dimensions(load, (opinions if conformed else anchor_extract(opinions), FACTS.dimensions))
     built_on = [dimension.table for dimension in FACTS.dimensions]
@@ -57,7 +64,7 @@ def mart_opinions(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     """Load one fact per opinion extract, on four dimensions taken from the anchor extract."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        facts = load_opinions(load, Landing(spark, source_dir).opinions)
+        facts = load_opinions(load, Landing(spark, source_dir))
     return with_labels(facts, FACTS.roles, stored_members(warehouse, FACTS.dimensions)).select(
         EXTRACT,
         "ids",
@@ -79,9 +86,10 @@ def mart_opinions(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 def mart_opinions_conformed(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the opinion star on dimensions from all extracts, and count the rows that this recovers."""
-    opinions, warehouse = Landing(spark, source_dir).opinions, Warehouse(spark, warehouse_dir)
+    landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        facts = load_opinions(load, opinions, conformed=True)
+        facts = load_opinions(load, landing, conformed=True)
+    opinions = landing.opinions
     key_counts = facts.groupBy(EXTRACT, *FACTS.keys).agg(F.count("*").alias("fact_rows"))
     labelled = with_labels(key_counts, FACTS.roles, stored_members(warehouse, FACTS.dimensions))
     anchor_members = build_dimensions((anchor_extract(opinions), FACTS.dimensions))
@@ -91,3 +99,12 @@ def mart_opinions_conformed(spark: SparkSession, source_dir: str, warehouse_dir:
     counts = union_all([opinions.groupBy(EXTRACT).agg(F.count("*").alias("source_rows")), anchored]).fillna(0)
     totals = counts.groupBy(EXTRACT).agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
     return totals.withColumn("recovered_rows", F.col("fact_rows") - F.col("anchor_rows"))
+
+
+def opinion_lost_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the labels that the anchor extract lacks, and so the rows that the other facts lose to each."""
+    opinions = Landing(spark, source_dir).opinions
+    anchor = anchor_extract(opinions)
+    labels = [dimension.label for dimension in FACTS.dimensions]
+    lost = orphans(*[ForeignKey(label, opinions, label, anchor, label) for label in labels])
+    return lost.toDF("dimension", "label", "n_rows")

@@ -8,9 +8,23 @@ from pyspark.sql import functions as F
 from starloom.functions.predicates import all_present
 from starloom.operators.cells import side_by_side, window_per
 from starloom.operators.joins import join_lookup
-from starloom.plans.opinions import DEGREE, EXTRACT, FREQUENCY, STATEMENT
 from starloom.sources.landing import Landing
-from starloom.sources.layout import INDICATOR, ITALY, MEN, REGION, SEX, TERRITORY, TOTAL, VALUE, WOMEN, YEAR
+from starloom.sources.layout import (
+    DEGREE,
+    EXTRACT,
+    FREQUENCY,
+    INDICATOR,
+    ITALY,
+    MEN,
+    REGION,
+    SEX,
+    STATEMENT,
+    TERRITORY,
+    TOTAL,
+    VALUE,
+    WOMEN,
+    YEAR,
+)
 
 OPINION = (EXTRACT, INDICATOR, STATEMENT, DEGREE)
 SHARE_TOLERANCE = Decimal("0.5")

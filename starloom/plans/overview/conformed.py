@@ -32,7 +32,7 @@ def dim_conformed_territory(spark: SparkSession, source_dir: str, warehouse_dir:
         .agg(F.size(F.collect_set("table_name")).alias("n_tables"), F.sum("n_rows").alias("n_rows"))
     )
     with Warehouse(spark, warehouse_dir).load() as load:
-        keyed = number_rows(members, "ids_territorio", order_by=[TERRITORY])
+        keyed = number_rows(members, "ids_territorio", order_by=[TERRITORY], aggregated=True)
         key = F.when(F.isnull(TERRITORY), UNKNOWN_KEY).otherwise(F.col("ids_territorio"))
         return load.replace(
             CONFORMED_TERRITORIES, keyed.withColumn("ids_territorio", key).fillna({TERRITORY: PLACEHOLDER})

@@ -8,12 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.facts import Star
+from starloom.operators.reconciliation import row_count
 from starloom.operators.stacking import stack_tables
 from starloom.plans.convictions.marts import BY_COUNTRY, CONVICTED, load_convictions
 from starloom.plans.crime import REPORTED
 from starloom.plans.crime.mart import REPORTS, load_crime_reports
 from starloom.plans.helpline.marts import CALLED, CALLS, VICTIMS, load_calls, load_victims
-from starloom.plans.opinions.marts import fact_tables, load_opinions
+from starloom.plans.opinions.marts import FACTS, load_opinions
 from starloom.plans.questionnaire.mart import load_questionnaire
 from starloom.plans.questionnaire.star import RESPONSES
 from starloom.runtime.parallel import run_together
@@ -30,48 +32,31 @@ class Mart:
     name: str
     source: layout.LandingTable
     build: Callable[[Load, Landing], DataFrame]
-    facts: Callable[[Tables], list[str]]
+    star: Star
     measure: str | None = None
 
     @property
     def finished_note(self) -> str:
         return f"refresh/{self.name}"
 
+    def facts(self, tables: Tables) -> list[str]:
+        """The mart's published fact tables."""
+        if self.star.split_by:
+            return [name for name in tables.names() if name.startswith(self.star.table)]
+        return [self.star.table] if tables.has(self.star.table) else []
 
-QUESTIONNAIRE_MART = Mart(
-    "mart_questionnaire",
-    layout.RESPONSES,
-    lambda load, landing: load_questionnaire(load, landing.responses, landing.provinces, landing.corrections),
-    lambda _: [RESPONSES.table],
-)
-OPINION_MART = Mart(
-    "mart_opinions", layout.OPINIONS, lambda load, landing: load_opinions(load, landing.opinions), fact_tables
-)
-VICTIM_MART = Mart(
-    "mart_victims",
-    layout.VICTIMS,
-    lambda load, landing: load_victims(load, landing.victims),
-    lambda _: [VICTIMS.table],
-    CALLED,
-)
-CALL_MART = Mart(
-    "mart_calls",
-    layout.CALLS,
-    lambda load, landing: load_calls(load, landing.calls, landing.victims, landing.territories),
-    lambda _: [CALLS.table],
-    CALLED,
-)
-CRIME_MART = Mart("mart_crime_reports", layout.CRIME_REPORTS, load_crime_reports, lambda _: [REPORTS.table], REPORTED)
-CONVICTION_MART = Mart(
-    "mart_convictions",
-    layout.CONVICTIONS,
-    lambda load, landing: load_convictions(load, landing.convictions, landing.calls),
-    lambda _: [BY_COUNTRY.table],
-    CONVICTED,
-)
 
 # Within a chain, each mart uses dimensions of those before it. The chains run side by side.
-CHAINS = ((QUESTIONNAIRE_MART,), (OPINION_MART,), (VICTIM_MART, CALL_MART, CRIME_MART), (CONVICTION_MART,))
+CHAINS = (
+    (Mart("mart_questionnaire", layout.RESPONSES, load_questionnaire, RESPONSES),),
+    (Mart("mart_opinions", layout.OPINIONS, load_opinions, FACTS),),
+    (
+        Mart("mart_victims", layout.VICTIMS, load_victims, VICTIMS, CALLED),
+        Mart("mart_calls", layout.CALLS, load_calls, CALLS, CALLED),
+        Mart("mart_crime_reports", layout.CRIME_REPORTS, load_crime_reports, REPORTS, REPORTED),
+    ),
+    (Mart("mart_convictions", layout.CONVICTIONS, load_convictions, BY_COUNTRY, CONVICTED),),
+)
 MARTS = tuple(mart for chain in CHAINS for mart in chain)
 
 
@@ -100,16 +85,12 @@ def refresh_warehouse(warehouse: Warehouse, landing: Landing) -> None:
 
 def mart_totals(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Each mart's source rows beside the rows and the total of its stored facts."""
-    totals = {}
-    for mart in MARTS:
-        measure = F.col(mart.measure) if mart.measure else F.lit(None).cast("bigint")
-        stored = warehouse.read(*mart.facts(warehouse)).select(F.lit(True).alias("stored"), measure.alias("measure"))
-        source = landing.read(mart.source).select(F.lit(False).alias("stored"))
-        totals[mart.name] = stored.unionByName(source, allowMissingColumns=True).agg(
-            F.count_if(~F.col("stored")).alias("source_rows"),
-            F.count_if("stored").alias("fact_rows"),
-            F.sum("measure").alias("fact_total"),
-        )
+    totals = {
+        mart.name: warehouse.read(*mart.facts(warehouse))
+        .agg(F.count("*").alias("fact_rows"), F.sum(mart.measure or F.lit(None).cast("bigint")).alias("fact_total"))
+        .select(row_count(landing.read(mart.source)).alias("source_rows"), "*")
+        for mart in MARTS
+    }
     return stack_tables(totals, "mart").withColumn("has_rows", F.col("fact_rows") > 0)
 
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import corrected_spellings, corrected_values, error_table, validate_values
 from starloom.operators.dimensions import Dimension, Members, build_dimensions, real_members
+from starloom.operators.facts import attach_keys, role
 from starloom.operators.integrity import repeated_keys
-from starloom.plans.stars import store_dimensions
+from starloom.operators.joins import first_match, join_lookup, translate
+from starloom.plans.helpline.marts import REGIONS, region_feed
+from starloom.plans.stars import replace_dimensions, store_dimensions
 from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
-from starloom.sources.layout import PLACES, PROVINCE
+from starloom.sources.layout import PLACES, PROVINCE, REGION
 from starloom.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +28,7 @@ _LAYER = "transformation/questionnaire"
 PROVINCES = Dimension(f"{_LAYER}/dim_provincia", "ids_provincia", PROVINCE, placeholder=UNKNOWN_PROVINCE)
 VALIDATED = f"{_LAYER}/tt_provincia_validata"
 ERRORS = f"{_LAYER}/et_dim_provincia"
+REGION_LINK = f"{_LAYER}/dim_provincia_regione"
 REPEATED_CORRECTIONS = f"{_LAYER}/et_correzioni_ripetute"
 
 
@@ -50,6 +54,12 @@ def place_spellings(members: Members, corrections: DataFrame) -> Members:
     return {PROVINCES: materialize(corrected_spellings(provinces, corrections))}
 
 
+def province_regions(landing: Landing) -> DataFrame:
+    """The region behind each official province. The two lists are linked by code, as their names can differ."""
+    by_code = join_lookup(landing.provinces, landing.territories, {"sigla_territorio": "sigla"})
+    return first_match(by_code.select(PROVINCE, REGION))
+
+
 def load_places(load: Load, responses: DataFrame, provinces: DataFrame, corrections: DataFrame) -> Members:
     """Store the validated places, the province dimension and what is amiss; return the dimension."""
     validated = load.replace(VALIDATED, validated_places(responses, provinces))
@@ -85,6 +95,20 @@ def place_error_table(spark: SparkSession, source_dir: str, warehouse_dir: str |
         return load.replace(ERRORS, place_errors(validated, landing.corrections))
 
 
+def place_region_link(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Link the questionnaire's provinces to the shared regions, so that its fact can meet the statistics.
+
+    A member that is no official province has no region, and a region without calls has no key.
+    """
+    landing = Landing(spark, source_dir)
+    labels = province_labels(validated_places(landing.responses, landing.provinces), landing.corrections)
+    with Warehouse(spark, warehouse_dir).load() as load:
+        members = replace_dimensions(load, (labels, [PROVINCES]), region_feed(landing))
+        named = translate(members[PROVINCES], PROVINCE, province_regions(landing), REGION)
+        linked = attach_keys(named, [role(REGIONS, REGION)], members, "left")
+        return load.replace(REGION_LINK, linked, built_on=[PROVINCES.table, REGIONS.table])
+
+
 def _report_repeated(load: Load, corrections: DataFrame) -> None:
     """Repeated corrections can't multiply fact rows, since the smallest target wins, but may be mistakes."""
     wrong_values = corrections.select(F.lower("originale").alias("originale"))

@@ -88,7 +88,7 @@ def known_answers(corrections: DataFrame, provinces: DataFrame) -> DataFrame:
 def fit_weights(examples: DataFrame) -> dict[str, float]:
     """The intercept and feature weights; none unless there are right and wrong candidates to learn from."""
     right = F.col(PROVINCE) == F.col("answer")
-    training = examples.select(right.cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features"))
+    training = examples.select(right.cast("double"), array_to_vector(F.array(*FEATURES))).toDF("label", "features")
     if training.select("label").distinct().count() < 2:
         return {}
     model = LogisticRegression(regParam=0.001, tol=1e-4, family="binomial").fit(training)
@@ -97,9 +97,9 @@ def fit_weights(examples: DataFrame) -> dict[str, float]:
 
 def best_candidates(candidates: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Each place's likeliest `candidate` and its `probability`, which is null without a model."""
-    scored = candidates.select(TYPED, F.struct(-_probability(weights), PROVINCE).alias("option"))
-    best = scored.groupBy(TYPED).agg(F.min("option").alias("option"))
-    return best.select(TYPED, F.col("option")[PROVINCE].alias("candidate"), (-F.col("option.col1")).alias("probability"))
+    likeliest_first = F.struct((-_probability(weights)).alias("doubt"), PROVINCE)
+    best = F.min(likeliest_first)
+    return candidates.groupBy(TYPED).agg(best[PROVINCE].alias("candidate"), (-best["doubt"]).alias("probability"))
 
 
 def place_matcher_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,20 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.answers import ticked_items
+from starloom.functions.text import blank_to_null
 from starloom.operators.association import association_rules, cooccurrences
+from starloom.operators.joins import join_lookup
+from starloom.operators.stacking import stack_columns
+from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
-from starloom.sources.layout import DISCRIMINATION_KINDS, MULTI_SELECT, VIOLENCE_KINDS
+from starloom.sources.layout import DISCRIMINATION_KINDS, GENDER, MULTI_SELECT, VIOLENCE_KINDS
 
 MIN_SUPPORT = Fraction(1, 100)
 MIN_CONFIDENCE = Fraction(1, 2)
 
 
-def item_sets(responses: DataFrame) -> DataFrame:
+def item_sets(responses: DataFrame, *by: str) -> DataFrame:
     """Both answers as arrays of lower-cased items, with the `count` of responses. Each is split only once."""
-    answers = responses.groupBy(*MULTI_SELECT).count()
+    answers = responses.groupBy(*by, *MULTI_SELECT).count()
     return answers.withColumns({question: ticked_items(F.lower(question)) for question in MULTI_SELECT})
 
 
+def item_prevalence_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report the share of each gender's responses that name each kind of discrimination or violence."""
+    responses = Landing(spark, source_dir).responses.withColumn(GENDER, blank_to_null(F.lower(GENDER)))
+    sets = materialize(item_sets(responses, GENDER))
+    items = (
+        stack_columns(sets, MULTI_SELECT, "question", "items", keep=[GENDER, "count"])
+        .withColumn("item", F.explode("items"))
+        .groupBy("question", "item", GENDER)
+        .agg(F.sum("count").alias("n_responses"))
+    )
+    sizes = sets.groupBy(GENDER).agg(F.sum("count").alias("n_gender"))
+    shares = join_lookup(items, sizes, [GENDER], null_safe=[GENDER])
+    return shares.withColumn("share", F.col("n_responses") / F.col("n_gender"))
+
+
 def item_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which kinds of discrimination and of violence are reported together more often than by chance."""
     pairs = cooccurrences(item_sets(Landing(spark, source_dir).responses), *MULTI_SELECT, "count")

@@ -9,7 +9,7 @@ from starloom.operators.dimensions import UNKNOWN_KEY, list_members
 from starloom.operators.facts import Star, bridge, lenient_fact, with_labels
 from starloom.operators.integrity import ForeignKey, broken_keys, repeated_member_keys, require_none
 from starloom.operators.joins import join_lookup
-from starloom.operators.stacking import stack_columns, stack_tables
+from starloom.operators.stacking import stack_tables
 from starloom.plans.places.cleaning import PROVINCES, load_places, place_spellings
 from starloom.plans.questionnaire.star import (
     ANSWER_DIMENSIONS,
@@ -22,7 +22,17 @@ from starloom.plans.questionnaire.star import (
 from starloom.plans.stars import read_star, replace_dimensions, store_fact, stored_members
 from starloom.runtime.parallel import run_together
 from starloom.sources.landing import Landing
-from starloom.sources.layout import ANSWERS, CORRECTIONS, FORM, MULTI_SELECT, PLACES, PROVINCE, RESPONSE_ID
+from starloom.sources.layout import (
+    ANSWERS,
+    CORRECTIONS,
+    FORM,
+    HOME,
+    MULTI_SELECT,
+    PLACES,
+    PROVINCE,
+    RESPONSE_ID,
+    WORKPLACE,
+)
 from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Load, Warehouse
 
@@ -42,17 +52,23 @@ def stage_responses(responses: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def load_questionnaire(
-    load: Load, responses: DataFrame, provinces: DataFrame, corrections: DataFrame, star: Star = RESPONSES
+    load: Load, landing: Landing, star: Star = RESPONSES, corrections: DataFrame | None = None
 ) -> DataFrame:
-    """Store the eleven dimensions, the error tables and the fact; return the fact as stored."""
+    """Store the eleven dimensions, the error tables and the fact; return the fact as stored.
+
+    The landed corrections apply unless others are given.
+    """
+    responses, provinces = landing.responses, landing.provinces
+    corrections = landing.corrections if corrections is None else corrections
+    load.drop(star.table)
     answer_members, place_members = run_together(
         load.spark,
         lambda: replace_dimensions(load, (responses, ANSWER_DIMENSIONS.values())),
         lambda: load_places(load, responses, provinces, corrections),
     )
     members = {**answer_members, **place_members}
-    staged = stage_responses(responses, provinces)
-    return store_fact(load, star, lenient_fact(staged, star, members, place_spellings(members, corrections)), members)
+    fact = lenient_fact(stage_responses(responses, provinces), star, members, place_spellings(members, corrections))
+    return store_fact(load, star, fact, members)
 
 
 def add_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
@@ -65,7 +81,7 @@ def load_with_kept_corrections(warehouse: Warehouse, landing: Landing) -> DataFr
     """Load the star with the warehouse's own corrections, which start out empty."""
     with warehouse.load() as load:
         corrections = load.create_if_absent(KEPT_CORRECTIONS, seed_table(load.spark, [], CORRECTIONS.schema))
-        return load_questionnaire(load, landing.responses, landing.provinces, corrections)
+        return load_questionnaire(load, landing, corrections=corrections)
 
 
 def mart_questionnaire(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -127,19 +143,18 @@ def questionnaire_correction_rerun(
     add_corrections(warehouse, landing.corrections.exceptAll(warehouse.read(KEPT_CORRECTIONS)))
     after = load_with_kept_corrections(warehouse, landing)
 
-    def per_place(rows: DataFrame, columns: dict, name: str) -> DataFrame:
-        return stack_columns(rows, columns, "place_column", name, keep=[RESPONSE_ID])
-
-    unknown = per_place(before, {place: ROLES[place].key for place in PLACES}, "key").where(F.col("key") == UNKNOWN_KEY)
-    labelled = with_labels(after, [ROLES[place] for place in PLACES], stored_members(warehouse, [PROVINCES]))
-    known = per_place(labelled, {place: place for place in PLACES}, PROVINCE).where(F.isnotnull(PROVINCE))
-    typed = per_place(landing.responses, {place: F.trim(place) for place in PLACES}, "typed")
-    answer = [RESPONSE_ID, "place_column"]
-    return unknown.join(known, answer).join(typed, answer).select(*answer, "typed", PROVINCE)
+    roles = [ROLES[place] for place in PLACES]
+    unknown = F.array_compact(F.array(*[F.when(F.col(role.key) == UNKNOWN_KEY, role.column) for role in roles]))
+    gaps = before.select(RESPONSE_ID, F.explode(unknown).alias("place_column"))
+    labels = with_labels(after, roles, stored_members(warehouse, [PROVINCES])).select(RESPONSE_ID, *PLACES)
+    that_place = F.when(F.col("place_column") == HOME, F.col(HOME)).otherwise(F.col(WORKPLACE))
+    filled = gaps.join(labels, RESPONSE_ID).select(*gaps.columns, that_place.alias(PROVINCE)).dropna()
+    as_written = filled.join(landing.responses, RESPONSE_ID)
+    return as_written.select(*gaps.columns, F.trim(that_place).alias("typed"), PROVINCE)
 
 
 def _loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | None, star: Star) -> DataFrame:
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        load_questionnaire(load, landing.responses, landing.provinces, landing.corrections, star)
+        load_questionnaire(load, landing, star)
     return read_star(warehouse, star)

@@ -8,8 +8,8 @@ from starloom.functions.statistics import wilson_interval
 from starloom.functions.text import blank_to_default, blank_to_null
 from starloom.operators.association import column_associations
 from starloom.operators.cleaning import corrected_spellings
-from starloom.operators.joins import first_match, join_lookup, translate
-from starloom.plans.places.cleaning import province_labels, validated_places
+from starloom.operators.joins import translate
+from starloom.plans.places.cleaning import province_labels, province_regions, validated_places
 from starloom.plans.questionnaire.mart import stage_responses
 from starloom.plans.questionnaire.star import NOT_GIVEN
 from starloom.runtime.scratch import materialize
@@ -51,9 +51,7 @@ def placed_responses(landing: Landing) -> DataFrame:
 def prevalence_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the shares who suffered or saw discrimination and violence, by workplace region and gender."""
     landing = Landing(spark, source_dir)
-    # The two lists are linked by code, because they don't spell every province alike.
-    by_code = join_lookup(landing.provinces, landing.territories, {"sigla_territorio": "sigla"})
-    responses = translate(placed_responses(landing), WORKPLACE, first_match(by_code.select(PROVINCE, REGION)), REGION)
+    responses = translate(placed_responses(landing), WORKPLACE, province_regions(landing), REGION)
     return responses.groupBy(REGION, GENDER).agg(
         F.count("*").alias("n_responses"),
         F.avg(said_yes(SAW_DISCRIMINATION).cast("int")).alias("discrimination_share"),

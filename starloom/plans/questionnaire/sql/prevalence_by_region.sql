@@ -1,14 +1,8 @@
-WITH regions AS (
-    SELECT provincia, min(regione) AS regione
-    FROM province_italiane
-    JOIN mapping_territori ON sigla_territorio = sigla
-    GROUP BY provincia
-),
-responses AS (
+WITH responses AS (
     SELECT regione, genere, vittima_o_testimone_discriminazione_in_azienda AS discrimination,
            vittima_o_testimone_violenza_in_azienda AS violence
     FROM ${mart_questionnaire}
-    LEFT JOIN regions ON provincia = provincia_ultimo_lavoro
+    LEFT JOIN ${province_regions} ON provincia = provincia_ultimo_lavoro
 )
 SELECT regione, genere, count(*) AS n_responses,
        count(*) FILTER (discrimination LIKE 'Sì%')

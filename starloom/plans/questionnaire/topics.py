@@ -31,9 +31,8 @@ TOPICS = f"{_LAYER}/topics"
 def own_words_items(responses: DataFrame) -> DataFrame:
     """Each `question` and `item` that is too rare to be a ticked option, with its `n_answers`."""
     answers = stack_columns(item_sets(responses), MULTI_SELECT, "question", "items", keep=["count"])
-    items = materialize(
-        answers.withColumn("item", F.explode("items")).groupBy("question", "item").agg(F.sum("count").alias("n_answers"))
-    )
+    mentions = answers.withColumn("item", F.explode("items"))
+    items = materialize(mentions.groupBy("question", "item").agg(F.sum("count").alias("n_answers")))
     totals = items.groupBy("question").agg(F.sum("n_answers").alias("total"))
     count = F.col("n_answers")
     is_option = (count * OPTION_ONE_IN >= F.col("total")) & (count >= MIN_OPTION_ANSWERS)

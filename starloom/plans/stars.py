@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.times import audit_columns
 from starloom.operators.dimensions import Dimension, Feed, Members, build_dimensions
-from starloom.operators.facts import Star, with_labels
+from starloom.operators.facts import Star, strict_fact, with_labels
 from starloom.operators.integrity import broken_keys, require_none, star_relations
 from starloom.operators.reconciliation import missing_rows
 from starloom.runtime.parallel import run_together
@@ -45,6 +45,14 @@ def store_fact(load: Load, star: Star, fact: DataFrame, members: Members) -> Dat
     return stored
 
 
+def load_strict_star(load: Load, star: Star, rows: DataFrame, *feeds: Feed) -> DataFrame:
+    """Replace the dimensions that are fed, then the fact of the rows that find all their members."""
+    load.drop(star.table)
+    replace_dimensions(load, *feeds)
+    members = stored_members(load, star.dimensions)
+    return store_fact(load, star, strict_fact(rows, star, members), members)
+
+
 def require_sound_keys(fact: DataFrame, star: Star, members: Members) -> None:
     violations = broken_keys(*star_relations(fact, star.roles, members))
     require_none(violations, f"keys of {star.table} have no member or several")
@@ -66,9 +74,9 @@ def audited(load: Load, rows: DataFrame, source_system: str | None) -> DataFrame
 def _store_dimension(load: Load, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Replace one dimension. If a key changes its meaning, the facts that hold it are withdrawn."""
     facts = load.built_on(dimension.table)
-    previous = load.read(dimension.table) if facts and load.has(dimension.table) else None
+    previous = load.read(dimension.table) if facts else None
     stored = load.replace(dimension.table, audited(load, members, dimension.source_system))
-    if facts and not (previous and missing_rows(previous, stored, [dimension.key, dimension.label]).isEmpty()):
+    if facts and not missing_rows(previous, stored, [dimension.key, dimension.label]).isEmpty():
         log.warning("the keys of %s changed, so %s must be loaded again", dimension.table, ", ".join(facts))
         load.drop(*facts)
     return stored

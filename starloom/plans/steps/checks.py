@@ -62,16 +62,16 @@ def offences_without_ages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def victim_load_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the victims' star and set the source's row count beside the fact's."""
-    victims = Landing(spark, source_dir).victims
+    landing = Landing(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load() as load:
-        return reconcile_counts(victims, load_victims(load, victims))
+        return reconcile_counts(landing.victims, load_victims(load, landing))
 
 
 def lost_regional_calls(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the call fact and list the regional calls that it lacks, with how often each was landed."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
-        load_calls(load, landing.calls, landing.victims, landing.territories)
+        load_calls(load, landing)
     regional = keep_listed(landing.calls, TERRITORY, landing.territories, REGION)
     expected = regional.withColumnsRenamed({TERRITORY: REGION, VALUE: CALLED})
     return missing_rows(expected, read_star(warehouse, CALLS), [REGION, SEX, REASON, YEAR, CALLED])

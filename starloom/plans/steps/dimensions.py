@@ -6,18 +6,17 @@ from starloom.operators.dimensions import build_dimension
 from starloom.operators.numbering import number_rows
 from starloom.plans.convictions import marts as convictions
 from starloom.plans.crime import mart as crime
-from starloom.plans.opinions import EXTRACT, STATEMENT
 from starloom.plans.places.cleaning import PROVINCES, province_members
 from starloom.plans.questionnaire.star import ANSWER_DIMENSIONS
 from starloom.plans.steps.answers import validated_workplaces
 from starloom.sources.landing import Landing
-from starloom.sources.layout import GENDER, TENURE, VIOLENCE_KINDS
+from starloom.sources.layout import EXTRACT, GENDER, STATEMENT, TENURE, VIOLENCE_KINDS
 
 
 def numbered_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key the distinct opinion statements in the order of their extract and wording."""
     statements = Landing(spark, source_dir).opinions.select(EXTRACT, STATEMENT).distinct()
-    return number_rows(statements, "ids_voce", order_by=statements.columns)
+    return number_rows(statements, "ids_voce", order_by=statements.columns, aggregated=True)
 
 
 def numbered_opinions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def provincial_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def reports_with_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the crime reports of provinces and regions, each with its region and the level that matched."""
     landing = Landing(spark, source_dir)
-    return resolve_hierarchy(landing.crime_reports, TERRITORY, regional_levels(landing.territories), "geo_level", REGION)
+    levels = regional_levels(landing.territories)
+    return resolve_hierarchy(landing.crime_reports, TERRITORY, levels, "geo_level", REGION)
 
 
 def reports_per_region_and_level(spark: SparkSession, source_dir: str) -> DataFrame:

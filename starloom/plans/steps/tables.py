@@ -20,7 +20,7 @@ def replace_regions(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     """Replace the shared region dimension by the regions that the calls name now."""
     landing = Landing(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load() as load:
-        return replace_dimensions(load, region_feed(landing.calls, landing.territories))[REGIONS]
+        return replace_dimensions(load, region_feed(landing))[REGIONS]
 
 
 def create_call_reasons(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

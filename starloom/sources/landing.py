@@ -1,11 +1,14 @@
 """Reading the landing tables, in batch or as a stream."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources import layout
 from starloom.sources.layout import LandingTable
+from starloom.sources.opinion_extracts import stacked_opinions
+from starloom.sources.warehouse import Warehouse
 
 
 def _reader(table: LandingTable) -> property:
@@ -14,7 +17,10 @@ def _reader(table: LandingTable) -> property:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder that holds each landing table as `<name>.parquet`, one file or a folder of files."""
+    """A folder that holds each landing table as `<name>.parquet`, one file or a folder of files.
+
+    The folder may also be a warehouse. The tables that were landed there from CSV then take precedence.
+    """
 
     spark: SparkSession
     folder: str
@@ -32,11 +38,20 @@ class Landing:
     territories = _reader(layout.TERRITORIES)
     corrections = _reader(layout.CORRECTIONS)
 
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
     def read(self, table: LandingTable) -> DataFrame:
+        landed = self._warehouse.names(table.layer)
+        if table.stored_as in landed:
+            return self._warehouse.read(table.stored_as)
+        if table is layout.OPINIONS and landed:
+            return stacked_opinions(self._warehouse)
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
 
     def stream(self, table: LandingTable, max_bytes_per_batch: int) -> DataFrame:
-        """The table's files as they arrive."""
+        """The table's Parquet files as they arrive in the folder."""
         reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
         # The file source accepts a folder or a pattern but no single file, so the name becomes a pattern.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")

@@ -1,17 +1,9 @@
 """The landing tables: their declared schemas, and the column names and labels that jobs rely on."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import (
-    DataType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # Columns of the statistical tables.
 TERRITORY = "territorio"
@@ -29,6 +21,13 @@ REGION = "regione"
 AREA = "nome_area"
 PROVINCE = "provincia"
 
+# Columns that only the opinions have.
+EXTRACT = "tavola"
+FREQUENCY = "frequenza"
+STATEMENT = "voce"
+DEGREE = "grado"
+STATUS = "stato_dell_osservazione"
+
 # Labels of the statistical tables.
 TOTAL = "Totale"
 MEN = "Maschi"
@@ -72,61 +71,59 @@ PLACES = (HOME, WORKPLACE)
 MULTI_SELECT = (DISCRIMINATION_KINDS, VIOLENCE_KINDS)
 SINGLE_CHOICE = tuple(answer for answer in ANSWERS if answer not in PLACES + MULTI_SELECT)
 
-Field = str | tuple[str, DataType]
-
-
-def schema_of(*fields: Field) -> StructType:
-    """A schema of nullable columns, in which a bare name stands for a text column."""
-    typed = [(field, StringType()) if isinstance(field, str) else field for field in fields]
-    return StructType([StructField(name, kind) for name, kind in typed])
-
 
 @dataclass(frozen=True, eq=False)
 class LandingTable:
+    """A raw input table, and the warehouse layer that holds it if it is landed from CSV."""
+
+    layer: str
     name: str
     schema: StructType
 
+    @property
+    def stored_as(self) -> str:
+        return f"{self.layer}/{self.name}"
 
-SHARE_TYPE = DecimalType(5, 1)
-_YEAR = (YEAR, IntegerType())
-_COUNT = (VALUE, LongType())
-_IMPORTED = (IMPORTED, TimestampNTZType())
+    def titled(self, titles: Mapping[str, str]) -> StructType:
+        """The schema of a file that holds these columns under other titles."""
+        return StructType([StructField(title, self.schema[name].dataType) for name, title in titles.items()])
 
-RESPONSES = LandingTable("lt_sondaggio", schema_of((RESPONSE_ID, LongType()), *FORM, _IMPORTED))
-CRIME_REPORTS = LandingTable(
-    "lt_denunce_delitti",
-    schema_of(TERRITORY, INDICATOR, REPORTED_OFFENCE, SEX, AGE, _YEAR, _COUNT, _IMPORTED),
-)
-CALLS = LandingTable("lt_chiamate_vittime", schema_of(TERRITORY, SEX, REASON, _YEAR, _COUNT, _IMPORTED))
-VICTIMS = LandingTable("lt_vittime", schema_of(TERRITORY, SEX, REASON, _YEAR, _COUNT))
-CONVICTIONS = LandingTable(
-    "lt_condanne_reati_violenti", schema_of(TERRITORY, CONVICTED_OFFENCE, SEX, _YEAR, _COUNT)
+
+def _table(subject: str, name: str, *columns: str | StructField) -> LandingTable:
+    """A table of nullable columns, in which a bare name stands for a text column."""
+    fields = [StructField(column, StringType()) if isinstance(column, str) else column for column in columns]
+    return LandingTable(f"landing/{subject}", name, StructType(fields))
+
+
+def _bigint(name: str) -> StructField:
+    return StructField(name, LongType())
+
+
+_YEAR = StructField(YEAR, IntegerType())
+_COUNT = _bigint(VALUE)
+_SHARE = StructField(VALUE, DecimalType(5, 1))
+_IMPORTED = StructField(IMPORTED, TimestampNTZType())
+
+RESPONSES = _table("questionnaire", "lt_sondaggio", _bigint(RESPONSE_ID), *FORM, _IMPORTED)
+CRIME_REPORTS = _table(
+    "statistics", "lt_denunce_delitti", TERRITORY, INDICATOR, REPORTED_OFFENCE, SEX, AGE, _YEAR, _COUNT, _IMPORTED
 )
-CONVICTIONS_BY_AGE = LandingTable(
-    "lt_condanne",
-    schema_of(TERRITORY, CONVICTED_OFFENCE, OFFENDER_AGE, SEX, _YEAR, ("numero_condanne", LongType())),
+CALLS = _table("statistics", "lt_chiamate_vittime", TERRITORY, SEX, REASON, _YEAR, _COUNT, _IMPORTED)
+VICTIMS = _table("statistics", "lt_vittime", TERRITORY, SEX, REASON, _YEAR, _COUNT)
+CONVICTIONS = _table("statistics", "lt_condanne_reati_violenti", TERRITORY, CONVICTED_OFFENCE, SEX, _YEAR, _COUNT)
+CONVICTIONS_BY_AGE = _table(
+    "statistics", "lt_condanne", TERRITORY, CONVICTED_OFFENCE, OFFENDER_AGE, SEX, _YEAR, _bigint("numero_condanne")
 )
-OPINIONS = LandingTable(
-    "lt_opinioni",
-    schema_of(
-        "tavola",
-        "frequenza",
-        TERRITORY,
-        INDICATOR,
-        SEX,
-        "voce",
-        "grado",
-        _YEAR,
-        (VALUE, SHARE_TYPE),
-        "stato_dell_osservazione",
-    ),
+POPULATION = _table("statistics", "lt_popolazione", TERRITORY, SEX, AGE, _YEAR, _COUNT)
+OPINIONS = _table(
+    "opinions", "lt_opinioni", EXTRACT, FREQUENCY, TERRITORY, INDICATOR, SEX, STATEMENT, DEGREE, _YEAR, _SHARE, STATUS
 )
-POPULATION = LandingTable("lt_popolazione", schema_of(TERRITORY, SEX, AGE, _YEAR, _COUNT))
-EXTRACT_LINES = LandingTable("estratti_csv", schema_of("nome_file", ("n_riga", LongType()), "riga"))
-PROVINCES = LandingTable("province_italiane", schema_of(PROVINCE, "sigla"))
-TERRITORIES = LandingTable(
-    "mapping_territori", schema_of(("ids_provincia", LongType()), "sigla_territorio", TERRITORY, REGION, AREA)
+EXTRACT_LINES = _table("extracts", "estratti_csv", "nome_file", _bigint("n_riga"), "riga")
+PROVINCES = _table("lookups", "province_italiane", PROVINCE, "sigla")
+TERRITORIES = _table(
+    "lookups", "mapping_territori", _bigint("ids_provincia"), "sigla_territorio", TERRITORY, REGION, AREA
 )
-CORRECTIONS = LandingTable("man_mapping_province", schema_of("originale", "corretto"))
+CORRECTIONS = _table("lookups", "man_mapping_province", "originale", "corretto")
 
 STATISTICAL_TABLES = (OPINIONS, VICTIMS, CALLS, CRIME_REPORTS, CONVICTIONS, CONVICTIONS_BY_AGE)
+TABLES = (RESPONSES, *STATISTICAL_TABLES, POPULATION, EXTRACT_LINES, PROVINCES, TERRITORIES, CORRECTIONS)

@@ -1,15 +1,22 @@
 """The seven opinion extracts as they are published, and their way into one layout."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
 
 from starloom.operators.stacking import stack_tables
-from starloom.plans.opinions import DEGREE, EXTRACT, FREQUENCY, STATEMENT, STATUS
-from starloom.sources.csv_files import read_csv
-from starloom.sources.layout import INDICATOR, OPINIONS, SEX, TERRITORY, VALUE, YEAR
-from starloom.sources.warehouse import Tables, Warehouse
-
-LAYER = "landing/opinions"
+from starloom.sources.layout import (
+    DEGREE,
+    EXTRACT,
+    FREQUENCY,
+    INDICATOR,
+    OPINIONS,
+    SEX,
+    STATEMENT,
+    STATUS,
+    TERRITORY,
+    VALUE,
+    YEAR,
+)
+from starloom.sources.warehouse import Tables
 
 # Per extract, the column titles that differ from the common layout. Only those listing a degree have one.
 _OWN_TITLES = {
@@ -52,23 +59,11 @@ def column_titles(extract: str) -> dict[str, str]:
     return {name: own.get(name, name) for name in OPINIONS.schema.names if name not in lacking}
 
 
-def extract_schema(extract: str) -> StructType:
-    titles = column_titles(extract)
-    return StructType([StructField(title, OPINIONS.schema[name].dataType) for name, title in titles.items()])
-
-
-def load_opinion_exports(warehouse: Warehouse, export_dir: str) -> DataFrame:
-    """Load the CSV files in `<export_dir>/<extract>` into one landing table each, and return them stacked."""
-    exports = {
-        f"{LAYER}/{extract}": read_csv(warehouse.spark, f"{export_dir}/{extract}", extract_schema(extract))
-        for extract in EXTRACTS
-    }
-    with warehouse.load() as load:
-        load.replace_all(exports)
-    return stacked_opinions(warehouse)
+def extract_table(extract: str) -> str:
+    return f"{OPINIONS.layer}/{extract}"
 
 
 def stacked_opinions(tables: Tables) -> DataFrame:
     """The landed extracts, which keep their own titles, in the common layout."""
-    renamed = {extract: tables.read(f"{LAYER}/{extract}").toDF(*column_titles(extract)) for extract in EXTRACTS}
+    renamed = {extract: tables.read(extract_table(extract)).toDF(*column_titles(extract)) for extract in EXTRACTS}
     return stack_tables(renamed, EXTRACT).select(*OPINIONS.schema.names)

@@ -11,6 +11,8 @@ Table names are paths that begin with their layer, such as `transformation/helpl
 from __future__ import annotations
 
 import json
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -51,14 +53,15 @@ def _in_layer(name: str, layer: str) -> bool:
     return not layer or name.startswith(f"{layer}/")
 
 
-class Tables:
+class Tables(ABC):
     """Read access to stored tables, shared by the warehouse and by a load in progress."""
 
     spark: SparkSession
     root: str
 
+    @abstractmethod
     def _stored(self) -> dict[str, StoredTable]:
-        raise NotImplementedError
+        """The tables that are visible now."""
 
     def names(self, layer: str = "") -> list[str]:
         return sorted(name for name in self._stored() if _in_layer(name, layer))
@@ -116,6 +119,11 @@ class Warehouse(Tables):
             self._catch_up()
             return self._notes.get(key, default)
 
+    def register_views(self, layer: str = "") -> None:
+        """Offer the tables to Spark SQL as temporary views, named with `_` in place of `/` and other signs."""
+        for name in self.names(layer):
+            self.read(name).createOrReplaceTempView(re.sub(r"\W", "_", name))
+
     def folders(self, name: str) -> list[str]:
         """Where a table's Parquet files lie, for tools other than this library."""
         return [f"{self.root}/{folder}" for folder in self._stored()[name].folders.values()]
@@ -204,7 +212,10 @@ class Load(Tables):
         return self._scan(schema, written.values())
 
     def drop(self, *names: str) -> None:
-        self._changes.update(dict.fromkeys(names))
+        """Withdraw tables, and with them those that hold their keys."""
+        for name in names:
+            self._changes[name] = None
+            self.drop(*self.built_on(name))
 
     def empty(self, layer: str) -> None:
         """Withdraw every table of a layer, so that only those written afterwards remain."""

@@ -25,7 +25,7 @@ def store_lines(load: Load, lines: DataFrame) -> None:
         load.spark, lambda: load.append(LANDED, accepted(parsed)), lambda: load.append(QUARANTINE, rejected(parsed))
     )
     headers = lines.where(F.col(LINE_NO) <= 1).select(FILE)
-    outcomes = union_all([landed.select(FILE, F.lit(OK).alias("status"), VALUE), quarantined.select(FILE, "status"), headers])
+    outcomes = union_all([landed.withColumn("status", F.lit(OK)), quarantined, headers])
     counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in _STATUSES]
     load.append(BATCH_REPORTS, outcomes.groupBy(FILE).agg(*counts, F.sum(VALUE).alias("total")))
 

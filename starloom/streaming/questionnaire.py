@@ -46,17 +46,22 @@ def stream_questionnaire_staging(
 def stream_place_errors(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Keep the list of unresolved places current, with how often and when each was imported."""
+    """Keep the list of unresolved places current, with how often and when each was imported.
+
+    All places are counted and judged afterwards, so one that gets a correction leaves the list with
+    the next batch.
+    """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     places = typed_values(landing.stream(RESPONSES, batch_bytes), PLACES, keep=[IMPORTED])
-    errors = (
-        unresolved(places, landing.provinces, landing.corrections)
-        .groupBy(F.col(TYPED).alias(PROVINCE))
-        .agg(F.count("*").alias("n_answers"), F.min(IMPORTED).alias("first_seen"), F.max(IMPORTED).alias("last_seen"))
-    )
-    load_stream(
-        warehouse, "place_errors", errors, lambda load, rows: load.replace(PLACE_ERRORS, rows), "complete", large_state=True
+    counts = places.groupBy(TYPED).agg(
+        F.count("*").alias("n_answers"), F.min(IMPORTED).alias("first_seen"), F.max(IMPORTED).alias("last_seen")
     )
+
+    def store(load: Load, counted: DataFrame) -> None:
+        errors = unresolved(counted, landing.provinces, landing.corrections)
+        load.replace(PLACE_ERRORS, errors.withColumnRenamed(TYPED, PROVINCE))
+
+    load_stream(warehouse, "place_errors", counts, store, "complete", large_state=True)
     return warehouse.read(PLACE_ERRORS)
 
 

@@ -1,17 +1,22 @@
 """Turning each batch of a stream into one warehouse load, exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Load, Warehouse
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _starting = Lock()
 
 
@@ -26,8 +31,8 @@ def load_stream(
     """Call `store` with each batch that has arrived since the stream of this name last ran.
 
     A batch's number is published with its tables. If the run stops before Spark has recorded the batch
-    as well, it is offered again and recognised. `large_state` keeps the state off the heap, unless the
-    session has chosen a state store itself.
+    as well, it is offered again and recognised. If nothing has ever arrived, the tables are created
+    empty. `large_state` keeps the state off the heap, unless the session has chosen otherwise.
     """
     progress = f"streams/{name}"
 
@@ -41,22 +46,26 @@ def load_stream(
             load.notes[progress] = batch_id
 
     writer = rows.writeStream.foreachBatch(load_batch).outputMode(output_mode).trigger(availableNow=True)
-    with _starting, _state_store(warehouse.spark, _ROCKSDB if large_state else None):
+    with _starting, _defaults(warehouse.spark, _LARGE_STATE if large_state else {}):
         query = writer.start(checkpointLocation=f"{warehouse.root}/{progress}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if warehouse.note(progress) is None:
+        with warehouse.load() as load:
+            store(load, seed_table(warehouse.spark, [], rows.schema.toNullable()))
+            load.notes[progress] = -1
 
 
 @contextmanager
-def _state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
-    """Choose the state store for a query started inside the block, which copies the session's settings."""
-    if provider is None or spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, provider)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings it lacks. A query started inside the block keeps a copy of them."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in lent:
+            spark.conf.unset(key)

@@ -11,11 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starloom.plans.opinions.extracts import EXTRACTS
 from starloom.sources import layout
 from starloom.sources.layout import LandingTable
-
-TABLES = [value for value in vars(layout).values() if isinstance(value, LandingTable)]
+from starloom.sources.opinion_extracts import EXTRACTS
 
 # Two names and two codes differ only in case, one name is another's code, and one is padded.
 PROVINCES = [
@@ -61,15 +59,15 @@ CORRECTIONS = [
 ]
 TYPED_PLACES = [
     *[name for name, _ in PROVINCES],
-    *["vd", " VD ", "NA", "na", "ro", "VX", "pi", "valdoro ", "Valdorro", "monteci", "Montecì", "valdoo"],
-    *["boh", "forse", "paese", "uno", "giro", "atlantide", "Provincia sconosciuta", "\tValdoro", "Valdoro "],
+    *["vd", " VD ", "NA", "na", "ro", "VX", "pi", "valdoro ", "Valdorro", "monteci", "Monteci\u0300", "valdoo"],
+    *["boh", "forse", "paese", "uno", "giro", "atlantide", "Provincia sconosciuta", "\tValdoro", "Valdoro\u00a0"],
     *["", " ", None, "null", '100% "casa" %s', "🏠🏠🏠🏠🏠", "🏠🏠🏠🏠x", "vicino a Montecì", "abito lontano " * 90],
 ]
 TICKED = [
     *[None, "", " ", ",", "Età", " Età", "età", "Età,", "Età, Età", "Età, Paga", "Paga,Età,Fede", "Paga"],
     *['detto "così", poi\nbasta', "Nessuna violenza indicata", "Violenza fittizia", "Discriminazione fittizia"],
 ]
-YES_OR_NO = ["Sì", "Sì, come vittima", "No", "No", "No ", "no", "Sì", "Preferisco di no", "", None]
+YES_OR_NO = ["Sì", "Sì, come vittima", "No", "No", "No ", "no", "Si\u0300", "Preferisco di no", "", None]
 BAD_TIMES = [
     *["31/02/2025 10:00:00", "2025-03-01 10:00:00", "1/3/2025 10:00:00", "01/03/2025 24:00:00", "", None],
     *["01/03/2025 10:00:60", "01/03/2025 10:00:00\n", " 01/03/2025 10:00:00", "01/03/0000 10:00:00"],
@@ -77,9 +75,10 @@ BAD_TIMES = [
 EXTRACT_LINES = [
     *["Italia,furto,Maschi,2020,5", '"Italia","furto, con ""scasso""","Maschi","2020","-7"', ",,,,", "", " "],
     *['\\N,"\\N",NA,\\N,"\\N"', ' Italia , furto ,"",007,-0', "a,b,c,2020", "a,b,c,2020,1,", 'a,b"c,d,2020,1'],
-    *['"a"x,b,c,2020,1', '"a,b,c,2020,1', "a,b,c,2020, 1", "a,b,c,+2020,1", "a,b,c,2020,1.0", "a,b,c,2020,１"],
+    *['"a"x,b,c,2020,1', '"a,b,c,2020,1', "a,b,c,2020, 1", "a,b,c,+2020,1", "a,b,c,2020,1.0", "a,b,c,2020,\uff11"],
     *["a,b,c,2147483648,1", "a,b,c,-2147483648,9223372036854775808", "a,b,c,2020,-", "a,b,c,2020,1\r"],
-    *["Territorio,Tipo di reato,Sesso,TIME_PERIOD,Osservazione", '"' + 'x"",' * 9000 + '",b,c,2020,1', '"""",\\n,c,"",'],
+    *["Territorio,Tipo di reato,Sesso,TIME_PERIOD,Osservazione", '"' + 'x"",' * 9000 + '",b,c,2020,1'],
+    '"""",\\n,c,"",',
 ]
 IMPORT_TIMES = [
     datetime(2019, 12, 31, 23, 59, 59, 999999),
@@ -103,7 +102,7 @@ def write_table(folder: Path | str, table: LandingTable, rows: Sequence[tuple],
 
 def write_landing(folder: Path | str, tables: Mapping[LandingTable, Sequence[tuple]]) -> str:
     """Write all landing tables, each in two files; those not given are empty."""
-    for table in TABLES:
+    for table in layout.TABLES:
         for part in range(2):
             write_table(folder, table, tables.get(table, [])[part::2], str(part))
     return str(folder)
@@ -176,7 +175,7 @@ def awkward_tables(seed: int = 7) -> dict[LandingTable, list[tuple]]:
         layout.CONVICTIONS_BY_AGE: cells(place, offence, age, sex, year),
         layout.OPINIONS: opinions,
         layout.POPULATION: population,
-        layout.EXTRACT_LINES: [*lines, ("vuoto.csv", 1, "﻿Territorio"), ("strano.csv", 0, "a,b,c,1,1")],
+        layout.EXTRACT_LINES: [*lines, ("vuoto.csv", 1, "\ufeffTerritorio"), ("strano.csv", 0, "a,b,c,1,1")],
         layout.PROVINCES: PROVINCES,
         layout.TERRITORIES: TERRITORIES,
         layout.CORRECTIONS: CORRECTIONS,

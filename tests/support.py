@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import plain_sql
-from tests.landing_data import TABLES
+from starloom.runtime.sizes import BROADCAST_LIMIT_SETTING
+from starloom.sources.layout import TABLES
+
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

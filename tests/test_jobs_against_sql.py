@@ -38,6 +38,7 @@ NOT_STATED = {
     "place_spelling_clusters",
     "raking_weights",
     "respondent_segments",
+    "warehouse_key_audit",
     "workplace_risk_model",
 }
 
@@ -66,7 +67,7 @@ def test_job_matches_its_sql(request, results, name, tables):
     number, restarts_in = FREE_NUMBERS.get(name, (None, None))
 
     stated = actual.drop_columns([column for column in (number, "load_timestamp") if column in actual.column_names])
-    assert [(field.name, field.type) for field in stated.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (stated.schema.names, stated.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(stated), rows_of(expected))
     if tables != "empty_dir":
         assert actual.num_rows > 0
