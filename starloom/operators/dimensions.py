@@ -11,7 +11,7 @@ from starloom.functions.answers import split_items
 from starloom.functions.text import blank_to_default
 from starloom.operators.joins import join_lookup
 from starloom.operators.numbering import number_rows
-from starloom.operators.stacking import stack_columns, stack_tables, union_all
+from starloom.operators.stacking import stack_tables, union_all
 from starloom.runtime.scratch import materialize
 from starloom.sources.seeds import seed_table
 
@@ -92,11 +92,11 @@ def new_members(known: Members, *feeds: Feed) -> dict[Dimension, DataFrame]:
     pool = _LabelPool(feeds)
     labels = pool.labels()
     if known:
-        taken = {
-            pool.slots[dimension]: members.select(F.col(dimension.label).cast("string").alias("label"))
+        taken = union_all(
+            members.select(F.lit(pool.slots[dimension]), F.col(dimension.label).cast("string")).toDF(*labels.columns)
             for dimension, members in known.items()
-        }
-        labels = join_lookup(labels, stack_tables(taken, "slot"), ["slot", "label"], "left_anti", ["label"])
+        )
+        labels = join_lookup(labels, taken, labels.columns, "left_anti", null_safe=["label"])
     return {
         dimension: continue_keys(members, dimension.key, known[dimension]) if dimension in known else members
         for dimension, members in pool.keyed(labels).items()
@@ -159,14 +159,14 @@ def list_members(dimensions: Mapping[str, Dimension], members: Members) -> DataF
 
 
 class _LabelPool:
-    """The labels of several dimensions in one table, as text, told apart by a short `slot`."""
+    """The labels of several dimensions in one table, as text, told apart by the dimension's `slot`."""
 
     def __init__(self, feeds: Sequence[Feed]):
         self.feeds = feeds
         self.types: dict[Dimension, DataType] = {
             dimension: rows.schema[dimension.column].dataType for rows, fed in feeds for dimension in fed
         }
-        self.slots = {dimension: str(position) for position, dimension in enumerate(self.types)}
+        self.slots = {dimension: position for position, dimension in enumerate(self.types)}
 
     def labels(self) -> DataFrame:
         values = union_all(self._values(rows, fed).distinct() for rows, fed in self.feeds)
@@ -196,5 +196,7 @@ class _LabelPool:
         }
 
     def _values(self, rows: DataFrame, fed: Collection[Dimension]) -> DataFrame:
-        columns = {self.slots[dimension]: F.col(dimension.column).cast("string") for dimension in fed}
-        return stack_columns(rows, columns, "slot", "label")
+        values = F.array(*[F.col(dimension.column).cast("string") for dimension in fed])
+        slots = F.lit([self.slots[dimension] for dimension in fed])
+        stacked = rows.select(F.posexplode(values).alias("position", "label"))
+        return stacked.select(F.zeroifnull(F.get(slots, "position")).alias("slot"), "label")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dimensions import UNKNOWN_KEY, Dimension, Members, real_members
 from starloom.operators.joins import join_lookup, translate
 from starloom.operators.numbering import number_rows
-from starloom.runtime.sizes import fits_broadcast
+from starloom.runtime.sizes import estimated_bytes
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def fact_content(keyed: DataFrame, star: Star) -> DataFrame:
 
 
 def _small_first(roles: Sequence[Role], members: Members) -> list[Role]:
-    return sorted(roles, key=lambda each: not fits_broadcast(members[each.dimension]))
+    return sorted(roles, key=lambda each: estimated_bytes(members[each.dimension]))
 
 
 def _members_as(used_by: Role, members: Members) -> DataFrame:

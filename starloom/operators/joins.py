@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from starloom.functions import ColumnOrName, as_column
 from starloom.operators.stacking import union_all
 from starloom.runtime.scratch import materialize
-from starloom.runtime.sizes import fits_broadcast
+from starloom.runtime.sizes import fits_broadcast, is_plain_scan, is_tiny
 
 
 def sized_for_join(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if it is shown to be small; otherwise ready it for a shuffle.
 
     A lookup distilled from a large table looks as large as that table, so it is stored and measured.
-    If it really is large, it now enters the join as a plain scan, and only then can adaptive
-    execution split the partitions of hot labels.
+    If it really is large, it then enters the join as a plain scan, without which adaptive execution
+    can't split the partitions of hot labels.
     """
-    if fits_broadcast(lookup):
+    if is_tiny(lookup):
         return F.broadcast(lookup)
-    stored = materialize(lookup)
+    stored = lookup if is_plain_scan(lookup) else materialize(lookup)
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 

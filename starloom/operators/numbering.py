@@ -46,7 +46,8 @@ def number_rows(
     stored = materialize(
         rows.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
-    shifted = join_lookup(stored, _shifts(stored, within), [_BLOCK, *within], null_safe=within)
+    nullable = [column for column in within if rows.schema[column].nullable]
+    shifted = join_lookup(stored, _shifts(stored, within), [_BLOCK, *within], null_safe=nullable)
     return shifted.select((F.col(_POSITION) + F.col(_SHIFT)).alias(name), *[f"`{kept}`" for kept in columns])
 
 

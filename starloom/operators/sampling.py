@@ -14,27 +14,28 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], row_id: str, one_i
     """Draw one row in `one_in` from each stratum, and one more for a remainder; add `stratum_rows` and `weight`.
 
     The rows with the smallest hash of their unique id are drawn, so the sample is uniform and repeats
-    whatever the input order. A histogram of the hashes shows how many rows each of its buckets has to
-    give, and rows are ranked within a bucket only.
+    whatever the input order. A histogram of the hashes shows in which of its buckets each stratum's
+    sample ends. Earlier buckets are taken whole, and rows are ranked within a bucket only.
     """
     lot = F.xxhash64(F.lit(seed), row_id)
     # Only a small stratum can need lots beyond twice the sampling rate, so they all share one bucket.
-    bucket = F.least(F.shiftrightunsigned(lot, 64 - BUCKET_BITS), F.lit(2 * 2**BUCKET_BITS // one_in))
-    bucketed = rows.withColumn("_bucket", bucket)
+    beyond = 2 * 2**BUCKET_BITS // one_in
+    bucketed = rows.withColumn("_bucket", F.least(F.shiftrightunsigned(lot, 64 - BUCKET_BITS), F.lit(beyond)))
 
     stratum = Window.partitionBy(*strata).orderBy("_bucket")
     size = F.sum("count").over(stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     earlier = F.sum("count").over(stratum) - F.col("count")
-    drawn = F.ceil(size.cast("decimal(20,0)") / one_in).cast("bigint")
-    quotas = bucketed.groupBy(*strata, "_bucket").count().select(
-        *strata,
-        "_bucket",
-        (drawn - earlier).alias("_quota"),
-        size.alias("stratum_rows"),
-        (size / drawn).alias("weight"),
+    drawn = F.call_function("div", size + one_in - 1, F.lit(one_in))
+    ends = (
+        bucketed.groupBy(*strata, "_bucket")
+        .count()
+        .withColumns({"_quota": drawn - earlier, "stratum_rows": size, "weight": size / drawn})
+        .where(F.col("_quota").between(1, F.col("count")))
+        .withColumnRenamed("_bucket", "_last")
+        .drop("count")
     )
 
-    eligible = join_lookup(bucketed, quotas.where(F.col("_quota") > 0), [*strata, "_bucket"], null_safe=strata)
+    eligible = join_lookup(bucketed, ends, strata, null_safe=strata).where(F.col("_bucket") <= F.col("_last"))
     place = F.row_number().over(Window.partitionBy("_bucket", *strata).orderBy(lot < 0, lot, row_id))
-    chosen = eligible.withColumn("_place", place).where(F.col("_place") <= F.col("_quota"))
-    return chosen.drop("_bucket", "_place", "_quota")
+    is_drawn = (F.col("_bucket") < F.col("_last")) | (F.col("_place") <= F.col("_quota"))
+    return eligible.withColumn("_place", place).where(is_drawn).drop("_bucket", "_last", "_place", "_quota")

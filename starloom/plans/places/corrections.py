@@ -30,6 +30,13 @@ def correction_usage(landing: Landing) -> DataFrame:
     return keep_listed(typed_counts(landing.responses, PLACES), TYPED, corrected, "originale")
 
 
+def near_provinces(places: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Each `typed` place with every official province at most two edits away, and the `distance`."""
+    names = provinces.select(F.lower(PROVINCE).alias("name"), PROVINCE)
+    near = within_distance(places.select(TYPED), names.select("name"), MAX_SUGGESTION_DISTANCE)
+    return join_lookup(near, names, ["name"]).select(F.col("value").alias(TYPED), PROVINCE, "distance")
+
+
 def check_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit the corrections for entries that repeat, conflict, never apply or name no official province."""
     landing = Landing(spark, source_dir)
@@ -81,11 +88,9 @@ def place_correction_suggestions(spark: SparkSession, source_dir: str) -> DataFr
     """Propose for each unresolved place the official province that is at most two edits away."""
     landing = Landing(spark, source_dir)
     places = materialize(unresolved(typed_places(landing), landing.provinces, landing.corrections))
-    names = landing.provinces.select(F.lower(PROVINCE).alias("name"), PROVINCE)
-    near = within_distance(places.select(TYPED), names.select("name"), MAX_SUGGESTION_DISTANCE)
     by_distance = (
-        join_lookup(near, names, ["name"])
-        .groupBy(F.col("value").alias(TYPED), "distance")
+        near_provinces(places, landing.provinces)
+        .groupBy(TYPED, "distance")
         .agg(F.min(PROVINCE).alias("suggestion"), F.count("*").cast("int").alias("n_nearest"))
     )
     nearest = by_distance.groupBy(TYPED).agg(F.min(F.struct("distance", "suggestion", "n_nearest")).alias("best"))

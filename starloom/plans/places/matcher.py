@@ -3,6 +3,9 @@
 Three kinds of evidence each propose provinces for a typed place: a near spelling, words of the
 province's name, and the other place of the same respondents, since most people work where they live.
 A logistic regression learns from the existing corrections how far to trust each.
+
+People correct the places that come up often, but most unresolved ones were typed once. Every corrected
+place is therefore learnt from twice: with all its answers, and `once`, as if it had only one of them.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,16 +16,16 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold_lower, words
 from starloom.operators.cleaning import TYPED, official_spellings, uncorrected, unofficial
 from starloom.operators.joins import first_match, join_lookup, translate
-from starloom.operators.similarity import within_distance
 from starloom.operators.stacking import union_all
-from starloom.plans.places.corrections import MAX_SUGGESTION_DISTANCE, typed_places
+from starloom.plans.places.corrections import near_provinces, typed_places
+from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import HOME, PROVINCE, WORKPLACE
 from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Warehouse
 
-FEATURES = ("spelling", "name_coverage", "word_rarity", "other_place_share", "other_place_lift")
+FEATURES = ("one_edit", "two_edits", "name_coverage", "word_rarity", "other_place_share", "other_place_lift")
 INTERCEPT = "intercept"
 MIN_PROBABILITY = 0.5
 HOLD_OUT_ONE_IN = 5
@@ -34,11 +37,10 @@ PROPOSALS = f"{_LAYER}/matcher_proposals"
 
 
 def spelling_evidence(places: DataFrame, provinces: DataFrame) -> DataFrame:
-    """1 for a province one edit away, and a half for one two edits away."""
-    names = provinces.select(F.lower(PROVINCE).alias("name"), PROVINCE)
-    near = within_distance(places.select(TYPED), names.select("name"), MAX_SUGGESTION_DISTANCE)
-    closeness = 1 / F.greatest("distance", F.lit(1))
-    return join_lookup(near, names, ["name"]).select(F.col("value").alias(TYPED), PROVINCE, closeness.alias("spelling"))
+    """Which provinces are one edit away from a place, and which two."""
+    edits = {"one_edit": 1, "two_edits": 2}
+    flags = [(F.col("distance") == distance).cast("double").alias(name) for name, distance in edits.items()]
+    return near_provinces(places, provinces).select(TYPED, PROVINCE, *flags)
 
 
 def word_evidence(places: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -58,23 +60,46 @@ def word_evidence(places: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
-def other_place_evidence(responses: DataFrame, provinces: DataFrame) -> DataFrame:
-    """How many of those who typed a place gave a province as their other one, and how far above chance."""
-    spellings = official_spellings(provinces)
+def other_places(responses: DataFrame, provinces: DataFrame) -> DataFrame:
+    """How often (`n`) each unofficial `typed` place comes with each province as the respondent's other place."""
     pairs = responses.groupBy(fold_lower(HOME).alias(HOME), fold_lower(WORKPLACE).alias(WORKPLACE)).count()
-    both_ways = F.stack(F.lit(2), HOME, WORKPLACE, WORKPLACE, HOME).alias(TYPED, "other")
-    named = translate(unofficial(pairs.select(both_ways, "count"), provinces), "other", spellings, PROVINCE, "inner")
-    together = materialize(named.groupBy(TYPED, PROVINCE).agg(F.sum("count").alias("n")))
-    usual = together.groupBy(PROVINCE).agg((F.sum("n") / together.agg(F.sum("n")).scalar()).alias("usual_share"))
-    n, total = F.col("n"), F.sum("n").over(Window.partitionBy(TYPED))
-    return join_lookup(together, usual, [PROVINCE]).select(
+    both_ways = pairs.select(F.stack(F.lit(2), HOME, WORKPLACE, WORKPLACE, HOME).alias(TYPED, "other"), "count")
+    named = translate(unofficial(both_ways, provinces), "other", official_spellings(provinces), PROVINCE, "inner")
+    return materialize(named.groupBy(TYPED, PROVINCE).agg(F.sum("count").alias("n")))
+
+
+def other_place_evidence(together: DataFrame) -> DataFrame:
+    """Each province's share of a place's other places and its lift over chance, from all answers and `once`."""
+    n = F.col("n")
+    usual = together.groupBy(PROVINCE).agg((F.sum(n) / together.agg(F.sum(n)).scalar()).alias("usual_share"))
+    # The smallest exponential waiting time picks a province in proportion to its answers, repeatably.
+    uniform = (F.shiftrightunsigned(F.xxhash64(TYPED, PROVINCE), 11) + 1) / 2.0**53
+    one_answer = together.groupBy(TYPED).agg(F.min_by(PROVINCE, -F.log(uniform) / n).alias(PROVINCE))
+    views = together.withColumn("once", F.lit(False)).unionByName(
+        one_answer.withColumns({"n": F.lit(1), "once": F.lit(True)})
+    )
+    total = F.sum(n).over(Window.partitionBy(TYPED, "once"))
+    return join_lookup(views, usual, [PROVINCE]).select(
         TYPED,
         PROVINCE,
+        "once",
         (n / (total + 1)).alias("other_place_share"),
         F.log((n + 1) / (total * F.col("usual_share") + 1)).alias("other_place_lift"),
     )
 
 
+def candidate_provinces(places: DataFrame, landing: Landing) -> DataFrame:
+    """The features of every province that some evidence proposes for a place, from all answers and `once`."""
+    *textual, by_other_place = run_together(
+        landing.spark,
+        lambda: spelling_evidence(places, landing.provinces),
+        lambda: word_evidence(places, landing.provinces),
+        lambda: other_place_evidence(other_places(landing.responses, landing.provinces)),
+    )
+    evidence = union_all([union_all(textual).withColumn("once", F.explode(F.lit([False, True]))), by_other_place])
+    return evidence.groupBy(TYPED, "once", PROVINCE).agg(*[F.zeroifnull(F.max(name)).alias(name) for name in FEATURES])
+
+
 def known_answers(corrections: DataFrame, provinces: DataFrame) -> DataFrame:
     """The official province (`answer`) of each `typed` place whose corrections agree on one."""
     names = first_match(provinces.select(F.lower(PROVINCE), PROVINCE))
@@ -91,50 +116,61 @@ def fit_weights(examples: DataFrame) -> dict[str, float]:
     training = examples.select(right.cast("double"), array_to_vector(F.array(*FEATURES))).toDF("label", "features")
     if training.select("label").distinct().count() < 2:
         return {}
-    model = LogisticRegression(regParam=0.001, tol=1e-4, family="binomial").fit(training)
+    model = LogisticRegression(regParam=0.0005, tol=1e-4, family="binomial").fit(training)
     return {INTERCEPT: model.intercept, **dict(zip(FEATURES, model.coefficients.toArray().tolist()))}
 
 
 def best_candidates(candidates: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Each place's likeliest `candidate` and its `probability`, which is null without a model."""
-    likeliest_first = F.struct((-_probability(weights)).alias("doubt"), PROVINCE)
-    best = F.min(likeliest_first)
-    return candidates.groupBy(TYPED).agg(best[PROVINCE].alias("candidate"), (-best["doubt"]).alias("probability"))
+    """Each place's likeliest `candidate`, its `probability`, and the province again if that is high enough."""
+    best = F.min(F.struct((-_probability(weights)).alias("doubt"), PROVINCE))
+    candidate, probability = best[PROVINCE], -best["doubt"]
+    return candidates.groupBy(TYPED, "once").agg(
+        F.when(probability >= MIN_PROBABILITY, candidate).alias(PROVINCE),
+        candidate.alias("candidate"),
+        probability.alias("probability"),
+    )
+
+
+def evaluate(examples: DataFrame, answers: DataFrame) -> DataFrame:
+    """How often a model is right about corrections it wasn't fitted on, from all their answers and `once`."""
+    held_out = F.pmod(F.xxhash64(TYPED), F.lit(HOLD_OUT_ONE_IN)) == 0
+    verdicts = best_candidates(examples.where(held_out), fit_weights(examples.where(~held_out)))
+    cases = answers.where(held_out).withColumn("once", F.explode(F.lit([False, True])))
+    answer = F.col("answer")
+    return (
+        cases.join(verdicts, [TYPED, "once"], "left")
+        .groupBy("once")
+        .agg(
+            F.count("*").alias("n_held_out"),
+            (F.count_if(F.col("candidate") == answer) / F.count("*")).alias("accuracy"),
+            F.count(PROVINCE).alias("n_proposed"),
+            F.try_divide(F.count_if(F.col(PROVINCE) == answer), F.count(PROVINCE)).alias("precision"),
+        )
+    )
 
 
 def place_matcher_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Propose a province for each unresolved place, where a model learnt from the corrections is sure enough.
 
     `candidate` is the likeliest province and `provincia` repeats it if its `probability` is a half or
-    more. A fifth of the corrections is held out, and the model's accuracy on them is stored with it.
+    more. The weights are stored, and so is the accuracy of a second fit on corrections it hasn't seen.
     """
     landing = Landing(spark, source_dir)
-    provinces, corrections = landing.provinces, landing.corrections
     with Warehouse(spark, warehouse_dir).load() as load:
-        places = materialize(unofficial(typed_places(landing), provinces))
-        evidence = [
-            spelling_evidence(places, provinces),
-            word_evidence(places, provinces),
-            other_place_evidence(landing.responses, provinces),
-        ]
-        features = [F.coalesce(F.max(name), F.lit(0.0)).alias(name) for name in FEATURES]
-        candidates = materialize(union_all(evidence).groupBy(TYPED, PROVINCE).agg(*features))
-
-        answers = materialize(known_answers(corrections, provinces))
-        held_out = F.pmod(F.xxhash64(TYPED), F.lit(HOLD_OUT_ONE_IN)) == 0
-        weights = fit_weights(materialize(join_lookup(candidates, answers.where(~held_out), [TYPED])))
-        sure = F.when(F.col("probability") >= MIN_PROBABILITY, F.col("candidate"))
-        judged = places.join(best_candidates(candidates, weights), TYPED, "left").withColumn(PROVINCE, sure)
-
-        proposals = uncorrected(judged, TYPED, corrections)
-        stored, *_ = load.replace_all(
-            {
-                PROPOSALS: proposals.select(TYPED, "n_answers", PROVINCE, "candidate", "probability"),
-                EVALUATION: _evaluation(join_lookup(judged, answers.where(held_out), [TYPED])),
-                WEIGHTS: seed_table(spark, list(weights.items()), "feature string, weight double"),
-            }
+        places = materialize(unofficial(typed_places(landing), landing.provinces))
+        corrected = known_answers(landing.corrections, landing.provinces)
+        candidates, answers = run_together(
+            spark,
+            lambda: materialize(candidate_provinces(places, landing)),
+            lambda: materialize(join_lookup(places.select(TYPED), corrected, [TYPED])),
+        )
+        examples = materialize(join_lookup(candidates, answers, [TYPED]))
+        weights, _ = run_together(
+            spark, lambda: fit_weights(examples), lambda: load.replace(EVALUATION, evaluate(examples, answers))
         )
-        return stored
+        load.replace(WEIGHTS, seed_table(spark, list(weights.items()), "feature string, weight double"))
+        verdicts = best_candidates(candidates.where(~F.col("once")), weights).drop("once")
+        return load.replace(PROPOSALS, uncorrected(places, TYPED, landing.corrections).join(verdicts, TYPED, "left"))
 
 
 def _probability(weights: dict[str, float]) -> Column:
@@ -142,13 +178,3 @@ def _probability(weights: dict[str, float]) -> Column:
         return F.lit(None).cast("double")
     margin = sum((F.col(name) * weights[name] for name in FEATURES), F.lit(weights[INTERCEPT]))
     return 1 / (1 + F.exp(-margin))
-
-
-def _evaluation(judged: DataFrame) -> DataFrame:
-    right = F.col("candidate") == F.col("answer")
-    return judged.agg(
-        F.count("*").alias("n_held_out"),
-        F.try_divide(F.count_if(right), F.count("*")).alias("accuracy"),
-        F.count(PROVINCE).alias("n_proposed"),
-        F.try_divide(F.count_if(right & F.isnotnull(PROVINCE)), F.count(PROVINCE)).alias("precision"),
-    )

@@ -21,7 +21,7 @@ WORDS_PER_LABEL = 3
 HASHED_WORDS = 2**14
 
 # Common Italian adverbs and connectives that Spark's list of stop words lacks.
-EXTRA_STOP_WORDS = ("così", "dopo", "già", "mai", "molto", "però", "poi", "sempre", "senza", "spesso")
+EXTRA_STOP_WORDS = ("così", "dopo", "durante", "già", "mai", "molto", "però", "poi", "sempre", "senza", "spesso")
 
 _LAYER = "models/questionnaire"
 ITEM_TOPICS = f"{_LAYER}/item_topics"

@@ -11,6 +11,12 @@ SETTINGS = {
     # A lookup too large to broadcast is shuffled; these two let Spark split its hot labels.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stored row takes only a few bytes, so the usual task sizes would hold far too many rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The marts repeat a few hundred small plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to plan a wide star.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

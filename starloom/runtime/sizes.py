@@ -1,20 +1,43 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# Tables of repeated labels grow some thirty times when Parquet is decoded. This allows for far worse.
+MAX_EXPANSION = 256
 BYTES_PER_TASK = 2**19
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind `rows`. It assumes that no filter drops a row."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(_plan(rows).stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only picks rows and columns from stored files."""
+    node = _plan(rows)
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "LogicalRelation"
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are so far below the broadcast limit that measuring is pointless."""
+    return estimated_bytes(rows) * MAX_EXPANSION <= _broadcast_limit(rows)
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows are within the broadcast limit once decoded. In case of doubt they are measured."""
+    if is_tiny(stored):
+        return True
+    limit = _broadcast_limit(stored)
+    if estimated_bytes(stored) > limit:
+        return False
+    row_bytes = sum(map(_decoded_bytes, stored.schema), F.lit(8).cast("bigint"))
+    return stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -24,3 +47,20 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def tasks_for(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer for a table too small to fill them."""
     return min(shuffle_tasks(rows), 1 + estimated_bytes(rows) // BYTES_PER_TASK)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _decoded_bytes(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, AtomicType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.zeroifnull(F.octet_length(value))

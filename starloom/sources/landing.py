@@ -1,6 +1,6 @@
 """Reading the landing tables, in batch or as a stream."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,17 @@ def _reader(table: LandingTable) -> property:
     return property(lambda landing: landing.read(table))
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Landing:
     """A folder that holds each landing table as `<name>.parquet`, one file or a folder of files.
 
     The folder may also be a warehouse. The tables that were landed there from CSV then take precedence.
+    A table's files are listed once, so all steps of a load see the same rows even if more are arriving.
     """
 
     spark: SparkSession
     folder: str
+    _snapshots: dict[LandingTable, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     responses = _reader(layout.RESPONSES)
     crime_reports = _reader(layout.CRIME_REPORTS)
@@ -38,20 +40,25 @@ class Landing:
     territories = _reader(layout.TERRITORIES)
     corrections = _reader(layout.CORRECTIONS)
 
+    def read(self, table: LandingTable) -> DataFrame:
+        if table not in self._snapshots:
+            self._snapshots.setdefault(table, self._open(table))
+        return self._snapshots[table]
+
+    def stream(self, table: LandingTable, max_bytes_per_batch: int) -> DataFrame:
+        """The table's Parquet files as they arrive in the folder."""
+        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+        # The file source accepts a folder or a pattern but no single file, so the name becomes a pattern.
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
     @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.folder)
 
-    def read(self, table: LandingTable) -> DataFrame:
+    def _open(self, table: LandingTable) -> DataFrame:
         landed = self._warehouse.names(table.layer)
         if table.stored_as in landed:
             return self._warehouse.read(table.stored_as)
         if table is layout.OPINIONS and landed:
             return stacked_opinions(self._warehouse)
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
-
-    def stream(self, table: LandingTable, max_bytes_per_batch: int) -> DataFrame:
-        """The table's Parquet files as they arrive in the folder."""
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        # The file source accepts a folder or a pattern but no single file, so the name becomes a pattern.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")

@@ -76,6 +76,8 @@ class Tables(ABC):
     def read(self, *names: str) -> DataFrame:
         """A table, or several with one schema stacked. Later loads don't change the result."""
         stored = self._stored()
+        if absent := [name for name in names if name not in stored]:
+            raise LookupError(f"{self.root} has no table {', '.join(absent)}; has it been loaded?")
         folders = [folder for name in names for folder in stored[name].folders.values()]
         return self._scan(stored[names[0]].schema, folders)
 

@@ -152,8 +152,9 @@ def test_each_of_few_patterns_gets_its_own_segment(spark, n_patterns):
 
 def test_the_matcher_is_right_about_held_out_corrections(spark, warehouse, data_root):
     proposals = matcher.place_matcher_model(spark, str(data_root / "sf0.1"), warehouse.root)
-    evaluation = warehouse.read(matcher.EVALUATION).first()
+    evaluation, from_one_answer = warehouse.read(matcher.EVALUATION).orderBy("once").collect()
     assert evaluation.n_held_out > 50 and evaluation.accuracy > 0.9 and evaluation.precision > 0.9
+    assert from_one_answer.accuracy > 0.85
     junk = proposals.where("typed IN ('boh', 'non lavoro', 'n/a')").collect()
     assert [row.provincia for row in junk] == [None] * 3
 
