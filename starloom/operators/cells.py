@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import time_then_number
 from starloom.operators.joins import join_lookup
+from starloom.operators.numbering import number_rows
 from starloom.runtime.sizes import fits_broadcast
 
+MAX_WINDOW_ROWS = 100_000
+
 
 def window_per(*labels: str) -> WindowSpec:
     """A window over each combination of labels, for groups that an aggregation has made small.
@@ -50,22 +53,40 @@ def merge_cells(
 def cell_history(rows: DataFrame, labels: Sequence[str], value: str, imported: str) -> DataFrame:
     """The versions of each cell: `version_no`, `value`, `valid_from` and, once replaced, `valid_to`.
 
-    An import opens a version only if it changes the value. The window holds one row per import.
+    An import opens a version only if it changes the value. A cell has one row per import at most, so
+    a window serves as long as the table has few import times; otherwise no cell is kept in one task.
     """
     imports = rows.groupBy(*labels, F.col(imported).alias("valid_from")).agg(F.max(value).alias(value))
+    few_imports = rows.agg(F.approx_count_distinct(imported)).first()[0] <= MAX_WINDOW_ROWS
+    versions = (_versions_by_window if few_imports else _versions_by_position)(imports, labels, value)
+    return versions.select(*labels, F.col("version_no").cast("int"), value, "valid_from", "valid_to")
+
+
+def _versions_by_window(imports: DataFrame, labels: Sequence[str], value: str) -> DataFrame:
     in_time = Window.partitionBy("_cell", *labels).orderBy("valid_from")
     opens = F.isnull(F.lag("valid_from").over(in_time)) | ~F.equal_null(value, F.lag(value).over(in_time))
-    hashed = imports.withColumn("_cell", F.xxhash64(*labels))
-    versions = hashed.withColumn("_opens", opens).where("_opens")
-    return versions.select(
-        *labels,
-        F.row_number().over(in_time).alias("version_no"),
-        value,
-        "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
+    versions = imports.withColumn("_cell", F.xxhash64(*labels)).withColumn("_opens", opens).where("_opens")
+    return versions.withColumns(
+        {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )
 
 
+def _versions_by_position(imports: DataFrame, labels: Sequence[str], value: str) -> DataFrame:
+    """The same by numbering the whole table in order, so that a row's neighbour is found by a join."""
+    place, neighbour = F.col("_place"), ["_place", *labels]
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return number_rows(rows.drop("_place"), "_place", order_by=[*labels, "valid_from"], aggregated=True)
+
+    imports = in_order(imports)
+    repeats = imports.drop("valid_from").withColumn("_place", place + 1)
+    versions = in_order(join_lookup(imports, repeats, [*neighbour, value], "left_anti", null_safe=[*labels, value]))
+    successors = versions.select((place - 1).alias("_place"), *labels, F.col("valid_from").alias("valid_to"))
+    closed = join_lookup(versions, successors, neighbour, "left", null_safe=labels)
+    firsts = versions.groupBy(*labels).agg(F.min(place).alias("_first"))
+    return join_lookup(closed, firsts, labels, null_safe=labels).withColumn("version_no", place - F.col("_first") + 1)
+
+
 def versions_at(history: DataFrame, instant: Column) -> DataFrame:
     """The version of each cell that was valid at an instant."""
     return history.where((F.col("valid_from") <= instant) & (F.isnull("valid_to") | (F.col("valid_to") > instant)))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from starloom.functions.predicates import all_present
 from starloom.operators.dimensions import Members
 from starloom.operators.facts import Role
+from starloom.operators.joins import join_lookup
 from starloom.operators.stacking import stack_columns, stack_tables, union_all
+from starloom.runtime.scratch import materialize
+from starloom.runtime.sizes import fits_broadcast
 
 EXAMPLES_IN_ERROR = 5
 
@@ -33,18 +36,25 @@ class ForeignKey:
     key: str
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], value: str | None = None) -> DataFrame:
-    """The keys that several rows hold, with `n_rows`. A key with a null in it may repeat.
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several rows hold, with `n_rows`. A key with a null in it may repeat."""
+    counts = rows.where(all_present(*key)).groupBy(*key).agg(F.count("*").alias("n_rows"))
+    return counts.where(F.col("n_rows") > 1)
+
+
+def repeated_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The same with `n_values`, the distinct contents of `value` (null being one): 1 means plain copies.
 
-    With `value`, `n_values` counts that column's distinct contents, null as one of them, which tells
-    plain copies from conflicts.
+    Most keys are unique, so their hashes are counted first, which shuffles 8 bytes a row. If the repeated
+    hashes are few enough to broadcast, only their rows are shuffled whole.
     """
-    complete = rows.where(all_present(*key))
-    if value is None:
-        counts = complete.groupBy(*key).agg(F.count("*").alias("n_rows"))
-    else:
-        copies = complete.groupBy(*key, value).agg(F.count("*").alias("n_rows"))
-        counts = copies.groupBy(*key).agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_values"))
+    hashed = F.xxhash64(*key)
+    suspects = rows.where(all_present(*key))
+    repeated = materialize(repeated_keys(suspects.select(hashed.alias("hash")), ["hash"]).select("hash"))
+    if fits_broadcast(repeated):
+        suspects = join_lookup(suspects, repeated, {"hash": hashed}, "left_semi")
+    copies = suspects.groupBy(*key, value).count()
+    counts = copies.groupBy(*key).agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_values"))
     return counts.where(F.col("n_rows") > 1)
 
 

@@ -102,8 +102,7 @@ class _Passes:
 
     def step(self, runs: Sequence[_Run]) -> None:
         """Move every pattern to its nearest mean, unless so few would move that the run is settled."""
-        nearest = F.expr(self._nearest("means"))
-        moved = self._with_runs(runs).withColumns({"segment": nearest, "moves": nearest != F.col("own")})
+        moved = self._measured(runs).selectExpr("*", "nearest AS segment", "nearest <> own AS moves")
         for run, counts, moving in zip(runs, *self._tally(moved, len(runs))):
             empty = np.flatnonzero(~run.means.any(axis=1))
             if run.centres is None or moving > TOLERANCE * counts.sum():
@@ -118,11 +117,10 @@ class _Passes:
 
     def members(self, run: _Run) -> DataFrame:
         """The patterns with their `segment` and the `distance` to its mean."""
-        distance = F.greatest(F.expr(f"{self._distances('means')}[own]"), F.lit(0.0))
-        return self._with_runs([run]).withColumns({"segment": F.col("own") + 1, "distance": distance})
+        return self._measured([run]).selectExpr("*", "own + 1 AS segment", "greatest(_to_means[own], 0) AS distance")
 
-    def _with_runs(self, runs: Sequence[_Run]) -> DataFrame:
-        """Each pattern once per `run`, with that run's points and the pattern's `own` segment in it."""
+    def _measured(self, runs: Sequence[_Run]) -> DataFrame:
+        """Each pattern once per `run`, with its `own` segment there and the one whose mean is `nearest`."""
 
         def points(rows: np.ndarray) -> list[dict]:
             out_of_reach = 4.0 * self.n_columns
@@ -135,7 +133,12 @@ class _Passes:
         kind = "array<struct<norm: double, share: array<double>>>"
         literal = F.from_json(F.lit(json.dumps(values)), f"array<struct<centres: {kind}, means: {kind}>>")
         repeated = self.patterns.select("*", F.posexplode(literal).alias("run", "_points"))
-        return repeated.withColumn("own", F.expr(self._nearest("centres")))
+        measured = repeated.withColumns({f"_to_{name}": F.expr(self._distances(name)) for name in ("centres", "means")})
+        return measured.selectExpr(
+            "*",
+            "int(array_position(_to_centres, array_min(_to_centres))) - 1 AS own",
+            "int(array_position(_to_means, array_min(_to_means))) - 1 AS nearest",
+        )
 
     def _distances(self, points: str) -> str:
         """SQL for a pattern's squared distances. It has one 1 per column, so only those shares matter."""
@@ -146,10 +149,6 @@ class _Passes:
 
         return "array({})".format(", ".join(distance(f"_points.{points}[{segment}]") for segment in range(self.k)))
 
-    def _nearest(self, points: str) -> str:
-        distances = self._distances(points)
-        return f"int(array_position({distances}, array_min({distances}))) - 1"
-
     def _tally(self, assigned: DataFrame, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
         """The weight behind each run, segment and answer, and per run how much of it moves."""
         answers = assigned.select("run", "segment", F.explode("_codes").alias("code"), "moves", self.weight)

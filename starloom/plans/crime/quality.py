@@ -7,7 +7,7 @@ from starloom.functions.hashing import row_hash
 from starloom.functions.predicates import all_present
 from starloom.functions.text import fold_upper
 from starloom.operators.cells import current_cells
-from starloom.operators.integrity import repeated_keys
+from starloom.operators.integrity import repeated_values
 from starloom.operators.profiling import spelling_variants
 from starloom.operators.series import outliers
 from starloom.plans.crime import CELL, SERIES
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 2000
 
 def check_unique_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the cells that occur more than once, and whether their rows agree."""
-    return repeated_keys(Landing(spark, source_dir).crime_reports, CELL, VALUE)
+    return repeated_values(Landing(spark, source_dir).crime_reports, CELL, VALUE)
 
 
 def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:

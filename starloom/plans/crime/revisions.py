@@ -75,9 +75,9 @@ def crime_reports_revision_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store every version of every cell, so that a figure can be quoted as it stood on any date."""
-    versions = cell_history(Landing(spark, source_dir).crime_reports, CELL, VALUE, IMPORTED)
+    reports = Landing(spark, source_dir).crime_reports
     with Warehouse(spark, warehouse_dir).load() as load:
-        return load.replace(REPORT_VERSIONS, versions)
+        return load.replace(REPORT_VERSIONS, cell_history(reports, CELL, VALUE, IMPORTED))
 
 
 def crime_reports_snapshot_diff(spark: SparkSession, source_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
@@ -89,11 +89,11 @@ def crime_reports_as_of(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Quote every cell as it stood at the start of a day, from the stored history, which is built if absent."""
-    versions = cell_history(Landing(spark, source_dir).crime_reports, CELL, VALUE, IMPORTED)
-    with Warehouse(spark, warehouse_dir).load() as load:
-        history = load.create_if_absent(REPORT_VERSIONS, versions)
-    revised_since = F.isnotnull("valid_to").alias("revised_since")
-    return versions_at(history, start_of(day)).select(*CELL, "version_no", VALUE, revised_since)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(REPORT_VERSIONS):
+        crime_reports_revision_history(spark, source_dir, warehouse.root)
+    versions = versions_at(warehouse.read(REPORT_VERSIONS), start_of(day))
+    return versions.select(*CELL, "version_no", VALUE, F.isnotnull("valid_to").alias("revised_since"))
 
 
 def crime_report_imports(spark: SparkSession, source_dir: str) -> DataFrame:

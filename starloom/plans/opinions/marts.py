@@ -9,6 +9,7 @@ from starloom.operators.facts import Star, attach_keys, role, strict_fact, with_
 from starloom.operators.integrity import ForeignKey, orphans
 from starloom.operators.stacking import union_all
 from starloom.plans.stars import replace_dimensions, require_sound_keys, stored_members
+from starloom.runtime.scratch import materialize_all
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     DEGREE,
@@ -92,7 +93,7 @@ def mart_opinions_conformed(spark: SparkSession, source_dir: str, warehouse_dir:
     opinions = landing.opinions
     key_counts = facts.groupBy(EXTRACT, *FACTS.keys).agg(F.count("*").alias("fact_rows"))
     labelled = with_labels(key_counts, FACTS.roles, stored_members(warehouse, FACTS.dimensions))
-    anchor_members = build_dimensions((anchor_extract(opinions), FACTS.dimensions))
+    anchor_members = materialize_all(build_dimensions((anchor_extract(opinions), FACTS.dimensions)))
     anchored = attach_keys(labelled.drop(*FACTS.keys), FACTS.roles, anchor_members, "left").select(
         EXTRACT, "fact_rows", F.when(all_present(*FACTS.keys), F.col("fact_rows")).alias("anchor_rows")
     )

@@ -13,6 +13,7 @@ from starloom.plans.places.cleaning import place_spellings, province_members, va
 from starloom.plans.questionnaire.mart import stage_responses
 from starloom.plans.questionnaire.star import ANSWER_DIMENSIONS, RESPONSES
 from starloom.runtime.parallel import run_together
+from starloom.runtime.scratch import materialize_all
 from starloom.sources.landing import Landing
 from starloom.sources.layout import AGE_BAND, ANSWERS, FORM, GENDER, PLACES, RESPONSE_ID, SENT
 
@@ -42,8 +43,8 @@ def questionnaire_unknown_rates(spark: SparkSession, source_dir: str) -> DataFra
     validated = validated_places(responses, landing.provinces)
     members, spellings = run_together(
         spark,
-        lambda: build_dimensions((responses, ANSWER_DIMENSIONS.values())),
-        lambda: place_spellings(province_members(validated, corrections), corrections),
+        lambda: materialize_all(build_dimensions((responses, ANSWER_DIMENSIONS.values()))),
+        lambda: place_spellings(materialize_all(province_members(validated, corrections)), corrections),
     )
     keyed = attach_keys(stage_responses(responses, landing.provinces), RESPONSES.roles, members, "left", spellings)
     tallies = [

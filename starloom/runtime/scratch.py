@@ -5,14 +5,19 @@ Only folders created here are ever removed: when their `scope` ends, or else wit
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.runtime.files import hadoop_path
+from starloom.runtime.parallel import run_together
+
+Key = TypeVar("Key")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +57,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
+    """Materialize several tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, run_together(spark, *[partial(materialize, rows) for rows in tables.values()])))
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Free what `materialize` writes inside the block. Nothing may read those tables afterwards."""

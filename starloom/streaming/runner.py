@@ -10,6 +10,7 @@ from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Load, Warehouse
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
+MIN_STATE_PARTITIONS = 8
 
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +47,10 @@ def load_stream(
             load.notes[progress] = batch_id
 
     writer = rows.writeStream.foreachBatch(load_batch).outputMode(output_mode).trigger(availableNow=True)
-    with _starting, _defaults(warehouse.spark, _LARGE_STATE if large_state else {}):
+    # Nothing merges a stream's partitions, and each is a state store that every batch opens and commits.
+    partitions = max(MIN_STATE_PARTITIONS, warehouse.spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **(_LARGE_STATE if large_state else {})}
+    with _starting, _defaults(warehouse.spark, settings):
         query = writer.start(checkpointLocation=f"{warehouse.root}/{progress}")
     try:
         query.awaitTermination()

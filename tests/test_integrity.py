@@ -9,18 +9,20 @@ from starloom.operators.integrity import (
     orphans,
     repeated_keys,
     repeated_member_keys,
+    repeated_values,
     require_none,
 )
 from starloom.operators.reconciliation import checksum, missing_rows, reconcile_counts, repeat_rows
 from starloom.sources.seeds import seed_table
-from tests.support import bag, rows_of
+from tests.support import NO_BROADCAST, bag, rows_of, session_with
 
 
-def test_keys_with_a_null_may_repeat(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["few repeats", "many repeats"])
+def test_keys_with_a_null_may_repeat(spark, settings):
     rows = [("a", 1), ("a", 1), ("a", None), ("b", 2), ("b", 2), ("c", 1), (None, 1), (None, 1)]
-    table = seed_table(spark, rows, "k string, v int")
+    table = seed_table(session_with(spark, settings), rows, "k string, v int")
     assert bag(repeated_keys(table, ["k"])) == bag([("a", 3), ("b", 2)])
-    assert bag(repeated_keys(table, ["k"], "v")) == bag([("a", 3, 2), ("b", 2, 1)])
+    assert bag(repeated_values(table, ["k"], "v")) == bag([("a", 3, 2), ("b", 2, 1)])
 
 
 def test_a_removed_and_a_repeated_member_are_both_found(spark):

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.hierarchy import resolve_hierarchy
 from starloom.operators.joins import first_match, join_lookup, keep_listed
+from starloom.runtime.scratch import materialize
+from starloom.runtime.sizes import estimated_bytes, fits_broadcast
 from starloom.sources.seeds import seed_table
 from tests.support import NO_BROADCAST, bag, final_plan, session_with
 
@@ -69,3 +71,13 @@ def test_a_large_lookup_is_shuffled_and_its_hot_label_split(spark):
     plan = final_plan(summary)
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
     assert summary.first()[0] == 1_500_000
+
+
+def test_a_lookup_is_judged_by_its_decoded_size_not_by_its_files(spark):
+    def stored(label_length: int):
+        labels = spark.range(200_000, numPartitions=1).withColumn("label", F.repeat(F.lit("x"), label_length))
+        return materialize(labels)
+
+    short, long = stored(10), stored(1000)
+    assert estimated_bytes(long) < 1.1 * estimated_bytes(short)
+    assert fits_broadcast(short) and not fits_broadcast(long)

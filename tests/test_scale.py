@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.catalog import jobs
+from starloom.operators import cells
 from tests.support import NO_BROADCAST, assert_matches_sql, session_with
 
 _UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\n[^\n]*Sort [^\n]*\n[^\n]*Exchange SinglePartition")
@@ -76,3 +77,10 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
 def test_current_values_need_no_sort_and_leaders_are_cut_before_the_shuffle(spark, small_dir):
     assert "Sort" not in plan_of(jobs()["crime_reports_snapshot_diff"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(jobs()["top_call_reasons"](spark, small_dir)))
+
+
+def test_a_history_with_very_many_imports_uses_no_window(spark, awkward_dir, written_plans, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_WINDOW_ROWS", 3)
+    history = jobs()["crime_reports_revision_history"](spark, awkward_dir)
+    assert not any("Window" in plan for plan in written_plans)
+    assert_matches_sql(history, "crime_reports_revision_history", awkward_dir)
