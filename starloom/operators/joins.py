@@ -2,26 +2,24 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, as_column
 from starloom.operators.stacking import union_all
 from starloom.runtime.scratch import materialize
-from starloom.runtime.sizes import fits_broadcast, is_plain_scan, is_tiny
+from starloom.runtime.sizes import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    is_plain_scan,
+    is_tiny,
+    needs_shuffle,
+    shuffle_tasks,
+)
+from starloom.sources.seeds import seed_table
 
-
-def sized_for_join(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if it is shown to be small; otherwise ready it for a shuffle.
-
-    A lookup distilled from a large table looks as large as that table, so it is stored and measured.
-    If it really is large, it then enters the join as a plain scan, without which adaptive execution
-    can't split the partitions of hot labels.
-    """
-    if is_tiny(lookup):
-        return F.broadcast(lookup)
-    stored = lookup if is_plain_scan(lookup) else materialize(lookup)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+MIN_HOT_ROWS = 10_000
 
 
 def join_lookup(
@@ -34,16 +32,24 @@ def join_lookup(
     """Join `rows` to a lookup and add those of its columns that were not matched on.
 
     `on` maps each lookup column to the column or expression of `rows` that must equal it; a list
-    names columns that both sides have. In the `null_safe` lookup columns, null matches null.
+    names columns that both sides have. In the `null_safe` lookup columns, null matches null. `how` is
+    inner, left, left_semi or left_anti.
+
+    The lookup is broadcast if it is shown to be small. Otherwise both sides are shuffled, with the
+    rows of each hot key shared among several tasks.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in on}
     hidden = {name: f"_match_{position}" for position, name in enumerate(on)}
-    matches = []
-    for name, value in on.items():
-        ours, theirs = as_column(value), F.col(hidden[name])
-        matches.append(ours.eqNullSafe(theirs) if name in null_safe else ours == theirs)
-    return rows.join(sized_for_join(lookup.withColumnsRenamed(hidden)), matches, how).drop(*hidden.values())
+    wanted = {hidden[name]: as_column(value) for name, value in on.items()}
+    matches = [
+        wanted[theirs].eqNullSafe(F.col(theirs)) if name in null_safe else wanted[theirs] == F.col(theirs)
+        for name, theirs in hidden.items()
+    ]
+    lookup, is_small = _measured(lookup.withColumnsRenamed(hidden))
+    if is_small:
+        return rows.join(F.broadcast(lookup), matches, how).drop(*wanted)
+    return _shuffled_join(rows, lookup, wanted, matches, how).drop(*wanted)
 
 
 def keep_listed(rows: DataFrame, value: ColumnOrName, listing: DataFrame, column: str) -> DataFrame:
@@ -71,3 +77,47 @@ def translate(
     """Add column `name`, the meaning of `value` in a table of `first_match`."""
     meanings = spellings.select("spelling", F.col("meaning").alias(name))
     return join_lookup(rows, meanings, {"spelling": value}, how)
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup and whether it fits a broadcast. One distilled from a large table is stored to find out."""
+    if is_tiny(lookup):
+        return lookup, True
+    stored = lookup if is_plain_scan(lookup) else materialize(lookup)
+    return stored, fits_broadcast(stored)
+
+
+def _shuffled_join(
+    rows: DataFrame, lookup: DataFrame, wanted: Mapping[str, Column], matches: list[Column], how: str
+) -> DataFrame:
+    """Join by shuffle. A hot key's rows are dealt over several salts, and its lookup row goes to each.
+
+    Adaptive execution alone won't do: it looks for partitions of many bytes, and copies take hardly any.
+    """
+    hot = []
+    if not (rows.isStreaming or is_tiny(rows)):
+        rows = materialize(rows) if needs_shuffle(rows) else rows
+        our_hash = F.xxhash64(*[value.try_cast(lookup.schema[name].dataType) for name, value in wanted.items()])
+        hot = _hot_keys(rows, our_hash)
+    if hot:
+        salts = F.broadcast(seed_table(rows.sparkSession, hot, "_hash bigint, _salts int"))
+        n_salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, key_hash: Column, name: str, salt: Column) -> DataFrame:
+            return side.join(salts, key_hash == F.col("_hash"), "left").withColumn(name, salt).drop(*salts.columns)
+
+        # No shuffle lies before this, so a task that is run again deals its rows the same way.
+        rows = salted(rows, our_hash, "_our_salt", F.monotonically_increasing_id() % n_salts)
+        lookup = salted(lookup, F.xxhash64(*wanted), "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        matches = [*matches, F.col("_our_salt") == F.col("_salt")]
+    if estimated_bytes(lookup) <= broadcast_limit(lookup):
+        # Left to itself, Spark goes by the files and would broadcast a large table that compresses well.
+        lookup = lookup.hint("merge")
+    return rows.join(lookup, matches, how).drop("_our_salt", "_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[Row]:
+    """The hash of each key that fills more than one task, and how many it fills: fewer keys than tasks."""
+    counts = rows.groupBy(key_hash.alias("hash")).count()
+    per_task = counts.agg(F.greatest(F.sum("count") / shuffle_tasks(rows), F.lit(MIN_HOT_ROWS))).scalar()
+    return counts.select("hash", F.ceil(F.col("count") / per_task).alias("tasks")).where("tasks > 1").collect()

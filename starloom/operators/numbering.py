@@ -15,6 +15,19 @@ from starloom.sources.seeds import seed_table
 _ORIGIN, _BLOCK, _POSITION, _SHIFT = "_origin", "_block", "_position", "_shift"
 
 
+def sort_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], aggregated: bool = False) -> DataFrame:
+    """Sort like `orderBy`, but share a mass of equal rows among tasks. A name sorts ascending, null last.
+
+    Spark may size the tasks by their bytes only if the rows are `aggregated`. Raw copies compress so
+    well that it would merge them back into one task.
+    """
+    order = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in order_by]
+    tasks = [] if aggregated else [tasks_for(rows)]
+    # The task that a row comes from lets a range end between equal rows, and is the same on a retry.
+    ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*tasks, *order, _ORIGIN)
+    return ranged.drop(_ORIGIN).sortWithinPartitions(*order)
+
+
 def number_rows(
     rows: DataFrame,
     name: str,
@@ -25,22 +38,15 @@ def number_rows(
     """Put a column in front that runs 1..N, separately for each group of `within`.
 
     Every task numbers its own rows while they are stored, which fixes their order whatever fails
-    later; each task's numbers are then shifted by the rows before it. Without `order_by` nothing is
-    shuffled. A column name in `order_by` sorts ascending with null last.
+    later; each task's numbers are then shifted by the rows before it. `order_by` and `aggregated` are
+    as for `sort_rows`. Without an order, nothing is shuffled.
 
     A group may be of any size, but `within` is meant for few groups, such as the tables or files of
     one load: one count per task and group is collected.
-
-    Spark may size the sorting tasks by their bytes only if the rows are `aggregated`. Otherwise there
-    can be a mass of copies, which compress so well that they would be merged back into one task.
     """
     columns = rows.columns
     if order_by:
-        order = [F.asc_nulls_last(key) if isinstance(key, str) else key for key in (*within, *order_by)]
-        tasks = [] if aggregated else [tasks_for(rows)]
-        # Ranges may also end between equal rows from different tasks, which splits a mass of ties.
-        ranged = rows.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*tasks, *order, _ORIGIN)
-        rows = ranged.drop(_ORIGIN).sortWithinPartitions(*order)
+        rows = sort_rows(rows, [*within, *order_by], aggregated)
     elif within:
         rows = rows.sortWithinPartitions(*within)
     stored = materialize(
@@ -67,4 +73,5 @@ def rank_largest_first(totals: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger `value`, null being the largest, and sort by it."""
     numbered = number_rows(totals, "_place", order_by=[F.desc_nulls_first(value)], aggregated=True)
     ranks = numbered.groupBy(value).agg(F.min("_place").alias(name))
-    return join_lookup(numbered.drop("_place"), ranks, [value], null_safe=[value]).orderBy(name)
+    ranked = join_lookup(numbered, ranks, [value], null_safe=[value])
+    return ranked.orderBy(name, "_place").drop("_place")

@@ -8,7 +8,7 @@ unquoted AS (
     SELECT *, [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '\N') FOR f IN fields] AS texts
     FROM matched
 ),
-judged AS (
+classified AS (
     SELECT *,
            if(regexp_full_match(texts[4], '-?[0-9]+'), try_cast(texts[4] AS INT), NULL) AS period,
            if(regexp_full_match(texts[5], '-?[0-9]+'), try_cast(texts[5] AS BIGINT), NULL) AS figure,
@@ -21,7 +21,7 @@ judged AS (
 )
 SELECT nome_file, n_riga, status, texts[1] AS territorio, texts[2] AS tipo_di_reato, texts[3] AS sesso,
        period AS time_period, figure AS osservazione
-FROM judged
+FROM classified
 WHERE status = 'ok'
 UNION ALL BY NAME
-SELECT nome_file, n_riga, status FROM judged WHERE status <> 'ok'
+SELECT nome_file, n_riga, status FROM classified WHERE status <> 'ok'

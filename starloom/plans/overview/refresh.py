@@ -60,14 +60,15 @@ CHAINS = (
 MARTS = tuple(mart for chain in CHAINS for mart in chain)
 
 
-def refresh_warehouse(warehouse: Warehouse, landing: Landing) -> None:
+def refresh_warehouse(warehouse: Warehouse, landing: Landing, start_over: bool = False) -> None:
     """Finish the refresh that was stopped, or else empty the rebuilt layers and start a new one.
 
     A mart is published together with the note that it is finished, so a restart neither repeats nor
     skips one. The start time identifies the refresh and is the load time of all its rows.
+    `start_over` abandons a stopped refresh, for instance because the sources have changed since.
     """
     started = warehouse.note(_STARTED)
-    if all(warehouse.note(mart.finished_note) == started for mart in MARTS):
+    if start_over or all(warehouse.note(mart.finished_note) == started for mart in MARTS):
         with warehouse.load() as load:
             for layer in REBUILT_LAYERS:
                 load.empty(layer)
@@ -94,8 +95,10 @@ def mart_totals(warehouse: Warehouse, landing: Landing) -> DataFrame:
     return stack_tables(totals, "mart").withColumn("has_rows", F.col("fact_rows") > 0)
 
 
-def warehouse_full_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, start_over: bool = False
+) -> DataFrame:
     """Rebuild all six marts, or resume a stopped rebuild, and set each source's count beside its fact's."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    refresh_warehouse(warehouse, landing)
+    refresh_warehouse(warehouse, landing, start_over)
     return mart_totals(warehouse, landing)

@@ -4,7 +4,7 @@ WITH cells AS (
     WHERE vittima_o_testimone_violenza_in_azienda LIKE 'Sì%'
     GROUP BY ALL
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE
                WHEN n < 5 THEN 'hidden_small'
@@ -16,4 +16,4 @@ judged AS (
            END AS status
     FROM cells
 )
-SELECT * EXCLUDE (n), if(status = 'shown', n, NULL) AS n_responses FROM judged
+SELECT * EXCLUDE (n), if(status = 'shown', n, NULL) AS n_responses FROM classified

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import all_present
 from starloom.functions.text import is_total
+from starloom.operators.numbering import sort_rows
 from starloom.operators.stacking import stack_tables, union_all
 from starloom.plans.crime import CELL
 from starloom.plans.helpline.marts import CALLED
@@ -80,7 +81,7 @@ def all_helpline_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def convictions_largest_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort the conviction rows by their figure, missing ones first, and then by label."""
     convictions = Landing(spark, source_dir).convictions
-    return convictions.orderBy(F.desc_nulls_first(VALUE), *map(F.asc_nulls_last, convictions.drop(VALUE).columns))
+    return sort_rows(convictions, [F.desc_nulls_first(VALUE), *convictions.drop(VALUE).columns])
 
 
 def largest_reports(spark: SparkSession, source_dir: str, top: int = 200) -> DataFrame:

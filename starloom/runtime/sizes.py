@@ -11,6 +11,10 @@ MAX_EXPANSION = 256
 BYTES_PER_TASK = 2**19
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind `rows`. It assumes that no filter drops a row."""
     return int(str(_plan(rows).stats().sizeInBytes()))
@@ -24,16 +28,21 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return node.nodeName() == "LogicalRelation"
 
 
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether computing `rows` takes a shuffle, which makes it too costly to do twice."""
+    return " Exchange " in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are so far below the broadcast limit that measuring is pointless."""
-    return estimated_bytes(rows) * MAX_EXPANSION <= _broadcast_limit(rows)
+    return estimated_bytes(rows) * MAX_EXPANSION <= broadcast_limit(rows)
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether stored rows are within the broadcast limit once decoded. In case of doubt they are measured."""
     if is_tiny(stored):
         return True
-    limit = _broadcast_limit(stored)
+    limit = broadcast_limit(stored)
     if estimated_bytes(stored) > limit:
         return False
     row_bytes = sum(map(_decoded_bytes, stored.schema), F.lit(8).cast("bigint"))
@@ -53,10 +62,6 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def _decoded_bytes(field: StructField) -> Column:
     value = F.col(f"`{field.name}`")
     if not isinstance(field.dataType, AtomicType):

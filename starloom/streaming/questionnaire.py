@@ -48,7 +48,7 @@ def stream_place_errors(
 ) -> DataFrame:
     """Keep the list of unresolved places current, with how often and when each was imported.
 
-    All places are counted and judged afterwards, so one that gets a correction leaves the list with
+    All places are counted and validated afterwards, so one that gets a correction leaves the list with
     the next batch.
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)

@@ -1,12 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import joins
 from starloom.operators.hierarchy import resolve_hierarchy
 from starloom.operators.joins import first_match, join_lookup, keep_listed
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import estimated_bytes, fits_broadcast
 from starloom.sources.seeds import seed_table
-from tests.support import NO_BROADCAST, bag, final_plan, session_with
+from tests.support import NO_BROADCAST, bag, final_plan, rows_of, session_with
 
 
 @pytest.fixture(params=[{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
@@ -57,23 +58,35 @@ def test_a_small_lookup_distilled_from_a_large_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_large_lookup_is_shuffled_and_its_hot_label_split(spark):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    session = session_with(spark, NO_BROADCAST | small_partitions)
-    label = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
-    rows = session.range(1_500_000, numPartitions=16).select(label.alias("k"), F.xxhash64("id").alias("payload"))
-    joined = join_lookup(rows, rows.groupBy("k").count(), ["k"], "left")
-    summary = joined.agg(F.count("count"), F.max("payload"))
-    plan = final_plan(summary)
-    assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
-    assert summary.first()[0] == 1_500_000
+@pytest.mark.parametrize("hot_key", [7, -1, None], ids=["known", "unknown", "null"])
+def test_a_large_lookup_is_shuffled_and_a_mass_of_copies_is_split(spark, hot_key):
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    session, size = session_with(spark, NO_BROADCAST | many_tasks), 1_500_000
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 5000)
+    rows = session.range(size, numPartitions=16).select(key.alias("k"))
+    lookup = session.range(5000).selectExpr("int(id) AS k", "id * 2 AS doubled")
+    right = F.equal_null("doubled", F.when(F.col("k") >= 0, F.col("k") * 2))
+    joined = join_lookup(rows, lookup, ["k"], "left").select(F.spark_partition_id().alias("task"), right.alias("right"))
+    tasks = rows_of(joined.groupBy("task").agg(F.count("*"), F.count_if("right")))
+    assert sum(count for _, count, _ in tasks) == sum(count for *_, count in tasks) == size
+    assert max(count for _, count, _ in tasks) < size / 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, monkeypatch, how):
+    def joined(session):
+        rows = session.range(600, numPartitions=6).selectExpr("id", "nullif(least(id % 9, 3), 3) AS a", "id % 2 AS b")
+        members = [(None, 0, "x"), (None, 0, "y"), (1, 1, "z"), (2, None, "never")]
+        lookup = seed_table(session, members, "a bigint, b bigint, found string")
+        return join_lookup(rows, lookup, ["a", "b"], how, null_safe=["a"])
+
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    salted = joined(session_with(spark, NO_BROADCAST))
+    assert "_salt" in final_plan(salted)
+    assert bag(salted) == bag(joined(spark))
 
 
-def test_a_lookup_is_judged_by_its_decoded_size_not_by_its_files(spark):
+def test_a_lookup_is_sized_by_its_decoded_rows_not_by_its_files(spark):
     def stored(label_length: int):
         labels = spark.range(200_000, numPartitions=1).withColumn("label", F.repeat(F.lit("x"), label_length))
         return materialize(labels)
@@ -81,3 +94,5 @@ def test_a_lookup_is_judged_by_its_decoded_size_not_by_its_files(spark):
     short, long = stored(10), stored(1000)
     assert estimated_bytes(long) < 1.1 * estimated_bytes(short)
     assert fits_broadcast(short) and not fits_broadcast(long)
+    joined = join_lookup(spark.range(3_000_000), long, ["id"], "left")
+    assert "Broadcast" not in final_plan(joined.agg(F.max("label")))

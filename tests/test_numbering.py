@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starloom.operators.numbering import number_rows, rank_largest_first
+from starloom.operators.numbering import number_rows, rank_largest_first, sort_rows
 from starloom.sources.seeds import seed_table
 from tests.support import assert_gap_free, bag, rows_of
 
@@ -34,6 +34,12 @@ def test_each_group_is_numbered_from_one(spark, labelled, order_by):
         assert_gap_free(number for number, own_label, _ in numbered if own_label == label)
 
 
+def test_sorted_rows_are_delivered_in_order(spark):
+    rows = spark.range(300_000, numPartitions=5).select((F.xxhash64("id") % 50).alias("n"))
+    delivered = sort_rows(rows, [F.desc("n")]).toArrow()["n"].to_pylist()
+    assert len(delivered) == 300_000 and delivered == sorted(delivered, reverse=True)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(number_rows(seed_table(spark, [], "a string"), "id", order_by=["a"])) == []
 
