@@ -44,9 +44,10 @@ def merge_cells(
     """
     if not fits_broadcast(changes):
         return current_cells(stored.unionByName(changes), labels, value, imported)
-    changed = changes.select(*labels)
-    touched = join_lookup(stored, changed, labels, "left_semi", null_safe=labels)
-    untouched = join_lookup(stored, changed, labels, "left_anti", null_safe=labels)
+    changed = F.broadcast(changes.select(F.xxhash64(*labels).alias("_changed")))
+    # A cell whose hash merely collides with a changed one is merged with nothing, which does no harm.
+    is_changed = F.xxhash64(*labels) == F.col("_changed")
+    touched, untouched = [stored.join(changed, is_changed, how) for how in ("left_semi", "left_anti")]
     return untouched.unionByName(current_cells(touched.unionByName(changes), labels, value, imported))
 
 

@@ -34,9 +34,11 @@ def _proper_edges(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, order: int) -> DataFrame:
+    """Each node's first neighbour in the given order, taken twice over to shrink the graph faster."""
     ends = F.array("a", "b")
     options = edges.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("option"))
-    return options.groupBy("node").agg(F.min_by("option", F.xxhash64(F.lit(order), "option")).alias("leader"))
+    first = options.groupBy("node").agg(F.min_by("option", F.xxhash64(F.lit(order), "option")).alias("first"))
+    return join_lookup(first, first.toDF("first", "leader"), ["first"]).drop("first")
 
 
 def chain_ends(pointers: DataFrame) -> DataFrame:

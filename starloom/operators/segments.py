@@ -24,6 +24,9 @@ MAX_STEPS = 500
 # A partition is settled once at most this share of the weight is nearer to another segment's mean.
 TOLERANCE = 0.005
 
+# A pattern's squared distance to a point. It has a single 1 per column, so only those shares matter.
+_DISTANCE = "size(_codes) + point.norm - 2 * aggregate(_codes, 0D, (shared, code) -> shared + point.share[code])"
+
 
 @dataclass
 class _Run:
@@ -132,23 +135,20 @@ class _Passes:
         ]
         kind = "array<struct<norm: double, share: array<double>>>"
         literal = F.from_json(F.lit(json.dumps(values)), f"array<struct<centres: {kind}, means: {kind}>>")
-        repeated = self.patterns.select("*", F.posexplode(literal).alias("run", "_points"))
-        measured = repeated.withColumns({f"_to_{name}": F.expr(self._distances(name)) for name in ("centres", "means")})
+        # The points are looked up after the rows are repeated, or every row would carry a copy of them.
+        repeated = self.patterns.withColumn("run", F.explode(F.lit([*range(len(runs))])))
+        repeated = repeated.withColumn("_points", F.get(literal, "run"))
+        measured = repeated.selectExpr(
+            "*",
+            f"transform(_points.centres, point -> {_DISTANCE}) AS _to_centres",
+            f"transform(_points.means, point -> {_DISTANCE}) AS _to_means",
+        )
         return measured.selectExpr(
             "*",
             "int(array_position(_to_centres, array_min(_to_centres))) - 1 AS own",
             "int(array_position(_to_means, array_min(_to_means))) - 1 AS nearest",
         )
 
-    def _distances(self, points: str) -> str:
-        """SQL for a pattern's squared distances. It has one 1 per column, so only those shares matter."""
-
-        def distance(point: str) -> str:
-            shared = " + ".join(f"{point}.share[_codes[{column}]]" for column in range(self.n_columns))
-            return f"{self.n_columns} + {point}.norm - 2 * ({shared})"
-
-        return "array({})".format(", ".join(distance(f"_points.{points}[{segment}]") for segment in range(self.k)))
-
     def _tally(self, assigned: DataFrame, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
         """The weight behind each run, segment and answer, and per run how much of it moves."""
         answers = assigned.select("run", "segment", F.explode("_codes").alias("code"), "moves", self.weight)

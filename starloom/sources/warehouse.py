@@ -24,7 +24,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from starloom.runtime import files, scratch
 from starloom.runtime.parallel import run_together
@@ -42,11 +42,13 @@ class StoredTable:
     built_on: list[str] = field(default_factory=list)
 
 
-def _partition_name(column: str) -> Column:
+def _partition_name(rows: DataFrame, column: str) -> Column:
     """A folder name that stands for one value: the value itself if it is plain, or else its digest."""
     text = F.col(column).cast("string")
     digest = F.concat(F.lit("~"), F.coalesce(F.sha2(text, 256), F.lit("null")))
-    return F.when(text.rlike(r"\A[a-z0-9_]{1,100}\z"), text).otherwise(digest)
+    is_number = isinstance(rows.schema[column].dataType, IntegralType)
+    is_plain = text.isNotNull() if is_number else text.rlike(r"\A[a-z0-9_]{1,100}\z")
+    return F.when(is_plain, text).otherwise(digest).alias(_PARTITION)
 
 
 def _in_layer(name: str, layer: str) -> bool:
@@ -84,7 +86,7 @@ class Tables(ABC):
     def read_partitions(self, name: str, touched_by: DataFrame, column: str) -> DataFrame:
         """Only those partitions of a table that some row of `touched_by` belongs to."""
         table = self._stored()[name]
-        touched = touched_by.select(column).distinct().select(_partition_name(column).alias(_PARTITION))
+        touched = touched_by.select(column).distinct().select(_partition_name(touched_by, column))
         known = touched.where(F.col(_PARTITION).isin(list(table.folders))).collect()
         return self._scan(table.schema, [table.folders[row[_PARTITION]] for row in known])
 
@@ -233,7 +235,7 @@ class Load(Tables):
         return folder
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
-        folder = self._write(name, rows.select("*", _partition_name(column).alias(_PARTITION)), _PARTITION)
+        folder = self._write(name, rows.select("*", _partition_name(rows, column)), _PARTITION)
         marker = f"{_PARTITION}="
         entries = files.list_names(self.spark, f"{self.root}/{folder}")
         return {entry.removeprefix(marker): f"{folder}/{entry}" for entry in entries if entry.startswith(marker)}
