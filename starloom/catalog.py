@@ -23,13 +23,17 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source_dir"]
-                if takes_source and function.__module__ == listed.name and not name.startswith("_"):
-                    found[name] = function
+            members = vars(import_module(listed.name))
+            found |= {name: member for name, member in members.items() if _is_job(member, listed.name)}
     return found
 
 
+def _is_job(member: object, module: str) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "source_dir"]
+
+
 @cache
 def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}

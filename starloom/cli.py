@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -53,11 +54,15 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--retired", action="store_true", help="list the folders that no table uses instead")
     tables.set_defaults(command=_list_tables)
 
+    compact = commands.add_parser("compact", help="gather a table's many appends into one folder")
+    compact.add_argument("table")
+    compact.set_defaults(command=_compact)
+
     sql = commands.add_parser("sql", help="query the published tables, named with _ in place of /")
     sql.add_argument("query")
     sql.set_defaults(command=_query)
 
-    for command in (land, tables, sql):
+    for command in (land, tables, compact, sql):
         command.add_argument("--warehouse", required=True)
     for command in (run, sql):
         command.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
@@ -65,8 +70,16 @@ def _parser() -> ArgumentParser:
 
 
 def _list_jobs(_: Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    print("# Jobs\n\nThis is the output of `python -m starloom jobs`.")
+    for module, listed in groupby(jobs().values(), inspect.getmodule):
+        print(f"\n## {module.__name__}\n\n{_summary(module)}\n")
+        for job in listed:
+            options = ", ".join(f"{name}={default}" for name, default in _options(job).items())
+            print(f"- `{job.__name__}`: {_summary(job)}" + (f" ({options})" if options else ""))
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
 
 
 def _land(arguments: Namespace) -> None:
@@ -82,17 +95,23 @@ def _run(arguments: Namespace) -> None:
     _deliver(job(build_session(arguments.master), arguments.source, **options), arguments.output)
 
 
-def _option(job: Job, setting: str) -> tuple[str, object]:
-    """A `name=value` argument, in the type of that parameter's default."""
+def _options(job: Job) -> dict[str, date | int]:
+    """The parameters that `--set` can change, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, date | int)}
+
+
+def _option(job: Job, setting: str) -> tuple[str, date | int]:
+    """A `name=value` argument: an ISO date, or a whole number that is 0 or 1 for a switch."""
     name, _, text = setting.partition("=")
-    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
-    settable = {name: default for name, default in defaults.items() if isinstance(default, date | int)}
+    settable = _options(job)
     if name not in settable:
         raise SystemExit(f"{job.__name__} has no parameter {name}; it has: {', '.join(settable) or 'none'}")
     try:
         return name, date.fromisoformat(text) if isinstance(settable[name], date) else int(text)
     except ValueError:
-        raise SystemExit(f"{name} takes a value like {settable[name]}, not {text!r}") from None
+        example = settable[name] if isinstance(settable[name], date) else int(settable[name])
+        raise SystemExit(f"{name} takes a value like {example}, not {text!r}") from None
 
 
 def _list_tables(arguments: Namespace) -> None:
@@ -104,6 +123,11 @@ def _list_tables(arguments: Namespace) -> None:
         print(name, *warehouse.folders(name), sep="\t")
 
 
+def _compact(arguments: Namespace) -> None:
+    with _warehouse(arguments).load() as load:
+        load.compact(arguments.table)
+
+
 def _query(arguments: Namespace) -> None:
     warehouse = _warehouse(arguments)
     warehouse.register_views()

@@ -111,8 +111,9 @@ def region_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
     sized = landing.territories.withColumn("n_provinces", F.count("*").over(Window.partitionBy(REGION)).cast("int"))
     provinces = sized.select(TERRITORY, REGION, "n_provinces", F.lit(True).alias("is_province"))
     regions = sized.select(F.col(REGION).alias(TERRITORY), REGION, "n_provinces", F.lit(False)).distinct()
-    placed = join_lookup(landing.crime_reports.where(all_present(*CELL)), provinces.union(regions), [TERRITORY])
-    cells = current_cells(placed, [*CELL, REGION, "n_provinces", "is_province"], VALUE, IMPORTED)
+    places = provinces.union(regions)
+    reports = keep_listed(landing.crime_reports.where(all_present(*CELL)), TERRITORY, places, TERRITORY)
+    cells = join_lookup(current_cells(reports, CELL, VALUE, IMPORTED), places, [TERRITORY])
     of_province = F.when(F.col("is_province"), F.col(VALUE))
     compared = cells.groupBy(REGION, INDICATOR, REPORTED_OFFENCE, SEX, AGE, YEAR, "n_provinces").agg(
         F.max(F.when(~F.col("is_province"), F.col(VALUE))).alias("region_value"),

@@ -9,6 +9,7 @@ from starloom.functions.text import fold_upper
 from starloom.operators.cells import current_cells
 from starloom.operators.integrity import repeated_values
 from starloom.operators.profiling import spelling_variants
+from starloom.operators.quantiles import approximate_quantiles
 from starloom.operators.series import outliers
 from starloom.plans.crime import CELL, SERIES
 from starloom.sources.landing import Landing
@@ -67,13 +68,5 @@ def approx_distinct_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_report_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of the counts per territory, as limits for new imports."""
-    counted = Landing(spark, source_dir).crime_reports.where(F.isnotnull(VALUE))
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    summary = counted.groupBy(fold_upper(TERRITORY).alias(TERRITORY)).agg(
-        F.count("*").alias("n_values"),
-        F.min(VALUE).alias("min_value"),
-        F.percentile_approx(VALUE, list(shares.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        F.max(VALUE).alias("max_value"),
-    )
-    quantiles = [F.get("quantiles", position).alias(name) for position, name in enumerate(shares)]
-    return summary.select(TERRITORY, "n_values", "min_value", *quantiles, "max_value")
+    reports = Landing(spark, source_dir).crime_reports.withColumn(TERRITORY, fold_upper(TERRITORY))
+    return approximate_quantiles(reports, [TERRITORY], VALUE, {"p50": 0.5, "p90": 0.9, "p99": 0.99}, QUANTILE_ACCURACY)

@@ -15,8 +15,8 @@ from starloom.plans.stars import replace_dimensions, store_dimensions
 from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
-from starloom.sources.layout import PLACES, PROVINCE, REGION
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.layout import CORRECTIONS, PLACES, PROVINCE, REGION
+from starloom.sources.warehouse import Load, Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,19 @@ VALIDATED = f"{_LAYER}/tt_provincia_validata"
 ERRORS = f"{_LAYER}/et_dim_provincia"
 REGION_LINK = f"{_LAYER}/dim_provincia_regione"
 REPEATED_CORRECTIONS = f"{_LAYER}/et_correzioni_ripetute"
+KEPT_CORRECTIONS = f"manual/questionnaire/{CORRECTIONS.name}"
+
+
+def corrections_in_force(tables: Tables, landing: Landing) -> DataFrame:
+    """The warehouse's own corrections if it keeps any, or else the landed ones."""
+    return tables.read(KEPT_CORRECTIONS) if tables.has(KEPT_CORRECTIONS) else landing.corrections
+
+
+def add_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
+    """Append those corrections that the warehouse doesn't keep yet. Nothing else ever changes them."""
+    with warehouse.load() as load:
+        new = corrections.exceptAll(load.read(KEPT_CORRECTIONS)) if load.has(KEPT_CORRECTIONS) else corrections
+        load.append(KEPT_CORRECTIONS, new)
 
 
 def validated_places(responses: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -60,9 +73,10 @@ def province_regions(landing: Landing) -> DataFrame:
     return first_match(by_code.select(PROVINCE, REGION))
 
 
-def load_places(load: Load, responses: DataFrame, provinces: DataFrame, corrections: DataFrame) -> Members:
+def load_places(load: Load, landing: Landing) -> Members:
     """Store the validated places, the province dimension and what is amiss; return the dimension."""
-    validated = load.replace(VALIDATED, validated_places(responses, provinces))
+    corrections = corrections_in_force(load, landing)
+    validated = load.replace(VALIDATED, validated_places(landing.responses, landing.provinces))
     members, *_ = run_together(
         load.spark,
         lambda: store_dimensions(load, province_members(validated, corrections)),
@@ -84,7 +98,7 @@ def place_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     landing = Landing(spark, source_dir)
     validated = validated_places(landing.responses, landing.provinces)
     with Warehouse(spark, warehouse_dir).load() as load:
-        return store_dimensions(load, province_members(validated, landing.corrections))[PROVINCES]
+        return store_dimensions(load, province_members(validated, corrections_in_force(load, landing)))[PROVINCES]
 
 
 def place_error_table(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -92,7 +106,7 @@ def place_error_table(spark: SparkSession, source_dir: str, warehouse_dir: str |
     landing = Landing(spark, source_dir)
     validated = validated_places(landing.responses, landing.provinces)
     with Warehouse(spark, warehouse_dir).load() as load:
-        return load.replace(ERRORS, place_errors(validated, landing.corrections))
+        return load.replace(ERRORS, place_errors(validated, corrections_in_force(load, landing)))
 
 
 def place_region_link(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -101,8 +115,9 @@ def place_region_link(spark: SparkSession, source_dir: str, warehouse_dir: str |
     A member that is no official province has no region, and a region without calls has no key.
     """
     landing = Landing(spark, source_dir)
-    labels = province_labels(validated_places(landing.responses, landing.provinces), landing.corrections)
+    validated = validated_places(landing.responses, landing.provinces)
     with Warehouse(spark, warehouse_dir).load() as load:
+        labels = province_labels(validated, corrections_in_force(load, landing))
         members = replace_dimensions(load, (labels, [PROVINCES]), region_feed(landing))
         named = translate(members[PROVINCES], PROVINCE, province_regions(landing), REGION)
         linked = attach_keys(named, [role(REGIONS, REGION)], members, "left")

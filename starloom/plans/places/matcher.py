@@ -17,6 +17,7 @@ from starloom.functions.text import fold_lower, words
 from starloom.operators.cleaning import TYPED, official_spellings, uncorrected, unofficial
 from starloom.operators.joins import first_match, join_lookup, translate
 from starloom.operators.stacking import union_all
+from starloom.plans.places.cleaning import corrections_in_force
 from starloom.plans.places.corrections import near_provinces, typed_places
 from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
@@ -158,7 +159,8 @@ def place_matcher_model(spark: SparkSession, source_dir: str, warehouse_dir: str
     landing = Landing(spark, source_dir)
     with Warehouse(spark, warehouse_dir).load() as load:
         places = materialize(unofficial(typed_places(landing), landing.provinces))
-        corrected = known_answers(landing.corrections, landing.provinces)
+        corrections = corrections_in_force(load, landing)
+        corrected = known_answers(corrections, landing.provinces)
         candidates, answers = run_together(
             spark,
             lambda: materialize(candidate_provinces(places, landing)),
@@ -170,7 +172,7 @@ def place_matcher_model(spark: SparkSession, source_dir: str, warehouse_dir: str
         )
         load.replace(WEIGHTS, seed_table(spark, list(weights.items()), "feature string, weight double"))
         verdicts = best_candidates(candidates.where(~F.col("once")), weights).drop("once")
-        return load.replace(PROPOSALS, uncorrected(places, TYPED, landing.corrections).join(verdicts, TYPED, "left"))
+        return load.replace(PROPOSALS, uncorrected(places, TYPED, corrections).join(verdicts, TYPED, "left"))
 
 
 def _probability(weights: dict[str, float]) -> Column:

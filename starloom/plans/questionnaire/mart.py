@@ -10,7 +10,14 @@ from starloom.operators.facts import Star, bridge, lenient_fact, with_labels
 from starloom.operators.integrity import ForeignKey, broken_keys, repeated_member_keys, require_none
 from starloom.operators.joins import join_lookup
 from starloom.operators.stacking import stack_tables
-from starloom.plans.places.cleaning import PROVINCES, load_places, place_spellings
+from starloom.plans.places.cleaning import (
+    KEPT_CORRECTIONS,
+    PROVINCES,
+    add_corrections,
+    corrections_in_force,
+    load_places,
+    place_spellings,
+)
 from starloom.plans.questionnaire.star import (
     ANSWER_DIMENSIONS,
     CLEANED_COLUMNS,
@@ -38,7 +45,6 @@ from starloom.sources.warehouse import Load, Warehouse
 
 STAGED = "transformation/questionnaire/tt_sondaggio"
 BRIDGE = "warehouse/questionnaire/bridge_sondaggio_voci"
-KEPT_CORRECTIONS = f"manual/questionnaire/{CORRECTIONS.name}"
 
 
 def stage_responses(responses: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -51,37 +57,18 @@ def stage_responses(responses: DataFrame, provinces: DataFrame) -> DataFrame:
     return merged.select(RESPONSE_ID, *FORM, "n_copies")
 
 
-def load_questionnaire(
-    load: Load, landing: Landing, star: Star = RESPONSES, corrections: DataFrame | None = None
-) -> DataFrame:
-    """Store the eleven dimensions, the error tables and the fact; return the fact as stored.
-
-    The landed corrections apply unless others are given.
-    """
-    responses, provinces = landing.responses, landing.provinces
-    corrections = landing.corrections if corrections is None else corrections
+def load_questionnaire(load: Load, landing: Landing, star: Star = RESPONSES) -> DataFrame:
+    """Store the eleven dimensions, the error tables and the fact; return the fact as stored."""
     load.drop(star.table)
     answer_members, place_members = run_together(
         load.spark,
-        lambda: replace_dimensions(load, (responses, ANSWER_DIMENSIONS.values())),
-        lambda: load_places(load, responses, provinces, corrections),
+        lambda: replace_dimensions(load, (landing.responses, ANSWER_DIMENSIONS.values())),
+        lambda: load_places(load, landing),
     )
     members = {**answer_members, **place_members}
-    fact = lenient_fact(stage_responses(responses, provinces), star, members, place_spellings(members, corrections))
-    return store_fact(load, star, fact, members)
-
-
-def add_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Append to the warehouse's own corrections, which no load ever changes."""
-    with warehouse.load() as load:
-        load.append(KEPT_CORRECTIONS, corrections)
-
-
-def load_with_kept_corrections(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Load the star with the warehouse's own corrections, which start out empty."""
-    with warehouse.load() as load:
-        corrections = load.create_if_absent(KEPT_CORRECTIONS, seed_table(load.spark, [], CORRECTIONS.schema))
-        return load_questionnaire(load, landing, corrections=corrections)
+    staged = stage_responses(landing.responses, landing.provinces)
+    spellings = place_spellings(members, corrections_in_force(load, landing))
+    return store_fact(load, star, lenient_fact(staged, star, members, spellings), members)
 
 
 def mart_questionnaire(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -139,9 +126,12 @@ def questionnaire_correction_rerun(
 ) -> DataFrame:
     """Load the star, add the landed corrections, load it again and show the places that gained a province."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    before = load_with_kept_corrections(warehouse, landing)
-    add_corrections(warehouse, landing.corrections.exceptAll(warehouse.read(KEPT_CORRECTIONS)))
-    after = load_with_kept_corrections(warehouse, landing)
+    with warehouse.load() as load:
+        load.create_if_absent(KEPT_CORRECTIONS, seed_table(spark, [], CORRECTIONS.schema))
+        before = load_questionnaire(load, landing)
+    add_corrections(warehouse, landing.corrections)
+    with warehouse.load() as load:
+        after = load_questionnaire(load, landing)
 
     roles = [ROLES[place] for place in PLACES]
     unknown = F.array_compact(F.array(*[F.when(F.col(role.key) == UNKNOWN_KEY, role.column) for role in roles]))

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Every broadcast dimension takes at least one page, and by default a page can be 64 MB.
+    "spark.buffer.pageSize": "2m",
     # The marts repeat a few hundred small plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the time to plan a wide star.

@@ -40,6 +40,7 @@ class StoredTable:
     schema: dict
     folders: dict[str, str]
     built_on: list[str] = field(default_factory=list)
+    is_partitioned: bool = False
 
 
 def _partition_name(rows: DataFrame, column: str) -> Column:
@@ -191,17 +192,24 @@ class Load(Tables):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows by column name, creating the table if need be. Columns they lack become null."""
         table = self._stored().get(name) or StoredTable(_stored_schema(rows), {})
+        if table.is_partitioned:
+            raise ValueError(f"{name} is written by partition")
         folder = self._write(name, _aligned(rows, table))
         self._changes[name] = replace(table, folders={**table.folders, folder: folder})
         return self._scan(table.schema, [folder])
 
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table that many appends have scattered into one folder of full-sized files."""
+        rows, table = self.read(name), self._stored()[name]
+        return rows if table.is_partitioned else self.replace(name, rows, table.built_on)
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> DataFrame:
         """Replace the values of `column` that occur in `rows`; the files of all others stay in place."""
         table = self._stored().get(name) or StoredTable(_stored_schema(rows), {})
-        if any(partition == folder for partition, folder in table.folders.items()):
+        if table.folders and not table.is_partitioned:
             raise ValueError(f"{name} holds rows that were not written by partition")
         written = self._write_partitions(name, _aligned(rows, table), column)
-        self._changes[name] = replace(table, folders={**table.folders, **written})
+        self._changes[name] = replace(table, folders={**table.folders, **written}, is_partitioned=True)
         return self._scan(table.schema, written.values())
 
     def replace_each(

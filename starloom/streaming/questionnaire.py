@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.answers import said_yes, submission_time
 from starloom.functions.times import epoch_micros
 from starloom.operators.cleaning import TYPED, expand_codes, typed_values, unresolved
+from starloom.plans.places.cleaning import corrections_in_force
 from starloom.sources.landing import Landing
 from starloom.sources.layout import FORM, IMPORTED, PLACES, PROVINCE, RESPONSES, SAW_VIOLENCE, SENT
 from starloom.sources.warehouse import Load, Warehouse
@@ -58,7 +59,7 @@ def stream_place_errors(
     )
 
     def store(load: Load, counted: DataFrame) -> None:
-        errors = unresolved(counted, landing.provinces, landing.corrections)
+        errors = unresolved(counted, landing.provinces, corrections_in_force(load, landing))
         load.replace(PLACE_ERRORS, errors.withColumnRenamed(TYPED, PROVINCE))
 
     load_stream(warehouse, "place_errors", counts, store, "complete", large_state=True)

@@ -13,7 +13,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     # Each task gets a second attempt, as on a cluster.

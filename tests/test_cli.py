@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,8 +16,10 @@ from tests.support import assert_matches_sql, bag
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
-    listing = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    printed = capsys.readouterr().out
+    listing = dict(re.findall(r"^- `(\w+)`: (.*?)(?: \(.*=.*\))?$", printed, re.MULTILINE))
     assert listing.keys() == jobs().keys() and all(purpose.endswith(".") for purpose in listing.values())
+    assert printed == (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
 
 
 def test_from_csv_exports_to_a_sql_answer(spark, small_dir, tmp_path, capsys):
@@ -49,3 +54,14 @@ def test_a_job_takes_its_own_parameters_only(spark, small_dir, tmp_path):
         main(["run", "largest_reports", "--source", small_dir, "--set", "since=2020-01-01"])
     with pytest.raises(SystemExit, match="takes a value like 2025-01-01"):
         main(["run", "crime_reports_snapshot_diff", "--source", small_dir, "--set", "since=yesterday"])
+
+
+def test_compacting_keeps_the_rows_and_retires_the_appends(spark, warehouse, capsys):
+    with warehouse.load() as load:
+        for _ in range(3):
+            load.append("live/test/numbers", spark.range(2))
+    appends = warehouse.folders("live/test/numbers")
+    main(["compact", "live/test/numbers", "--warehouse", warehouse.root])
+    main(["tables", "--retired", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.splitlines() == sorted(appends)
+    assert bag(warehouse.read("live/test/numbers")) == {(0,): 3, (1,): 3}

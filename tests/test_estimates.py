@@ -7,6 +7,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.quantiles import approximate_quantiles
 from starloom.operators.sampling import stratified_sample
 from starloom.plans.crime.quality import approx_distinct_series, approx_report_quantiles
 from starloom.plans.questionnaire.quality import audit_sample
@@ -32,7 +33,7 @@ def test_distinct_counts_are_within_five_percent(spark, source_dir):
         assert row[3:] == pytest.approx(truths[row[:2]], rel=0.05, abs=2)
 
 
-def assert_quantiles_hold(spark, source_dir: str) -> None:
+def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, source_dir):
     sql = """SELECT upper(trim(territorio, ' ')), list(osservazione ORDER BY osservazione)
              FROM lt_denunce_delitti WHERE osservazione IS NOT NULL GROUP BY ALL"""
     groups = dict(rows_of(query(source_dir, sql)))
@@ -47,8 +48,15 @@ def assert_quantiles_hold(spark, source_dir: str) -> None:
             assert bisect_right(values, quantile) >= (share - 0.005) * count
 
 
-def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, source_dir):
-    assert_quantiles_hold(spark, source_dir)
+def test_thinned_quantiles_keep_their_bound_beside_a_heavy_value_and_beyond_double_precision(spark):
+    value = F.when(F.col("id") % 3 == 0, 2**62 + 1).otherwise(F.xxhash64("id"))
+    rows = spark.range(200_000).select(F.lit("all").alias("group"), value.alias("value"))
+    shares = {f"p{percent}": percent / 100 for percent in (1, 25, 49, 60, 90, 99)}
+    ((_, count, least, *quantiles, greatest),) = rows_of(approximate_quantiles(rows, ["group"], "value", shares, 200))
+    values = sorted(row[1] for row in rows_of(rows))
+    assert (count, least, greatest) == (len(values), values[0], values[-1]) and set(quantiles) <= set(values)
+    for share, quantile in zip(shares.values(), quantiles):
+        assert bisect_left(values, quantile) <= share * count < bisect_right(values, quantile) + count / 200
 
 
 def test_the_audit_sample_has_exact_sizes_and_unchanged_rows(spark, source_dir):

@@ -51,8 +51,11 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(spark, wareh
         return {time for table in stamped for time in rows_of(table)}
 
     sources = digest_of(awkward_dir)
-    for name in ("transformation/old/dim", "warehouse/old/fact", questionnaire.KEPT_CORRECTIONS):
+    for name in ("transformation/old/dim", "warehouse/old/fact"):
         add_stale_table(warehouse, name)
+    kept = [("atlantide", "Isola sommersa")]
+    for _ in range(2):
+        places.add_corrections(warehouse, seed_table(spark, kept, layout.CORRECTIONS.schema))
     chains = [
         [replace(mart, build=stop) if mart.name == "mart_calls" else mart for mart in chain] for chain in refresh.CHAINS
     ]
@@ -71,7 +74,8 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(spark, wareh
     assert bag(refresh.warehouse_full_refresh(spark, awkward_dir, warehouse.root)) == bag(resumed)
     (second_time,) = load_times()
     assert second_time > first_time and warehouse.folders(helpline.VICTIMS.table) != finished
-    assert warehouse.has(questionnaire.KEPT_CORRECTIONS) and digest_of(awkward_dir) == sources
+    assert rows_of(warehouse.read(places.KEPT_CORRECTIONS)) == kept and digest_of(awkward_dir) == sources
+    assert "Isola sommersa" in dict(rows_of(warehouse.read(places.PROVINCES.table))).values()
 
     audit = warehouse_key_audit(spark, awkward_dir, warehouse.root).toArrow().to_pylist()
     fact_rows = {mart: rows for mart, _, rows, *_ in rows_of(resumed)}
@@ -152,7 +156,7 @@ def test_each_opinion_extract_has_its_own_fact_and_nothing_stale_survives(spark,
 
 def test_corrections_are_kept_and_applied_once(spark, warehouse, awkward_dir):
     assert questionnaire.questionnaire_correction_rerun(spark, awkward_dir, warehouse.root).count() > 0
-    assert bag(warehouse.read(questionnaire.KEPT_CORRECTIONS)) == bag(CORRECTIONS)
+    assert bag(warehouse.read(places.KEPT_CORRECTIONS)) == bag(CORRECTIONS)
     assert_matches_sql(warehouse.read(places.ERRORS), "place_error_table", awkward_dir)
     assert_matches_sql(warehouse.read(places.PROVINCES.table), "place_dimension", awkward_dir)
     assert dict(rows_of(warehouse.read(places.REPEATED_CORRECTIONS))) == {"valdorro": 3, "monteci": 2, "forse": 2}

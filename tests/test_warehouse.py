@@ -83,6 +83,12 @@ def test_unpartitioned_rows_cannot_be_replaced_by_partition(warehouse, numbers):
         load.replace_partitions("layer/a", numbers(1), "n")
 
 
+def test_a_partitioned_table_takes_no_appends(warehouse, numbers):
+    with pytest.raises(ValueError, match="is written by partition"), warehouse.load() as load:
+        load.replace_partitions("layer/a", numbers(1), "n")
+        load.append("layer/a", numbers(1))
+
+
 def test_overlapping_loads_keep_each_others_tables(warehouse, numbers):
     with warehouse.load() as first, warehouse.load() as second:
         first.replace("layer/a", numbers(1))
