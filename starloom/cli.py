@@ -11,10 +11,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from starloom.catalog import Job, jobs
+from starloom.plans.crime.mart import reconcile_reports
 from starloom.plans.landing.exports import load_csv_export, load_opinion_exports, load_questionnaire_export
 from starloom.plans.landing.extracts import load_extract_files
 from starloom.runtime.session import build_session
 from starloom.sources import layout
+from starloom.sources.landing import Landing
 from starloom.sources.warehouse import Warehouse
 
 LOADERS = {
@@ -50,6 +52,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.set_defaults(command=_run)
 
+    reconcile = commands.add_parser("reconcile", help="list the crime reports that the published fact lacks")
+    reconcile.add_argument("--source", required=True)
+    reconcile.set_defaults(command=_reconcile)
+
     tables = commands.add_parser("tables", help="list the published tables and their folders")
     tables.add_argument("--retired", action="store_true", help="list the folders that no table uses instead")
     tables.set_defaults(command=_list_tables)
@@ -62,9 +68,9 @@ def _parser() -> ArgumentParser:
     sql.add_argument("query")
     sql.set_defaults(command=_query)
 
-    for command in (land, tables, compact, sql):
+    for command in (land, reconcile, tables, compact, sql):
         command.add_argument("--warehouse", required=True)
-    for command in (run, sql):
+    for command in (run, reconcile, sql):
         command.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
 
@@ -114,6 +120,11 @@ def _option(job: Job, setting: str) -> tuple[str, date | int]:
         raise SystemExit(f"{name} takes a value like {example}, not {text!r}") from None
 
 
+def _reconcile(arguments: Namespace) -> None:
+    warehouse = _warehouse(arguments)
+    _deliver(reconcile_reports(warehouse, Landing(warehouse.spark, arguments.source)), arguments.output)
+
+
 def _list_tables(arguments: Namespace) -> None:
     warehouse = _warehouse(arguments)
     if arguments.retired:

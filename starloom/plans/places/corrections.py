@@ -10,9 +10,11 @@ from starloom.operators.joins import first_match, join_lookup, keep_listed, tran
 from starloom.operators.numbering import number_rows
 from starloom.operators.profiling import commonest_first
 from starloom.operators.similarity import one_edit_links, within_distance
+from starloom.plans.places.cleaning import corrections_in_force
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import PLACES, PROVINCE
+from starloom.sources.warehouse import Warehouse
 
 MAX_SUGGESTION_DISTANCE = 2
 # Shorter values, such as codes, are one edit away from too many unrelated ones.
@@ -24,9 +26,9 @@ def typed_places(landing: Landing) -> DataFrame:
     return typed_counts(landing.responses, PLACES).where(F.col(TYPED) != "")
 
 
-def correction_usage(landing: Landing) -> DataFrame:
+def correction_usage(landing: Landing, corrections: DataFrame) -> DataFrame:
     """The `n_answers` of each `typed` place that has a correction, ignoring case and outer spaces."""
-    corrected = landing.corrections.select(fold_lower("originale").alias("originale"))
+    corrected = corrections.select(fold_lower("originale").alias("originale"))
     return keep_listed(typed_counts(landing.responses, PLACES), TYPED, corrected, "originale")
 
 
@@ -37,9 +39,10 @@ def near_provinces(places: DataFrame, provinces: DataFrame) -> DataFrame:
     return join_lookup(near, names, ["name"]).select(F.col("value").alias(TYPED), PROVINCE, "distance")
 
 
-def check_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_corrections(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Audit the corrections for entries that repeat, conflict, never apply or name no official province."""
     landing = Landing(spark, source_dir)
+    corrections = corrections_in_force(Warehouse(spark, warehouse_dir), landing)
     official = landing.provinces.select(PROVINCE, F.lit(True).alias("official")).distinct()
     target, folded = F.col("corretto"), fold_lower("originale")
     findings = {
@@ -50,21 +53,23 @@ def check_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
         "not_normalized": F.bool_or(F.col("originale") != folded),
     }
     groups = (
-        join_lookup(landing.corrections, official, {PROVINCE: target}, "left")
+        join_lookup(corrections, official, {PROVINCE: target}, "left")
         .groupBy(folded.alias(TYPED))
         .agg(F.count("*").alias("n_corrections"), *[found.alias(name) for name, found in findings.items()])
     )
-    used = join_lookup(groups, correction_usage(landing), [TYPED], "left").withColumn("unused", F.isnull("n_answers"))
+    usage = correction_usage(landing, corrections)
+    used = join_lookup(groups, usage, [TYPED], "left").withColumn("unused", F.isnull("n_answers"))
     problems = F.array_compact(F.array(*[F.when(F.col(name), name) for name in (*findings, "unused")]))
     return used.select(F.col(TYPED).alias("originale"), F.explode(problems).alias("problem"), "n_corrections")
 
 
-def correction_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+def correction_chains(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow corrections whose target is corrected again: to a province, a dead end or a cycle."""
     landing = Landing(spark, source_dir)
+    corrections = corrections_in_force(Warehouse(spark, warehouse_dir), landing)
     official = first_match(landing.provinces.select(fold_lower(PROVINCE), PROVINCE))
     pointers = (
-        landing.corrections.where(F.isnotnull("originale"))
+        corrections.where(F.isnotnull("originale"))
         .groupBy(fold_lower("originale").alias("originale"))
         .agg(F.min(fold_lower("corretto")).alias("target"))
     )
@@ -79,15 +84,16 @@ def correction_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     named = translate(followed, "end", official, PROVINCE)
     status = F.when(F.isnull("end"), "cycle").when(F.isnull(PROVINCE), "dead_end").otherwise("resolved")
-    return join_lookup(named, correction_usage(landing), {TYPED: "originale"}, "left").select(
+    return join_lookup(named, correction_usage(landing, corrections), {TYPED: "originale"}, "left").select(
         "originale", status.alias("status"), PROVINCE, "hops", F.zeroifnull("n_answers").alias("n_answers")
     )
 
 
-def place_correction_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+def place_correction_suggestions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Propose for each unresolved place the official province that is at most two edits away."""
     landing = Landing(spark, source_dir)
-    places = materialize(unresolved(typed_places(landing), landing.provinces, landing.corrections))
+    corrections = corrections_in_force(Warehouse(spark, warehouse_dir), landing)
+    places = materialize(unresolved(typed_places(landing), landing.provinces, corrections))
     by_distance = (
         near_provinces(places, landing.provinces)
         .groupBy(TYPED, "distance")

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from starloom.functions.answers import split_items
 from starloom.operators.cleaning import expand_codes
 from starloom.operators.dimensions import UNKNOWN_KEY, list_members
-from starloom.operators.facts import Star, bridge, lenient_fact, with_labels
+from starloom.operators.facts import Star, bridge, lenient_fact
 from starloom.operators.integrity import ForeignKey, broken_keys, repeated_member_keys, require_none
 from starloom.operators.joins import join_lookup
 from starloom.operators.stacking import stack_tables
 from starloom.plans.places.cleaning import (
     KEPT_CORRECTIONS,
-    PROVINCES,
     add_corrections,
     corrections_in_force,
     load_places,
@@ -26,7 +25,7 @@ from starloom.plans.questionnaire.star import (
     RESPONSES,
     ROLES,
 )
-from starloom.plans.stars import read_star, replace_dimensions, store_fact, stored_members
+from starloom.plans.stars import read_star, replace_dimensions, store_fact
 from starloom.runtime.parallel import run_together
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
@@ -73,14 +72,20 @@ def load_questionnaire(load: Load, landing: Landing, star: Star = RESPONSES) ->
 
 def mart_questionnaire(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the questionnaire star, with one fact row for every distinct response, and show its labels."""
-    return _loaded(spark, source_dir, warehouse_dir, RESPONSES).select(RESPONSE_ID, RESPONSES.row_id, *ANSWERS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.load() as load:
+        load_questionnaire(load, Landing(spark, source_dir))
+    return read_star(warehouse, RESPONSES).select(RESPONSE_ID, RESPONSES.row_id, *ANSWERS)
 
 
 def mart_questionnaire_cleaned_lookups(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the star so that blank and padded answers find their member, and show the answers affected."""
-    return _loaded(spark, source_dir, warehouse_dir, CLEANED_RESPONSES).select(RESPONSE_ID, *CLEANED_COLUMNS)
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.load() as load:
+        load_questionnaire(load, Landing(spark, source_dir), CLEANED_RESPONSES)
+    return read_star(warehouse, CLEANED_RESPONSES, only=CLEANED_COLUMNS).select(RESPONSE_ID, *CLEANED_COLUMNS)
 
 
 def questionnaire_staging(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -131,20 +136,13 @@ def questionnaire_correction_rerun(
         before = load_questionnaire(load, landing)
     add_corrections(warehouse, landing.corrections)
     with warehouse.load() as load:
-        after = load_questionnaire(load, landing)
+        load_questionnaire(load, landing)
 
     roles = [ROLES[place] for place in PLACES]
     unknown = F.array_compact(F.array(*[F.when(F.col(role.key) == UNKNOWN_KEY, role.column) for role in roles]))
     gaps = before.select(RESPONSE_ID, F.explode(unknown).alias("place_column"))
-    labels = with_labels(after, roles, stored_members(warehouse, [PROVINCES])).select(RESPONSE_ID, *PLACES)
+    labels = read_star(warehouse, RESPONSES, only=PLACES).select(RESPONSE_ID, *PLACES)
     that_place = F.when(F.col("place_column") == HOME, F.col(HOME)).otherwise(F.col(WORKPLACE))
     filled = gaps.join(labels, RESPONSE_ID).select(*gaps.columns, that_place.alias(PROVINCE)).dropna()
     as_written = filled.join(landing.responses, RESPONSE_ID)
     return as_written.select(*gaps.columns, F.trim(that_place).alias("typed"), PROVINCE)
-
-
-def _loaded(spark: SparkSession, source_dir: str, warehouse_dir: str | None, star: Star) -> DataFrame:
-    landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    with warehouse.load() as load:
-        load_questionnaire(load, landing, star)
-    return read_star(warehouse, star)

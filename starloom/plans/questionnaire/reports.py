@@ -9,9 +9,10 @@ from starloom.functions.text import blank_to_default, blank_to_null
 from starloom.operators.association import column_associations
 from starloom.operators.cleaning import corrected_spellings
 from starloom.operators.joins import translate
-from starloom.plans.places.cleaning import province_labels, province_regions, validated_places
+from starloom.plans.places.cleaning import corrections_in_force, province_labels, province_regions, validated_places
 from starloom.plans.questionnaire.mart import stage_responses
-from starloom.plans.questionnaire.star import NOT_GIVEN
+from starloom.plans.questionnaire.star import NOT_GIVEN, RESPONSES
+from starloom.plans.stars import read_star
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
@@ -29,18 +30,24 @@ from starloom.sources.layout import (
     TRAINING,
     WORKPLACE,
 )
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import Tables, Warehouse
 
 PUBLIC_TABLE = "publication/questionnaire/violenza_per_provincia"
 MIN_PUBLISHED_CELL = 5
 
 
-def placed_responses(landing: Landing) -> DataFrame:
-    """The fact's rows with the labels of their two provinces, null if unknown, without loading the star."""
+def placed_responses(tables: Tables, landing: Landing) -> DataFrame:
+    """The fact's rows with the labels of their two provinces, null if unknown.
+
+    They come from the star if it is loaded. Otherwise just these labels are worked out from the source.
+    """
+    if tables.has(RESPONSES.table):
+        return read_star(tables, RESPONSES, only=(*PLACES, GENDER, AGE_BAND, SAW_DISCRIMINATION, SAW_VIOLENCE))
+    corrections = corrections_in_force(tables, landing)
     validated = validated_places(landing.responses, landing.provinces)
-    labels = materialize(province_labels(validated, landing.corrections).distinct())
+    labels = materialize(province_labels(validated, corrections).distinct())
     self_keyed = labels.select(F.col(PROVINCE).alias("key"), PROVINCE)
-    spellings = materialize(corrected_spellings(self_keyed, landing.corrections))
+    spellings = materialize(corrected_spellings(self_keyed, corrections))
     responses = stage_responses(landing.responses, landing.provinces)
     for place in PLACES:
         named = translate(responses, F.lower(place), spellings, PROVINCE)
@@ -48,10 +55,11 @@ def placed_responses(landing: Landing) -> DataFrame:
     return responses
 
 
-def prevalence_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+def prevalence_by_region(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the shares who suffered or saw discrimination and violence, by workplace region and gender."""
     landing = Landing(spark, source_dir)
-    responses = translate(placed_responses(landing), WORKPLACE, province_regions(landing), REGION)
+    placed = placed_responses(Warehouse(spark, warehouse_dir), landing)
+    responses = translate(placed, WORKPLACE, province_regions(landing), REGION)
     return responses.groupBy(REGION, GENDER).agg(
         F.count("*").alias("n_responses"),
         F.avg(said_yes(SAW_DISCRIMINATION).cast("int")).alias("discrimination_share"),
@@ -73,9 +81,10 @@ def prevalence_by_policy(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.withColumns({"share": F.col("n_yes") / F.col("n_responses"), "share_low": low, "share_high": high})
 
 
-def home_work_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def home_work_matrix(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the respondents by home and workplace province, beside those who commute the other way."""
-    flows = placed_responses(Landing(spark, source_dir)).groupBy(*PLACES).agg(F.count("*").alias("n_responses"))
+    placed = placed_responses(Warehouse(spark, warehouse_dir), Landing(spark, source_dir))
+    flows = placed.groupBy(*PLACES).agg(F.count("*").alias("n_responses"))
     count = F.col("n_responses")
     both_ways = F.sum(count).over(Window.partitionBy(F.sort_array(F.array(*PLACES))))
     return flows.withColumns(
@@ -99,7 +108,8 @@ def public_violence_table(spark: SparkSession, source_dir: str, warehouse_dir: s
     A lone hidden cell could be worked out from its province and gender's total, so the next smallest
     is hidden with it.
     """
-    reporting = placed_responses(Landing(spark, source_dir)).where(said_yes(SAW_VIOLENCE))
+    warehouse = Warehouse(spark, warehouse_dir)
+    reporting = placed_responses(warehouse, Landing(spark, source_dir)).where(said_yes(SAW_VIOLENCE))
     cells = reporting.groupBy(WORKPLACE, GENDER, AGE_BAND).count()
     small = F.col("count") < MIN_PUBLISHED_CELL
     smallest_first = Window.partitionBy(WORKPLACE, GENDER).orderBy("count", F.asc_nulls_last(AGE_BAND))
@@ -108,5 +118,5 @@ def public_violence_table(spark: SparkSession, source_dir: str, warehouse_dir: s
     published = cells.withColumn("status", status).select(
         WORKPLACE, GENDER, AGE_BAND, "status", F.when(F.col("status") == "shown", F.col("count")).alias("n_responses")
     )
-    with Warehouse(spark, warehouse_dir).load() as load:
+    with warehouse.load() as load:
         return load.replace(PUBLIC_TABLE, published)

@@ -1,7 +1,7 @@
 """Storing a star in the warehouse and reading it back: the steps that all marts share."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,9 +58,10 @@ def require_sound_keys(fact: DataFrame, star: Star, members: Members) -> None:
     require_none(violations, f"keys of {star.table} have no member or several")
 
 
-def read_star(tables: Tables, star: Star) -> DataFrame:
-    """A stored fact with the label of each key beside it."""
-    return with_labels(tables.read(star.table), star.roles, stored_members(tables, star.dimensions))
+def read_star(tables: Tables, star: Star, only: Collection[str] | None = None) -> DataFrame:
+    """A stored fact with the label of each key beside it, or `only` the labels named, which saves joins."""
+    roles = [role for role in star.roles if only is None or role.label in only]
+    return with_labels(tables.read(star.table), roles, stored_members(tables, {role.dimension for role in roles}))
 
 
 def keys_and_labels(star: Star) -> list[str]:

@@ -1,7 +1,8 @@
 """CSV files that carry every value unchanged.
 
 The dialect is that of RFC 4180 in UTF-8, with a header. An empty field is null and a quoted empty
-field is the empty text, so no word such as `NA` or `null` has to stand for null.
+field is the empty text, so no word such as `NA` or `null` has to stand for null. The one change that
+Spark's reader makes: in a file whose lines end in CRLF, a CRLF inside a field becomes a plain line feed.
 """
 
 from uuid import uuid4

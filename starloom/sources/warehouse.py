@@ -3,7 +3,8 @@
 Every write goes to a new folder. A small JSON file, the release, names the folders that make up each
 table, and a load becomes visible by adding one release. So a star's tables change together, a load
 that stops or fails its checks changes nothing, and a table can be rebuilt from itself. No stored file
-is ever overwritten or removed. One application at a time may load a warehouse.
+is ever overwritten or removed. One application at a time may load a warehouse; within it, loads of
+different tables may overlap.
 
 Table names are paths that begin with their layer, such as `transformation/helpline/dim_sesso`.
 """
@@ -101,10 +102,12 @@ class Tables(ABC):
 class Warehouse(Tables):
     """The published tables under `root`. Without a root they last only as long as the application."""
 
+    # Shared by all instances, since jobs that run side by side each open the warehouse themselves.
+    _lock = RLock()
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark, "warehouse")
-        self._lock = RLock()
         self._release, self._tables, self._notes = 0, {}, {}
         releases = [name for name in files.list_names(spark, f"{self.root}/releases") if name.endswith(".json")]
         if releases:
@@ -158,6 +161,9 @@ class Warehouse(Tables):
 
     def _publish(self, load: Load) -> None:
         with self._lock:
+            current = self._stored()
+            if overtaken := [name for name in load._changes if current.get(name) != load._found.get(name)]:
+                raise RuntimeError(f"another load has changed {', '.join(overtaken)} meanwhile; run this one again")
             tables = {name: asdict(table) for name, table in load._stored().items()}
             release = {"tables": tables, "notes": {**self._notes, **load.notes}}
             files.create_text(self.spark, self._release_file(self._release + 1), json.dumps(release))
@@ -170,7 +176,7 @@ class Load(Tables):
         self.spark, self.root = warehouse.spark, warehouse.root
         self.loaded_at = loaded_at
         self.notes: dict[str, Any] = {}
-        self._warehouse = warehouse
+        self._warehouse, self._found = warehouse, warehouse._stored()
         self._changes: dict[str, StoredTable | None] = {}
 
     def note(self, key: str, default: Any = None) -> Any:

@@ -78,3 +78,9 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Forget all shuffle files, as Spark does for an executor that is lost."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

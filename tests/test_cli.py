@@ -40,6 +40,12 @@ def test_from_csv_exports_to_a_sql_answer(spark, small_dir, tmp_path, capsys):
     main(["run", "warehouse_full_refresh", "--source", root, "--warehouse", root, "--output", str(tmp_path / "out")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), "warehouse_full_refresh", small_dir)
 
+    for report in ("home_work_matrix", "prevalence_by_region", "public_violence_table"):
+        assert_matches_sql(jobs()[report](spark, small_dir, root), report, small_dir)
+    assert not any(small_dir in file for file in jobs()["home_work_matrix"](spark, small_dir, root).inputFiles())
+    main(["reconcile", "--source", root, "--warehouse", root, "--output", str(tmp_path / "missing")])
+    assert spark.read.parquet(str(tmp_path / "missing")).isEmpty()
+
     capsys.readouterr()
     main(["tables", "--warehouse", root])
     assert "warehouse/helpline/fact_vittime\t" in capsys.readouterr().out

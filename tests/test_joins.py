@@ -7,7 +7,7 @@ from starloom.operators.joins import first_match, join_lookup, keep_listed
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import estimated_bytes, fits_broadcast
 from starloom.sources.seeds import seed_table
-from tests.support import NO_BROADCAST, bag, final_plan, rows_of, session_with
+from tests.support import NO_BROADCAST, bag, final_plan, lose_shuffle_output, rows_of, session_with
 
 
 @pytest.fixture(params=[{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
@@ -86,6 +86,16 @@ def test_salting_changes_no_result(spark, monkeypatch, how):
     assert bag(salted) == bag(joined(spark))
 
 
+def test_lost_shuffle_output_is_recomputed_with_the_same_salts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+    session = session_with(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    rows = session.range(3000, numPartitions=4).selectExpr("id", "least(id % 10, 3) AS k")
+    placed = join_lookup(rows, session.range(9).toDF("k"), ["k"]).select("id", F.spark_partition_id())
+    first = placed.collect()
+    lose_shuffle_output(spark)
+    assert len(first) == 3000 and bag(placed.collect()) == bag(first)
+
+
 def test_a_lookup_is_sized_by_its_decoded_rows_not_by_its_files(spark):
     def stored(label_length: int):
         labels = spark.range(200_000, numPartitions=1).withColumn("label", F.repeat(F.lit("x"), label_length))

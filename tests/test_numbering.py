@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.numbering import number_rows, rank_largest_first, sort_rows
 from starloom.sources.seeds import seed_table
-from tests.support import assert_gap_free, bag, rows_of
+from tests.support import assert_gap_free, bag, lose_shuffle_output, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +68,13 @@ def test_ids_survive_failing_tasks(spark):
     assert sorted(numbered["id"].to_pylist()) == list(range(60_000))
 
 
+def test_ids_stay_put_when_the_shuffle_before_them_is_lost(spark):
+    numbered = number_rows(spark.range(5000).repartition(7, F.rand()), "n")
+    first = bag(numbered)
+    lose_shuffle_output(spark)
+    assert bag(numbered) == first
+
+
 def test_ties_share_a_rank_and_null_leads(spark):
     totals = seed_table(spark, [(5,), (None,), (9,), (5,), (None,), (-1,)], "total bigint")
     assert rows_of(rank_largest_first(totals, "total", "rank")) == [

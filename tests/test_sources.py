@@ -1,5 +1,6 @@
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -79,6 +80,33 @@ def test_each_line_gets_a_status(spark):
     assert {row[0]: row[1:] for row in rows_of(parsed)} == cases
 
 
+def parsed_by_hand(line: str) -> tuple:
+    """The status, text and number of a two-field line, read character by character."""
+    fields, in_quotes = [""], False
+    for character in line:
+        in_quotes ^= character == '"'
+        if character == "," and not in_quotes:
+            fields.append("")
+        else:
+            fields[-1] += character
+    texts = [field[1:-1].replace('""', '"') if '"' in field else field for field in fields]
+    requoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    if len(fields) != 2 or any('"' in field and field != again for field, again in zip(fields, requoted)):
+        return "bad_shape", None, None
+    name, count = [None if text == "\\N" else text for text in texts]
+    if count and not (count.removeprefix("-").isdigit() and -128 <= int(count) <= 127):
+        return "bad_number", None, None
+    return "ok", name, int(count) if count else None
+
+
+def test_all_short_lines_are_parsed_as_by_hand(spark):
+    pieces = ['"', ",", "\\N", "-", "12", "8", " "]
+    lines = ["".join(chosen) for length in range(7) for chosen in product(pieces, repeat=length)]
+    table = seed_table(spark, list(zip(lines)), "line string")
+    parsed = parse_lines(table, "line", StructType.fromDDL("name string, count tinyint"))
+    assert bag(parsed) == bag((line, *parsed_by_hand(line)) for line in lines)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     for name, length in (("long.csv", 3000), ("short.csv", 2)):
         (tmp_path / name).write_text("".join(f"{name} {number}\n" for number in range(1, length + 1)))

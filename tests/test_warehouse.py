@@ -96,6 +96,14 @@ def test_overlapping_loads_keep_each_others_tables(warehouse, numbers):
     assert warehouse.names() == ["layer/a", "layer/b"]
 
 
+def test_an_overtaken_load_fails_rather_than_losing_the_others_rows(spark, warehouse, numbers):
+    with pytest.raises(RuntimeError, match="has changed layer/a"), warehouse.load() as slow:
+        slow.append("layer/a", numbers(1))
+        with Warehouse(spark, warehouse.root).load() as quick:
+            quick.append("layer/a", numbers(2))
+    assert rows_of(warehouse.read("layer/a")) == [(2,)]
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark, numbers):
     def still_there(table) -> bool:
         return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
