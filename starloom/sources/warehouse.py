@@ -183,7 +183,7 @@ class Load(Tables):
         return self.notes[key] if key in self.notes else self._warehouse.note(key, default)
 
     def replace(self, name: str, rows: DataFrame, built_on: Sequence[str] = ()) -> DataFrame:
-        folder = self._write(name, rows)
+        folder = self._write(name, rows, is_fact=bool(built_on))
         self._changes[name] = StoredTable(_stored_schema(rows), {folder: folder}, list(built_on))
         return self.read(name)
 
@@ -223,7 +223,7 @@ class Load(Tables):
     ) -> DataFrame:
         """In one pass, replace a table `<prefix><value>` for each value of `column` and of `always`."""
         schema = _stored_schema(rows)
-        written = self._write_partitions(prefix, rows, column)
+        written = self._write_partitions(prefix, rows, column, is_fact=bool(built_on))
         for value in {*always, *written}:
             folders = {value: written[value]} if value in written else {}
             self._changes[prefix + value] = StoredTable(schema, folders, list(built_on))
@@ -243,13 +243,16 @@ class Load(Tables):
         tables = {**self._warehouse._stored(), **self._changes}
         return {name: table for name, table in tables.items() if table}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, is_fact: bool = False, partition_by: str | None = None) -> str:
         folder = f"data/{name.replace('/', '.')}-{uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        # Version 2 stores consecutive ids as differences, which halves a fact. It would also make a large
+        # lookup look tiny, so other tables keep version 1.
+        writer = rows.write.option("parquet.writer.version", "v2" if is_fact else "v1")
+        writer.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return folder
 
-    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, str]:
-        folder = self._write(name, rows.select("*", _partition_name(rows, column)), _PARTITION)
+    def _write_partitions(self, name: str, rows: DataFrame, column: str, is_fact: bool = False) -> dict[str, str]:
+        folder = self._write(name, rows.select("*", _partition_name(rows, column)), is_fact, _PARTITION)
         marker = f"{_PARTITION}="
         entries = files.list_names(self.spark, f"{self.root}/{folder}")
         return {entry.removeprefix(marker): f"{folder}/{entry}" for entry in entries if entry.startswith(marker)}
