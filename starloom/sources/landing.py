@@ -46,8 +46,9 @@ class Landing:
         return self._snapshots[table]
 
     def stream(self, table: LandingTable, max_bytes_per_batch: int) -> DataFrame:
-        """The table's Parquet files as they arrive in the folder."""
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+        """The table's Parquet files as they arrive in the folder, even ones copied in with an old time stamp."""
+        reader = self.spark.readStream.schema(table.schema)
+        reader = reader.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
         # The file source accepts a folder or a pattern but no single file, so the name becomes a pattern.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 

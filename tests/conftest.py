@@ -2,21 +2,26 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from starloom.runtime.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.landing_data import awkward_tables, write_landing
 
+# Every example runs Spark jobs, so wall-clock limits would only measure how busy the machine is.
+settings.register_profile("spark", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    small = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     # Each task gets a second attempt, as on a cluster.
-    session = build_session("local[*,2]", settings)
+    session = build_session("local[*,2]", small)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -78,7 +78,7 @@ _TIMES = st.datetimes() | st.sampled_from([datetime(2024, 1, 1), datetime(2024,
 _NUMBERS = st.none() | st.integers(-(2**63), 2**63 - 1) | st.sampled_from([-(2**63), 2**63 - 1])
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(st.tuples(_TIMES, _NUMBERS), min_size=20, max_size=60))
 def test_time_then_number_orders_like_the_pair(spark, pairs):
     in_italy = session_with(spark, {"spark.sql.session.timeZone": "Europe/Rome"})

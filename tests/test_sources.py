@@ -40,7 +40,7 @@ def test_csv_keeps_numbers_and_times_exact(spark, tmp_path):
 _TEXT = st.none() | st.text(st.sampled_from(' ,"\\\n\r\tN#a') | st.characters(codec="utf-8"), max_size=8)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10)
 @given(st.lists(st.tuples(_TEXT, _TEXT, _TEXT), min_size=30, max_size=60))
 def test_csv_keeps_any_text(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("csv")

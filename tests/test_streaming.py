@@ -1,5 +1,7 @@
 """The streams give the same tables however their rows arrive and wherever they are stopped."""
 
+import os
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,7 +11,7 @@ from starloom.catalog import jobs
 from starloom.sources import layout
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.helpline import stream_victims_star
-from starloom.streaming.questionnaire import stream_place_errors
+from starloom.streaming.questionnaire import stream_daily_submissions, stream_place_errors
 from tests.landing_data import awkward_tables, response, write_landing, write_table
 from tests.support import assert_gap_free, assert_matches_sql, rows_of, session_with
 
@@ -88,3 +90,13 @@ def test_a_corrected_place_leaves_the_live_error_list(spark, warehouse, tmp_path
     assert arrive(1) == {"qui": 1, "lì": 1}
     write_table(source_dir, layout.CORRECTIONS, [("qui", "Valdoro")], "added")
     assert arrive(2) == {"lì": 2}
+
+
+def test_a_file_counts_however_old_it_or_its_rows_look(spark, warehouse, tmp_path):
+    def arrive(part: str, sent: str, modified: int) -> dict:
+        write_table(tmp_path, layout.RESPONSES, [response(modified, inviato_il=sent)], part)
+        os.utime(tmp_path / "lt_sondaggio.parquet" / f"part-{part}.parquet", (modified, modified))
+        return {row[0]: row[1] for row in rows_of(stream_daily_submissions(spark, str(tmp_path), warehouse.root))}
+
+    assert arrive("recent", "01/03/2025 10:00:00", 1_700_000_000) == {date(2025, 3, 1): 1}
+    assert arrive("restored", "10/10/1582 10:00:00", 1_000_000_000) == {date(2025, 3, 1): 1, date(1582, 10, 10): 1}
