@@ -12,7 +12,7 @@ from starloom.operators.integrity import require_none
 from starloom.operators.joins import first_match, join_lookup
 from starloom.operators.reconciliation import checksum, missing_rows, reconcile_counts, repeat_rows
 from starloom.plans.crime import REPORTED
-from starloom.plans.helpline.marts import REGIONS, SEXES, YEARS, region_feed
+from starloom.plans.helpline.marts import REGIONS, SEXES, YEARS, load_province_regions, region_feed
 from starloom.plans.stars import absent, read_star, replace_dimensions, store_fact, stored_members
 from starloom.runtime.parallel import run_together
 from starloom.sources.landing import Landing
@@ -92,7 +92,7 @@ def store_report_star(load: Load, reports: DataFrame, landing: Landing) -> DataF
 
 
 def load_crime_reports(load: Load, landing: Landing) -> DataFrame:
-    """Store the star, record its row counts, and fail if a report that should be in it is not.
+    """Store the star, its provinces and its row counts, and fail if a report that should be in it is not.
 
     The expected rows are worked out afresh by routing the source. They are compared with the stored
     ones row by row, which shuffles both, only if their checksums differ.
@@ -102,11 +102,12 @@ def load_crime_reports(load: Load, landing: Landing) -> DataFrame:
     members = stored_members(load, REPORTS.dimensions)
     accepted = route_reports(reports, members, landing.territories).where(F.col("outcome") == LOADED)
     expected = fact_content(attach_keys(accepted, [role(each) for each in OWN_DIMENSIONS], members), REPORTS)
-    expected_sum, stored_sum, _ = run_together(
+    expected_sum, stored_sum, *_ = run_together(
         load.spark,
         lambda: checksum(expected),
         lambda: checksum(fact.select(*REPORTS.content)),
         lambda: load.replace(ROW_COUNTS, reconcile_counts(reports, fact).drop("balanced")),
+        lambda: load_province_regions(load, landing),
     )
     if expected_sum != stored_sum:
         require_none(missing_rows(expected, fact, REPORTS.content), f"{REPORTS.table} lacks rows")

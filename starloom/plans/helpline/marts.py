@@ -9,9 +9,16 @@ from starloom.operators.dimensions import Dimension, Feed
 from starloom.operators.facts import Star, attach_keys, role
 from starloom.operators.integrity import broken_keys, require_none, star_relations
 from starloom.operators.joins import keep_listed
-from starloom.plans.stars import absent, keys_and_labels, load_strict_star, read_star, replace_dimensions
+from starloom.plans.stars import (
+    absent,
+    keys_and_labels,
+    load_strict_star,
+    read_star,
+    replace_dimensions,
+    stored_members,
+)
 from starloom.sources.landing import Landing
-from starloom.sources.layout import REASON, REGION, SEX, TERRITORY, VALUE, YEAR
+from starloom.sources.layout import AREA, REASON, REGION, SEX, TERRITORY, VALUE, YEAR
 from starloom.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,6 +63,22 @@ def load_calls(load: Load, landing: Landing) -> DataFrame:
     return load_strict_star(load, CALLS, landing.calls, region_feed(landing), shared_feed)
 
 
+def load_province_regions(load: Load, landing: Landing) -> DataFrame:
+    """Store the provinces with the keys of their regions in the stored region dimension.
+
+    The link is made by name, because region keys shift when a region has no calls. A province whose
+    region is missing keeps a null key and is listed in an error table.
+    """
+    in_region, members = [role(REGIONS, REGION)], stored_members(load, [REGIONS])
+    linked = attach_keys(landing.territories.drop(AREA), in_region, members, "left")
+    stamped = linked.withColumn("load_timestamp", F.lit(load.loaded_at).cast("timestamp_ntz"))
+    provinces = load.replace(PROVINCE_REGIONS, stamped, built_on=[REGIONS.table])
+    require_none(broken_keys(*star_relations(provinces, in_region, members)), "a region key is broken")
+    if not load.replace(PROVINCES_WITHOUT_REGION, provinces.where(F.isnull(REGIONS.key))).isEmpty():
+        log.warning("some provinces have no region in the calls; see %s", PROVINCES_WITHOUT_REGION)
+    return provinces
+
+
 def mart_victims(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the star of victims' calls by territory, sex, reason and year."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -75,26 +98,9 @@ def mart_calls(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 
 def territory_seed_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the provinces under their fixed keys, each linked to its region.
-
-    The link is made by name, because region keys shift when a region has no calls. A province whose
-    region is missing keeps a null key and is listed in an error table.
-    """
+    """Replace the region dimension and load the provinces under their fixed keys, each linked to its region."""
     landing = Landing(spark, source_dir)
-    in_region = [role(REGIONS, REGION)]
     with Warehouse(spark, warehouse_dir).load() as load:
-        members = replace_dimensions(load, region_feed(landing))
-        linked = attach_keys(landing.territories, in_region, members, "left").select(
-            "ids_provincia",
-            "sigla_territorio",
-            TERRITORY,
-            REGION,
-            REGIONS.key,
-            F.lit(load.loaded_at).cast("timestamp_ntz").alias("load_timestamp"),
-        )
-        provinces = load.replace(PROVINCE_REGIONS, linked, built_on=[REGIONS.table])
-        require_none(broken_keys(*star_relations(provinces, in_region, members)), "a region key is broken")
-        unlinked = load.replace(PROVINCES_WITHOUT_REGION, provinces.where(F.isnull(REGIONS.key)))
-        if not unlinked.isEmpty():
-            log.warning("some provinces have no region in the calls; see %s", PROVINCES_WITHOUT_REGION)
-        return provinces
+        load.drop(PROVINCE_REGIONS)
+        replace_dimensions(load, region_feed(landing))
+        return load_province_regions(load, landing)

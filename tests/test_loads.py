@@ -47,7 +47,8 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(spark, wareh
 
     def load_times() -> set:
         tables = [warehouse.read(name) for name in warehouse.names()]
-        stamped = [table.select("load_timestamp") for table in tables if "load_timestamp" in table.columns]
+        instant = F.col("load_timestamp").cast("timestamp")
+        stamped = [table.select(instant) for table in tables if "load_timestamp" in table.columns]
         return {time for table in stamped for time in rows_of(table)}
 
     sources = digest_of(awkward_dir)
@@ -217,6 +218,8 @@ def test_every_report_is_either_loaded_or_quarantined(spark, warehouse, awkward_
     landed = Landing(spark, awkward_dir).crime_reports.count()
     assert warehouse.read(crime.QUARANTINE).count() == landed - loaded
     assert rows_of(warehouse.read(crime.ROW_COUNTS)) == [(landed, loaded, True)]
+    assert_matches_sql(warehouse.read(helpline.PROVINCE_REGIONS), "territory_seed_load", awkward_dir)
+    assert [row.regione for row in warehouse.read(helpline.PROVINCES_WITHOUT_REGION).collect()] == ["Costiera"]
     assert crime.reconcile_reports(warehouse, Landing(spark, awkward_dir)).isEmpty()
 
 
