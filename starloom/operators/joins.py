@@ -13,7 +13,6 @@ from starloom.runtime.sizes import (
     estimated_bytes,
     fits_broadcast,
     is_plain_scan,
-    is_tiny,
     needs_shuffle,
     shuffle_tasks,
 )
@@ -80,9 +79,7 @@ def translate(
 
 
 def _measured(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """The lookup and whether it fits a broadcast. One distilled from a large table is stored to find out."""
-    if is_tiny(lookup):
-        return lookup, True
+    """The lookup and whether it fits a broadcast. One that takes work to compute is stored to find out."""
     stored = lookup if is_plain_scan(lookup) else materialize(lookup)
     return stored, fits_broadcast(stored)
 
@@ -95,7 +92,7 @@ def _shuffled_join(
     Adaptive execution alone won't do: it looks for partitions of many bytes, and copies take hardly any.
     """
     hot = []
-    if not (rows.isStreaming or is_tiny(rows)):
+    if not rows.isStreaming:
         rows = materialize(rows) if needs_shuffle(rows) else rows
         our_hash = F.xxhash64(*[value.try_cast(lookup.schema[name].dataType) for name, value in wanted.items()])
         hot = _hot_keys(rows, our_hash)

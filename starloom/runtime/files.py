@@ -24,15 +24,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_bytes(spark: SparkSession, location: str, at_most: int = 2**31 - 1) -> bytes:
     system, path = hadoop_path(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(at_most))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     system, path = hadoop_path(spark, location)

@@ -1,14 +1,25 @@
 """Decisions that depend on how large a table is."""
 
+import math
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from starloom.runtime.files import read_bytes
+
 BROADCAST_LIMIT_SETTING = "spark.starloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-# Tables of repeated labels grow some thirty times when Parquet is decoded. This allows for far worse.
-MAX_EXPANSION = 256
 BYTES_PER_TASK = 2**19
+# The footers of this many files of this size are read in less time than a Spark job takes to start.
+FEW_FILES, SMALL_FILE_BYTES = 8, 2**16
+
+# In a printed list of columns, a call of anything but a cast.
+_COMPUTED_COLUMN = re.compile(r"(?<!cast)\(")
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -21,11 +32,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether `rows` only picks rows and columns from stored files."""
-    node = _plan(rows)
-    while node.nodeName() in ("Project", "Filter"):
-        node = node.child()
-    return node.nodeName() == "LogicalRelation"
+    """Whether `rows` come one by one from stored files or literal rows, so that reading them twice is cheap."""
+    return _steps(rows)[-1].nodeName() in ("LogicalRelation", "LocalRelation")
 
 
 def needs_shuffle(rows: DataFrame) -> bool:
@@ -33,18 +41,17 @@ def needs_shuffle(rows: DataFrame) -> bool:
     return " Exchange " in rows._jdf.queryExecution().executedPlan().toString()
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are so far below the broadcast limit that measuring is pointless."""
-    return estimated_bytes(rows) * MAX_EXPANSION <= broadcast_limit(rows)
-
-
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether stored rows are within the broadcast limit once decoded. In case of doubt they are measured."""
-    if is_tiny(stored):
-        return True
+    """Whether stored rows are within the broadcast limit once decoded.
+
+    The size of their files says nothing about that, as repeated labels compress without bound. So the rows
+    are measured, unless the Parquet footers already prove that they fit.
+    """
     limit = broadcast_limit(stored)
     if estimated_bytes(stored) > limit:
         return False
+    if _proven_bytes(stored) <= limit:
+        return True
     row_bytes = sum(map(_decoded_bytes, stored.schema), F.lit(8).cast("bigint"))
     return stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
 
@@ -62,6 +69,35 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _steps(rows: DataFrame) -> list:
+    """The plan's last projections and filters, followed by what they are applied to."""
+    steps = [_plan(rows)]
+    while steps[-1].nodeName() in ("Project", "Filter"):
+        steps.append(steps[-1].child())
+    return steps
+
+
+def _proven_bytes(stored: DataFrame) -> float:
+    """An upper bound for columns picked from a few small Parquet files: no value exceeds its uncompressed chunk."""
+    *steps, source = _steps(stored)
+    columns = (step.projectList().mkString(",") for step in steps if step.nodeName() == "Project")
+    if source.nodeName() != "LogicalRelation" or any(map(_COMPUTED_COLUMN.search, columns)):
+        return math.inf
+    files, total = stored.inputFiles(), 0
+    if len(files) > FEW_FILES:
+        return math.inf
+    for file in files:
+        content = read_bytes(stored.sparkSession, unquote(file), SMALL_FILE_BYTES)
+        if len(content) == SMALL_FILE_BYTES or not content.endswith(b"PAR1"):
+            return math.inf
+        footer = pq.read_metadata(pa.BufferReader(content))
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            for chunk in map(group.column, range(group.num_columns)):
+                longest = chunk.total_uncompressed_size if chunk.physical_type == "BYTE_ARRAY" else 0
+                total += chunk.num_values * (16 + longest)
+    return total
+
+
 def _decoded_bytes(field: StructField) -> Column:
     value = F.col(f"`{field.name}`")
     if not isinstance(field.dataType, AtomicType):

@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,19 @@ def test_a_lookup_is_sized_by_its_decoded_rows_not_by_its_files(spark):
     assert fits_broadcast(short) and not fits_broadcast(long)
     joined = join_lookup(spark.range(3_000_000), long, ["id"], "left")
     assert "Broadcast" not in final_plan(joined.agg(F.max("label")))
+
+
+@pytest.mark.parametrize("dictionary", [False, True])
+def test_a_large_lookup_in_a_tiny_file_is_shuffled(spark, tmp_path, dictionary):
+    labels = ["lungo " * 2500 + ("" if dictionary else str(number)) for number in range(5000)]
+    pq.write_table(pa.table({"label": labels}), tmp_path / "a b.parquet", compression="zstd", use_dictionary=dictionary)
+    lookup = spark.read.parquet(str(tmp_path))
+    assert estimated_bytes(lookup) < 2**16 and not fits_broadcast(lookup)
+    for derived in (lookup, lookup.union(lookup)):
+        joined = join_lookup(spark.range(3_000_000).selectExpr("string(id) AS label"), derived, ["label"], "left_anti")
+        assert "Broadcast" not in final_plan(joined.groupBy().count())
+
+
+def test_a_small_file_is_measured_if_its_columns_are_blown_up(spark):
+    small = materialize(spark.range(100, numPartitions=1).selectExpr("string(id) AS label"))
+    assert fits_broadcast(small) and not fits_broadcast(small.select(F.repeat("label", 10**6).alias("label")))
