@@ -1,18 +1,16 @@
 """Gap-free numbers and ranks for tables of any size, without a window over the whole table."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import tasks_for
-from starloom.sources.seeds import seed_table
 
-_ORIGIN, _BLOCK, _POSITION, _SHIFT = "_origin", "_block", "_position", "_shift"
+_ORIGIN, _BLOCK, _POSITION, _SHIFT, _ALL = "_origin", "_block", "_position", "_shift", "_all"
 
 
 def sort_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], aggregated: bool = False) -> DataFrame:
@@ -41,14 +39,16 @@ def number_rows(
     later; each task's numbers are then shifted by the rows before it. `order_by` and `aggregated` are
     as for `sort_rows`. Without an order, nothing is shuffled.
 
-    A group may be of any size, but `within` is meant for few groups, such as the tables or files of
-    one load: one count per task and group is collected.
+    There may be any number of groups, of any size. The shifts come from a window over one row per task
+    of the group, and nothing is collected.
     """
     columns = rows.columns
     if order_by:
         rows = sort_rows(rows, [*within, *order_by], aggregated)
     elif within:
         rows = rows.sortWithinPartitions(*within)
+    if not within:
+        rows, within = rows.withColumn(_ALL, F.lit(0)), [_ALL]
     stored = materialize(
         rows.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
@@ -59,14 +59,9 @@ def number_rows(
 
 def _shifts(stored: DataFrame, within: Sequence[str]) -> DataFrame:
     """For each task and group, what turns its positions into the group's next free numbers."""
-    runs = stored.groupBy(_BLOCK, *within).agg(F.min(_POSITION).alias(_SHIFT), F.count("*").alias("_size"))
-    numbered: Counter[tuple] = Counter()
-    shifts = []
-    for block, *labels, first_position, size in sorted(runs.collect(), key=lambda run: run[_BLOCK]):
-        group = tuple(labels)
-        shifts.append((block, *group, numbered[group] + 1 - first_position))
-        numbered[group] += size
-    return seed_table(stored.sparkSession, shifts, runs.drop("_size").schema)
+    runs = stored.groupBy(_BLOCK, *within).agg(F.min(_POSITION).alias("_first"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(_BLOCK)) - F.col("_size")
+    return runs.select(_BLOCK, *within, (rows_before + 1 - F.col("_first")).alias(_SHIFT))
 
 
 def rank_largest_first(totals: DataFrame, value: str, name: str) -> DataFrame:

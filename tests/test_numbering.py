@@ -34,6 +34,13 @@ def test_each_group_is_numbered_from_one(spark, labelled, order_by):
         assert_gap_free(number for number, own_label, _ in numbered if own_label == label)
 
 
+def test_very_many_groups_are_numbered_without_collecting_them(spark, monkeypatch):
+    rows, collect, sizes = spark.range(150_000).selectExpr("id % 50000 AS file"), type(spark.range(0)).collect, [0]
+    monkeypatch.setattr(type(rows), "collect", lambda table: sizes.append(len(found := collect(table))) or found)
+    numbered = number_rows(rows, "line", within=["file"])
+    assert bag(numbered) == bag((line, file) for file in range(50_000) for line in (1, 2, 3)) and max(sizes) <= 1
+
+
 def test_sorted_rows_are_delivered_in_order(spark):
     rows = spark.range(300_000, numPartitions=5).select((F.xxhash64("id") % 50).alias("n"))
     delivered = sort_rows(rows, [F.desc("n")]).toArrow()["n"].to_pylist()
