@@ -3,8 +3,9 @@
 Every write goes to a new folder. A small JSON file, the release, names the folders that make up each
 table, and a load becomes visible by adding one release. So a star's tables change together, a load
 that stops or fails its checks changes nothing, and a table can be rebuilt from itself. No stored file
-is ever overwritten or removed. One application at a time may load a warehouse; within it, loads of
-different tables may overlap.
+is ever overwritten or removed. One application at a time may load a warehouse. Within it, loads may
+overlap: each sees the tables as they were when it began, and is refused if another has meanwhile changed
+one that it writes, one whose keys it stores, or one that holds the keys it replaces.
 
 Table names are paths that begin with their layer, such as `transformation/helpline/dim_sesso`.
 """
@@ -162,9 +163,12 @@ class Warehouse(Tables):
     def _publish(self, load: Load) -> None:
         with self._lock:
             current = self._stored()
-            if overtaken := [name for name in load._changes if current.get(name) != load._found.get(name)]:
+            dimensions = [name for table in load._changes.values() if table for name in table.built_on]
+            facts = [name for name, table in current.items() if not load._changes.keys().isdisjoint(table.built_on)]
+            involved = sorted({*load._changes, *dimensions, *facts})
+            if overtaken := [name for name in involved if current.get(name) != load._found.get(name)]:
                 raise RuntimeError(f"another load has changed {', '.join(overtaken)} meanwhile; run this one again")
-            tables = {name: asdict(table) for name, table in load._stored().items()}
+            tables = {name: asdict(table) for name, table in (current | load._changes).items() if table}
             release = {"tables": tables, "notes": {**self._notes, **load.notes}}
             files.create_text(self.spark, self._release_file(self._release + 1), json.dumps(release))
 
@@ -240,8 +244,7 @@ class Load(Tables):
         self.drop(*self.names(layer))
 
     def _stored(self) -> dict[str, StoredTable]:
-        tables = {**self._warehouse._stored(), **self._changes}
-        return {name: table for name, table in tables.items() if table}
+        return {name: table for name, table in (self._found | self._changes).items() if table}
 
     def _write(self, name: str, rows: DataFrame, is_fact: bool = False, partition_by: str | None = None) -> str:
         folder = f"data/{name.replace('/', '.')}-{uuid4().hex}"

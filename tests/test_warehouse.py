@@ -104,6 +104,22 @@ def test_an_overtaken_load_fails_rather_than_losing_the_others_rows(spark, wareh
     assert rows_of(warehouse.read("layer/a")) == [(2,)]
 
 
+@pytest.mark.parametrize("last", ["fact", "dimension"])
+def test_a_fact_and_a_change_of_its_dimension_cannot_both_be_published(warehouse, numbers, last):
+    writes = {
+        "fact": lambda load: load.replace("facts/f", load.read("dims/a"), built_on=["dims/a"]),
+        "dimension": lambda load: load.replace("dims/a", numbers(2)),
+    }
+    with warehouse.load() as load:
+        load.replace("dims/a", numbers(1))
+    with pytest.raises(RuntimeError, match="another load has changed"), warehouse.load() as slow:
+        writes.pop(last)(slow)
+        with warehouse.load() as quick:
+            writes.popitem()[1](quick)
+    published = {name: rows_of(warehouse.read(name)) for name in warehouse.names()}
+    assert published == ({"dims/a": [(2,)]} if last == "fact" else {"dims/a": [(1,)], "facts/f": [(1,)]})
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark, numbers):
     def still_there(table) -> bool:
         return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
