@@ -7,6 +7,7 @@ the fewest with which held-out queries reach the wanted recall against brute for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import from_lists, to_lists
+from starloom.llm.arrays import bounds_of, from_lists, to_lists
 from starloom.llm.router import Router
 from starloom.llm.tasks import map_batches, task_schema
 from starloom.runtime.scratch import materialize
@@ -80,10 +81,11 @@ class PartitionIndex:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
-        Ties go to the smaller id, and a query never finds its own id. A repeated row is a candidate each
-        time, and queries that share an id share one list. Without vectors or queries there are no rows.
+        A query visits more than `probes` partitions if these hold too few vectors. Ties go to the smaller id,
+        and a query never finds its own. A repeated row is a candidate each time, and queries that share an id
+        share one list. Without vectors or queries there are no rows.
         """
-        visits = _routed(_usable(queries, self.dimensions).distinct(), self.router, probes)
+        visits = _routed(_usable(queries, self.dimensions).distinct(), self.router, probes, self.sizes, k + 1)
         demand = dict(visits.groupBy("partition").count().collect())
         shards = self._pieces(self.sizes)
         rounds = self._pieces([demand.get(part, 0) for part in range(self.router.n_partitions)])
@@ -125,12 +127,16 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """Each row once for each of its `probes` most probable partitions."""
+def _routed(vectors: DataFrame, router: Router, probes: int, sizes: Sequence[int] = (), at_least: int = 0) -> DataFrame:
+    """Each row once for each of its `probes` most probable partitions, or as many as hold `at_least` vectors."""
 
     def route(batch: pa.RecordBatch):
-        best = router.rank(_matrix(batch))[:, :probes]
-        return batch["vec_id"], batch["embedding"], to_lists(best.ravel(), np.arange(len(batch) + 1) * best.shape[1])
+        ranked = router.rank(_matrix(batch))
+        counts = np.full(len(batch), min(probes, router.n_partitions))
+        if at_least:
+            counts = np.maximum(counts, 1 + (np.cumsum(np.take(sizes, ranked[:, :-1]), axis=1) < at_least).sum(axis=1))
+        visited = ranked[np.arange(router.n_partitions) < counts[:, None]]
+        return batch["vec_id"], batch["embedding"], to_lists(visited, bounds_of(counts))
 
     ddl = f"vec_id bigint, embedding {vectors.schema['embedding'].dataType.simpleString()}, partition array<int>"
     return map_batches(vectors, route, ddl).withColumn("partition", F.explode("partition"))
