@@ -206,7 +206,7 @@ def _settle(blocks: DataFrame, judge: Judge, n_groups: int, group_size: int) ->
         bounds = np.append(np.flatnonzero(run_starts(doc_ids)), len(doc_ids))
         return doc_ids[bounds[:-1]], to_lists(starts, bounds), to_lists(ends, bounds)
 
-    repeated_blocks = blocks.groupBy("group").applyInArrow(judge_group, ddl)
+    repeated_blocks = _dealt_evenly(_dealt_evenly(blocks).groupBy("group").applyInArrow(judge_group, ddl))
     return map_groups(repeated_blocks, ["group"], by_document, "doc_id bigint, starts array<int>, ends array<int>")
 
 
@@ -223,8 +223,13 @@ def _instalments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Ta
 
 
 def _count_groups(rows: DataFrame, n_spans: int, group_size: int) -> int:
-    """Enough groups to fit in memory, and several for each task so that hashing spreads them evenly."""
-    return max(4 * shuffle_tasks(rows), n_spans // group_size)
+    """Enough groups for each to fit in memory, and at least one for every task."""
+    return max(shuffle_tasks(rows), n_spans // group_size)
+
+
+def _dealt_evenly(blocks: DataFrame) -> DataFrame:
+    """Groups go to the tasks in turn. Hashing their numbers would give some tasks several and others none."""
+    return blocks.repartitionById(shuffle_tasks(blocks), "group")
 
 
 def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
