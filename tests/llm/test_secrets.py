@@ -4,6 +4,8 @@ import hashlib
 import re
 from random import Random
 
+from pyspark.sql import functions as F
+
 from starloom.llm import jobs
 from starloom.llm.secrets import SecretScan
 from tests.llm.corpus import ODD_TEXTS, table
@@ -23,7 +25,7 @@ def made_up(name: str, size: int = 40) -> str:
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,15 +53,15 @@ def test_ownership_tells_copied_examples_from_private_credentials(shuffling):
     rows += [(number // 2, "careless", f"deploy with {private}") for number in range(200, 240)]
     rows += [(300, "x", "password = aaaabbbb"), (301, "x", "token: YOUR_TOKEN_HERE"), (302, "x", "ghp_" + "z" * 36)]
     docs = table(shuffling, rows, FILES)
-    found = {doc_id: secrets for doc_id, secrets in rows_of(SecretScan().scan(docs).select("doc_id", "secrets"))}
-
-    def summary(doc_id):
-        return [tuple(secret[name] for name in ("kind", "n_repositories", "n_owners", "verdict")) for secret in found[doc_id]]
-
-    assert summary(0) == [("assign", 30, 6, "example")]
-    assert summary(100) == [("vendor", 20, 1, "live")]
-    assert [summary(doc_id) for doc_id in (300, 301, 302)] == [[("assign", 1, 1, "weak")], [("assign", 1, 1, "example")], []]
-    assert (hashlib.sha256(copied.encode()).digest(), 30, 6) in [row[:3] for row in rows_of(SecretScan().ownership(docs))]
+    scanned = SecretScan().scan(docs).select("doc_id", F.inline("secrets")).drop("start", "end")
+    assert set(rows_of(scanned.where("doc_id IN (0, 100) OR doc_id >= 300"))) == {
+        (0, "assign", 30, 6, "example"),
+        (100, "vendor", 20, 1, "live"),
+        (300, "assign", 1, 1, "weak"),
+        (301, "assign", 1, 1, "example"),
+    }
+    counts = SecretScan().ownership(docs).select("digest", "n_repositories", "n_owners")
+    assert (hashlib.sha256(copied.encode()).digest(), 30, 6) in rows_of(counts)
 
 
 def test_every_further_format_is_found(spark):
@@ -81,7 +83,7 @@ def test_redaction_masks_values_once_and_leaves_the_rest(spark):
     docs = table(spark, [(number, f"owner{number}", text) for number, text in enumerate(texts)], FILES)
     redacted = SecretScan().redact(docs, "#")
     assert redacted.columns == docs.columns and bag(redacted.drop("text")) == bag(docs.drop("text"))
-    assert dict(rows_of(redacted.select("doc_id", "text"))) == dict(enumerate(changes.get(text, text) for text in texts))
+    assert bag(redacted.select("doc_id", "text")) == bag(enumerate(changes.get(text, text) for text in texts))
 
 
 def test_no_documents_give_no_findings(spark):
