@@ -17,7 +17,7 @@ from starloom.llm.jobs import read_table, sequence_layout, toxicity_model
 from starloom.llm.near_duplicates import JaccardJoin
 from starloom.llm.secrets import SecretScan
 from starloom.llm.toxicity import drop_toxic
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import new_folder, scope
 from starloom.runtime.session import build_session
 
 SECRET_MASK = "<SECRET>"
@@ -61,8 +61,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus in `sf_dir`. Each result is written as Parquet and reread by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

@@ -42,7 +42,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         "decontamination": {400},
         "secrets": {500},
     }
-    assert rows_of(docs.where("doc_id = 500").select("text", "n_chars")) == [("log in with password=<SECRET> today", 35)]
+    redacted = docs.where("doc_id = 500").select("text", "n_chars")
+    assert rows_of(redacted) == [("log in with password=<SECRET> today", 35)]
     assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(jobs.sequence_layout(docs))
 
 
