@@ -43,19 +43,24 @@ class PartitionIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, n_partitions: int = 64, sample_size: int = 8192, tile_size: int = 8192
+        cls, embeddings: DataFrame, n_partitions: int | None = None, sample_size: int = 8192, tile_size: int = 8192
     ) -> PartitionIndex:
         """Fit the router on at most `sample_size` distinct vectors, drawn by hash, and index every row.
 
-        A sample with fewer than 32 vectors per partition gets fewer partitions. A task compares about
-        `tile_size` vectors with as many queries, however many copies share a partition.
+        By default the partitions grow with the table, a little more slowly than its square root. There are
+        never more than one for every 32 sampled vectors. A task compares about `tile_size` vectors with as
+        many queries, however many copies share a partition.
         """
-        lengths = _usable(embeddings).groupBy(F.size("embedding").alias("length")).count()
-        dimensions = (lengths.orderBy(F.desc("count"), "length").first() or [1])[0]
+        lengths = _usable(embeddings).groupBy(F.size("embedding").alias("length"))
+        lengths = lengths.agg(F.count("*").alias("n_rows"), F.approx_count_distinct(_draw()))
+        dimensions, _, n_distinct = lengths.orderBy(F.desc("n_rows"), "length").first() or (1, 0, 1)
         usable = _usable(embeddings, dimensions)
-        drawn = usable.select("embedding").distinct().orderBy(_draw()).limit(sample_size).toArrow()
+        # Only about twice the sample is shuffled to drop its copies.
+        early = usable.where(_draw() / 2.0**64 + 0.5 <= 2 * sample_size / n_distinct)
+        drawn = early.select("embedding").distinct().orderBy(_draw()).limit(sample_size).toArrow()
         sample = _matrix(drawn) if len(drawn) else np.ones((1, dimensions))
-        router = Router.fit(sample, max(min(n_partitions, len(sample) // MIN_SAMPLE_PER_PARTITION), 1))
+        n_partitions = min(n_partitions or round(n_distinct**0.4), len(sample) // MIN_SAMPLE_PER_PARTITION)
+        router = Router.fit(sample, max(n_partitions, 1))
         vectors = materialize(_routed(usable, router, 1))
         sizes = dict(vectors.groupBy("partition").count().collect())
         return cls(vectors, router, [sizes.get(part, 0) for part in range(router.n_partitions)], dimensions, tile_size)
@@ -67,11 +72,11 @@ class PartitionIndex:
         """
         queries = self.vectors.orderBy(_draw().desc(), "vec_id").limit(TUNING_QUERIES).toArrow()
         found = map_batches(self.vectors, lambda batch: _nearest(queries, batch, k), _FOUND)
-        truth = _best(found, k).toArrow()
-        if not len(truth):
+        truth = _best(found, k).select("query_id", "partition").collect()
+        if not truth:
             return np.ones(self.router.n_partitions)
         turns = dict(zip(queries["vec_id"].to_pylist(), np.argsort(self.router.rank(_matrix(queries)), axis=1)))
-        needed = [turns[query][part] for query, part in zip(truth["query_id"].to_numpy(), truth["partition"].to_numpy())]
+        needed = [turns[query][part] for query, part in truth]
         return np.cumsum(np.bincount(needed, minlength=self.router.n_partitions)) / len(needed)
 
     def probes_for(self, recall: float, k: int) -> int:
@@ -94,7 +99,9 @@ class PartitionIndex:
         tile, schema = ["partition", "shard", "round"], task_schema(queries.sparkSession, _FOUND)
 
         def rerank(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return pa.table(_nearest(asked, held, k), schema=schema) if len(asked) and len(held) else schema.empty_table()
+            if not (len(asked) and len(held)):
+                return schema.empty_table()
+            return pa.table(_nearest(asked, held, k), schema=schema)
 
         found = asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(rerank, _FOUND)
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
