@@ -109,7 +109,7 @@ class LicenseIndex:
         anchors = shared[np.argsort(-weights[shared], kind="stable")[:ANCHORS]].tolist()
         implied = [np.sort((np.flatnonzero(words == word)[:, None] - postings[word]).ravel()) for word in anchors]
         starts = np.unique(np.concatenate(implied))
-        votes = sum(np.searchsorted(own, starts + SLACK, "right") > np.searchsorted(own, starts - SLACK) for own in implied)
+        votes = sum(own.searchsorted(starts + SLACK, "right") > own.searchsorted(starts - SLACK) for own in implied)
         return starts[votes >= min(AGREEING_ANCHORS, len(anchors))].tolist()
 
     def _numbers(self, text: str) -> np.ndarray:

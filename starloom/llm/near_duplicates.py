@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, bounds_of, from_lists, mix, run_starts, to_lists
@@ -179,17 +179,18 @@ class JaccardJoin:
         entries = materialize(join_lookup(entries, buckets.drop("n"), ["band"]))
 
         def by_set(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("set_id", "size").agg(F.min("home").alias("home"), F.collect_list("band").alias("bands"))
+            bands = F.collect_list("band").alias("bands")
+            return rows.groupBy("set_id", "size").agg(F.min("home").alias("home"), bands)
 
-        def by_band(rows: DataFrame):
+        def by_band(rows: DataFrame) -> GroupedData:
             return rows.withColumn("band", F.explode("bands")).groupBy("band")
 
         nearer = by_band(by_set(entries)).agg(F.min("home").alias("home"))
         homes = materialize(by_set(join_lookup(entries.drop("home"), nearer, ["band"])))
         places = F.greatest(F.col("size") / SHINGLES_PER_PLACE, F.lit(1))
         split = homes.groupBy("home").agg(F.ceil(F.sum(places) / self.block_size).alias("parts")).where("parts > 1")
-        block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
-        blocks = materialize(join_lookup(homes, split, ["home"], "left").select("set_id", "bands", block.alias("block")))
+        block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))).alias("block")
+        blocks = materialize(join_lookup(homes, split, ["home"], "left").select("set_id", "bands", block))
         spread = by_band(blocks).agg(F.collect_set("block").alias("mates")).where(F.size("mates") > 1)
         mates = F.array_union(F.flatten(F.collect_list("mates")), F.array("block")).alias("mates")
         met = join_lookup(blocks.select("set_id", "block", F.explode("bands").alias("band")), spread, ["band"], "left")

@@ -6,6 +6,7 @@ Tasks reach the archives through `pyarrow.fs`, which covers mounted folders, HDF
 """
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
@@ -58,8 +59,8 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     ).withColumn("digest", F.sha2("payload", 256))
     payloads = payloads.withColumn("identity", F.md5(F.concat_ws(" ", "digest", "url", "page_id")))
     large = payloads.where((F.length("payload") >= min_revisit_bytes) & F.col("page_id").isNotNull())
-    originals = large.groupBy("digest").agg(F.min(F.struct("page_id", "identity")).alias("original"), F.count("*"))
-    repeated = originals.where("`count(1)` > 1").select("digest", "original")
+    original = F.min(F.struct("page_id", "identity")).alias("original")
+    repeated = large.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1").drop("copies")
     is_revisit = F.coalesce(F.col("page_id") > F.col("original.page_id"), F.lit(False))
     records = join_lookup(payloads, repeated, ["digest"], "left").withColumns(
         {
@@ -171,7 +172,10 @@ def _uuid_urn(md5: Column) -> Column:
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe="/:@") if urlsplit(location).scheme else location)
+    """Hadoop's locations are not percent-encoded, and it has a scheme of its own for S3."""
+    if urlsplit(location).scheme:
+        location = quote(re.sub(r"\As3a:", "s3:", location), safe="/:@")
+    return FileSystem.from_uri(location)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

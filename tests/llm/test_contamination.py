@@ -58,7 +58,9 @@ def test_repeated_and_null_ids_are_reported_once_and_removed(shuffling):
     assert bag(search.decontaminate(docs, items)) == bag(docs.where("doc_id > 1"))
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a b c d e")]), ([(1, "a b c d e")], []), ([(1, None)], [(1, None)])])
+@pytest.mark.parametrize(
+    "docs, items", [([], [(1, "a b c d e")]), ([(1, "a b c d e")], []), ([(1, None)], [(1, None)])]
+)
 def test_empty_sides_give_no_matches(spark, docs, items):
     assert ContainmentSearch().matches(documents(spark, docs), table(spark, items, ITEMS)).count() == 0
 

@@ -33,7 +33,7 @@ def plain_classes(texts):
 @pytest.fixture(scope="module")
 def texts():
     random = Random(3)
-    popular, chain, edge, long_text = prose(random, 150), [prose(random, 100)], prose(random, 104), prose(random, 20_000)
+    popular, *chain, edge, long_text = (prose(random, size) for size in (150, 100, 104, 20_000))
     for _ in range(25):
         chain.append(edited(random, chain[-1], 2))
     lists = [edited(random, popular, random.randint(0, 4)) for _ in range(120)] + chain

@@ -39,7 +39,8 @@ def test_passages_copies_and_odd_texts_match_brute_force(spark):
 def test_a_tiny_vocabulary_in_tiny_groups_matches_brute_force(spark, size):
     random = Random(size)
     session = session_with(spark, {**NO_BROADCAST, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    texts = {number: " ".join(random.choices(["a", "a\0", "é"], [6, 3, 1], k=random.randrange(60))) for number in range(80)}
+    lists = [random.choices(["a", "a\0", "é"], [6, 3, 1], k=random.randrange(60)) for _ in range(80)]
+    texts = dict(enumerate(map(" ".join, lists)))
     kept = remove_repeats(documents(session, texts), size, keep_spacing=False, group_size=10)
     assert bag(kept) == bag(plain_removal(texts, size))
     lose_shuffle_output(session)
@@ -49,7 +50,8 @@ def test_a_tiny_vocabulary_in_tiny_groups_matches_brute_force(spark, size):
 def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
     docs = documents(spark, {1: " a b c d  e f", 2: "x\n\na b  c d\ty z d e f ", 3: "a b c"})
     assert sorted(rows_of(repeated_spans(docs, 3))) == [(2, [1, 7], [5, 10]), (3, [0], [3])]
-    assert sorted(rows_of(remove_repeats(docs, 3))) == [(1, " a b c d  e f", 6, 0), (2, "x\n\ny z ", 10, 7), (3, "", 3, 3)]
+    kept = sorted(rows_of(remove_repeats(docs, 3)))
+    assert kept == [(1, " a b c d  e f", 6, 0), (2, "x\n\ny z ", 10, 7), (3, "", 3, 3)]
 
 
 def test_repeated_rows_are_one_document_and_null_ids_take_no_part(spark):

@@ -18,8 +18,9 @@ from tests.support import bag, rows_of
 def training(spark):
     random = Random(10)
     texts = [" ".join(prose(random, 150)) if number % 5 else rude(random, 150) for number in range(400)]
-    labels = [(number, int(number % 5 == 0)) for number in range(400)] + [(None, 1), (1, None), (2, 7), (5, 1), (400, 0)]
-    return documents(spark, [*enumerate(texts + ODD_TEXTS), (None, "no id"), (3, texts[3])]), table(spark, labels, LABELS)
+    labels = [(number, int(number % 5 == 0)) for number in range(400)]
+    docs = documents(spark, [*enumerate(texts + ODD_TEXTS), (None, "no id"), (3, texts[3])])
+    return docs, table(spark, [*labels, (None, 1), (1, None), (2, 7), (5, 1), (400, 0)], LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,9 @@ def test_a_bounded_sample_gives_the_same_model_however_rows_are_partitioned(trai
     assert len(first.vocabulary) and np.array_equal(first.embeddings, second.embeddings)
 
 
-@pytest.mark.parametrize("texts, labels", [({}, []), ({1: "blockhead"}, []), ({1: "blockhead", 2: None}, [(1, 0), (2, 0)])])
+@pytest.mark.parametrize(
+    "texts, labels", [({}, []), ({1: "blockhead"}, []), ({1: "blockhead", 2: None}, [(1, 0), (2, 0)])]
+)
 def test_without_toxic_examples_everything_stays(spark, texts, labels):
     docs = documents(spark, texts)
     assert bag(drop_toxic(docs, train_toxicity(docs, table(spark, labels, LABELS)))) == bag(docs)

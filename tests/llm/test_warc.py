@@ -62,7 +62,8 @@ def test_a_task_that_fails_while_writing_leaves_nothing_in_the_manifest(spark, t
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("executor lost")
 
-    chunks = page_chunks(spark, [(number, None, str(number)) for number in range(50)]).mapInArrow(fail_once, warc.CHUNKS)
+    chunks = page_chunks(spark, [(number, None, str(number)) for number in range(50)])
+    chunks = chunks.mapInArrow(fail_once, warc.CHUNKS)
     listing = warc.list_records(warc.read_archives(warc.write_archives(chunks, str(tmp_path), 2000)))
     assert sorted(rows_of(listing.select("page_id"))) == [(number,) for number in range(50)]
 

@@ -56,7 +56,7 @@ def test_a_subtree_has_sorted_leaves_and_their_branch_depths(texts, range_bytes)
 
 def test_overlaps_are_exact_for_common_and_rare_elements():
     random = np.random.default_rng(0)
-    sets = [np.unique([*random.integers(3000, size=size), *random.integers(10**5, size=300)]) for size in [2500, 0] * 20]
+    sets = [np.union1d(random.integers(3000, size=size), random.integers(10**5, size=300)) for size in [2500, 0] * 20]
     left, right = sets[:25], sets[25:]
     sides = [(np.concatenate(side), bounds_of(list(map(len, side)))) for side in (left, right)]
     assert overlap_matrix(*sides).tolist() == [[len(np.intersect1d(ours, theirs)) for theirs in right] for ours in left]
