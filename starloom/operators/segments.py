@@ -1,22 +1,20 @@
 """K-means over categorical answers, each answer being a 0/1 indicator.
 
-Spark's own k-means can't start from a given partition, and its result depends on how rows are
-partitioned. Here the centres come from whole-number counts, so a rerun gives the same segments. As in
-any k-means, the centres are held locally: one number per segment and distinct answer.
+Spark's own k-means can't start from a given partition, holds dense centres on the driver, and gives a result
+that depends on how rows are partitioned. Here the centres are a table of whole-number counts, joined to the
+patterns by answer. So there may be any number of distinct answers, and a rerun gives the same segments.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_lookup
+from starloom.operators.numbering import number_rows
 from starloom.operators.stacking import stack_columns
 from starloom.runtime.scratch import materialize
-from starloom.sources.seeds import seed_table
 
 EXTRA_STARTS = 3
 TRIAL_STEPS = 4
@@ -24,140 +22,99 @@ MAX_STEPS = 500
 # A partition is settled once at most this share of the weight is nearer to another segment's mean.
 TOLERANCE = 0.005
 
-# A pattern's squared distance to a point. It has a single 1 per column, so only those shares matter.
-_DISTANCE = "size(_codes) + point.norm - 2 * aggregate(_codes, 0D, (shared, code) -> shared + point.share[code])"
+_PATTERN = ["run", "_pattern", "weight", "codes"]
 
 
-@dataclass
-class _Run:
-    """One run of Lloyd's algorithm: the partition by nearest of the `centres`, and its own `means`.
-
-    Both have one row per segment, all zeros if it has no members.
-    """
+@dataclass(frozen=True)
+class _Outcome:
+    """How tight one run's partition is, the share of its weight that would move, and its unused segments."""
 
-    centres: np.ndarray | None
-    means: np.ndarray
-    cost: float = float("inf")
-    settled: bool = False
+    cost: float
+    moving: float
+    empty: list[int]
 
 
 def segment_patterns(patterns: DataFrame, columns: Sequence[str], weight: str, k: int, baseline: str) -> DataFrame:
     """Add a `segment` from 1 to `k` and the squared `distance` to its mean to distinct answer patterns.
 
-    Several starts share the first passes over the patterns, and the tightest goes on. One start divides
-    by the commonest values of the `baseline` column, so the result is at least as tight as that.
+    Several runs of Lloyd's algorithm share the first passes over the patterns, and the tightest goes on.
+    One starts from the commonest values of the `baseline` column, so the result is at least as tight as that.
     """
-    answers = _ranked_answers(patterns, columns, weight)
-    if not answers:
-        return patterns.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
-    passes = _Passes(_encoded(patterns, columns, answers), weight, len(columns), len(answers), k)
-    first_code = next(code for code, (column, _) in enumerate(answers) if column == baseline)
-    by_baseline = F.least(F.get("_codes", columns.index(baseline)) - first_code, F.lit(k - 1))
-    runs = [passes.start_from(by_baseline), *passes.start_from_heaviest(EXTRA_STARTS)]
-    for step in range(1, MAX_STEPS):
-        passes.step([run for run in runs if not run.settled])
-        if step >= TRIAL_STEPS or all(run.settled for run in runs):
-            runs = [min(runs, key=lambda run: run.cost)]
-            if runs[0].settled:
-                return passes.members(runs[0]).select(*patterns.columns, "segment", "distance")
+    numbered = number_rows(patterns, "_pattern", order_by=[F.desc(weight), *columns], aggregated=True)
+    assigned = _starts(numbered, columns, weight, k, baseline)
+    for step in range(MAX_STEPS):
+        measured, outcomes = _measure(assigned, len(columns), k)
+        best = min(sorted(outcomes), key=lambda run: outcomes[run].cost, default=0)
+        segment = F.col("nearest")
+        if step >= TRIAL_STEPS or all(outcome.moving <= TOLERANCE for outcome in outcomes.values()):
+            measured, outcome = measured.where(F.col("run") == best), outcomes.get(best, _Outcome(0, 0, []))
+            if outcome.moving <= TOLERANCE:
+                if outcome.cost == 0 or not outcome.empty:
+                    members = measured.select("_pattern", "segment", "distance")
+                    return numbered.join(members, "_pattern").drop("_pattern")
+                farthest = measured.orderBy(F.desc("distance"), "_pattern").first()["_pattern"]
+                segment = F.when(F.col("_pattern") == farthest, outcome.empty[0]).otherwise(F.col("segment"))
+        assigned = measured.select(*_PATTERN, segment.alias("segment"))
     raise RuntimeError(f"the segments did not settle in {MAX_STEPS} steps")
 
 
-def _ranked_answers(patterns: DataFrame, columns: Sequence[str], weight: str) -> list[tuple[str, str]]:
-    """Every (column, value), commonest first within a column. An answer's position is its code."""
-    values = stack_columns(patterns, columns, "column", "value", [weight])
-    counts = values.groupBy("column", "value").agg(F.sum(weight).alias("n")).collect()
-    return [(row.column, row.value) for row in sorted(counts, key=lambda row: (row.column, -row.n, row.value))]
-
-
-def _encoded(patterns: DataFrame, columns: Sequence[str], answers: list[tuple[str, str]]) -> DataFrame:
-    coded = patterns
-    for position, column in enumerate(columns):
-        codes = [(value, code) for code, (owner, value) in enumerate(answers) if owner == column]
-        lookup = seed_table(patterns.sparkSession, codes, f"value string, _code_{position} int")
-        coded = join_lookup(coded, lookup, {"value": column})
-    as_array = F.array(*[f"_code_{position}" for position in range(len(columns))])
-    return materialize(coded.select(*patterns.columns, as_array.alias("_codes")))
+def _starts(numbered: DataFrame, columns: Sequence[str], weight: str, k: int, baseline: str) -> DataFrame:
+    """Each pattern's answer `codes` and first `segment`, once per run.
 
-
-@dataclass(frozen=True)
-class _Passes:
-    """The passes over the encoded patterns."""
-
-    patterns: DataFrame
-    weight: str
-    n_columns: int
-    n_answers: int
-    k: int
-
-    def start_from(self, segment: Column) -> _Run:
-        divided = self.patterns.withColumns({"run": F.lit(0), "segment": segment, "moves": F.lit(False)})
-        counts, _ = self._tally(divided, 1)
-        return _Run(None, self._means(counts[0]))
-
-    def start_from_heaviest(self, n_runs: int) -> list[_Run]:
-        heaviest = self.patterns.orderBy(F.desc(self.weight), "_codes").select("_codes").take(n_runs * self.k)
-        runs = [_Run(None, np.zeros((self.k, self.n_answers))) for _ in range(len(heaviest) // self.k)]
-        for position, pattern in enumerate(heaviest[: len(runs) * self.k]):
-            segment, run = divmod(position, len(runs))
-            runs[run].means[segment, pattern["_codes"]] = 1.0
-        return runs
-
-    def step(self, runs: Sequence[_Run]) -> None:
-        """Move every pattern to its nearest mean, unless so few would move that the run is settled."""
-        moved = self._measured(runs).selectExpr("*", "nearest AS segment", "nearest <> own AS moves")
-        for run, counts, moving in zip(runs, *self._tally(moved, len(runs))):
-            empty = np.flatnonzero(~run.means.any(axis=1))
-            if run.centres is None or moving > TOLERANCE * counts.sum():
-                run.centres, run.means = run.means, self._means(counts)
-                run.cost = float((counts * (1 - run.means)).sum())
-            elif run.cost == 0 or not empty.size:
-                run.settled = True
-            else:
-                farthest = self.members(run).orderBy(F.desc("distance"), "_codes").select("_codes").first()
-                run.centres = None
-                run.means[empty[0], farthest["_codes"]] = 1.0
-
-    def members(self, run: _Run) -> DataFrame:
-        """The patterns with their `segment` and the `distance` to its mean."""
-        return self._measured([run]).selectExpr("*", "own + 1 AS segment", "greatest(_to_means[own], 0) AS distance")
-
-    def _measured(self, runs: Sequence[_Run]) -> DataFrame:
-        """Each pattern once per `run`, with its `own` segment there and the one whose mean is `nearest`."""
-
-        def points(rows: np.ndarray) -> list[dict]:
-            out_of_reach = 4.0 * self.n_columns
-            return [{"norm": float(row @ row) or out_of_reach, "share": row.tolist()} for row in rows]
-
-        values = [
-            {"centres": points(run.means if run.centres is None else run.centres), "means": points(run.means)}
-            for run in runs
-        ]
-        kind = "array<struct<norm: double, share: array<double>>>"
-        literal = F.from_json(F.lit(json.dumps(values)), f"array<struct<centres: {kind}, means: {kind}>>")
-        # The points are looked up after the rows are repeated, or every row would carry a copy of them.
-        repeated = self.patterns.withColumn("run", F.explode(F.lit([*range(len(runs))])))
-        repeated = repeated.withColumn("_points", F.get(literal, "run"))
-        measured = repeated.selectExpr(
-            "*",
-            f"transform(_points.centres, point -> {_DISTANCE}) AS _to_centres",
-            f"transform(_points.means, point -> {_DISTANCE}) AS _to_means",
+    Run 0 divides by the baseline, whose answers get the first codes, commonest first. Each other run seeds
+    its segments with one of the heaviest patterns each and leaves the rest unassigned.
+    """
+    answers = stack_columns(numbered, columns, "column", "value", keep=["_pattern", weight])
+    answers = answers.withColumnRenamed(weight, "weight")
+    totals = answers.groupBy("column", "value").agg(F.sum("weight").alias("n"))
+    order = [F.col("column") != baseline, "column", F.desc("n"), "value"]
+    coded = join_lookup(answers, number_rows(totals, "code", order, aggregated=True).drop("n"), ["column", "value"])
+    coded = coded.groupBy("_pattern", "weight").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    run, seed = F.col("run"), F.col("_pattern") - 1
+    seeds_this_run = (seed < EXTRA_STARTS * k) & (seed % EXTRA_STARTS == run - 1)
+    segment = F.when(run == 0, F.least(F.get("codes", 0), F.lit(k))).when(seeds_this_run, seed / EXTRA_STARTS + 1)
+    runs = materialize(coded).withColumn("run", F.explode(F.lit([*range(EXTRA_STARTS + 1)])))
+    return runs.withColumn("segment", segment.cast("int"))
+
+
+def _measure(assigned: DataFrame, n_columns: int, k: int) -> tuple[DataFrame, dict[int, _Outcome]]:
+    """Add the `distance` to the own segment's mean and the `nearest` segment. Only `k` sums per run are collected."""
+    segments = range(1, k + 1)
+    answers = assigned.withColumn("code", F.explode("codes"))
+    counts = [F.expr(f"sum(if(segment = {each}, weight, 0)) AS n{each}") for each in segments]
+    centres = materialize(answers.groupBy("run", "code").agg(*counts))
+    sums = [f"array(sum(n{each}) div {n_columns}, sum(cast(n{each} AS decimal(19, 0)) * n{each}))" for each in segments]
+    moments = {
+        run: [(int(size), int(squares)) for size, squares in pairs]
+        for run, *pairs in centres.groupBy("run").agg(*map(F.expr, sums)).collect()
+    }
+
+    def to_mean(segment: int, size: int, squares: int) -> Column:
+        """A pattern has a single 1 per column, so besides the mean's norm only those counts matter."""
+        return n_columns + squares / size**2 - 2 * F.col(f"n{segment}") / size if size else F.lit(float("inf"))
+
+    distances = F.lit(None).cast("array<double>")
+    for run, pairs in moments.items():
+        own = F.array(*[to_mean(segment, *pair) for segment, pair in zip(segments, pairs)])
+        distances = F.when(F.col("run") == run, own).otherwise(distances)
+    shared = join_lookup(answers, centres, ["run", "code"]).groupBy(*_PATTERN, "segment")
+    shared = shared.agg(*[F.sum(f"n{each}").alias(f"n{each}") for each in segments]).withColumn("distances", distances)
+    closest = "int(array_position(distances, array_min(distances)))"
+    measured = materialize(
+        shared.withColumn("distance", F.element_at("distances", F.col("segment"))).selectExpr(
+            *_PATTERN,
+            "segment",
+            "greatest(distance, 0) AS distance",
+            f"if(distance = array_min(distances), segment, {closest}) AS nearest",
         )
-        return measured.selectExpr(
-            "*",
-            "int(array_position(_to_centres, array_min(_to_centres))) - 1 AS own",
-            "int(array_position(_to_means, array_min(_to_means))) - 1 AS nearest",
+    )
+    moves = (~F.equal_null("segment", "nearest")).cast("int")
+    moving = dict(measured.groupBy("run").agg(F.sum(moves * F.col("weight")) / F.sum("weight")).collect())
+    return measured, {
+        run: _Outcome(
+            sum((n_columns * size**2 - squares) / size for size, squares in pairs if size),
+            moving[run],
+            [segment for segment, (size, _) in zip(segments, pairs) if not size],
         )
-
-    def _tally(self, assigned: DataFrame, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
-        """The weight behind each run, segment and answer, and per run how much of it moves."""
-        answers = assigned.select("run", "segment", F.explode("_codes").alias("code"), "moves", self.weight)
-        counts, moving = np.zeros((n_runs, self.k, self.n_answers), dtype=np.int64), np.zeros(n_runs)
-        for run, segment, code, moves, n in answers.groupBy(answers.columns[:-1]).sum(self.weight).collect():
-            counts[run, segment, code] += n
-            moving[run] += n * moves
-        return counts, moving
-
-    def _means(self, counts: np.ndarray) -> np.ndarray:
-        sizes = counts.sum(axis=1, keepdims=True) // self.n_columns
-        return counts / np.maximum(sizes, 1)
+        for run, pairs in moments.items()
+    }
