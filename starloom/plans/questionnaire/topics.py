@@ -1,7 +1,9 @@
 """Topics in the items that respondents wrote in their own words, as candidates for new form options."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,14 +13,12 @@ from starloom.operators.stacking import stack_columns
 from starloom.plans.questionnaire.items import item_sets
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
-from starloom.sources.layout import MULTI_SELECT
+from starloom.sources.layout import FORM_OPTIONS, MULTI_SELECT
+from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Warehouse
 
-# An item that makes up one in this many of a question's items, and recurs, is one of the form's options.
-OPTION_ONE_IN = 100
-MIN_OPTION_ANSWERS = 5
 WORDS_PER_LABEL = 3
-HASHED_WORDS = 2**14
+MAX_STEPS = 500
 
 # Common Italian adverbs and connectives that Spark's list of stop words lacks.
 EXTRA_STOP_WORDS = ("così", "dopo", "durante", "già", "mai", "molto", "però", "poi", "sempre", "senza", "spesso")
@@ -28,21 +28,21 @@ ITEM_TOPICS = f"{_LAYER}/item_topics"
 TOPICS = f"{_LAYER}/topics"
 
 
-def own_words_items(responses: DataFrame) -> DataFrame:
-    """Each `question` and `item` that is too rare to be a ticked option, with its `n_answers`."""
+def own_words_items(responses: DataFrame, options: Mapping[str, Collection[str]]) -> DataFrame:
+    """Each `question` and lower-cased `item` that is none of the question's options, with its `n_answers`."""
     answers = stack_columns(item_sets(responses), MULTI_SELECT, "question", "items", keep=["count"])
     mentions = answers.withColumn("item", F.explode("items"))
-    items = materialize(mentions.groupBy("question", "item").agg(F.sum("count").alias("n_answers")))
-    totals = items.groupBy("question").agg(F.sum("n_answers").alias("total"))
-    count = F.col("n_answers")
-    is_option = (count * OPTION_ONE_IN >= F.col("total")) & (count >= MIN_OPTION_ANSWERS)
-    return join_lookup(items, totals, ["question"]).where(~is_option).drop("total")
+    offered = [(question, option.lower()) for question, listed in options.items() for option in listed]
+    offered = seed_table(responses.sparkSession, offered, "question string, item string")
+    written = join_lookup(mentions, offered, ["question", "item"], "left_anti")
+    return written.groupBy("question", "item").agg(F.sum("count").alias("n_answers"))
 
 
 def cluster_items(items: DataFrame, n_topics: int) -> DataFrame:
     """Add each item's content `words` and its `topic`, by k-means on TF-IDF. Without such a word it has none.
 
-    Words are hashed, so none is dropped for want of room in a vocabulary.
+    Every distinct word is a feature of its own. There are never more topics than items. The fit runs until
+    its centres stand still, and fails if they don't.
     """
     stop_words = [*StopWordsRemover.loadDefaultStopWords("italian"), *EXTRA_STOP_WORDS]
     content = F.array_except(words("item"), F.split(F.lit(" ".join(stop_words)), " "))
@@ -53,10 +53,13 @@ def cluster_items(items: DataFrame, n_topics: int) -> DataFrame:
     n_topics = min(n_topics, worded.where(has_words).count())
     if n_topics < 2:
         return worded.withColumn("topic", F.when(has_words, 1))
-    counts = HashingTF(numFeatures=HASHED_WORDS, inputCol="words", outputCol="counts").transform(worded)
+    n_words = worded.select(F.explode("words")).distinct().count()
+    counts = CountVectorizer(vocabSize=n_words, inputCol="words", outputCol="counts").fit(worded).transform(worded)
     weighted = IDF(inputCol="counts", outputCol="weighted").fit(counts).transform(counts)
     vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    model = KMeans(k=n_topics, seed=0, maxIter=20, tol=0.01, weightCol="n_answers").fit(vectors.where(has_words))
+    model = KMeans(k=n_topics, seed=0, maxIter=MAX_STEPS + 1, weightCol="n_answers").fit(vectors.where(has_words))
+    if model.summary.numIter > MAX_STEPS:
+        raise RuntimeError(f"the topics did not settle in {MAX_STEPS} steps")
     topic = F.when(has_words, F.col("prediction") + 1)
     return model.transform(vectors).select(*worded.columns, topic.alias("topic"))
 
@@ -73,11 +76,16 @@ def describe_topics(clustered: DataFrame) -> DataFrame:
 
 
 def free_text_item_topics(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, n_topics: int = 20
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    n_topics: int = 20,
+    options: Mapping[str, Collection[str]] = FORM_OPTIONS,
 ) -> DataFrame:
     """Give each own-words item of the multi-select answers a topic, labelled by its commonest words."""
+    responses = Landing(spark, source_dir).responses
     with Warehouse(spark, warehouse_dir).load() as load:
-        clustered = materialize(cluster_items(own_words_items(Landing(spark, source_dir).responses), n_topics))
+        clustered = materialize(cluster_items(own_words_items(responses, options), n_topics))
         topics = load.replace(TOPICS, describe_topics(clustered))
         labelled = join_lookup(clustered.drop("words"), topics.drop("n_items"), ["topic"], "left")
         return load.replace(ITEM_TOPICS, labelled)

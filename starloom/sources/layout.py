@@ -71,6 +71,30 @@ PLACES = (HOME, WORKPLACE)
 MULTI_SELECT = (DISCRIMINATION_KINDS, VIOLENCE_KINDS)
 SINGLE_CHOICE = tuple(answer for answer in ANSWERS if answer not in PLACES + MULTI_SELECT)
 
+# The boxes that the form offers to tick. Any other item is in the respondent's own words.
+FORM_OPTIONS = {
+    DISCRIMINATION_KINDS: (
+        "Disabilità",
+        "Età",
+        "Fede",
+        "Genere",
+        "Maternità o paternità",
+        "Orientamento",
+        "Origine",
+        "Paga diversa",
+    ),
+    VIOLENCE_KINDS: (
+        "Controllo dell'orario",
+        "Economica",
+        "Fisica",
+        "In rete",
+        "Isolamento",
+        "Psicologica",
+        "Sessuale",
+        "Verbale",
+    ),
+}
+
 
 @dataclass(frozen=True, eq=False)
 class LandingTable:

@@ -150,6 +150,22 @@ def test_each_of_few_patterns_gets_its_own_segment(spark, n_patterns):
     assert len(set(segmented)) == n_patterns and {distance for _, distance in segmented} == {0.0}
 
 
+def test_segments_of_a_hundred_thousand_distinct_answers_collect_none_of_them(spark, monkeypatch):
+    patterns = spark.range(100_000).selectExpr("string(id % 7) a", "string(id % 7 div 2) b", "string(id) c", "1L n")
+    collect, sizes = type(patterns).collect, []
+    monkeypatch.setattr(type(patterns), "collect", lambda table: sizes.append(len(found := collect(table))) or found)
+    segmented = segment_patterns(patterns, ["a", "b", "c"], "n", 5, baseline="a").toArrow().to_pandas()
+    assert len(segmented) == 100_000 and set(segmented["segment"]) == {1, 2, 3, 4, 5} and max(sizes) <= 4
+
+    def to_mean(members):
+        shares = {column: members[column].value_counts(normalize=True) for column in "abc"}
+        return sum(1 + (own**2).sum() - 2 * segmented[column].map(own).fillna(0) for column, own in shares.items())
+
+    distances = np.array([to_mean(members) for _, members in segmented.groupby("segment")])
+    own = distances[segmented["segment"] - 1, np.arange(100_000)]
+    assert np.allclose(segmented["distance"], own) and (own <= distances.min(axis=0) + 1e-9).mean() >= 0.99
+
+
 def test_the_matcher_is_right_about_held_out_corrections(spark, warehouse, data_root):
     proposals = matcher.place_matcher_model(spark, str(data_root / "sf0.1"), warehouse.root)
     evaluation, from_one_answer = warehouse.read(matcher.EVALUATION).orderBy("once").collect()
@@ -200,3 +216,17 @@ def test_planted_topics_are_found_and_form_options_left_out(spark, warehouse, tm
     assert labels.pop("???") is None and labels.keys() == written.keys()
     assert all(set(label.split(", ")) < set(themes[written[item]]) for item, label in labels.items())
     assert warehouse.read(topics.TOPICS).count() == 3
+
+
+def test_a_frequent_item_in_own_words_is_kept_and_a_rare_option_is_not(spark, tmp_path):
+    answers = ["turni di notte"] * 150 + ["Genere"] * 50 + [" DISABILITÀ", "Verbale", "paga bassa"]
+    tables = {layout.RESPONSES: [response(row_id, tipo_discriminazione=text) for row_id, text in enumerate(answers)]}
+    found = topics.free_text_item_topics(spark, write_landing(tmp_path, tables))
+    assert dict(rows_of(found.select("item", "n_answers"))) == {"turni di notte": 150, "verbale": 1, "paga bassa": 1}
+    assert found.select("topic").distinct().count() == 3
+
+
+def test_topics_that_do_not_settle_are_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        topics.free_text_item_topics(spark, small_dir, n_topics=3)
