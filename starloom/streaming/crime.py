@@ -5,21 +5,33 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import all_present
 from starloom.functions.times import time_then_number
+from starloom.operators.joins import join_lookup
+from starloom.operators.stacking import union_all
 from starloom.plans.crime import REPORTED
 from starloom.plans.crime.geography import OVERALL_CELL, overall
+from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import CRIME_REPORTS, IMPORTED, INDICATOR, TERRITORY, VALUE, YEAR
 from starloom.sources.warehouse import Load, Warehouse
 from starloom.streaming.runner import DEFAULT_BATCH_BYTES, load_stream
 
 TOTALS = "live/crime/totali_denunce"
+# What each batch added to the totals for each cell it changed. A cell's entries add up to its present share.
+LEDGER = "live/crime/movimenti_denunce"
 
+_FIGURES = ["n_cells", "n_revised", "n_with_value", REPORTED]
 
-def store_totals(load: Load, cells: DataFrame) -> None:
-    totals = cells.groupBy(TERRITORY, INDICATOR, YEAR).agg(
-        F.count("*").alias("n_cells"), F.count_if("revised").alias("n_revised"), F.sum(VALUE).alias(REPORTED)
-    )
-    load.replace(TOTALS, totals)
+
+def store_changes(load: Load, changed: DataFrame) -> None:
+    """Book the difference between the changed cells and what they had contributed, and add it to the totals."""
+    figures = [each.cast("bigint") for each in (F.lit(1), F.col("revised"), F.isnotnull(VALUE), F.zeroifnull(VALUE))]
+    entries = materialize(changed.select(*OVERALL_CELL, *figures).toDF(*OVERALL_CELL, *_FIGURES))
+    if load.has(LEDGER):
+        booked = join_lookup(load.read(LEDGER), entries.select(*OVERALL_CELL), OVERALL_CELL, "left_semi")
+        entries = _added_up([entries, booked.withColumns({name: -F.col(name) for name in _FIGURES})], *OVERALL_CELL)
+    earlier = [load.read(TOTALS)] if load.has(TOTALS) else []
+    totals = _added_up([load.append(LEDGER, entries), *earlier], TERRITORY, INDICATOR, YEAR)
+    load.replace(TOTALS, totals.withColumn(REPORTED, F.when(F.col("n_with_value") > 0, F.col(REPORTED))))
 
 
 def stream_revised_totals(
@@ -27,8 +39,7 @@ def stream_revised_totals(
 ) -> DataFrame:
     """Keep the totals per territory, indicator and year current, a revision replacing its earlier figure.
 
-    The stream's state holds each cell's winning row. Totals are added up where that state lies, so a
-    batch shuffles only its own rows and the partial totals.
+    The stream's state holds each cell's winning row. A batch emits, shuffles and writes only its own cells.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     reports = overall(Landing(spark, source_dir).stream(CRIME_REPORTS, batch_bytes))
@@ -38,5 +49,9 @@ def stream_revised_totals(
         .groupBy(*OVERALL_CELL)
         .agg(F.max_by(VALUE, "precedence").alias(VALUE), (F.min(IMPORTED) < F.max(IMPORTED)).alias("revised"))
     )
-    load_stream(warehouse, "revised_totals", cells, store_totals, "complete", large_state=True)
-    return warehouse.read(TOTALS)
+    load_stream(warehouse, "revised_totals", cells, store_changes, "update", large_state=True)
+    return warehouse.read(TOTALS).drop("n_with_value")
+
+
+def _added_up(tables: list[DataFrame], *by: str) -> DataFrame:
+    return union_all(tables).groupBy(*by).agg(*[F.sum(name).alias(name) for name in _FIGURES])

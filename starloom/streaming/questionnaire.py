@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.answers import said_yes, submission_time
 from starloom.functions.times import epoch_micros
-from starloom.operators.cleaning import TYPED, expand_codes, typed_values, unresolved
+from starloom.operators.cleaning import TYPED, expand_codes, typed_values, unofficial
+from starloom.operators.joins import join_lookup
+from starloom.operators.stacking import union_all
 from starloom.plans.places.cleaning import corrections_in_force
+from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import FORM, IMPORTED, PLACES, PROVINCE, RESPONSES, SAW_VIOLENCE, SENT
 from starloom.sources.warehouse import Load, Warehouse
@@ -17,6 +20,8 @@ from starloom.streaming.runner import DEFAULT_BATCH_BYTES, load_stream
 
 STAGED = "live/questionnaire/tt_sondaggio"
 PLACE_ERRORS = "live/questionnaire/et_provincia"
+DECIDED_PLACES = "live/questionnaire/tt_provincia_corretta"
+PLACE_BUCKETS = 32
 DAILY_COUNTS = "live/questionnaire/invii_giornalieri"
 LATE_AFTER_HOURS = 168
 
@@ -44,26 +49,43 @@ def stream_questionnaire_staging(
     return warehouse.read(STAGED)
 
 
+def merge_place_counts(load: Load, changed: DataFrame, corrections: DataFrame) -> None:
+    """Merge new counts of invalid places, and flag those that gained or lost a correction since the last batch.
+
+    The table is kept in buckets by place, and only the buckets of these places are read and rewritten.
+    """
+    bucket = F.pmod(F.xxhash64(PROVINCE), F.lit(PLACE_BUCKETS))
+    decided = materialize(corrections.dropna().select(F.col("originale").alias(PROVINCE)).distinct())
+    places = materialize(changed.withColumn("bucket", bucket))
+    if load.has(PLACE_ERRORS):
+        flipped = decided.union(load.read(DECIDED_PLACES)).groupBy(PROVINCE).count().where("count = 1")
+        touched = union_all([places, flipped.withColumn("bucket", bucket)])
+        stored = load.read_partitions(PLACE_ERRORS, touched, "bucket").drop("corrected")
+        places = places.union(join_lookup(stored, places.select(PROVINCE), [PROVINCE], "left_anti", [PROVINCE]))
+    flagged = join_lookup(places, decided.withColumn("corrected", F.lit(True)), [PROVINCE], "left")
+    load.replace_partitions(PLACE_ERRORS, flagged.fillna(False, "corrected").repartition("bucket"), "bucket")
+    load.replace(DECIDED_PLACES, decided)
+
+
 def stream_place_errors(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Keep the list of unresolved places current, with how often and when each was imported.
 
-    All places are counted and validated afterwards, so one that gets a correction leaves the list with
-    the next batch.
+    A batch emits only the places it holds. Corrected places are counted too, so one that gains or loses
+    its correction leaves or rejoins the list with the next batch.
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    places = typed_values(landing.stream(RESPONSES, batch_bytes), PLACES, keep=[IMPORTED])
-    counts = places.groupBy(TYPED).agg(
+    places = unofficial(typed_values(landing.stream(RESPONSES, batch_bytes), PLACES, [IMPORTED]), landing.provinces)
+    counts = places.groupBy(F.col(TYPED).alias(PROVINCE)).agg(
         F.count("*").alias("n_answers"), F.min(IMPORTED).alias("first_seen"), F.max(IMPORTED).alias("last_seen")
     )
 
-    def store(load: Load, counted: DataFrame) -> None:
-        errors = unresolved(counted, landing.provinces, corrections_in_force(load, landing))
-        load.replace(PLACE_ERRORS, errors.withColumnRenamed(TYPED, PROVINCE))
+    def store(load: Load, changed: DataFrame) -> None:
+        merge_place_counts(load, changed, corrections_in_force(load, landing))
 
-    load_stream(warehouse, "place_errors", counts, store, "complete", large_state=True)
-    return warehouse.read(PLACE_ERRORS)
+    load_stream(warehouse, "place_errors", counts, store, "update", large_state=True)
+    return warehouse.read(PLACE_ERRORS).where("NOT corrected").select(counts.columns)
 
 
 def stream_daily_submissions(

@@ -1,7 +1,7 @@
 """The streams give the same tables however their rows arrive and wherever they are stopped."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from starloom.catalog import jobs
 from starloom.sources import layout
 from starloom.sources.warehouse import Warehouse
+from starloom.streaming.crime import LEDGER, stream_revised_totals
 from starloom.streaming.helpline import stream_victims_star
-from starloom.streaming.questionnaire import stream_daily_submissions, stream_place_errors
+from starloom.streaming.questionnaire import PLACE_ERRORS, stream_daily_submissions, stream_place_errors
 from tests.landing_data import awkward_tables, response, write_landing, write_table
-from tests.support import assert_gap_free, assert_matches_sql, rows_of, session_with
+from tests.support import assert_gap_free, assert_matches_sql, bag, rows_of, session_with
 
 STREAMS = {
     "stream_calls_fact": layout.CALLS,
@@ -80,9 +81,9 @@ def test_a_key_never_changes_once_given(spark, warehouse, tmp_path):
     assert reason_keys() == {"m": 1, "z": 2, "a": 3}
 
 
-def test_a_corrected_place_leaves_the_live_error_list(spark, warehouse, tmp_path):
-    def arrive(row_id: int) -> dict:
-        answer = response(row_id, provincia_domicilio="qui", provincia_ultimo_lavoro="lì")
+def test_a_place_leaves_and_rejoins_the_live_error_list_with_its_correction(spark, warehouse, tmp_path):
+    def arrive(row_id: int, home: str = "qui", workplace: str = "lì") -> dict:
+        answer = response(row_id, provincia_domicilio=home, provincia_ultimo_lavoro=workplace)
         write_table(source_dir, layout.RESPONSES, [answer], f"answer-{row_id}")
         return {row[0]: row[1] for row in rows_of(stream_place_errors(spark, source_dir, warehouse.root))}
 
@@ -90,6 +91,32 @@ def test_a_corrected_place_leaves_the_live_error_list(spark, warehouse, tmp_path
     assert arrive(1) == {"qui": 1, "lì": 1}
     write_table(source_dir, layout.CORRECTIONS, [("qui", "Valdoro")], "added")
     assert arrive(2) == {"lì": 2}
+    write_table(source_dir, layout.CORRECTIONS, [("lì", "Valdoro")], "added")
+    assert arrive(3, "su", "su") == {"qui": 2, "su": 2}
+
+
+def test_a_small_batch_of_places_rewrites_only_its_own_bucket(spark, warehouse, tmp_path):
+    many = [response(row_id, provincia_domicilio=f"paese {row_id}") for row_id in range(500)]
+    source_dir = write_landing(tmp_path / "landing", {layout.RESPONSES: many})
+    stream_place_errors(spark, source_dir, warehouse.root)
+    before = set(warehouse.folders(PLACE_ERRORS))
+    write_table(source_dir, layout.RESPONSES, [response(500, **dict.fromkeys(layout.PLACES, "paese 7"))], "small")
+    counts = dict(rows_of(stream_place_errors(spark, source_dir, warehouse.root).select("provincia", "n_answers")))
+    assert counts == {f"paese {row_id}": 1 for row_id in range(500)} | {"paese 7": 3, None: 500}
+    assert len(before) == 32 and len(before - set(warehouse.folders(PLACE_ERRORS))) == 1
+
+
+def test_a_small_batch_of_reports_books_only_its_own_cells(spark, warehouse, tmp_path):
+    def report(offence: str, count: int | None, imported: int, year: int = 2020) -> tuple:
+        return ("Sud", "autori", offence, "Totale", "Totale", year, count, datetime(imported, 1, 1))
+
+    many = [report(f"reato {number}", 2, 2021) for number in range(500)] + [report("solo", 5, 2021, 2019)]
+    source_dir = write_landing(tmp_path / "landing", {layout.CRIME_REPORTS: many})
+    stream_revised_totals(spark, source_dir, warehouse.root)
+    write_table(source_dir, layout.CRIME_REPORTS, [report("reato 7", 9, 2022), report("solo", None, 2022, 2019)], "few")
+    totals = stream_revised_totals(spark, source_dir, warehouse.root)
+    assert bag(totals) == bag([("Sud", "autori", 2020, 500, 1, 1007), ("Sud", "autori", 2019, 1, 1, None)])
+    assert sorted(spark.read.parquet(folder).count() for folder in warehouse.folders(LEDGER)) == [2, 501]
 
 
 def test_a_file_counts_however_old_it_or_its_rows_look(spark, warehouse, tmp_path):
