@@ -9,6 +9,7 @@ from starloom.functions.times import start_of
 from starloom.operators.cells import cell_changes, cell_history, current_cells, merge_cells, versions_at
 from starloom.operators.dimensions import Dimension, track_members
 from starloom.operators.integrity import repeated_keys, require_none
+from starloom.operators.reconciliation import checksum
 from starloom.operators.stacking import stack_columns
 from starloom.plans.crime import CELL
 from starloom.runtime.scratch import materialize
@@ -18,6 +19,7 @@ from starloom.sources.warehouse import Warehouse
 
 CURRENT_REPORTS = "history/crime/denunce_correnti"
 REPORT_VERSIONS = "history/crime/denunce_versioni"
+_VERSIONS_SOURCE = f"{REPORT_VERSIONS}/source"
 STABLE_OFFENCES = Dimension("history/crime/dim_tipo_delitto", "ids_tipo_delitto", REPORTED_OFFENCE)
 
 
@@ -77,6 +79,7 @@ def crime_reports_revision_history(
     """Store every version of every cell, so that a figure can be quoted as it stood on any date."""
     reports = Landing(spark, source_dir).crime_reports
     with Warehouse(spark, warehouse_dir).load() as load:
+        load.notes[_VERSIONS_SOURCE] = _fingerprint(reports)
         return load.replace(REPORT_VERSIONS, cell_history(reports, CELL, VALUE, IMPORTED))
 
 
@@ -88,9 +91,10 @@ def crime_reports_snapshot_diff(spark: SparkSession, source_dir: str, since: dat
 def crime_reports_as_of(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, day: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Quote every cell as it stood at the start of a day, from the stored history, which is built if absent."""
+    """Quote every cell as it stood at the start of a day, from the stored history, rebuilt if reports changed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if not warehouse.has(REPORT_VERSIONS):
+    reports = Landing(spark, source_dir).crime_reports
+    if not warehouse.has(REPORT_VERSIONS) or warehouse.note(_VERSIONS_SOURCE) != _fingerprint(reports):
         crime_reports_revision_history(spark, source_dir, warehouse.root)
     versions = versions_at(warehouse.read(REPORT_VERSIONS), start_of(day))
     return versions.select(*CELL, "version_no", VALUE, F.isnotnull("valid_to").alias("revised_since"))
@@ -105,3 +109,8 @@ def crime_report_imports(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(is_new & (F.col(YEAR) < F.year("valid_from") - 1)).alias("n_late"),
         F.count_if(~is_new).alias("n_revised"),
     )
+
+
+def _fingerprint(reports: DataFrame) -> str:
+    """The number of reports and the sum of their hashes, which changes with any new, lost or edited one."""
+    return ":".join(map(str, checksum(reports)))
