@@ -15,6 +15,12 @@ NO = "No"
 _SUBMISSION_TIME = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:[0-5]\d\z"
 
 
+def split_values(text: ColumnOrName, delimiter: str = ",") -> Column:
+    """The pieces between the delimiters, exactly as written. Null gives null, and the empty text no piece."""
+    text = as_column(text)
+    return F.when(text == "", F.array()).otherwise(F.split(text, re.escape(delimiter)))
+
+
 def split_items(answer: ColumnOrName, default: str | None = None, delimiter: str = ",") -> Column:
     """The trimmed pieces of a multi-select answer, empty ones included.
 
@@ -22,7 +28,7 @@ def split_items(answer: ColumnOrName, default: str | None = None, delimiter: str
     spaces does have one piece, the empty text.
     """
     answer = as_column(answer)
-    pieces = F.transform(F.split(answer, re.escape(delimiter)), lambda piece: F.trim(piece))
+    pieces = F.transform(split_values(answer, delimiter), lambda piece: F.trim(piece))
     unanswered = F.array() if default is None else F.array(F.lit(default))
     return F.when(answer != "", pieces).otherwise(unanswered)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import fold_lower, format_message
 from starloom.operators.joins import first_match, join_lookup, translate
 from starloom.operators.stacking import stack_columns
+from starloom.runtime.scratch import materialize
 
 TYPED = "typed"
 
@@ -66,8 +67,10 @@ def corrected_values(validated: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def error_table(validated: DataFrame, corrections: DataFrame, template: str) -> DataFrame:
-    """A `message` for each invalid `value` that nobody has corrected yet."""
-    open_values = uncorrected(validated.toDF("value", "err").where("err"), "value", corrections)
+    """A `message` for each invalid `value` without a correction, and one for each undecided correction of it."""
+    invalid = validated.toDF("value", "err").where("err")
+    corrected = join_lookup(invalid, corrections.toDF("wrong", "right"), {"wrong": "value"}, "left")
+    open_values = corrected.where(F.isnull("right"))
     return open_values.select("value", format_message(template, "value").alias("message"))
 
 
@@ -86,7 +89,7 @@ def corrected_spellings(members: DataFrame, corrections: DataFrame) -> DataFrame
 def expand_codes(rows: DataFrame, columns: Sequence[str], official: DataFrame) -> DataFrame:
     """Trim the columns and replace a code, in any case, by its official name. Other values stay."""
     name, code = official.columns
-    names = first_match(official.select(F.lower(code), name))
+    names = materialize(first_match(official.select(F.lower(code), name)))
     for column in columns:
         named = translate(rows, fold_lower(column), names, "_name")
         rows = named.withColumn(column, F.coalesce("_name", F.trim(column))).drop("_name")

@@ -1,2 +1,4 @@
-SELECT DISTINCT typed AS provincia, concat('Valore provincia "', typed, '" non valido') AS messaggio
-FROM ${unresolved_places}
+SELECT typed AS provincia, concat('Valore provincia "', typed, '" non valido') AS messaggio
+FROM (SELECT DISTINCT typed FROM ${typed_places} WHERE official IS NULL)
+LEFT JOIN man_mapping_province ON originale = typed
+WHERE corretto IS NULL

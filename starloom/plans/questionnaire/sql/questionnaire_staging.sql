@@ -1,13 +1,3 @@
-WITH codes AS (SELECT lower(sigla) AS code, min(provincia) AS name FROM province_italiane GROUP BY ALL),
-expanded AS (
-    SELECT responses.* REPLACE (
-        coalesce(home.name, trim(provincia_domicilio, ' ')) AS provincia_domicilio,
-        coalesce(workplace.name, trim(provincia_ultimo_lavoro, ' ')) AS provincia_ultimo_lavoro
-    )
-    FROM lt_sondaggio AS responses
-    LEFT JOIN codes AS home ON home.code = lower(trim(provincia_domicilio, ' '))
-    LEFT JOIN codes AS workplace ON workplace.code = lower(trim(provincia_ultimo_lavoro, ' '))
-)
 SELECT min(id_riga) AS id_riga, * EXCLUDE (id_riga, importato_il), count(*) AS n_copies
-FROM expanded
+FROM ${staged_places}
 GROUP BY ALL

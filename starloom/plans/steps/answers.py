@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.answers import split_items
+from starloom.functions.answers import split_items, split_values
 from starloom.functions.text import blank_to_default, blank_to_null, fold_lower, fold_upper, format_message
 from starloom.operators.cleaning import expand_codes, official_spellings, validate_values
 from starloom.operators.joins import translate
+from starloom.operators.stacking import stack_columns
 from starloom.plans.places.cleaning import ERROR_MESSAGE, UNKNOWN_PROVINCE, place_errors
 from starloom.plans.questionnaire.star import NOT_GIVEN, OFTEN_BLANK
 from starloom.sources.landing import Landing
@@ -14,6 +15,7 @@ from starloom.sources.layout import (
     DISCRIMINATION_KINDS,
     FORM,
     HOME,
+    MULTI_SELECT,
     PLACES,
     PROVINCE,
     RESPONSE_ID,
@@ -46,9 +48,20 @@ def defaulted_answers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_discrimination_answers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how many pieces each discrimination answer splits into, and the pieces between bars."""
-    split = Landing(spark, source_dir).responses.withColumn("items", split_items(DISCRIMINATION_KINDS))
-    return split.select(RESPONSE_ID, F.size("items").alias("n_items"), F.array_join("items", "|").alias("items"))
+    """Show the untrimmed pieces of each discrimination answer as a JSON list, and their number; null stays null."""
+    split = Landing(spark, source_dir).responses.withColumn("items", split_values(DISCRIMINATION_KINDS))
+    return split.select(RESPONSE_ID, F.array_size("items").alias("n_items"), F.to_json("items").alias("items"))
+
+
+def answer_pieces_as_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every piece of both multi-select answers its own row, exactly as typed and numbered from 1.
+
+    An answer without pieces keeps one row at position 0; its `n_pieces` is null if it is missing and 0 if empty.
+    """
+    answers = stack_columns(Landing(spark, source_dir).responses, MULTI_SELECT, "question", "answer", [RESPONSE_ID])
+    split = answers.withColumn("pieces", split_values("answer")).withColumn("n_pieces", F.array_size("pieces"))
+    pieces = split.select(RESPONSE_ID, "question", F.posexplode_outer("pieces").alias("position", "piece"), "n_pieces")
+    return pieces.withColumn("position", F.zeroifnull(F.col("position") + 1))
 
 
 def violence_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +95,7 @@ def validated_workplaces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def workplace_errors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the workplaces alone that are neither official nor corrected."""
+    """List the invalid workplaces alone that have no correction or an undecided one."""
     return place_errors(validated_workplaces(spark, source_dir), Landing(spark, source_dir).corrections)
 
 

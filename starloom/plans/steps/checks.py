@@ -21,7 +21,7 @@ def crime_report_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crime_reports_present(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give one row if any crime report has landed, and none otherwise."""
-    return crime_report_count(spark, source_dir).where(F.col("n_rows") > 0).select(F.lit(1).alias("present"))
+    return Landing(spark, source_dir).crime_reports.select(F.lit(1).alias("present")).limit(1)
 
 
 def count_table_sizes(spark: SparkSession, source_dir: str) -> DataFrame:

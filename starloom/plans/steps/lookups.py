@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import fold_upper
 from starloom.functions.times import audit_columns
+from starloom.operators.cleaning import expand_codes
 from starloom.operators.dimensions import build_dimensions
 from starloom.operators.facts import attach_keys, attach_keys_or_unknown, lenient_fact, role, strict_fact
 from starloom.operators.hierarchy import level_spellings, resolve_hierarchy
@@ -47,12 +48,12 @@ def tenure_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def home_province_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key every home by its province, directly or through a correction."""
+    """Stage every home and key it by its province, directly or through a correction."""
     return _province_keys(Landing(spark, source_dir), (HOME,))
 
 
 def both_province_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key every home and workplace by the one province dimension."""
+    """Stage every home and workplace and key both by the one province dimension."""
     return _province_keys(Landing(spark, source_dir), PLACES)
 
 
@@ -97,5 +98,5 @@ def audited_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 def _province_keys(landing: Landing, places: tuple[str, ...]) -> DataFrame:
     members = province_members(validated_places(landing.responses, landing.provinces), landing.corrections)
     spellings = place_spellings(members, landing.corrections)
-    typed = landing.responses.select(RESPONSE_ID, *places)
-    return attach_keys_or_unknown(typed, [ROLES[place] for place in places], members, spellings)
+    staged = expand_codes(landing.responses.select(RESPONSE_ID, *places), places, landing.provinces)
+    return attach_keys_or_unknown(staged, [ROLES[place] for place in places], members, spellings)

@@ -1,4 +1,4 @@
-SELECT if(territorio = 'Italia', 1, 2) AS ids_nazione, territorio AS nazione, count(*) AS n_rows
-FROM lt_condanne_reati_violenti
-WHERE territorio IN ('Italia', 'Estero')
-GROUP BY territorio
+SELECT ids_nazione, nazione, count(territorio) AS n_rows
+FROM (VALUES (1, 'Italia'), (2, 'Estero')) AS countries(ids_nazione, nazione)
+LEFT JOIN lt_condanne_reati_violenti ON territorio = nazione
+GROUP BY ALL

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import build_dimension, list_members
-from starloom.operators.facts import attach_keys, role
 from starloom.plans.convictions.marts import CONVICTED, COUNTRIES, country_members
 from starloom.plans.helpline.marts import REASONS, REGIONS, region_feed
 from starloom.plans.opinions import marts as opinions
@@ -41,9 +40,10 @@ def append_convictions(spark: SparkSession, source_dir: str, warehouse_dir: str
 def seed_countries(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Seed the country dimension with its fixed keys, and count the conviction rows behind each."""
     with Warehouse(spark, warehouse_dir).load() as load:
-        members = {COUNTRIES: load.create_if_absent(COUNTRIES.table, country_members(spark))}
-    keyed = attach_keys(Landing(spark, source_dir).convictions, [role(COUNTRIES)], members)
-    return keyed.groupBy(COUNTRIES.key, F.col(TERRITORY).alias(COUNTRIES.label)).agg(F.count("*").alias("n_rows"))
+        countries = load.create_if_absent(COUNTRIES.table, country_members(spark))
+    counts = Landing(spark, source_dir).convictions.groupBy(F.col(TERRITORY).alias(COUNTRIES.label)).count()
+    counted = countries.join(counts, COUNTRIES.label, "left")
+    return counted.select(*countries.columns, F.zeroifnull("count").alias("n_rows"))
 
 
 def reset_opinion_layer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
