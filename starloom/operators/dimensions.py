@@ -1,5 +1,7 @@
 """Dimensions: the distinct labels of source columns, under surrogate keys."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -50,6 +52,7 @@ class Dimension:
 
     Without a `members` rule, every distinct value of the source column is one, null included.
     `placeholder` labels the extra member with key -1, and `source_system` asks for audit columns.
+    `merges_into` is the dimension to whose keys stored facts may be moved later.
     """
 
     table: str
@@ -59,6 +62,7 @@ class Dimension:
     members: MemberRule | None = None
     placeholder: str | None = None
     source_system: str | None = None
+    merges_into: Dimension | None = None
 
     @property
     def column(self) -> str:

@@ -104,12 +104,12 @@ def attach_keys_or_unknown(
 
 def strict_fact(rows: DataFrame, star: Star, members: Members, spellings: Members | None = None) -> DataFrame:
     """The fact of the rows that find a member in every dimension."""
-    return _numbered(attach_keys(rows, star.roles, members, "inner", spellings), star)
+    return numbered_fact(attach_keys(rows, star.roles, members, "inner", spellings), star)
 
 
 def lenient_fact(rows: DataFrame, star: Star, members: Members, spellings: Members | None = None) -> DataFrame:
     """The fact of all rows, with the placeholder's key wherever a row finds no member."""
-    return _numbered(attach_keys_or_unknown(rows, star.roles, members, spellings), star)
+    return numbered_fact(attach_keys_or_unknown(rows, star.roles, members, spellings), star)
 
 
 def bridge(rows: DataFrame, row_id: str, items: Column, dimension: Dimension, members: Members) -> DataFrame:
@@ -135,6 +135,11 @@ def fact_content(keyed: DataFrame, star: Star) -> DataFrame:
     return keyed.select(*star.keys, *star.carried).toDF(*star.content)
 
 
+def numbered_fact(keyed: DataFrame, star: Star) -> DataFrame:
+    """Keyed source rows as the fact's content, behind a gap-free row id."""
+    return number_rows(fact_content(keyed, star), star.row_id, within=[star.split_by] if star.split_by else [])
+
+
 def _small_first(roles: Sequence[Role], members: Members) -> list[Role]:
     return sorted(roles, key=lambda each: estimated_bytes(members[each.dimension]))
 
@@ -143,7 +148,3 @@ def _members_as(used_by: Role, members: Members) -> DataFrame:
     dimension = used_by.dimension
     pairs = real_members(members[dimension], dimension).select(dimension.key, dimension.label)
     return pairs.toDF(used_by.key, used_by.label)
-
-
-def _numbered(keyed: DataFrame, star: Star) -> DataFrame:
-    return number_rows(fact_content(keyed, star), star.row_id, within=[star.split_by] if star.split_by else [])

@@ -9,7 +9,7 @@ from starloom.operators.facts import Star, role
 from starloom.operators.integrity import require_none
 from starloom.operators.joins import keep_listed
 from starloom.operators.reconciliation import reconcile_counts
-from starloom.plans.stars import load_strict_star, replace_dimensions
+from starloom.plans.stars import MERGED_SEXES, MERGED_YEARS, load_strict_star, replace_dimensions
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     ABROAD,
@@ -36,8 +36,10 @@ COUNTRY_SEED = [(1, ITALY), (2, ABROAD)]
 _LAYER = "transformation/convictions"
 COUNTRIES = Dimension(f"{_LAYER}/dim_nazione", "ids_nazione", "nazione", TERRITORY)
 OFFENCES = Dimension(f"{_LAYER}/dim_tipo_reato", "ids_reato", CONVICTED_OFFENCE, source_system="Landing")
-YEARS = Dimension(f"{_LAYER}/dim_anno", "ids_anno", "anno", YEAR, source_system="Landing")
-SEXES = Dimension(f"{_LAYER}/dim_sesso", "ids_sesso", SEX, members=without(TOTAL), source_system="ETL")
+YEARS = Dimension(f"{_LAYER}/dim_anno", "ids_anno", "anno", YEAR, source_system="Landing", merges_into=MERGED_YEARS)
+SEXES = Dimension(
+    f"{_LAYER}/dim_sesso", "ids_sesso", SEX, members=without(TOTAL), source_system="ETL", merges_into=MERGED_SEXES
+)
 MACRO_AREAS = Dimension(f"{_LAYER}/dim_area", "ids_area", AREA, TERRITORY, only(*AREAS), source_system="Landing")
 OFFENDER_AGES = Dimension(
     f"{_LAYER}/dim_eta_condannato", "ids_eta_c", OFFENDER_AGE, members=without(TOTAL), source_system="ETL"
@@ -89,8 +91,9 @@ def is_country() -> Column:
 def load_convictions(load: Load, landing: Landing) -> DataFrame:
     """Store the country-level star, check it against its source and return the stored fact."""
     load.create_if_absent(COUNTRIES.table, country_members(load.spark))
-    fact = load_strict_star(load, BY_COUNTRY, landing.convictions, *dimension_feeds(landing))
-    _require_all_loaded(load, BY_COUNTRY, landing.convictions.where(is_country() & is_detail()), fact)
+    wanted = landing.convictions.where(is_country() & is_detail())
+    fact = load_strict_star(load, BY_COUNTRY, wanted, *dimension_feeds(landing))
+    _require_all_loaded(load, BY_COUNTRY, wanted, fact)
     return fact
 
 
@@ -105,11 +108,11 @@ def mart_convictions_all_territories(
 ) -> DataFrame:
     """Load the conviction fact that has no territory key and so keeps the rows of every level."""
     landing = Landing(spark, source_dir)
-    convictions = landing.convictions
-    feeds = [(convictions, [OFFENCES, SEXES, YEARS]), (landing.calls, [YEARS])]
+    wanted = landing.convictions.where(is_detail())
+    feeds = [(landing.convictions, [OFFENCES, SEXES, YEARS]), (landing.calls, [YEARS])]
     with Warehouse(spark, warehouse_dir).load() as load:
-        fact = load_strict_star(load, ALL_TERRITORIES, convictions, *feeds)
-        _require_all_loaded(load, ALL_TERRITORIES, convictions.where(is_detail()), fact)
+        fact = load_strict_star(load, ALL_TERRITORIES, wanted, *feeds)
+        _require_all_loaded(load, ALL_TERRITORIES, wanted, fact)
         return fact
 
 

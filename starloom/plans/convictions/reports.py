@@ -19,7 +19,7 @@ from starloom.plans.convictions.marts import (
     is_detail,
     load_convictions,
 )
-from starloom.plans.stars import stored_members
+from starloom.plans.stars import members_behind
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     AGE,
@@ -45,7 +45,7 @@ def totals_by_offence_and_year(warehouse: Tables) -> DataFrame:
         .groupBy(OFFENCES.key, YEARS.key)
         .agg(F.sum(CONVICTED).alias("totale_condanne"))
     )
-    labelled = with_labels(totals, roles, stored_members(warehouse, [OFFENCES, YEARS]))
+    labelled = with_labels(totals, roles, members_behind(warehouse, BY_COUNTRY.table, [OFFENCES, YEARS]))
     report = labelled.select(OFFENCES.label, YEARS.label, "totale_condanne")
     return rank_largest_first(report, "totale_condanne", "rank_no")
 

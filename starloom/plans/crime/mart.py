@@ -1,22 +1,32 @@
 """The star of crime reports, and the account of every report that does or doesn't enter it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.hashing import row_hash
 from starloom.functions.predicates import all_present
 from starloom.functions.text import fold_upper, is_total
 from starloom.operators.dimensions import Dimension, Feed, Members
-from starloom.operators.facts import Star, attach_keys, fact_content, role, strict_fact, with_labels
+from starloom.operators.facts import Star, attach_keys, role, strict_fact, with_labels
 from starloom.operators.hierarchy import level_spellings
 from starloom.operators.integrity import require_none
-from starloom.operators.joins import first_match, join_lookup
-from starloom.operators.reconciliation import checksum, missing_rows, reconcile_counts, repeat_rows
+from starloom.operators.joins import first_match, join_lookup, keep_listed
+from starloom.operators.reconciliation import missing_rows, reconcile_counts, repeat_rows
 from starloom.plans.crime import REPORTED
 from starloom.plans.helpline.marts import REGIONS, SEXES, YEARS, load_province_regions, region_feed
-from starloom.plans.stars import absent, read_star, replace_dimensions, store_fact, stored_members
+from starloom.plans.stars import (
+    absent,
+    dimension_behind,
+    members_behind,
+    read_star,
+    replace_dimensions,
+    store_fact,
+    stored_members,
+)
 from starloom.runtime.parallel import run_together
 from starloom.sources.landing import Landing
 from starloom.sources.layout import AGE, INDICATOR, REGION, REPORTED_OFFENCE, SEX, TERRITORY, VALUE, YEAR
+from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Load, Tables, Warehouse
 
 _LAYER = "transformation/crime"
@@ -94,26 +104,40 @@ def store_report_star(load: Load, reports: DataFrame, landing: Landing) -> DataF
 def load_crime_reports(load: Load, landing: Landing) -> DataFrame:
     """Store the star, its provinces and its row counts, and fail if a report that should be in it is not.
 
-    The expected rows are worked out afresh by routing the source. They are compared with the stored
-    ones row by row, which shuffles both, only if their checksums differ.
+    The expected rows are worked out afresh by routing the source. Both sides are reduced to a count and a
+    checksum per offence, and are compared row by row, which shuffles both, only if those differ.
     """
-    reports = landing.crime_reports
-    fact = store_report_star(load, reports, landing)
+    fact = store_report_star(load, landing.crime_reports, landing)
     members = stored_members(load, REPORTS.dimensions)
-    accepted = route_reports(reports, members, landing.territories).where(F.col("outcome") == LOADED)
-    expected = fact_content(attach_keys(accepted, [role(each) for each in OWN_DIMENSIONS], members), REPORTS)
-    expected_sum, stored_sum, *_ = run_together(
-        load.spark,
-        lambda: checksum(expected),
-        lambda: checksum(fact.select(*REPORTS.content)),
-        lambda: load.replace(ROW_COUNTS, reconcile_counts(reports, fact).drop("balanced")),
-        lambda: load_province_regions(load, landing),
-    )
-    if expected_sum != stored_sum:
-        require_none(missing_rows(expected, fact, REPORTS.content), f"{REPORTS.table} lacks rows")
+
+    def verify() -> None:
+        routed = route_reports(landing.crime_reports, members, landing.territories)
+        source_rows, fact_rows, balanced = _compare_checksums(routed, fact, members)
+        if not balanced:
+            require_none(missing_reports(routed, fact, members), f"{REPORTS.table} lacks rows")
+        counts = seed_table(load.spark, [(source_rows, fact_rows)], "source_rows bigint, fact_rows bigint")
+        load.replace(ROW_COUNTS, counts.withColumn("has_rows", F.lit(fact_rows > 0)))
+
+    run_together(load.spark, verify, lambda: load_province_regions(load, landing))
     return fact
 
 
+def missing_reports(routed: DataFrame, fact: DataFrame, members: Members) -> DataFrame:
+    """The distinct accepted reports that the fact lacks, labelled, with their `n_rows`.
+
+    Keys are compared, and only what is missing gets its labels back. A label that is newer than the stored
+    dimension has no key and travels in its place, so its reports count as missing.
+    """
+    own_roles = [role(dimension) for dimension in OWN_DIMENSIONS]
+    keyed = attach_keys(routed.where(F.col("outcome") == LOADED), own_roles, members, "left")
+    new_labels = {f"new_{each.label}": F.when(F.isnull(each.key), F.col(each.label)) for each in own_roles}
+    expected = keyed.withColumns({REPORTED: F.col(VALUE), **new_labels})
+    stored = fact.withColumns(dict.fromkeys(new_labels, F.lit(None).cast("string")))
+    missing = with_labels(missing_rows(expected, stored, [*REPORTS.content, *new_labels]), REPORTS.roles, members)
+    labels = {each.label: F.coalesce(each.label, new) for each, new in zip(own_roles, new_labels)}
+    return missing.withColumns({**labels, SEX: fold_upper(SEX)}).select(*_LABELLED, "n_rows")
+
+
 def labelled_reports(tables: Tables) -> DataFrame:
     """The stored fact with its labels. The sex is folded, as its key stands for all its spellings."""
     return read_star(tables, REPORTS).withColumn(SEX, fold_upper(SEX))
@@ -122,20 +146,15 @@ def labelled_reports(tables: Tables) -> DataFrame:
 def reconcile_reports(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """The rows that a load of today's reports would give and the stored fact lacks, copies included.
 
-    Labels are compared rather than keys, so a report counts as missing even if its offence is newer
-    than the stored dimensions. The findings, a short preview and the row counts are stored.
+    The findings, a short preview and the row counts are stored.
     """
-    reports, stored = landing.crime_reports, labelled_reports(warehouse)
-    members = stored_members(warehouse, SHARED_DIMENSIONS)
     with warehouse.load() as load:
-        accepted = route_reports(reports, members, landing.territories).where(F.col("outcome") == LOADED)
-        expected = with_labels(accepted, [_REGION_ROLE], members).withColumns(
-            {SEX: fold_upper(SEX), REPORTED: F.col(VALUE)}
-        )
+        reports, fact = landing.crime_reports, load.read(REPORTS.table)
+        members = _loadable_members(load, landing)
         missing, _ = load.replace_all(
             {
-                MISSING: missing_rows(expected, stored, _LABELLED),
-                ROW_COUNTS: reconcile_counts(reports, warehouse.read(REPORTS.table)).drop("balanced"),
+                MISSING: missing_reports(route_reports(reports, members, landing.territories), fact, members),
+                ROW_COUNTS: reconcile_counts(reports, fact).drop("balanced"),
             }
         )
         load.replace(MISSING_PREVIEW, missing.orderBy(*_LABELLED).limit(PREVIEW_ROWS))
@@ -164,3 +183,32 @@ def crime_reports_drop_reasons(
     with warehouse.load() as load:
         load.replace(QUARANTINE, routed.where(F.col("outcome") != LOADED).select(*reports.columns, "outcome"))
     return routed.groupBy(YEAR, "outcome").agg(F.count("*").alias("n_rows"), F.sum(VALUE).alias("total"))
+
+
+def _loadable_members(tables: Tables, landing: Landing) -> Members:
+    """The members behind the stored fact, without the years and sexes that only a merge has brought in."""
+    members = members_behind(tables, REPORTS.table, REPORTS.dimensions)
+    for dimension, label in ((YEARS, F.col(YEAR)), (SEXES, fold_upper(SEX))):
+        if dimension_behind(tables, REPORTS.table, dimension) != dimension:
+            own = landing.victims.select(label.alias("label"))
+            members[dimension] = keep_listed(members[dimension], dimension.label, own, "label")
+    return members
+
+
+def _compare_checksums(routed: DataFrame, fact: DataFrame, members: Members) -> Row:
+    """The rows of the source and of the fact, and whether every offence has the expected ones.
+
+    The offence is the one dimension that grows with the data, so only its totals are joined to it.
+    """
+
+    def per_offence(rows: DataFrame, offence: str, belongs: Column) -> DataFrame:
+        content = row_hash(*[column for column in REPORTS.content if column != OFFENCES.key]).cast("decimal(28,0)")
+        sums = F.struct(F.count_if(belongs).alias("n_rows"), F.sum(F.when(belongs, content)).alias("checksum"))
+        return rows.groupBy(offence).agg(F.count("*"), F.when(F.count_if(belongs) > 0, sums))
+
+    keyed = attach_keys(routed.withColumnRenamed(VALUE, REPORTED), [role(INDICATORS), role(AGES)], members, "left")
+    expected = per_offence(keyed, REPORTED_OFFENCE, F.col("outcome") == LOADED).toDF(REPORTED_OFFENCE, "landed", "due")
+    stored = per_offence(fact, OFFENCES.key, F.lit(True)).toDF(OFFENCES.key, "stored", "found")
+    both = attach_keys(expected, [role(OFFENCES)], members, "left").join(stored, OFFENCES.key, "full")
+    differs = ~F.equal_null("due", "found")
+    return both.agg(F.zeroifnull(F.sum("landed")), F.zeroifnull(F.sum("stored")), F.count_if(differs) == 0).first()

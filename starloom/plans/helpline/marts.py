@@ -10,6 +10,8 @@ from starloom.operators.facts import Star, attach_keys, role
 from starloom.operators.integrity import broken_keys, require_none, star_relations
 from starloom.operators.joins import keep_listed
 from starloom.plans.stars import (
+    MERGED_SEXES,
+    MERGED_YEARS,
     absent,
     keys_and_labels,
     load_strict_star,
@@ -27,9 +29,9 @@ CALLED = "numero_chiamate"
 
 _LAYER = "transformation/helpline"
 TERRITORIES = Dimension(f"{_LAYER}/dim_territorio", "ids_territorio", TERRITORY)
-SEXES = Dimension(f"{_LAYER}/dim_sesso", "ids_sesso", SEX)
+SEXES = Dimension(f"{_LAYER}/dim_sesso", "ids_sesso", SEX, merges_into=MERGED_SEXES)
 REASONS = Dimension(f"{_LAYER}/dim_motivi_chiamata", "ids_motivi_chiamata", REASON)
-YEARS = Dimension(f"{_LAYER}/dim_anno", "ids_anno", YEAR)
+YEARS = Dimension(f"{_LAYER}/dim_anno", "ids_anno", YEAR, merges_into=MERGED_YEARS)
 REGIONS = Dimension(f"{_LAYER}/dim_regioni", "ids_regione", REGION, TERRITORY)
 PROVINCE_REGIONS = f"{_LAYER}/dim_provincia_regione"
 PROVINCES_WITHOUT_REGION = f"{_LAYER}/et_provincia_regione"

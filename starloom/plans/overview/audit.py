@@ -4,25 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import UNKNOWN_KEY
-from starloom.operators.integrity import key_usage, star_relations
+from starloom.operators.facts import role
+from starloom.operators.integrity import ForeignKey, key_usage, star_relations
 from starloom.operators.stacking import stack_tables
+from starloom.plans.convictions.marts import ALL_TERRITORIES, BY_AGE_AND_REGION
+from starloom.plans.helpline.marts import PROVINCE_REGIONS, REGIONS
 from starloom.plans.overview.refresh import MARTS, refresh_warehouse
-from starloom.plans.stars import stored_members
+from starloom.plans.places.cleaning import PROVINCES, REGION_LINK
+from starloom.plans.questionnaire.mart import BRIDGE, bridge_relations
+from starloom.plans.stars import members_behind
 from starloom.sources.landing import Landing
 from starloom.sources.warehouse import Tables, Warehouse
+from starloom.streaming.helpline import LIVE_CALLS, LIVE_VICTIMS
+
+
+def published_relations(tables: Tables) -> dict[str, list[ForeignKey]]:
+    """The keys of every published fact, link table and bridge, and of each dimension that none of them uses.
+
+    A table that was stored as holding keys but is unknown here is an error, so none can go unaudited.
+    """
+    roles = {fact: mart.star.roles for mart in MARTS for fact in mart.facts(tables)}
+    roles |= {star.table: star.roles for star in (ALL_TERRITORIES, BY_AGE_AND_REGION, LIVE_CALLS, LIVE_VICTIMS)}
+    roles |= {PROVINCE_REGIONS: [role(REGIONS)], REGION_LINK: [role(PROVINCES), role(REGIONS)]}
+    relations, parents = {BRIDGE: bridge_relations(tables)} if tables.has(BRIDGE) else {}, set()
+    for name in filter(tables.has, roles):
+        members = members_behind(tables, name, {each.dimension for each in roles[name]})
+        relations[name] = star_relations(tables.read(name), roles[name], members)
+        parents |= {dimension.table for dimension in members}
+    if unknown := {holder for name in tables.names() for holder in tables.built_on(name)} - set(relations):
+        raise LookupError(f"the keys of {', '.join(sorted(unknown))} are not declared to the audit")
+    for name in tables.names():
+        if "/dim_" in name and name not in parents and not tables.built_on(name):
+            members = tables.read(name)
+            key = members.columns[0]
+            relations.setdefault(name, []).append(ForeignKey(f"own {key}", members.limit(0), key, members, key))
+    return relations
 
 
 def audit_keys(tables: Tables) -> DataFrame:
-    """Per loaded `mart` and `fact_key`: the dimension's members, and what is unused, unknown or broken."""
-    usage = {}
-    for mart in MARTS:
-        if facts := mart.facts(tables):
-            members = stored_members(tables, mart.star.dimensions)
-            usage[mart.name] = key_usage(*star_relations(tables.read(*facts), mart.star.roles, members))
+    """Per `table_name` and `key_column`: the dimension's members, and what is unused, unknown or broken."""
+    usage = {name: key_usage(*relations) for name, relations in published_relations(tables).items()}
     used_by, members_with_key = F.col("child_rows"), F.col("parent_rows")
     return (
-        stack_tables(usage, "mart")
-        .groupBy("mart", F.col("relation").alias("fact_key"))
+        stack_tables(usage, "table_name")
+        .groupBy("table_name", F.col("relation").alias("key_column"))
         .agg(
             F.sum(members_with_key).alias("n_members"),
             F.count_if(used_by == 0).alias("n_unused_members"),
@@ -35,8 +60,8 @@ def audit_keys(tables: Tables) -> DataFrame:
 
 
 def warehouse_key_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Audit every unique and foreign key of the published marts, building them first if there is none."""
+    """Audit every unique and foreign key that is published, building the marts first if there is none."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if not any(mart.facts(warehouse) for mart in MARTS):
+    if not any("/dim_" in name for name in warehouse.names()):
         refresh_warehouse(warehouse, Landing(spark, source_dir))
     return audit_keys(warehouse)

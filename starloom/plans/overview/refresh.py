@@ -1,6 +1,6 @@
 """Rebuilding the whole warehouse in one run that can be resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -84,6 +84,18 @@ def refresh_warehouse(warehouse: Warehouse, landing: Landing, start_over: bool =
     run_together(warehouse.spark, *[partial(finish, chain) for chain in CHAINS])
 
 
+def load_absent(warehouse: Warehouse, landing: Landing, stars: Collection[Star]) -> None:
+    """Publish the marts of those stars that the warehouse lacks."""
+
+    def complete(chain: tuple[Mart, ...]) -> None:
+        for mart in chain:
+            if mart.star in stars and not mart.facts(warehouse):
+                with warehouse.load() as load:
+                    mart.build(load, landing)
+
+    run_together(warehouse.spark, *[partial(complete, chain) for chain in CHAINS])
+
+
 def mart_totals(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """Each mart's source rows beside the rows and the total of its stored facts."""
     totals = {

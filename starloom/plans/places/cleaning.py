@@ -11,7 +11,7 @@ from starloom.operators.facts import attach_keys, role
 from starloom.operators.integrity import repeated_keys
 from starloom.operators.joins import first_match, join_lookup, translate
 from starloom.plans.helpline.marts import REGIONS, region_feed
-from starloom.plans.stars import replace_dimensions, store_dimensions
+from starloom.plans.stars import replace_dimensions, store_dimensions, stored_members
 from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
@@ -30,6 +30,7 @@ VALIDATED = f"{_LAYER}/tt_provincia_validata"
 ERRORS = f"{_LAYER}/et_dim_provincia"
 REGION_LINK = f"{_LAYER}/dim_provincia_regione"
 REPEATED_CORRECTIONS = f"{_LAYER}/et_correzioni_ripetute"
+UNAPPLIED_CORRECTIONS = f"{_LAYER}/et_correzioni_non_applicate"
 KEPT_CORRECTIONS = f"manual/questionnaire/{CORRECTIONS.name}"
 
 
@@ -39,12 +40,20 @@ def corrections_in_force(tables: Tables, landing: Landing) -> DataFrame:
 
 
 def add_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Append those corrections that the warehouse doesn't keep yet. Nothing else ever changes them."""
+    """Append those corrections that the warehouse doesn't keep yet."""
     with warehouse.load() as load:
         new = corrections.exceptAll(load.read(KEPT_CORRECTIONS)) if load.has(KEPT_CORRECTIONS) else corrections
         load.append(KEPT_CORRECTIONS, new)
 
 
+def report_unapplied(load: Load, landing: Landing) -> None:
+    """If the warehouse keeps its own corrections, store and warn of the landed ones that are not among them."""
+    if load.has(KEPT_CORRECTIONS):
+        unapplied = load.replace(UNAPPLIED_CORRECTIONS, landing.corrections.subtract(load.read(KEPT_CORRECTIONS)))
+        if count := unapplied.count():
+            log.warning("%d landed corrections are not in force; see %s", count, UNAPPLIED_CORRECTIONS)
+
+
 def validated_places(responses: DataFrame, provinces: DataFrame) -> DataFrame:
     return validate_values(responses, PLACES, provinces).toDF(PROVINCE, "err")
 
@@ -82,10 +91,19 @@ def load_places(load: Load, landing: Landing) -> Members:
         lambda: store_dimensions(load, province_members(validated, corrections)),
         lambda: load.replace(ERRORS, place_errors(validated, corrections)),
         lambda: _report_repeated(load, corrections),
+        lambda: report_unapplied(load, landing),
     )
     return members
 
 
+def link_regions(load: Load, landing: Landing) -> DataFrame:
+    """Store the region, by name and key, of each member of the stored province dimension."""
+    members = stored_members(load, [PROVINCES, REGIONS])
+    named = translate(members[PROVINCES], PROVINCE, province_regions(landing), REGION)
+    linked = attach_keys(named, [role(REGIONS, REGION)], members, "left")
+    return load.replace(REGION_LINK, linked, built_on=[PROVINCES.table, REGIONS.table])
+
+
 def place_validation(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Match the typed places to the official list, by name and then by code, and flag the others."""
     landing = Landing(spark, source_dir)
@@ -102,7 +120,7 @@ def place_dimension(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def place_error_table(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """List the typed places that are neither official nor corrected, for whoever keeps the corrections."""
+    """List the invalid typed places that have no correction or an undecided one, for whoever keeps them."""
     landing = Landing(spark, source_dir)
     validated = validated_places(landing.responses, landing.provinces)
     with Warehouse(spark, warehouse_dir).load() as load:
@@ -118,10 +136,8 @@ def place_region_link(spark: SparkSession, source_dir: str, warehouse_dir: str |
     validated = validated_places(landing.responses, landing.provinces)
     with Warehouse(spark, warehouse_dir).load() as load:
         labels = province_labels(validated, corrections_in_force(load, landing))
-        members = replace_dimensions(load, (labels, [PROVINCES]), region_feed(landing))
-        named = translate(members[PROVINCES], PROVINCE, province_regions(landing), REGION)
-        linked = attach_keys(named, [role(REGIONS, REGION)], members, "left")
-        return load.replace(REGION_LINK, linked, built_on=[PROVINCES.table, REGIONS.table])
+        replace_dimensions(load, (labels, [PROVINCES]), region_feed(landing))
+        return link_regions(load, landing)
 
 
 def _report_repeated(load: Load, corrections: DataFrame) -> None:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.answers import split_items
+from starloom.functions.hashing import text_digest
 from starloom.operators.cleaning import expand_codes
 from starloom.operators.dimensions import UNKNOWN_KEY, list_members
-from starloom.operators.facts import Star, bridge, lenient_fact
+from starloom.operators.facts import Star, attach_keys_or_unknown, bridge, numbered_fact
 from starloom.operators.integrity import ForeignKey, broken_keys, repeated_member_keys, require_none
 from starloom.operators.joins import join_lookup
 from starloom.operators.stacking import stack_tables
@@ -40,7 +41,7 @@ from starloom.sources.layout import (
     WORKPLACE,
 )
 from starloom.sources.seeds import seed_table
-from starloom.sources.warehouse import Load, Warehouse
+from starloom.sources.warehouse import Load, Tables, Warehouse
 
 STAGED = "transformation/questionnaire/tt_sondaggio"
 BRIDGE = "warehouse/questionnaire/bridge_sondaggio_voci"
@@ -57,7 +58,10 @@ def stage_responses(responses: DataFrame, provinces: DataFrame) -> DataFrame:
 
 
 def load_questionnaire(load: Load, landing: Landing, star: Star = RESPONSES) -> DataFrame:
-    """Store the eleven dimensions, the error tables and the fact; return the fact as stored."""
+    """Store the eleven dimensions, the error tables and the fact; return the fact as stored.
+
+    Responses are keyed before their copies are merged, so a digest and twelve keys are shuffled, not the texts.
+    """
     load.drop(star.table)
     answer_members, place_members = run_together(
         load.spark,
@@ -65,9 +69,20 @@ def load_questionnaire(load: Load, landing: Landing, star: Star = RESPONSES) ->
         lambda: load_places(load, landing),
     )
     members = {**answer_members, **place_members}
-    staged = stage_responses(landing.responses, landing.provinces)
+    staged = expand_codes(landing.responses, PLACES, landing.provinces).withColumn("form", text_digest(*FORM))
     spellings = place_spellings(members, corrections_in_force(load, landing))
-    return store_fact(load, star, lenient_fact(staged, star, members, spellings), members)
+    keyed = attach_keys_or_unknown(staged, star.roles, members, spellings)
+    merged = keyed.groupBy("form", *star.keys).agg(F.min(RESPONSE_ID).alias(RESPONSE_ID))
+    return store_fact(load, star, numbered_fact(merged, star), members)
+
+
+def bridge_relations(tables: Tables) -> list[ForeignKey]:
+    """The stored bridge's one key column points to a different dimension for each question."""
+    links, dimensions = tables.read(BRIDGE), {question: ANSWER_DIMENSIONS[question] for question in MULTI_SELECT}
+    return [
+        ForeignKey(question, links.where(F.col("question") == question), "item_key", tables.read(each.table), each.key)
+        for question, each in dimensions.items()
+    ]
 
 
 def mart_questionnaire(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -117,11 +132,7 @@ def multivalue_bridge(spark: SparkSession, source_dir: str, warehouse_dir: str |
             for question, dimension in dimensions.items()
         }
         stored = load.replace(BRIDGE, stack_tables(links, "question"), [each.table for each in members])
-        relations = [
-            ForeignKey(question, stored.where(F.col("question") == question), "item_key", members[each], each.key)
-            for question, each in dimensions.items()
-        ]
-        require_none(broken_keys(*relations), f"keys of {BRIDGE} have no member or several")
+        require_none(broken_keys(*bridge_relations(load)), f"keys of {BRIDGE} have no member or several")
     items = list_members(dimensions, members).toDF("question", "item_key", "item")
     return join_lookup(stored, items, ["question", "item_key"]).select(RESPONSE_ID, "question", "item", "item_key")
 

@@ -12,10 +12,14 @@ from starloom.operators.facts import Star, strict_fact, with_labels
 from starloom.operators.integrity import broken_keys, require_none, star_relations
 from starloom.operators.reconciliation import missing_rows
 from starloom.runtime.parallel import run_together
+from starloom.sources.layout import SEX, YEAR
 from starloom.sources.warehouse import Load, Tables
 
 log = logging.getLogger(__name__)
 
+MERGED_YEARS = Dimension("transformation/shared/dim_anno", "ids_anno", YEAR)
+MERGED_SEXES = Dimension("transformation/shared/dim_sesso", "ids_sesso", SEX)
+
 
 def store_dimensions(load: Load, members: Members) -> dict[Dimension, DataFrame]:
     """Replace the dimension tables, side by side, and return them as stored."""
@@ -37,6 +41,18 @@ def stored_members(tables: Tables, dimensions: Iterable[Dimension]) -> dict[Dime
     return {dimension: tables.read(dimension.table) for dimension in dimensions}
 
 
+def dimension_behind(tables: Tables, fact: str, dimension: Dimension) -> Dimension:
+    """The dimension whose keys a stored fact holds: the one it was loaded on, or the one that was merged into."""
+    merged = dimension.merges_into
+    return merged if merged and fact in tables.built_on(merged.table) else dimension
+
+
+def members_behind(tables: Tables, fact: str, dimensions: Iterable[Dimension]) -> dict[Dimension, DataFrame]:
+    """The members that a stored fact's keys stand for, under the names of the dimensions it was loaded on."""
+    behind = {own: dimension_behind(tables, fact, own) for own in dimensions}
+    return {own: tables.read(held.table).withColumnRenamed(held.label, own.label) for own, held in behind.items()}
+
+
 def store_fact(load: Load, star: Star, fact: DataFrame, members: Members) -> DataFrame:
     """Replace a fact table. The load fails unless every stored key has exactly one member."""
     built_on = [dimension.table for dimension in star.dimensions]
@@ -61,7 +77,8 @@ def require_sound_keys(fact: DataFrame, star: Star, members: Members) -> None:
 def read_star(tables: Tables, star: Star, only: Collection[str] | None = None) -> DataFrame:
     """A stored fact with the label of each key beside it, or `only` the labels named, which saves joins."""
     roles = [role for role in star.roles if only is None or role.label in only]
-    return with_labels(tables.read(star.table), roles, stored_members(tables, {role.dimension for role in roles}))
+    members = members_behind(tables, star.table, {role.dimension for role in roles})
+    return with_labels(tables.read(star.table), roles, members)
 
 
 def keys_and_labels(star: Star) -> list[str]:

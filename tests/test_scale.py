@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starloom.catalog import jobs
-from starloom.operators import cells
+from starloom.operators import cells, facts
+from starloom.plans.crime.mart import reconcile_reports
+from starloom.sources.landing import Landing
 from tests.support import NO_BROADCAST, assert_matches_sql, session_with
 
 _UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\n]*\n[^\n]*Sort [^\n]*\n[^\n]*Exchange SinglePartition")
@@ -44,7 +46,9 @@ def test_the_pattern_spots_a_window_over_a_whole_table(spark):
         "mart_opinions",
         "mart_questionnaire",
         "multivalue_bridge",
+        "shared_dimension_merge",
         "stream_calls_fact",
+        "stream_place_errors",
     ],
 )
 def test_a_job_needs_no_broadcast_no_single_task_and_no_particular_zone(spark, awkward_dir, written_plans, name):
@@ -67,6 +71,37 @@ def test_a_fact_on_small_dimensions_is_never_shuffled(spark, small_dir, written_
     assert len(fact_plans) == 2 and not any(" Exchange " in plan for plan in fact_plans)
 
 
+def test_the_conviction_fact_reads_only_its_countries(spark, small_dir, written_plans):
+    jobs()["mart_convictions"](session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"}), small_dir)
+    [keying] = [plan for plan in written_plans if "ids_nazione" in plan and "lt_condanne" in plan]
+    assert re.search(r"PushedFilters: \[[^\n]*In\(territorio, \[Estero,Italia\]\)", keying)
+
+
+def test_a_crime_load_joins_the_offences_to_its_rows_once(spark, small_dir, monkeypatch):
+    joined, join_lookup = [], facts.join_lookup
+
+    def record(rows, lookup, on, *how):
+        if "tipo_di_delitto" in on:
+            joined.append("totals" if "Aggregate" in plan_of(rows) else "rows")
+        return join_lookup(rows, lookup, on, *how)
+
+    monkeypatch.setattr(facts, "join_lookup", record)
+    jobs()["mart_crime_reports"](spark, small_dir)
+    assert joined == ["rows", "totals"]
+
+
+def test_reconciliation_compares_keys(spark, small_dir, warehouse, written_plans):
+    jobs()["mart_crime_reports"](spark, small_dir, warehouse.root)
+    reconcile_reports(warehouse, Landing(spark, small_dir))
+    [shuffle] = re.findall(r"hashpartitioning\(([^\n]*numero_denunce[^\n]*)", "".join(written_plans))
+    assert all(name.startswith(("ids_", "new_", "numero_")) for name in re.findall(r"(\w+)#", shuffle))
+
+
+def test_asking_for_any_row_stops_at_the_first(spark, small_dir):
+    plan = plan_of(jobs()["crime_reports_present"](spark, small_dir))
+    assert "Limit 1" in plan and "Aggregate" not in plan and "ReadSchema: struct<>" in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"})
     assert "EqualTo(territorio,Italia)" in plan_of(jobs()["offence_female_share"](session, small_dir))
