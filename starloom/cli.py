@@ -14,8 +14,10 @@ from starloom.catalog import Job, jobs
 from starloom.plans.crime.mart import reconcile_reports
 from starloom.plans.landing.exports import load_csv_export, load_opinion_exports, load_questionnaire_export
 from starloom.plans.landing.extracts import load_extract_files
+from starloom.plans.places.editing import EDITS, edit_and_reload, edit_corrections
 from starloom.runtime.session import build_session
 from starloom.sources import layout
+from starloom.sources.csv_files import read_csv
 from starloom.sources.landing import Landing
 from starloom.sources.warehouse import Warehouse
 
@@ -56,6 +58,12 @@ def _parser() -> ArgumentParser:
     reconcile.add_argument("--source", required=True)
     reconcile.set_defaults(command=_reconcile)
 
+    correct = commands.add_parser("correct", help="add, replace or withdraw the warehouse's place corrections")
+    correct.add_argument("edits", help="a CSV file with the columns action, originale and corretto")
+    correct.add_argument("--source", required=True)
+    correct.add_argument("--reload", action="store_true", help="also load the questionnaire and show the effect")
+    correct.set_defaults(command=_correct)
+
     tables = commands.add_parser("tables", help="list the published tables and their folders")
     tables.add_argument("--retired", action="store_true", help="list the folders that no table uses instead")
     tables.set_defaults(command=_list_tables)
@@ -68,9 +76,9 @@ def _parser() -> ArgumentParser:
     sql.add_argument("query")
     sql.set_defaults(command=_query)
 
-    for command in (land, reconcile, tables, compact, sql):
+    for command in (land, reconcile, correct, tables, compact, sql):
         command.add_argument("--warehouse", required=True)
-    for command in (run, reconcile, sql):
+    for command in (run, reconcile, correct, sql):
         command.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
     return parser
 
@@ -125,6 +133,12 @@ def _reconcile(arguments: Namespace) -> None:
     _deliver(reconcile_reports(warehouse, Landing(warehouse.spark, arguments.source)), arguments.output)
 
 
+def _correct(arguments: Namespace) -> None:
+    warehouse, edit = _warehouse(arguments), edit_and_reload if arguments.reload else edit_corrections
+    edits = read_csv(warehouse.spark, arguments.edits, EDITS)
+    _deliver(edit(warehouse, Landing(warehouse.spark, arguments.source), edits), arguments.output)
+
+
 def _list_tables(arguments: Namespace) -> None:
     warehouse = _warehouse(arguments)
     if arguments.retired:

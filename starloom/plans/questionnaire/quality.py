@@ -9,13 +9,14 @@ from starloom.operators.dimensions import build_dimensions
 from starloom.operators.facts import attach_keys
 from starloom.operators.profiling import profile_columns
 from starloom.operators.sampling import stratified_sample
-from starloom.plans.places.cleaning import place_spellings, province_members, validated_places
+from starloom.plans.places.cleaning import corrections_in_force, place_spellings, province_members, validated_places
 from starloom.plans.questionnaire.mart import stage_responses
 from starloom.plans.questionnaire.star import ANSWER_DIMENSIONS, RESPONSES
 from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize_all
 from starloom.sources.landing import Landing
 from starloom.sources.layout import AGE_BAND, ANSWERS, FORM, GENDER, PLACES, RESPONSE_ID, SENT
+from starloom.sources.warehouse import Warehouse
 
 
 def landing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,10 +37,10 @@ def audit_sample(spark: SparkSession, source_dir: str, one_in: int = 100) -> Dat
     return stratified_sample(responses, [GENDER, AGE_BAND], RESPONSE_ID, one_in)
 
 
-def questionnaire_unknown_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def questionnaire_unknown_rates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure how often each key of the fact points to the placeholder, and how often despite an answer."""
     landing = Landing(spark, source_dir)
-    responses, corrections = landing.responses, landing.corrections
+    responses, corrections = landing.responses, corrections_in_force(Warehouse(spark, warehouse_dir), landing)
     validated = validated_places(responses, landing.provinces)
     members, spellings = run_together(
         spark,
