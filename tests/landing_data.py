@@ -165,6 +165,12 @@ def awkward_tables(seed: int = 7) -> dict[LandingTable, list[tuple]]:
         for territory in [*places, "valdoro ", "Ro", "Valdora", None]
         for sex_label, age_label, period in product(sexes, [*ages, "25-34 anni"], [2020, 2024, 2024, 2024, None])
     ]
+    # Three regions with shares, calls and residents, for one statement on which they differ and one they share.
+    for number, region in enumerate(["Altura", "Bassura", "altura"], 1):
+        calls.append((region, "Totale", "aiuto", 2020, number, IMPORT_TIMES[0]))
+        population.append((region, "Totale", "Totale", 2020, 200_000 * number))
+        for statement, share in (("diversa", Decimal(10 * number)), ("uguale", Decimal(10))):
+            opinions.append((EXTRACTS[2], "annuale", region, "persone", "Totale", statement, None, 2020, share, None))
     lines = [(name, number, line) for name in ("a.csv", "b.csv") for number, line in enumerate(EXTRACT_LINES * 2, 1)]
     return {
         layout.RESPONSES: _responses(random),

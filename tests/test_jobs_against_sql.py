@@ -33,6 +33,7 @@ NOT_STATED = {
     "audit_sample",
     "free_text_item_topics",
     "item_association_rules",
+    "opinion_facts_own_labels",
     "place_correction_suggestions",
     "place_matcher_model",
     "place_spelling_clusters",

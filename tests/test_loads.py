@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.catalog import plain_sql
 from starloom.operators.integrity import IntegrityError
 from starloom.plans import stars
 from starloom.plans.convictions import marts as convictions
@@ -17,19 +18,20 @@ from starloom.plans.crime import revisions
 from starloom.plans.helpline import loads as helpline_loads
 from starloom.plans.helpline import marts as helpline
 from starloom.plans.opinions import marts as opinions
-from starloom.plans.overview import refresh
+from starloom.plans.opinions.titled import opinion_facts_own_labels
+from starloom.plans.overview import merging, refresh
 from starloom.plans.overview.audit import audit_keys, warehouse_key_audit
 from starloom.plans.places import cleaning as places
 from starloom.plans.questionnaire import mart as questionnaire
 from starloom.plans.questionnaire.reports import PUBLIC_TABLE, public_violence_table
 from starloom.sources import layout
 from starloom.sources.landing import Landing
-from starloom.sources.layout import IMPORTED, SEX
+from starloom.sources.layout import IMPORTED, SEX, STATUS, VALUE
 from starloom.sources.opinion_extracts import EXTRACTS
 from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Warehouse
 from tests.landing_data import CORRECTIONS, write_landing, write_table
-from tests.support import NO_BROADCAST, assert_matches_sql, bag, rows_of, session_with
+from tests.support import NO_BROADCAST, assert_gap_free, assert_matches_sql, bag, query, rows_of, session_with
 
 
 def digest_of(folder: str) -> str:
@@ -80,8 +82,16 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_starts_afresh(spark, wareh
 
     audit = warehouse_key_audit(spark, awkward_dir, warehouse.root).toArrow().to_pylist()
     fact_rows = {mart: rows for mart, _, rows, *_ in rows_of(resumed)}
-    assert len(audit) == 12 + 4 + 4 + 4 + 6 + 4
-    assert all(row["fact_rows"] == fact_rows[row["mart"]] for row in audit)
+    for mart in refresh.MARTS:
+        for key in mart.star.keys:
+            audited = [row for row in audit if row["table_name"] in mart.facts(warehouse) and row["key_column"] == key]
+            assert sum(row["fact_rows"] for row in audited) == fact_rows[mart.name] > 0
+    others = {(row["table_name"], row["key_column"]) for row in audit if "/fact_" not in row["table_name"]}
+    assert others == {
+        (helpline.PROVINCE_REGIONS, "ids_regione"),
+        (helpline.PROVINCE_REGIONS, "own ids_provincia"),
+        (convictions.MACRO_AREAS.table, "own ids_area"),
+    }
     assert not any(row["n_orphan_rows"] or row["n_repeated_keys"] for row in audit)
 
 
@@ -91,7 +101,7 @@ def test_the_audit_finds_damage_done_after_the_load(spark, warehouse, tmp_path):
     with warehouse.load() as load:
         sexes = load.read(helpline.SEXES.table)
         load.replace(helpline.SEXES.table, sexes.where("ids_sesso > 1").union(sexes.where(F.col(SEX) == "M")))
-    findings = audit_keys(warehouse).where("fact_key = 'ids_sesso'").drop("mart", "fact_key").first().asDict()
+    findings = audit_keys(warehouse).where("key_column = 'ids_sesso'").drop("table_name", "key_column").first().asDict()
     assert findings == {
         "n_members": 4,
         "n_unused_members": 1,
@@ -102,6 +112,82 @@ def test_the_audit_finds_damage_done_after_the_load(spark, warehouse, tmp_path):
     }
 
 
+def test_the_audit_covers_links_the_bridge_and_every_conviction_fact(spark, warehouse, awkward_dir):
+    damaged = {
+        (helpline.PROVINCE_REGIONS, "ids_regione"): helpline.territory_seed_load,
+        (places.REGION_LINK, "ids_regione"): places.place_region_link,
+        (questionnaire.BRIDGE, "item_key"): questionnaire.multivalue_bridge,
+        (convictions.ALL_TERRITORIES.table, "ids_anno"): convictions.mart_convictions_all_territories,
+        (convictions.BY_AGE_AND_REGION.table, "ids_eta_c"): convictions.mart_convictions_by_age_region,
+    }
+    for (name, key), job in damaged.items():
+        job(spark, awkward_dir, warehouse.root)
+        with warehouse.load() as load:
+            load.replace(name, load.read(name).withColumn(key, F.lit(999)))
+    orphans = audit_keys(warehouse).where("n_orphan_rows > 0").groupBy("table_name").sum("n_orphan_rows")
+    assert dict(rows_of(orphans)) == {name: warehouse.read(name).count() for name, _ in damaged}
+    with warehouse.load() as load:
+        load.replace("warehouse/new/fact", spark.range(1), built_on=[helpline.REGIONS.table])
+    with pytest.raises(LookupError, match="warehouse/new/fact"):
+        audit_keys(warehouse)
+
+
+def test_a_quote_follows_a_revision_that_lands_after_the_history_was_stored(spark, warehouse, tmp_path):
+    def quote_after(count: int, imported: int) -> list:
+        report = ("Sud", "autori", "furto", "F", "Totale", 2020, count, datetime(imported, 1, 1))
+        write_table(tmp_path, layout.CRIME_REPORTS, [report], str(imported))
+        return rows_of(revisions.crime_reports_as_of(spark, str(tmp_path), warehouse.root).select("osservazione"))
+
+    assert (quote_after(5, 2021), quote_after(9, 2022)) == ([(5,)], [(9,)])
+    history = warehouse.folders(revisions.REPORT_VERSIONS)
+    assert quote_after(9, 2022) == [(9,)] and warehouse.folders(revisions.REPORT_VERSIONS) == history
+
+
+def test_merging_dimensions_keeps_every_meaning_and_refuses_an_overlapping_load(spark, warehouse, awkward_dir):
+    merged_stars = [*[mart.star for mart in merging.MERGED_MARTS], convictions.ALL_TERRITORIES]
+
+    def meanings() -> list:
+        labelled = [stars.read_star(warehouse, star).drop("ids_anno", "ids_sesso") for star in merged_stars]
+        return [bag(rows.withColumn(SEX, F.upper(F.trim(SEX)))) for rows in labelled]
+
+    landing = Landing(spark, awkward_dir)
+    refresh.load_absent(warehouse, landing, merged_stars)
+    convictions.mart_convictions_all_territories(spark, awkward_dir, warehouse.root)
+    before = meanings()
+    with pytest.raises(RuntimeError, match="another load has changed"), warehouse.load() as overlapping:
+        helpline.load_calls(overlapping, landing)
+        totals = bag(merging.shared_dimension_merge(spark, "/no/landing/tables", warehouse.root))
+    assert meanings() == before
+    assert not warehouse.has(helpline.YEARS.table) and not warehouse.has(convictions.SEXES.table)
+    folders = {name: warehouse.folders(name) for name in warehouse.names()}
+    assert bag(merging.shared_dimension_merge(spark, awkward_dir, warehouse.root)) == totals
+    assert {name: warehouse.folders(name) for name in warehouse.names()} == folders
+    assert crime.reconcile_reports(warehouse, landing).isEmpty()
+    assert audit_keys(warehouse).where("n_orphan_rows + n_repeated_keys > 0").isEmpty()
+    assert_matches_sql(helpline.mart_calls(spark, awkward_dir, warehouse.root), "mart_calls", awkward_dir)
+    assert bag(merging.shared_dimension_merge(spark, awkward_dir, warehouse.root)) == totals
+
+
+def test_opinion_facts_carry_their_own_titles_and_are_described(spark, warehouse, awkward_dir):
+    described = rows_of(opinion_facts_own_labels(spark, awkward_dir, warehouse.root))
+    assert warehouse.read(opinions.FACTS.table + EXTRACTS[3]).columns == [
+        *["ids", "ids_frequenza", "ids_territorio", "Indicatore", "ids_sesso", "Possibili cause", "ids_time"],
+        *["Osservazione", "Stato dell'osservazione"],
+    ]
+    expected, facts = [], query(awkward_dir, plain_sql("mart_opinions")).to_pylist()
+    for extract in EXTRACTS:
+        stored = warehouse.read(opinions.FACTS.table + extract).toArrow()
+        labels = ["voce", "grado"][: stored.num_columns - 8]
+        content = ["ids_frequenza", "ids_territorio", "indicatore", "ids_sesso", *labels, "ids_time", VALUE, STATUS]
+        assert bag(stored.drop("ids")) == bag(tuple(map(row.get, content)) for row in facts if row["tavola"] == extract)
+        assert_gap_free(stored["ids"].to_pylist())
+        for position, (title, values) in enumerate(stored.to_pydict().items(), 1):
+            texts = sorted(value for value in values if isinstance(value, str)) or [None]
+            counts = len(values), values.count(None), len(set(values) - {None})
+            expected.append((f"fact_{extract}", position, title, *counts, texts[0], texts[-1]))
+    assert len(described) == 66 and bag(described) == bag(expected)
+
+
 def test_a_fact_with_a_broken_key_is_not_published(spark, warehouse, awkward_dir, monkeypatch):
     sound = stars.strict_fact
     monkeypatch.setattr(stars, "strict_fact", lambda *given: sound(*given).withColumn("ids_anno", F.col("ids") + 90))
