@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import join_lookup
 
 
+def readable_text() -> Column:
+    """The `text` as the operators see it: null is empty, and bytes that are no UTF-8 are replacement characters."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, with a null text made empty."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), readable_text())
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:

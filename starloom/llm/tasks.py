@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.llm.documents import readable_text
 from starloom.runtime.files import hadoop_path
 from starloom.runtime.scratch import new_folder
 
@@ -69,7 +70,7 @@ def text_score(spark: SparkSession, function: Callable[[pa.Array], np.ndarray],
         parts = [function(texts[start:end]) for start, end in _slices(texts, slice_bytes)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
-    return score("text")
+    return score(readable_text())
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:

@@ -51,3 +51,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_an_empty_or_blank_corpus_passes_through(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert bag(packed.select("doc_id", "length")) == bag((doc_id, 1) for doc_id, _ in texts)
+
+
+def test_bytes_that_are_no_text_stop_no_stage(spark, tmp_path):
+    # Damaged on purpose: the middle byte is no UTF-8.
+    docs = spark.sql("SELECT 1L doc_id, string(X'61FF62') text, 'en' lang, 'web' source, 3L n_chars")
+    corpus_dir = write_corpus(spark, tmp_path, [], labels=[(1, 0)])
+    assert [stage(spark, docs, corpus_dir).count() for _, stage in corpus_pipeline.STAGES] == [1] * 5
