@@ -67,9 +67,13 @@ class HashIndex:
     def __len__(self) -> int:
         return len(self._keys)
 
+    def likely(self, probes: np.ndarray) -> np.ndarray:
+        """The positions of the probes that are among the keys, and of a few that are not."""
+        return np.flatnonzero(self._flags.take((probes & self._mask).astype(np.intp)))
+
     def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of every probe and key that are equal, in the order of the probes."""
-        likely = np.flatnonzero(self._flags.take((probes & self._mask).astype(np.intp)))
+        likely = self.likely(probes)
         low = np.searchsorted(self._keys, probes[likely], "left")
         sizes = np.searchsorted(self._keys, probes[likely], "right") - low
         return np.repeat(likely, sizes), self._order[ranges(low, sizes)]

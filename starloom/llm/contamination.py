@@ -10,7 +10,9 @@ then verified against the shingles of the whole document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,61 +77,70 @@ class ContainmentSearch:
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batch: pa.RecordBatch):
-            rows, items, containment = shared.value.search(*self.shingles(batch["text"]))
-            passes = containment >= self.threshold
-            return batch["doc_id"].take(rows[passes]), shared.value.ids.take(items[passes]), containment[passes]
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            for row, items, containment in shared.value.search(*self.shingles(batch["text"])):
+                passes = containment >= self.threshold
+                found.append((np.full(passes.sum(), row), items[passes], containment[passes]))
+            rows, items, containment = map(np.concatenate, zip(*found))
+            return batch["doc_id"].take(rows), shared.value.ids.take(items), containment
 
         return map_slices(texts_of(docs), search, "doc_id bigint, item_id bigint, containment double")
 
 
 class ItemIndex:
-    """The shingle sets of some items, and for each size partition their MinHash values."""
+    """The shingle sets of some items, and their MinHash values under the hashes of their size partition."""
 
     def __init__(self, items: pa.Table, search: ContainmentSearch):
         self.ids = items["item_id"].combine_chunks()
         hashes, bounds = search.shingles(items["text"].combine_chunks())
-        sets = [np.unique(hashes[start:end]) for start, end in zip(bounds, bounds[1:])]
+        sets = [np.unique(hashes[start:end]) for start, end in pairwise(bounds)]
         self._sizes = np.array([len(shingles) for shingles in sets], np.int64)
         self._shingles, self._starts = np.concatenate([hashes[:0], *sets]), bounds_of(self._sizes)
-        levels = np.array([(int(length - 1) // BLOCK).bit_length() for length in np.diff(bounds)], np.int64)
-        self._partitions: dict[int, tuple[np.ndarray, int, HashIndex]] = {}
-        for level in np.unique(levels[self._sizes > 0]).tolist():
-            members = np.flatnonzero((levels == level) & (self._sizes > 0))
-            n_hashes = search.hashes_needed(self._sizes[members].min(), 2 * BLOCK << level)
+        partitions = np.array([(int(length - 1) // BLOCK).bit_length() for length in np.diff(bounds)], np.int64)
+        self._n_hashes: dict[int, int] = {}
+        keys, holders = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for partition in np.unique(partitions[self._sizes > 0]).tolist():
+            members = np.flatnonzero((partitions == partition) & (self._sizes > 0))
+            n_hashes = search.hashes_needed(self._sizes[members].min(), 2 * BLOCK << partition)
             values, starts = _short(self._sets_of(members)), bounds_of(self._sizes[members])[:-1]
             signatures = [np.minimum.reduceat(values * factor, starts) for factor in minhash_multipliers(n_hashes)]
-            self._partitions[level] = members, n_hashes, HashIndex(_band_keys(np.array(signatures)))
-
-    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The document, the item and the exact containment of every candidate pair."""
-        pairs = np.unique(np.concatenate([np.empty(0, np.int64), *self._candidates(hashes, bounds)]))
-        rows, items = np.divmod(pairs, max(len(self.ids), 1))
-        containment = np.empty(len(pairs))
-        for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
-            present, chosen = np.sort(hashes[bounds[row] : bounds[row + 1]]), items[first : first + count]
-            wanted, sizes = self._sets_of(chosen), self._sizes[chosen]
-            found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
-            containment[first : first + count] = np.add.reduceat(found, bounds_of(sizes)[:-1]) / sizes
-        return rows, items, containment
+            keys.append(_band_keys(np.array(signatures), partition))
+            holders.append(np.tile(members, n_hashes))
+            self._n_hashes[partition] = n_hashes
+        self._bands, self._holders = HashIndex(np.concatenate(keys)), np.concatenate(holders)
+
+    def search(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each document with its candidate items and their exact containment.
+
+        Documents are taken one at a time, so wording that many items share costs no more memory than the index.
+        """
+        hits = np.sort(np.concatenate([np.empty(0, np.int64), *self._band_hits(hashes, bounds)]))
+        cuts = np.searchsorted(hits >> 32, np.arange(len(bounds)))
+        for row in np.flatnonzero(np.diff(cuts)):
+            entries = self._bands.matches(hits[cuts[row] : cuts[row + 1]].astype(np.uint32))[1]
+            if entries.size:
+                items, present = np.unique(self._holders[entries]), np.sort(hashes[bounds[row] : bounds[row + 1]])
+                wanted, sizes = self._sets_of(items), self._sizes[items]
+                found = present.take(np.searchsorted(present, wanted), mode="clip") == wanted
+                yield row, items, np.add.reduceat(found, bounds_of(sizes)[:-1]) / sizes
 
     def _sets_of(self, items: np.ndarray) -> np.ndarray:
         return self._shingles[ranges(self._starts[items], self._sizes[items])]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray):
-        """For each partition, the pairs in which some window of two blocks shares a MinHash value with the item."""
+    def _band_hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """For each partition, the MinHash values of two-block windows that an item may share, behind their row."""
         n_blocks = -(-np.diff(bounds) // BLOCK)
         rows, places = owners(bounds_of(n_blocks)), ranges(np.zeros_like(n_blocks), n_blocks)
         members = np.minimum(bounds[rows] + places * BLOCK + np.arange(BLOCK)[:, None], bounds[rows + 1] - 1)
-        blocks = _short(hashes)[members]
-        most_hashes = max((n_hashes for _, n_hashes, _ in self._partitions.values()), default=0)
-        signatures = np.array([(blocks * factor).min(axis=0) for factor in minhash_multipliers(most_hashes)])
-        for level in range(max(self._partitions, default=-1) + 1):
+        blocks, factors = _short(hashes)[members], minhash_multipliers(max(self._n_hashes.values(), default=0))
+        signatures = np.array([(blocks * factor).min(axis=0) for factor in factors])
+        for partition in range(max(self._n_hashes, default=-1) + 1):
             following = np.where(rows[1:] == rows[:-1], signatures[:, 1:], _NO_HASH)
             np.minimum(signatures[:, :-1], following, out=signatures[:, :-1])
-            if level in self._partitions and len(rows):
-                items, n_hashes, index = self._partitions[level]
-                windows, entries = index.matches(_band_keys(signatures[:n_hashes]))
-                yield rows[windows % len(rows)] * len(self.ids) + items[entries % len(items)]
+            if partition in self._n_hashes and len(rows):
+                keys = _band_keys(signatures[: self._n_hashes[partition]], partition)
+                likely = self._bands.likely(keys)
+                yield (rows[likely % len(rows)] << 32) | keys[likely]
             # Every other window is a block of the next partition.
             even = places % 2 == 0
             rows, places, signatures = rows[even], places[even] // 2, signatures.compress(even, axis=1)
@@ -139,6 +150,6 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
-    """MinHash values, one hash function after the other, each shifted so that only values of one function meet."""
-    return (signatures + minhash_multipliers(len(signatures))[:, None]).ravel()
+def _band_keys(signatures: np.ndarray, partition: int) -> np.ndarray:
+    """MinHash values, one hash function after the other, shifted so that only those of one function meet."""
+    return (signatures + (partition + 1) * minhash_multipliers(len(signatures))[:, None]).ravel()

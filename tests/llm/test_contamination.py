@@ -47,7 +47,17 @@ def test_clean_documents_are_not_even_candidates(planted):
     docs, items = planted
     search = ContainmentSearch()
     index = ItemIndex(pa.table(list(zip(*items)), names=["item_id", "text"]), search)
-    assert len(index.search(*search.shingles(pa.array([text for _, text in docs[:20]])))[0]) <= 2
+    assert not list(index.search(*search.shingles(pa.array([text for _, text in docs[:20]]))))
+
+
+def test_items_that_are_only_just_contained_are_found_wherever_they_stand():
+    random, search = Random(16), ContainmentSearch()
+    items = [prose(random, 4 + 5 * random.randint(1, 30)) for _ in range(2000)]
+    quoted = [item[: 4 + (len(item) - 4) * 4 // 5] for item in items]
+    texts = [" ".join(prose(random, random.randrange(300)) + quote + prose(random, 200)) for quote in quoted]
+    index = ItemIndex(pa.table({"item_id": range(2000), "text": list(map(" ".join, items))}), search)
+    found = index.search(*search.shingles(pa.array(texts)))
+    assert sum(row in candidates[containment >= 0.8] for row, candidates, containment in found) >= 1999
 
 
 def test_repeated_and_null_ids_are_reported_once_and_removed(shuffling):
