@@ -2,7 +2,7 @@
 
 A router (see `router`) is fitted on a bounded sample and puts every vector in one partition. A query
 visits its most probable partitions, whose vectors are reranked exactly. How many it visits is measured:
-the fewest with which held-out queries reach the wanted recall against brute force.
+the fewest with which randomly drawn queries reach the wanted recall against brute force.
 """
 
 from __future__ import annotations
@@ -68,9 +68,9 @@ class PartitionIndex:
     def recall_by_probes(self, k: int) -> np.ndarray:
         """The share of the true `k` nearest that 1, 2, ... probes find.
 
-        The queries are the `TUNING_QUERIES` rows that the sample would draw last, each against all rows.
+        The queries are `TUNING_QUERIES` rows drawn by the hash of their id, each against all rows.
         """
-        queries = self.vectors.orderBy(_draw().desc(), "vec_id").limit(TUNING_QUERIES).toArrow()
+        queries = self.vectors.orderBy(F.xxhash64("vec_id"), _draw()).limit(TUNING_QUERIES).toArrow()
         found = map_batches(self.vectors, lambda batch: _nearest(queries, batch, k), _FOUND)
         truth = _best(found, k).select("query_id", "partition").collect()
         if not truth:
