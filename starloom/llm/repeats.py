@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from starloom.llm.arrays import HashIndex, bounds_of, from_lists, mix, owners, ranges, run_starts, to_lists
 from starloom.llm.documents import texts_of
@@ -66,9 +67,10 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = GROUP
         starts = ranges(batch["start"].to_numpy(), np.diff(bounds))
         leaves = _spans(batch["doc_id"].to_numpy()[owners(bounds)], starts, starts + min_words)
         leaves = leaves.append_column("keys", words.windows(firsts, min_words))
-        return _deal(leaves, prefixes.value.of(words, firsts), _later_leaves, n_groups)
+        *spans, suffixes = _deal(leaves, prefixes.value.of(words, firsts), _later_leaves, n_groups)
+        return *spans, _compressed(suffixes)
 
-    blocks = map_slices(sort_rows(passages, ["likeness", "doc_id"]), deal, f"group int, {_SPANS}, keys array<binary>")
+    blocks = map_slices(sort_rows(passages, ["likeness", "doc_id"]), deal, f"group int, {_SPANS}, keys binary")
     return _settle(blocks, _later_leaves, n_groups, group_size)
 
 
@@ -254,7 +256,22 @@ def _blocks(spans: pa.Table, routes: np.ndarray, n_groups: int) -> list:
 
 
 def _unblocked(blocks: pa.Table | pa.RecordBatch) -> pa.Table:
-    return pa.table({name: pc.list_flatten(blocks[name]) for name in blocks.column_names if name != "group"})
+    columns = {name: blocks[name] for name in blocks.column_names if name != "group"}
+    if "keys" in columns and columns["keys"].type == pa.binary():
+        columns["keys"] = _decompressed(columns["keys"])
+    return pa.table({name: pc.list_flatten(lists) for name, lists in columns.items()})
+
+
+def _compressed(suffixes: pa.ListArray) -> list[bytes]:
+    """Each list as lines under Zstandard. Suffixes are most of what is shuffled, and LZ4 hardly shrinks them."""
+    lines = to_lists(suffixes.values.cast(pa.binary()).fill_null(b""), suffixes.offsets)
+    return list(map(ZstdCompressor().compress, pc.binary_join(lines, b"\n").to_pylist()))
+
+
+def _decompressed(blocks: pa.Array) -> pa.ListArray:
+    texts = list(map(ZstdDecompressor().decompress, blocks.to_pylist()))
+    lines = pc.split_pattern(pa.array(texts, pa.large_binary()), b"\n")
+    return to_lists(pc.if_else(pc.equal(pc.binary_length(lines.values), 0), None, lines.values), lines.offsets)
 
 
 def _word_ranges(batch: pa.RecordBatch, firsts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
