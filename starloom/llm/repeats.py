@@ -29,7 +29,7 @@ from starloom.llm.words import Words, rolling_hashes
 from starloom.operators.joins import join_lookup
 from starloom.operators.numbering import sort_rows
 from starloom.runtime.scratch import materialize
-from starloom.runtime.sizes import shuffle_tasks
+from starloom.runtime.sizes import needs_shuffle, shuffle_tasks
 
 GROUP_SIZE = 100_000
 # There is about one seed for every 40 bytes of prose.
@@ -56,6 +56,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = GROUP
     if min_words < 1:
         raise ValueError("a repeat has at least one word")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
+    # What a slice settles itself depends on its rows, so a task that is run again must cut the same slices.
+    texts = materialize(texts) if needs_shuffle(texts) else texts
     passages = materialize(_suspect_passages(texts, min_words, group_size))
     n_suffixes = passages.agg(F.zeroifnull(F.sum("n_suffixes"))).first()[0]
     n_groups = _count_groups(texts, n_suffixes, group_size)
@@ -70,7 +72,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 20, group_size: int = GROUP
         *spans, suffixes = _deal(leaves, prefixes.value.of(words, firsts), _later_leaves, n_groups)
         return *spans, _compressed(suffixes)
 
-    blocks = map_slices(sort_rows(passages, ["likeness", "doc_id"]), deal, f"group int, {_SPANS}, keys binary")
+    alike_together = sort_rows(passages, ["likeness", "doc_id", "start"])
+    blocks = map_slices(alike_together, deal, f"group int, {_SPANS}, keys binary")
     return _settle(blocks, _later_leaves, n_groups, group_size)
 
 
@@ -137,7 +140,7 @@ def _suspect_passages(texts: DataFrame, min_words: int, group_size: int) -> Data
         n_suffixes = np.minimum(ends - starts, MAX_PASSAGE_SUFFIXES)
         sizes = n_suffixes + min_words - 1
         hashes = rolling_hashes(words.fingerprints(), min_words)[ranges(starts, n_suffixes)]
-        likeness = np.minimum.reduceat(hashes, bounds_of(n_suffixes)[:-1]).view(np.int64)
+        likeness = mix(np.minimum.reduceat(hashes, bounds_of(n_suffixes)[:-1])).view(np.int64)
         text = words.joined(ranges(starts, sizes), bounds_of(sizes))
         return batch["doc_id"].take(rows), starts - words.bounds[rows], n_suffixes, likeness, text
 
