@@ -1,6 +1,7 @@
 """Gap-free numbers and ranks for tables of any size, without a window over the whole table."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from starloom.functions import ColumnOrName
 from starloom.operators.joins import join_lookup
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import tasks_for
+from starloom.sources.seeds import seed_table
+
+FEW_TASKS = 1000
 
 _ORIGIN, _BLOCK, _POSITION, _SHIFT, _ALL = "_origin", "_block", "_position", "_shift", "_all"
 
@@ -40,7 +44,7 @@ def number_rows(
     as for `sort_rows`. Without an order, nothing is shuffled.
 
     There may be any number of groups, of any size. The shifts come from a window over one row per task
-    of the group, and nothing is collected.
+    of the group. Only the counts of an ungrouped table of `FEW_TASKS` are collected, which saves two jobs.
     """
     columns = rows.columns
     if order_by:
@@ -60,6 +64,11 @@ def number_rows(
 def _shifts(stored: DataFrame, within: Sequence[str]) -> DataFrame:
     """For each task and group, what turns its positions into the group's next free numbers."""
     runs = stored.groupBy(_BLOCK, *within).agg(F.min(_POSITION).alias("_first"), F.count("*").alias("_size"))
+    if within == [_ALL] and len(stored.inputFiles()) <= FEW_TASKS:
+        counted = sorted(runs.collect())
+        next_free = accumulate((size for *_, size in counted), initial=1)
+        shifts = [(block, 0, number - first) for (block, _, first, _), number in zip(counted, next_free)]
+        return seed_table(stored.sparkSession, shifts, f"{_BLOCK} int, {_ALL} int, {_SHIFT} bigint")
     rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(_BLOCK)) - F.col("_size")
     return runs.select(_BLOCK, *within, (rows_before + 1 - F.col("_first")).alias(_SHIFT))
 

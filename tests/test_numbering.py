@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starloom.operators import numbering
 from starloom.operators.numbering import number_rows, rank_largest_first, sort_rows
 from starloom.sources.seeds import seed_table
 from tests.support import assert_gap_free, bag, lose_shuffle_output, rows_of
@@ -41,6 +42,11 @@ def test_very_many_groups_are_numbered_without_collecting_them(spark, monkeypatc
     assert bag(numbered) == bag((line, file) for file in range(50_000) for line in (1, 2, 3)) and max(sizes) <= 1
 
 
+def test_a_table_of_many_tasks_is_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "FEW_TASKS", 2)
+    assert bag(number_rows(spark.range(1000, numPartitions=7), "n")) == bag(enumerate(range(1000), 1))
+
+
 def test_sorted_rows_are_delivered_in_order(spark):
     rows = spark.range(300_000, numPartitions=5).select((F.xxhash64("id") % 50).alias("n"))
     delivered = sort_rows(rows, [F.desc("n")]).toArrow()["n"].to_pylist()
