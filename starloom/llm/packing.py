@@ -5,7 +5,7 @@ Spark cuts the documents into pieces and counts them by length. The plan is fitt
 """
 
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,11 +24,10 @@ from starloom.operators.numbering import number_rows
 from starloom.runtime.scratch import materialize
 
 TOKEN = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 2**19
-MAX_REMEMBERED_WORD_BYTES = 32
+MAX_REMEMBERED_BYTES = 2**24
 WORDS_PER_CALL = 128
 # Each distinct word of a slice is looked up once, so large slices pay off.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = "sequence_id bigint, offset bigint"
@@ -117,13 +116,13 @@ def _slot_runs(plan: Plan) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Encoder:
-    """Turns texts into the bytes of their ids."""
+    """Turns texts into the bytes of their ids, remembering words in two Arrow arrays of bounded size."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
 
     def whole(self, texts: pa.Array) -> list[bytes]:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
@@ -131,27 +130,33 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        spelling_of, spellings = words.spellings()
-        ids = list(map(self._remembered.get, spellings))
-        unknown = [number for number, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            numbers = unknown[first : first + WORDS_PER_CALL]
-            for number, found in zip(numbers, self._each([spellings[number] for number in numbers])):
-                ids[number] = found
-                if len(spellings[number]) <= MAX_REMEMBERED_WORD_BYTES:
-                    self._remembered[spellings[number]] = found
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            # Common words are met early, so it is the later half that makes room.
-            self._remembered = dict(islice(self._remembered.items(), MAX_REMEMBERED_WORDS // 2))
-        return pc.binary_join(to_lists(pa.array(ids, pa.binary()).take(spelling_of), words.bounds), b"").to_pylist()
-
-    def _each(self, spellings: list[bytes]) -> list[bytes]:
+        spellings = words.to_arrow().dictionary_encode()
+        entries = self._learn(spellings.dictionary)[spellings.indices.to_numpy()]
+        encoded = pc.binary_join(to_lists(self._ids.take(entries), words.bounds), b"").to_pylist()
+        filled = np.cumsum(pc.binary_length(self._words).to_numpy() + pc.binary_length(self._ids).to_numpy())
+        if filled.max(initial=0) > MAX_REMEMBERED_BYTES:
+            # Common words are met early, so it is the last quarter that makes room.
+            kept = np.searchsorted(filled, MAX_REMEMBERED_BYTES * 3 // 4)
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return encoded
+
+    def _learn(self, spellings: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, once the new ones have been added."""
+        met, entries = pc.index_in(self._words, spellings), np.full(len(spellings), -1)
+        entries[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = spellings.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        found = [self._each(new[first : first + WORDS_PER_CALL]) for first in range(0, len(new), WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *found])
+        return entries
+
+    def _each(self, spellings: pa.Array) -> pa.Array:
         """The ids of each word. One call on all of them costs a third less than one on a list of words."""
-        words = [spelling.decode(errors="replace") for spelling in spellings]
+        words = spellings.view(pa.large_string()).to_pylist()
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids, word_starts = np.array(encoding.ids, TOKEN).tobytes(), bounds_of([len(word) + 1 for word in words])
         cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * TOKEN.itemsize
-        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+        return pa.array([ids[start:end] for start, end in pairwise(cuts.tolist())], pa.binary())
 
 
 @lru_cache(maxsize=1)

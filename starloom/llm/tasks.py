@@ -40,6 +40,7 @@ def map_slices(
         for batch in batches:
             for start, end in _slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(function(batch[start:end])), schema=schema)
+            _release_memory()
 
     return rows.mapInArrow(run, ddl)
 
@@ -68,11 +69,17 @@ def text_score(spark: SparkSession, function: Callable[[pa.Array], np.ndarray],
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = [function(texts[start:end]) for start, end in _slices(texts, slice_bytes)]
+        _release_memory()
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return score(readable_text())
 
 
+def _release_memory() -> None:
+    """Idle workers stay alive between stages, and would each keep what Arrow had allocated at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // slice_bytes
     return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)])

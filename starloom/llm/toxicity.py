@@ -33,7 +33,7 @@ BLANK_WORDS = 50
 MIN_LIFT, MIN_EVIDENCE = 2.0, 12.0
 BATCH_SIZE, LEARNING_RATE, WEIGHT_DECAY, DROPOUT = 128, 0.1, 1e-6, 0.3
 # Subwords are found once per distinct word of a slice, so large slices pay off.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 @dataclass(frozen=True)

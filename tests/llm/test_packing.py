@@ -1,15 +1,17 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm import jobs
+from starloom.llm import jobs, packing
 from starloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starloom.llm.patterns import fit_repeats, full_patterns, plan_sequences, round_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -69,7 +71,8 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_tight():
 
 @pytest.mark.parametrize("by_word", [False, True])
 def test_odd_rows_are_cut_like_the_tokenizer_does_and_come_back_in_sequences(spark, tokenizer_file, by_word):
-    tricky = ["it's <|endoftext|>A<|endoftext|> 12,5 ΟΔΟΣ \u0301a \x1c\x85b", " ".join(prose(Random(1), 3000)), "a " * 63]
+    tricky = ["it's <|endoftext|>A<|endoftext|> 12,5 ΟΔΟΣ \u0301a \x1c\x85b", "a " * 63]
+    tricky.append(" ".join(prose(Random(1), 3000)))
     rows = [*enumerate(ODD_TEXTS + tricky), (None, "no id"), (3, "one"), (3, "another text")]
     packed = pack_pieces(cut_pieces(documents(spark, rows), tokenizer_file, 64, 1, by_word), 64)
     assert bag(packed.drop("sequence_id", "offset")) == bag(plain_pieces(rows, tokenizer_file, 64))
@@ -79,6 +82,22 @@ def test_odd_rows_are_cut_like_the_tokenizer_does_and_come_back_in_sequences(spa
         assert sequences[sequence][4 * offset :].startswith(ids)
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text_whatever_normalisation_does(spark, tokenizer_file):
+    random = Random(15)
+    marks = "aJİẞΣ'1. \n\u00a0\u0301\u030c\u0323\u0344\u0958\u0f73\u1100\u1161\u11a8\u2000\u212b\ufb01\ufb2c🏠\U0001d160"
+    rows = [(number, "".join(random.choices(marks + " " * 8, k=40))) for number in range(3000)]
+    pieces = cut_pieces(documents(spark, rows), tokenizer_file, 4096, 1, by_word=True)
+    assert bag(pieces) == bag(plain_pieces(rows, tokenizer_file, 4096))
+
+
+def test_forgetting_words_changes_no_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_REMEMBERED_BYTES", 2000)
+    encoder = packing._Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    for size in (0, 300, 5, 300, 300):
+        texts = pa.array([" ".join(prose(Random(size), size)), "y" * 10 * size])
+        assert encoder.by_word(texts) == encoder.whole(texts)
+
+
 def test_one_length_may_hold_most_pieces_and_other_columns_stay(spark):
     pieces = table(spark, [(number, 0, 1 if number % 10 else 7) for number in range(5000)], PIECES)
     packed = pack_pieces(pieces, 16)
