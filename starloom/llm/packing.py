@@ -4,6 +4,7 @@ Spark cuts the documents into pieces and counts them by length. The plan is fitt
 (see `patterns`), and each piece then finds its place from its rank by length.
 """
 
+import string
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -25,10 +26,11 @@ from starloom.runtime.scratch import materialize
 
 TOKEN = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 2**24
-WORDS_PER_CALL = 128
+WORDS_PER_CALL = 1024
 # Each distinct word of a slice is looked up once, so large slices pay off.
 SLICE_BYTES = 2**21
 
+_LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACE = "sequence_id bigint, offset bigint"
 
@@ -40,8 +42,9 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
     `ids` (little-endian unsigned 32-bit). A null or empty text gives one piece of just `end_id`. Every
     row is cut on its own, also one that is repeated or has a null id.
 
-    Set `by_word` only for a tokenizer that drops white space and never looks across it. The ids are then
-    the same, but come many times faster, as each worker remembers those of the words it has seen.
+    Set `by_word` only for a tokenizer that drops white space, never looks across it, and parts a letter from
+    the punctuation after it. The ids are then the same, but come many times faster, as each worker
+    remembers those of the words it has seen.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end, piece_bytes = np.array(end_id, TOKEN).tobytes(), capacity * TOKEN.itemsize
@@ -122,6 +125,8 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = bytes(chr(byte) in set(string.punctuation) - set(added) for byte in range(256))
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.binary())
 
     def whole(self, texts: pa.Array) -> list[bytes]:
@@ -129,7 +134,7 @@ class _Encoder:
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
 
     def by_word(self, texts: pa.Array) -> list[bytes]:
-        words = Words.of(texts)
+        words = Words.of(texts).parted(_LETTERS, self._punctuation)
         spellings = words.to_arrow().dictionary_encode()
         entries = self._learn(spellings.dictionary)[spellings.indices.to_numpy()]
         encoded = pc.binary_join(to_lists(self._ids.take(entries), words.bounds), b"").to_pylist()

@@ -51,6 +51,14 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def parted(self, before: bytes, after: bytes) -> Words:
+        """The words cut in two wherever a byte of one alphabet is followed by a byte of the other."""
+        cuts = np.flatnonzero(np.frombuffer(self.data.translate(after), bool))
+        cuts = cuts[np.frombuffer(before, bool)[np.frombuffer(self.data, np.uint8)[cuts - 1]]]
+        places = np.searchsorted(self.edges, cuts)
+        edges = np.insert(self.edges, np.repeat(places, 2), np.repeat(cuts, 2))
+        return Words(self.data, edges, self.bounds + np.searchsorted(places, 2 * self.bounds))
+
     def to_arrow(self) -> pa.LargeBinaryArray:
         words_and_gaps = _between(self.data, np.append(self.edges, len(self.data)))
         return words_and_gaps.take(np.arange(0, len(self.edges), 2))

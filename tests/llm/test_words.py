@@ -26,6 +26,14 @@ def test_words_are_those_of_the_regular_expressions(texts):
     assert alphanumeric.to_arrow().to_pylist() == expected
 
 
+@given(TEXTS)
+def test_words_are_parted_between_two_alphabets(texts):
+    letters, stops = (bytes(byte in members for byte in range(256)) for members in (b"abhz", b"."))
+    words = Words.of(pa.array(texts, pa.string())).parted(letters, stops)
+    expected = [" ".join(split_words(re.sub(r"(?<=[abhz])\.", " .", text or ""))) for text in texts]
+    assert words.joined(np.arange(words.bounds[-1]), words.bounds).to_pylist() == expected
+
+
 @given(TEXTS, st.integers(1, 4))
 def test_shingle_hashes_are_equal_exactly_for_equal_words(texts, size):
     hashes, bounds = Words.of(pa.array(texts, pa.string())).shingles(size, keep_short=True)
