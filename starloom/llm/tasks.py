@@ -22,11 +22,13 @@ from starloom.runtime.scratch import new_folder
 
 # Working arrays take some twenty times the text they describe; at this size they stay in the CPU's cache.
 SLICE_BYTES = 2**20
+# Each task keeps several copies of a batch outside the JVM's heap, and by default a batch may have 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
 def task_schema(spark: SparkSession, ddl: str) -> pa.Schema:
-    """The Arrow schema for a task's output. It also makes sure that the executors can import this library."""
-    _ship_library(spark.sparkContext)
+    """The Arrow schema for a task's output. It also prepares the session for running such tasks."""
+    _prepare(spark)
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -64,7 +66,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
 
 def text_score(spark: SparkSession, function: Callable[[pa.Array], np.ndarray], slice_bytes: int) -> Column:
     """A number for each `text`, as an expression that leaves the other columns in the JVM."""
-    _ship_library(spark.sparkContext)
+    _prepare(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -85,6 +87,13 @@ def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)])
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep batches small unless the session has chosen their size."""
+    _ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     package, packed = Path(__file__).parents[1], io.BytesIO()
