@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName, as_column
+from starloom.operators.bloom import BloomFilter
 from starloom.operators.stacking import union_all
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import (
@@ -27,6 +28,7 @@ def join_lookup(
     on: Mapping[str, ColumnOrName] | Sequence[str],
     how: str = "inner",
     null_safe: Collection[str] = (),
+    screen: bool = False,
 ) -> DataFrame:
     """Join `rows` to a lookup and add those of its columns that were not matched on.
 
@@ -35,7 +37,8 @@ def join_lookup(
     inner, left, left_semi or left_anti.
 
     The lookup is broadcast if it is shown to be small. Otherwise both sides are shuffled, with the
-    rows of each hot key shared among several tasks.
+    rows of each hot key shared among several tasks. With `screen`, rows that a Bloom filter shows to have
+    no match stay out of that shuffle. It can cost a second scan, so it pays for wide rows of which many have none.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in on}
@@ -48,7 +51,14 @@ def join_lookup(
     lookup, is_small = _measured(lookup.withColumnsRenamed(hidden))
     if is_small:
         return rows.join(F.broadcast(lookup), matches, how).drop(*wanted)
-    return _shuffled_join(rows, lookup, wanted, matches, how).drop(*wanted)
+    if not rows.isStreaming and needs_shuffle(rows):
+        rows = materialize(rows)
+    keys = BloomFilter.of(lookup, F.xxhash64(*wanted)) if screen else None
+    if keys is None:
+        return _shuffled_join(rows, lookup, wanted, matches, how)
+    likely, unmatched = keys.split(rows, _key_hash(lookup, wanted))
+    joined = _shuffled_join(likely, lookup, wanted, matches, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def keep_listed(rows: DataFrame, value: ColumnOrName, listing: DataFrame, column: str) -> DataFrame:
@@ -91,11 +101,8 @@ def _shuffled_join(
 
     Adaptive execution alone won't do: it looks for partitions of many bytes, and copies take hardly any.
     """
-    hot = []
-    if not rows.isStreaming:
-        rows = materialize(rows) if needs_shuffle(rows) else rows
-        our_hash = F.xxhash64(*[value.try_cast(lookup.schema[name].dataType) for name, value in wanted.items()])
-        hot = _hot_keys(rows, our_hash)
+    our_hash = _key_hash(lookup, wanted)
+    hot = [] if rows.isStreaming else _hot_keys(rows, our_hash)
     if hot:
         salts = F.broadcast(seed_table(rows.sparkSession, hot, "_hash bigint, _salts int"))
         n_salts = F.coalesce("_salts", F.lit(1))
@@ -110,7 +117,12 @@ def _shuffled_join(
     if estimated_bytes(lookup) <= broadcast_limit(lookup):
         # Left to itself, Spark goes by the files and would broadcast a large table that compresses well.
         lookup = lookup.hint("merge")
-    return rows.join(lookup, matches, how).drop("_our_salt", "_salt")
+    return rows.join(lookup, matches, how).drop("_our_salt", "_salt", *wanted)
+
+
+def _key_hash(lookup: DataFrame, wanted: Mapping[str, Column]) -> Column:
+    """The hash of a row's key, taken in the lookup's types so that it equals the hash of its match."""
+    return F.xxhash64(*[value.try_cast(lookup.schema[name].dataType) for name, value in wanted.items()])
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[Row]:
