@@ -96,7 +96,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, keep_spacing: bool = Tr
             texts = words.joined(np.flatnonzero(kept), kept_bounds)
         return batch["doc_id"], texts, words.counts, words.counts - np.diff(kept_bounds)
 
-    marked = join_lookup(texts_of(docs), repeated_spans(docs, min_words, **options), ["doc_id"], "left")
+    marked = join_lookup(texts_of(docs), repeated_spans(docs, min_words, **options), ["doc_id"], "left", screen=True)
     return map_slices(marked, cut, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 
@@ -145,7 +145,7 @@ def _suspect_passages(texts: DataFrame, min_words: int, group_size: int) -> Data
         return batch["doc_id"].take(rows), starts - words.bounds[rows], n_suffixes, likeness, text
 
     ddl = "doc_id bigint, start bigint, n_suffixes bigint, likeness bigint, text string"
-    return map_slices(join_lookup(texts, suspects, ["doc_id"]), excerpt, ddl)
+    return map_slices(join_lookup(texts, suspects, ["doc_id"], screen=True), excerpt, ddl)
 
 
 def _deal_seeds(min_words: int, n_groups: int, batch: pa.RecordBatch) -> list:
