@@ -162,7 +162,7 @@ class JaccardJoin:
             lists = to_lists(np.concatenate(found).view(np.int64), bounds_of([len(shingles) for shingles in found]))
             return *batch.select(["set_id", "copies", "bands", "block", "mates"]).columns, lists
 
-        candidates = join_lookup(_versions(docs), routes, ["doc_id", "version"])
+        candidates = join_lookup(_versions(docs), routes, ["doc_id", "version"], screen=True)
         rows = map_slices(candidates, shingle, f"{carried}, shingles array<bigint>")
         rows = rows.withColumn("mate", F.explode("mates"))
         tile = {"low": F.least("block", "mate"), "high": F.greatest("block", "mate")}
