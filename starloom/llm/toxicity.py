@@ -159,8 +159,8 @@ def _count_pairs(texts: np.ndarray, spellings: np.ndarray, wanted: np.ndarray |
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, dict[int, int]]:
     """The stored sample, and the number of different texts that each label has in all."""
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    labelled = join_lookup(texts_of(docs), marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), ["doc_id"])
-    labelled = labelled.withColumn("example", F.xxhash64("doc_id", "text"))
+    marks, example = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), F.xxhash64("doc_id", "text")
+    labelled = join_lookup(texts_of(docs), marks, ["doc_id"], screen=True).withColumn("example", example)
 
     def draw(batch: pa.RecordBatch):
         # A text's smallest shingle hash, which its near copies mostly share.
@@ -172,7 +172,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Da
     draws = map_slices(labelled, draw, "toxic int, draw bigint, example bigint")
     draws = materialize(draws.groupBy("toxic", "draw").agg(F.min("example").alias("example")))
     clean, toxic = (draws.where(F.col("toxic") == label).orderBy("draw").limit(max_examples) for label in (0, 1))
-    chosen = labelled.join(F.broadcast(clean.union(toxic)), ["toxic", "example"])
+    chosen = texts_of(docs).withColumn("example", example).join(F.broadcast(clean.union(toxic)), "example")
     totals = dict(draws.groupBy("toxic").count().collect())
     return materialize(chosen.select("toxic", "draw", "text").distinct()), totals
 
