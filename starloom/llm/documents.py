@@ -20,11 +20,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def join_findings(docs: DataFrame, findings: DataFrame, on: Mapping[str, Column], how: str) -> DataFrame:
     """Join findings to documents whose own columns travel in the struct `row`, where no name can clash.
 
-    `on` maps columns of the findings to expressions over the documents, and null matches null. The texts
-    are shuffled only if the findings are measured to be too large for a broadcast.
+    `on` maps columns of the findings to expressions over the documents, and null matches null. Texts are
+    shuffled only if the findings are measured to be too large for a broadcast, and are screened first.
     """
     packed = docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in on.items()])
-    return join_lookup(packed, findings, list(on), how, null_safe=list(on))
+    return join_lookup(packed, findings, list(on), how, null_safe=list(on), screen=True)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

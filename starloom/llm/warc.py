@@ -62,7 +62,7 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     original = F.min(F.struct("page_id", "identity")).alias("original")
     repeated = large.groupBy("digest").agg(original, F.count("*").alias("copies")).where("copies > 1").drop("copies")
     is_revisit = F.coalesce(F.col("page_id") > F.col("original.page_id"), F.lit(False))
-    records = join_lookup(payloads, repeated, ["digest"], "left").withColumns(
+    records = join_lookup(payloads, repeated, ["digest"], "left", screen=True).withColumns(
         {
             "http_header": F.format_string(_HTTP_HEADER, F.length("payload")).cast("binary"),
             "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
