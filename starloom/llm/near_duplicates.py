@@ -6,6 +6,9 @@ their band hashes, and those that share a bucket are verified on their full sets
 No bucket is expanded into pairs. Its members are laid out in blocks of bounded size, and two blocks that
 share a bucket meet in one task, a tile. Every candidate pair lies in exactly one tile, so a large group
 of near copies is spread over many tasks and none of its links is lost or counted twice.
+
+Counting those links is quadratic in the group's size, but deduplication needs only the classes. It first
+connects most of a crowded group into a clan, with linear work, and then skips the pairs within that clan.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import GOLDEN, bounds_of, from_lists, mix, run_starts, to_lists
@@ -31,6 +34,8 @@ from starloom.runtime.scratch import materialize
 
 # A block of `block_size` texts may hold this many n-grams for each; longer texts take up more places.
 SHINGLES_PER_PLACE = 512
+# Up to this many blocks, verifying all their tiles costs no more than looking for a clan first.
+FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -86,23 +91,7 @@ class JaccardJoin:
         The class is the smallest id that a chain of links leads to. No documents give no rows.
         """
         sketches, sets = self._sketch(docs)
-        ddl = "set_id bigint, root bigint, n_links bigint"
-        found = materialize(map_groups(self._tiles(docs, sets), ["low", "high"], self._summarize, ddl))
-        linked = materialize(found.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("n_links").alias("near")))
-        across_tiles = connected_components(found.join(linked, "set_id").select("root", "node"))
-        linked = join_lookup(linked, across_tiles, ["node"], "left")
-        outcomes = sets.join(linked, "set_id", "left").select(
-            "digest",
-            F.coalesce("component", "node", "set_id").alias("component"),
-            "set_id",
-            (F.col("copies") - 1 + F.zeroifnull("near")).alias("n_links"),
-        )
-        outcomes = materialize(outcomes.where("n_links > 0"))
-        names = outcomes.groupBy("component").agg(F.min("set_id").alias("class_id"))
-        outcomes = join_lookup(outcomes, names, ["component"]).select("digest", "class_id", "n_links")
-        return join_lookup(sketches, outcomes, ["digest"], "left").select(
-            "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
-        )
+        return _named_classes(sketches, sets, self._linked(docs, sets, self._routes(_homes(sets))))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives (`left_id` < `right_id`, `jaccard`), and each `doc_id`'s `set_id`.
@@ -120,13 +109,26 @@ class JaccardJoin:
         ddl = "left_id bigint, right_id bigint, jaccard double"
         members = join_lookup(sketches, sets.where("copies > 1").select("digest", "set_id"), ["digest"], "left")
         return (
-            map_groups(self._tiles(docs, sets), ["low", "high"], list_links, ddl),
+            map_groups(self._tiles(docs, sets, self._routes(_homes(sets))), ["low", "high"], list_links, ddl),
             members.select("doc_id", F.coalesce("set_id", "doc_id").alias("set_id")),
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """All columns of the rows that have the smallest id of their class, or none."""
-        return without_documents(docs, self.classes(docs).where("doc_id != class_id"))
+        """All columns of the rows that have the smallest id of their class, or none.
+
+        The classes are exactly those of `classes`: a pair is skipped only if verified links already connect it.
+        """
+        sketches, sets = self._sketch(docs)
+        homes = _homes(sets)
+        crowded = self._parts(homes).where(F.col("parts") > FEW_BLOCKS)
+        if crowded.isEmpty():
+            linked = self._linked(docs, sets, self._routes(homes))
+        else:
+            clans = self._clans(docs, sets, join_lookup(homes, crowded, ["home"]))
+            homes = materialize(homes.drop("clan").join(clans, "set_id", "left").withColumn("home", _clan_home()))
+            known = clans.selectExpr("set_id", "clan AS root", "1L AS n_links")
+            linked = self._linked(docs, sets, self._routes(homes)).unionByName(known)
+        return without_documents(docs, _named_classes(sketches, sets, linked).where("doc_id != class_id"))
 
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         hashes, bounds = Words.of(pc.utf8_lower(texts)).shingles(self.n, keep_short=True)
@@ -152,9 +154,27 @@ class JaccardJoin:
         sets = sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
         return sketches.select("doc_id", "digest"), materialize(sets.select("digest", "first.*", "copies"))
 
-    def _tiles(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    def _clans(self, docs: DataFrame, sets: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The `clan` of each `set_id` that links connect with more than a block's worth of others.
+
+        The sets are dealt into blocks twice, and each block meets only itself. The two deals overlap at
+        random, which connects the blocks of a group of near copies.
+        """
+        dealt = crowded.select("set_id", F.explode(F.array(_block(deal=0), _block(deal=1))).alias("block"))
+        linked = self._linked(docs, sets, dealt.withColumn("mates", F.array("block")))
+        members = _components(linked).join(sets, "set_id").select("set_id", "size", F.col("component").alias("home"))
+        members = materialize(members)
+        large = join_lookup(members, self._parts(members), ["home"], "left_semi")
+        return materialize(large.select("set_id", F.col("home").alias("clan")))
+
+    def _linked(self, docs: DataFrame, sets: DataFrame, routes: DataFrame) -> DataFrame:
+        """One row per tile and `set_id` with links in it: their number, and the smallest id they lead to there."""
+        ddl = "set_id bigint, root bigint, n_links bigint"
+        return materialize(map_groups(self._tiles(docs, sets, routes), ["low", "high"], self._summarize, ddl))
+
+    def _tiles(self, docs: DataFrame, sets: DataFrame, routes: DataFrame) -> DataFrame:
         """The full set of each candidate, once for every tile (`low`, `high`) in which it has a bucket mate."""
-        routes = sets.join(self._routes(sets), "set_id").withColumn("doc_id", F.col("set_id")).drop("digest", "size")
+        routes = sets.join(routes, "set_id").withColumn("doc_id", F.col("set_id")).drop("digest", "size")
         carried = "set_id bigint, copies bigint, bands array<bigint>, block bigint, mates array<bigint>"
 
         def shingle(batch: pa.RecordBatch):
@@ -168,33 +188,24 @@ class JaccardJoin:
         tile = {"low": F.least("block", "mate"), "high": F.greatest("block", "mate")}
         return rows.withColumns(tile).drop("mate", "mates")
 
-    def _routes(self, sets: DataFrame) -> DataFrame:
-        """For each set that shares a bucket, its `block` and the blocks of its bucket `mates`.
-
-        Any layout gives the same links. Gathering sets around the smallest id within two buckets' reach
-        keeps mates together, so that few sets travel to more than one tile.
-        """
-        entries = sets.select("set_id", "size", F.explode("bands").alias("band"))
-        buckets = entries.groupBy("band").agg(F.min("set_id").alias("home"), F.count("*").alias("n")).where("n > 1")
-        entries = materialize(join_lookup(entries, buckets.drop("n"), ["band"]))
-
-        def by_set(rows: DataFrame) -> DataFrame:
-            bands = F.collect_list("band").alias("bands")
-            return rows.groupBy("set_id", "size").agg(F.min("home").alias("home"), bands)
-
-        def by_band(rows: DataFrame) -> GroupedData:
-            return rows.withColumn("band", F.explode("bands")).groupBy("band")
-
-        nearer = by_band(by_set(entries)).agg(F.min("home").alias("home"))
-        homes = materialize(by_set(join_lookup(entries.drop("home"), nearer, ["band"])))
+    def _parts(self, homes: DataFrame) -> DataFrame:
+        """Each `home` whose sets overfill a block, and the number of `parts` to cut it into."""
         places = F.greatest(F.col("size") / SHINGLES_PER_PLACE, F.lit(1))
-        split = homes.groupBy("home").agg(F.ceil(F.sum(places) / self.block_size).alias("parts")).where("parts > 1")
-        block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))).alias("block")
-        blocks = materialize(join_lookup(homes, split, ["home"], "left").select("set_id", "bands", block))
-        spread = by_band(blocks).agg(F.collect_set("block").alias("mates")).where(F.size("mates") > 1)
-        mates = F.array_union(F.flatten(F.collect_list("mates")), F.array("block")).alias("mates")
-        met = join_lookup(blocks.select("set_id", "block", F.explode("bands").alias("band")), spread, ["band"], "left")
-        return met.groupBy("set_id", "block").agg(mates)
+        return homes.groupBy("home").agg(F.ceil(F.sum(places) / self.block_size).alias("parts")).where("parts > 1")
+
+    def _routes(self, homes: DataFrame) -> DataFrame:
+        """For each set with bucket mates outside its clan, its own `block` and the blocks of those `mates`."""
+        blocks = join_lookup(homes, self._parts(homes), ["home"], "left")
+        blocks = materialize(blocks.select("set_id", "clan", "bands", _block(deal=0).alias("block")))
+        entries = blocks.select("set_id", "clan", "block", F.explode("bands").alias("band"))
+        spread = entries.groupBy("band").agg(F.collect_set(F.struct("clan", "block")).alias("present"))
+        spread = spread.where(F.size("present") > 1).withColumn("clan", F.explode(F.array_distinct("present.clan")))
+        strangers = F.filter("present", lambda other: F.coalesce(other["clan"] != F.col("clan"), F.lit(True)))
+        spread = spread.select("band", "clan", strangers["block"].alias("mates")).where(F.size("mates") > 0)
+        met = join_lookup(entries, spread, ["band", "clan"], "left", null_safe=["clan"])
+        own = F.array_compact(F.array(F.when(F.col("clan").isNull(), F.col("block"))))
+        mates = F.array_union(F.flatten(F.collect_list("mates")), own).alias("mates")
+        return met.groupBy("set_id", "clan", "block").agg(mates).where(F.size("mates") > 0).drop("clan")
 
     def _verify(self, tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
         """The tile's sets by id, and the rows and similarity of each pair that shares a band and passes."""
@@ -223,3 +234,56 @@ class JaccardJoin:
 def _versions(docs: DataFrame) -> DataFrame:
     """The texts with a hash that tells apart those that share an id."""
     return texts_of(docs).where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+
+
+def _homes(sets: DataFrame) -> DataFrame:
+    """For each set that shares a bucket: its `size`, the shared `bands`, its `home`, and as yet no `clan`.
+
+    Any layout gives the same links. Gathering sets around the smallest id within two buckets' reach
+    keeps mates together, so that few sets travel to more than one tile.
+    """
+    entries = sets.select("set_id", "size", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.min("set_id").alias("home"), F.count("*").alias("n")).where("n > 1")
+    entries = materialize(join_lookup(entries, buckets.drop("n"), ["band"]))
+
+    def by_set(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("set_id", "size").agg(F.min("home").alias("home"), F.collect_list("band").alias("bands"))
+
+    nearer = by_set(entries).withColumn("band", F.explode("bands")).groupBy("band").agg(F.min("home").alias("home"))
+    homes = materialize(by_set(join_lookup(entries.drop("home"), nearer, ["band"])))
+    return homes.withColumn("clan", F.lit(None).cast("bigint"))
+
+
+def _clan_home() -> Column:
+    """A clan gets blocks of its own, so that the sets it leaves behind fill few."""
+    return F.when(F.col("clan").isNull(), F.col("home")).otherwise(F.xxhash64("clan"))
+
+
+def _block(deal: int) -> Column:
+    """One of the `parts` of a set's home, drawn afresh for each deal."""
+    part = F.pmod(F.xxhash64("set_id", F.lit(deal)), F.coalesce("parts", F.lit(1)))
+    return F.xxhash64("home", F.lit(deal), part)
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """Merge what the tiles found into one row per `set_id`, with its `component` and its `near` links."""
+    totals = materialize(linked.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("n_links").alias("near")))
+    across_tiles = connected_components(linked.join(totals, "set_id").select("root", "node"))
+    merged = join_lookup(totals, across_tiles, ["node"], "left")
+    return merged.select("set_id", F.coalesce("component", "node").alias("component"), "near")
+
+
+def _named_classes(sketches: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Hand each representative's class and links on to its copies."""
+    outcomes = sets.join(_components(linked), "set_id", "left").select(
+        "digest",
+        F.coalesce("component", "set_id").alias("component"),
+        "set_id",
+        (F.col("copies") - 1 + F.zeroifnull("near")).alias("n_links"),
+    )
+    outcomes = materialize(outcomes.where("n_links > 0"))
+    names = outcomes.groupBy("component").agg(F.min("set_id").alias("class_id"))
+    outcomes = join_lookup(outcomes, names, ["component"]).select("digest", "class_id", "n_links")
+    return join_lookup(sketches, outcomes, ["digest"], "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.zeroifnull("n_links").alias("n_links")
+    )

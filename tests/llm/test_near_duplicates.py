@@ -74,6 +74,21 @@ def test_deduplication_keeps_columns_repeated_rows_and_rows_without_id(spark):
     assert bag(kept) == bag(docs.where("doc_id IS DISTINCT FROM 2"))
 
 
+def test_deduplication_through_clans_keeps_the_first_of_each_class(shuffling, texts):
+    kept = JaccardJoin(block_size=8).deduplicate(documents(shuffling, texts))
+    assert bag(kept.select("doc_id")) == bag({(class_id,) for _, class_id, _ in plain_classes(texts)})
+
+
+def test_deduplicating_a_large_group_sends_each_set_to_two_tiles(spark, monkeypatch):
+    random = Random(22)
+    popular = prose(random, 150)
+    docs = documents(spark, enumerate(" ".join(edited(random, popular, 1)) for _ in range(2000)))
+    sent, tiles = [], JaccardJoin._tiles
+    monkeypatch.setattr(JaccardJoin, "_tiles", lambda *arguments: sent.append(tiles(*arguments)) or sent[-1])
+    assert rows_of(JaccardJoin(block_size=32).deduplicate(docs).select("doc_id")) == [(0,)]
+    assert sum(rows.count() for rows in sent) == 2 * 2000
+
+
 @pytest.mark.parametrize("blank", [{}, {1: None, 2: ""}])
 def test_without_words_there_are_no_links(spark, blank):
     assert bag(JaccardJoin().classes(documents(spark, blank))) == bag(plain_classes(blank))
