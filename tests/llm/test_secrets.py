@@ -25,7 +25,7 @@ def made_up(name: str, size: int = 40) -> str:
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,17 @@ def test_base_findings_match_plain_regular_expressions(spark, tmp_path):
     assert report.where("sha2(spans, 256) != base_sha256").isEmpty()
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark):
+    digits = hashlib.md5(b"made up").hexdigest()
+    docs = table(spark, [(1, "a", f'🏠 Token = "{digits}"'), (2, "b", f"my_secret:{digits}")], FILES)
+    found = SecretScan().scan(docs).select("doc_id", "secrets.kind", "secrets.start", "secrets.end", "secrets.n_owners")
+    assert sorted(rows_of(found)) == [
+        (1, ["assign", "hex"], [2, 11], [43, 43], [2, 2]),
+        (2, ["assign", "hex"], [3, 10], [42, 42], [2, 2]),
+    ]
+    assert bag(SecretScan().redact(docs, "#").select("text")) == bag([('🏠 Token = "#"',), ("my_secret:#",)])
+
+
 def test_ownership_tells_copied_examples_from_private_credentials(shuffling):
     copied, private = f"ghp_{made_up('tutorial')}", f"ghp_{made_up('leak')}"
     rows = [(number, f"owner{number % 6}", f"use {copied} or password={made_up('manual')}") for number in range(30)]
