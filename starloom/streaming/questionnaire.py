@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.answers import said_yes, submission_time
 from starloom.functions.times import epoch_micros
 from starloom.operators.cleaning import TYPED, expand_codes, typed_values, unofficial
+from starloom.operators.grouping import unseen_rows
 from starloom.operators.joins import join_lookup
 from starloom.operators.stacking import union_all
 from starloom.plans.places.cleaning import corrections_in_force
@@ -31,21 +32,16 @@ def stream_questionnaire_staging(
 ) -> DataFrame:
     """Stage arriving responses with their province codes spelt out, dropping copies however late they come.
 
-    `dropDuplicates` would shuffle every copy to one task. An aggregation merges them first, and a
-    response is new if the first batch that saw it is also the latest.
+    A response is new if the staged table lacks it. The stream keeps no state of its own, which would tie
+    every batch, however large, to the number of tasks that the first one had.
     """
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
     responses = expand_codes(landing.stream(RESPONSES, batch_bytes), PLACES, landing.provinces)
-    sightings = (
-        responses.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*FORM)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
 
-    def store(load: Load, seen: DataFrame) -> None:
-        load.append(STAGED, seen.where("is_new").select(*FORM))
+    def store(load: Load, arrived: DataFrame) -> None:
+        load.append(STAGED, unseen_rows(arrived, load.read(STAGED) if load.has(STAGED) else None))
 
-    load_stream(warehouse, "questionnaire_staging", sightings, store, "update", large_state=True)
+    load_stream(warehouse, "questionnaire_staging", responses.select(*FORM), store)
     return warehouse.read(STAGED)
 
 
