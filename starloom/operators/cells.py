@@ -1,8 +1,8 @@
 """Published figures that arrive more than once: as copies, as late cells and as revisions.
 
 A cell is one combination of labels, nulls being equal. Its current value is that of its latest
-import; within one import the largest value wins, and null is the lowest. Every operator here starts
-with an aggregation, so the copies of a cell collapse before they are shuffled.
+import; within one import the largest value wins, and null is the lowest. In every operator here,
+a mass of copies of one cell collapses before it is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_then_number
+from starloom.operators.grouping import merge_groups
 from starloom.operators.joins import join_lookup
 from starloom.operators.numbering import number_rows
 from starloom.runtime.sizes import fits_broadcast
@@ -51,22 +52,32 @@ def merge_cells(
     return untouched.unionByName(current_cells(touched.unionByName(changes), labels, value, imported))
 
 
-def cell_history(rows: DataFrame, labels: Sequence[str], value: str, imported: str) -> DataFrame:
+def cell_history(
+    rows: DataFrame, labels: Sequence[str], value: str, imported: str, series: Sequence[str] = ()
+) -> DataFrame:
     """The versions of each cell: `version_no`, `value`, `valid_from` and, once replaced, `valid_to`.
 
     An import opens a version only if it changes the value. A cell has one row per import at most, so
     a window serves as long as the table has few import times; otherwise no cell is kept in one task.
+    `series` names labels that only a few cells share. The window puts those cells next to each other, where
+    their labels take little room in a file.
     """
-    imports = rows.groupBy(*labels, F.col(imported).alias("valid_from")).agg(F.max(value).alias(value))
-    few_imports = rows.agg(F.approx_count_distinct(imported)).first()[0] <= MAX_WINDOW_ROWS
-    versions = (_versions_by_window if few_imports else _versions_by_position)(imports, labels, value)
+
+    def per_import(part: DataFrame) -> DataFrame:
+        return part.groupBy(*labels, "valid_from").agg(F.max(value).alias(value))
+
+    dated, series = rows.select(*labels, F.col(imported).alias("valid_from"), value), series or labels
+    if rows.agg(F.approx_count_distinct(imported)).first()[0] <= MAX_WINDOW_ROWS:
+        versions = _versions_by_window(merge_groups(dated, series, per_import), labels, value, series)
+    else:
+        versions = _versions_by_position(merge_groups(dated, [*labels, "valid_from"], per_import), labels, value)
     return versions.select(*labels, F.col("version_no").cast("int"), value, "valid_from", "valid_to")
 
 
-def _versions_by_window(imports: DataFrame, labels: Sequence[str], value: str) -> DataFrame:
-    in_time = Window.partitionBy("_cell", *labels).orderBy("valid_from")
+def _versions_by_window(imports: DataFrame, labels: Sequence[str], value: str, series: Sequence[str]) -> DataFrame:
+    in_time = Window.partitionBy("_series", *labels).orderBy("valid_from")
     opens = F.isnull(F.lag("valid_from").over(in_time)) | ~F.equal_null(value, F.lag(value).over(in_time))
-    versions = imports.withColumn("_cell", F.xxhash64(*labels)).withColumn("_opens", opens).where("_opens")
+    versions = imports.withColumn("_series", F.xxhash64(*series)).withColumn("_opens", opens).where("_opens")
     return versions.withColumns(
         {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )

@@ -11,7 +11,7 @@ from starloom.operators.dimensions import Dimension, track_members
 from starloom.operators.integrity import repeated_keys, require_none
 from starloom.operators.reconciliation import checksum
 from starloom.operators.stacking import stack_columns
-from starloom.plans.crime import CELL
+from starloom.plans.crime import CELL, SERIES
 from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import IMPORTED, REPORTED_OFFENCE, VALUE, YEAR
@@ -80,7 +80,7 @@ def crime_reports_revision_history(
     reports = Landing(spark, source_dir).crime_reports
     with Warehouse(spark, warehouse_dir).load() as load:
         load.notes[_VERSIONS_SOURCE] = _fingerprint(reports)
-        return load.replace(REPORT_VERSIONS, cell_history(reports, CELL, VALUE, IMPORTED))
+        return load.replace(REPORT_VERSIONS, cell_history(reports, CELL, VALUE, IMPORTED, SERIES))
 
 
 def crime_reports_snapshot_diff(spark: SparkSession, source_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs with about one group per row shuffle once, and their tasks don't grow with the table."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -84,3 +85,22 @@ def test_a_large_batch_of_responses_is_staged_in_small_tasks(spark, tmp_path, wr
     staged = jobs()["stream_questionnaire_staging"](spark, source_dir)
     assert_one_sized_shuffle(written[-1], len(responses))
     assert_matches_sql(staged, "stream_questionnaire_staging", source_dir)
+
+
+def crime_reports() -> list[tuple]:
+    """Six years of each offence, all imported twice. The second import turns one year into a spike."""
+    return [
+        ("Sud", "autori", f"reato {offence}", "F", "Totale", year, count, datetime(imported, 1, 1))
+        for offence in range(100)
+        for year in range(2015, 2021)
+        for imported, count in [(2022, offence), (2025, 999 if year == 2018 else offence)]
+    ]
+
+
+def test_a_history_takes_one_shuffle_and_keeps_a_series_in_one_file(spark, tmp_path, written):
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: crime_reports()})
+    history = jobs()["crime_reports_revision_history"](spark, source_dir)
+    [versions] = written
+    assert_one_sized_shuffle(versions, len(crime_reports()))
+    assert history.select(layout.REPORTED_OFFENCE, F.input_file_name()).distinct().count() == 100
+    assert_matches_sql(history, "crime_reports_revision_history", source_dir)
