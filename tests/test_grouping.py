@@ -104,3 +104,12 @@ def test_a_history_takes_one_shuffle_and_keeps_a_series_in_one_file(spark, tmp_p
     assert_one_sized_shuffle(versions, len(crime_reports()))
     assert history.select(layout.REPORTED_OFFENCE, F.input_file_name()).distinct().count() == 100
     assert_matches_sql(history, "crime_reports_revision_history", source_dir)
+
+
+def test_a_first_quote_shuffles_and_stores_the_reports_once(spark, tmp_path, written):
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: crime_reports()})
+    quotes = jobs()["crime_reports_as_of"](spark, source_dir)
+    [versions] = written
+    assert_one_sized_shuffle(versions, len(crime_reports()))
+    assert " Exchange " not in plan_of(quotes)
+    assert_matches_sql(quotes, "crime_reports_as_of", source_dir)
