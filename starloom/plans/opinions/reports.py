@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.predicates import all_present
 from starloom.operators.cells import side_by_side, window_per
+from starloom.operators.grouping import merge_groups
 from starloom.operators.joins import join_lookup
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
@@ -67,8 +68,8 @@ def opinion_region_vs_nation(spark: SparkSession, source_dir: str) -> DataFrame:
 def opinion_wave_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how each opinion moved between its first and its latest wave."""
     series = [*OPINION, TERRITORY, SEX]
-    shares = published_shares(Landing(spark, source_dir).opinions)
-    waves = shares.groupBy(*series, YEAR).agg(F.max(VALUE).alias("share"))
+    shares = published_shares(Landing(spark, source_dir).opinions).select(*series, YEAR, F.col(VALUE).alias("share"))
+    waves = merge_groups(shares, series, lambda part: part.groupBy(*series, YEAR).agg(F.max("share").alias("share")))
     spans = waves.groupBy(*series).agg(
         F.count("*").cast("int").alias("n_waves"),
         F.min(YEAR).alias("first_year"),

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -113,3 +114,15 @@ def test_a_first_quote_shuffles_and_stores_the_reports_once(spark, tmp_path, wri
     assert_one_sized_shuffle(versions, len(crime_reports()))
     assert " Exchange " not in plan_of(quotes)
     assert_matches_sql(quotes, "crime_reports_as_of", source_dir)
+
+
+def test_waves_are_compared_in_small_tasks(spark, tmp_path):
+    shares = [
+        ("ruoli", "Annuale", "Sud", "quota", "Totale", f"voce {statement}", None, year, Decimal(share), None)
+        for statement in range(400)
+        for year, share in [(2018, 10), (2018, 20), (2024, statement)]
+    ]
+    source_dir = write_landing(tmp_path, {layout.OPINIONS: shares})
+    changes = jobs()["opinion_wave_change"](spark, source_dir)
+    assert_one_sized_shuffle(changes, len(shares))
+    assert_matches_sql(changes, "opinion_wave_change", source_dir)
