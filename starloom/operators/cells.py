@@ -28,12 +28,19 @@ def window_per(*labels: str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*labels), *labels)
 
 
-def current_cells(rows: DataFrame, labels: Sequence[str], value: str, imported: str) -> DataFrame:
-    """One row per cell, with the `value` and `imported` time of its winning row."""
-    ranked = rows.withColumn("_precedence", time_then_number(imported, value))
-    return ranked.groupBy(*labels).agg(
-        F.max_by(value, "_precedence").alias(value), F.max(imported).alias(imported)
-    )
+def current_cells(
+    rows: DataFrame, labels: Sequence[str], value: str, imported: str, series: Sequence[str] = ()
+) -> DataFrame:
+    """One row per cell, with the `value` and `imported` time of its winning row.
+
+    `series` names labels that only a few cells share. Grouping the result by them takes no further shuffle.
+    """
+
+    def winners(part: DataFrame) -> DataFrame:
+        ranked = part.withColumn("_precedence", time_then_number(imported, value))
+        return ranked.groupBy(*labels).agg(F.max_by(value, "_precedence").alias(value), F.max(imported).alias(imported))
+
+    return merge_groups(rows.select(*labels, value, imported), series or labels, winners)
 
 
 def merge_cells(

@@ -34,7 +34,7 @@ def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the current figures that lie far from the rest of their series: entry errors or real spikes."""
     reports = Landing(spark, source_dir).crime_reports.where(all_present(*CELL))
-    cells = current_cells(reports, CELL, VALUE, IMPORTED)
+    cells = current_cells(reports, CELL, VALUE, IMPORTED, SERIES)
     return outliers(cells, SERIES, YEAR, VALUE, min_periods=5, min_deviation=10, mad_factor=6)
 
 

@@ -126,3 +126,11 @@ def test_waves_are_compared_in_small_tasks(spark, tmp_path):
     changes = jobs()["opinion_wave_change"](spark, source_dir)
     assert_one_sized_shuffle(changes, len(shares))
     assert_matches_sql(changes, "opinion_wave_change", source_dir)
+
+
+def test_outliers_are_found_in_small_tasks(spark, tmp_path):
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: crime_reports()})
+    spikes = jobs()["report_outliers"](spark, source_dir)
+    assert_one_sized_shuffle(spikes, len(crime_reports()))
+    assert bag(spikes.select(layout.YEAR, layout.VALUE)) == bag([(2018, 999)] * 100)
+    assert_matches_sql(spikes, "report_outliers", source_dir)
