@@ -32,6 +32,13 @@ def test_csv_keeps_fragile_texts_in_any_column(spark, tmp_path):
     assert bag(exported_and_read(spark, rows, "`a, 'b'` string, `età` string", tmp_path)) == bag(rows)
 
 
+def test_csv_keeps_a_nul_inside_a_quoted_field(spark, tmp_path):
+    # Made up for the test: every short mix of NUL and the characters that call for quotes.
+    texts = ["".join(mix) for size in range(1, 5) for mix in product('\0\n\r",a', repeat=size)]
+    rows = list(zip(texts, texts))
+    assert bag(exported_and_read(spark, rows, "a string, b string", tmp_path)) == bag(rows)
+
+
 def test_csv_keeps_numbers_and_times_exact(spark, tmp_path):
     rows = [(-(2**63), Decimal("-9999.9"), datetime(2025, 3, 30, 2, 30, 0, 123456)), (None, None, None)]
     assert bag(exported_and_read(spark, rows, "n bigint, d decimal(5,1), t timestamp_ntz", tmp_path)) == bag(rows)
