@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from starloom.functions.times import time_then_number
 from starloom.operators.grouping import merge_groups
 from starloom.operators.joins import join_lookup
+from starloom.operators.label_codes import BLOCK, LabelCodes
 from starloom.operators.numbering import number_rows
-from starloom.runtime.sizes import fits_broadcast
+from starloom.runtime.scratch import materialize
+from starloom.runtime.sizes import fits_broadcast, is_plain_scan
 
 MAX_WINDOW_ROWS = 100_000
 
@@ -66,25 +68,30 @@ def cell_history(
 
     An import opens a version only if it changes the value. A cell has one row per import at most, so
     a window serves as long as the table has few import times; otherwise no cell is kept in one task.
-    `series` names labels that only a few cells share. The window puts those cells next to each other, where
-    their labels take little room in a file.
+    `series` names labels that only a few cells share. They are shuffled and sorted as one number, and
+    their cells end up next to each other, where the labels take little room in a file.
     """
+    dated = rows.select(*labels, F.col(imported).alias("valid_from"), value)
+    if not is_plain_scan(dated):
+        dated = materialize(dated)
+    codes = LabelCodes.of(dated, series or labels)
+    coded = codes.encode(dated)
+    cell = coded.drop("valid_from", value).columns
 
     def per_import(part: DataFrame) -> DataFrame:
-        return part.groupBy(*labels, "valid_from").agg(F.max(value).alias(value))
+        return part.groupBy(*cell, "valid_from").agg(F.max(value).alias(value))
 
-    dated, series = rows.select(*labels, F.col(imported).alias("valid_from"), value), series or labels
-    if rows.agg(F.approx_count_distinct(imported)).first()[0] <= MAX_WINDOW_ROWS:
-        versions = _versions_by_window(merge_groups(dated, series, per_import), labels, value, series)
+    if dated.agg(F.approx_count_distinct("valid_from")).first()[0] <= MAX_WINDOW_ROWS:
+        versions = _versions_by_window(merge_groups(coded, [BLOCK], per_import), cell, value)
     else:
-        versions = _versions_by_position(merge_groups(dated, [*labels, "valid_from"], per_import), labels, value)
-    return versions.select(*labels, F.col("version_no").cast("int"), value, "valid_from", "valid_to")
+        versions = _versions_by_position(merge_groups(coded, [*cell, "valid_from"], per_import), cell, value)
+    return codes.decode(versions).select(*labels, F.col("version_no").cast("int"), value, "valid_from", "valid_to")
 
 
-def _versions_by_window(imports: DataFrame, labels: Sequence[str], value: str, series: Sequence[str]) -> DataFrame:
-    in_time = Window.partitionBy("_series", *labels).orderBy("valid_from")
+def _versions_by_window(imports: DataFrame, labels: Sequence[str], value: str) -> DataFrame:
+    in_time = Window.partitionBy(*labels).orderBy("valid_from")
     opens = F.isnull(F.lag("valid_from").over(in_time)) | ~F.equal_null(value, F.lag(value).over(in_time))
-    versions = imports.withColumn("_series", F.xxhash64(*series)).withColumn("_opens", opens).where("_opens")
+    versions = imports.withColumn("_opens", opens).where("_opens")
     return versions.withColumns(
         {"version_no": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)}
     )

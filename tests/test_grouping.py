@@ -116,6 +116,30 @@ def test_a_first_quote_shuffles_and_stores_the_reports_once(spark, tmp_path, wri
     assert_matches_sql(quotes, "crime_reports_as_of", source_dir)
 
 
+def test_a_first_quote_shuffles_no_label_text(spark, tmp_path, written):
+    jobs()["crime_reports_as_of"](spark, write_landing(tmp_path, {layout.CRIME_REPORTS: crime_reports()}))
+    [versions] = written
+    step = versions._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.children().head()
+    assert ":string" not in step.schema().catalogString()
+
+
+def test_a_history_stores_a_rare_label_once_and_shares_out_a_frequent_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 5_000)
+    rare = [(f"reato {offence}", place, 0) for offence in range(300) for place in range(10)]
+    frequent = [("furto", place, age) for place in range(200) for age in range(200)]
+    reports = [
+        (f"luogo {place}", "autori", offence, "F", f"{age} anni", 2020, 1, datetime(2021, 1, 1))
+        for offence, place, age in rare + frequent
+    ]
+    quotes = jobs()["crime_reports_as_of"](spark, write_landing(tmp_path, {layout.CRIME_REPORTS: reports}))
+    places = quotes.select(layout.REPORTED_OFFENCE, F.input_file_name()).distinct()
+    n_files = dict(places.groupBy(layout.REPORTED_OFFENCE).count().collect())
+    assert n_files.pop("furto") > 2
+    assert list(n_files.values()) == [1] * 300
+
+
 def test_waves_are_compared_in_small_tasks(spark, tmp_path):
     shares = [
         ("ruoli", "Annuale", "Sud", "quota", "Totale", f"voce {statement}", None, year, Decimal(share), None)
