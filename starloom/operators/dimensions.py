@@ -184,6 +184,7 @@ class _LabelPool:
         return values.select(slot, F.explode(labels).alias("label")).distinct()
 
     def keyed(self, labels: DataFrame) -> dict[Dimension, DataFrame]:
+        """The labels are numbered once, slot after slot, and a dimension's keys count from its first number."""
         slot, label = F.col("slot"), F.col("label")
         # Years and other labels that are not text sort by their own type.
         typed = [
@@ -191,10 +192,11 @@ class _LabelPool:
             for dimension, kind in self.types.items()
             if kind != StringType()
         ]
-        numbered = number_rows(labels, "key", order_by=[*typed, "label"], within=["slot"], aggregated=True)
+        numbered = number_rows(labels, "number", order_by=["slot", *typed, "label"], aggregated=True)
+        firsts = dict(numbered.groupBy(slot).min("number").collect()) if len(self.slots) > 1 else {}
         return {
             dimension: numbered.where(slot == self.slots[dimension])
-            .select("key", label.try_cast(kind))
+            .select(F.col("number") - firsts.get(self.slots[dimension], 1) + 1, label.try_cast(kind))
             .toDF(dimension.key, dimension.label)
             for dimension, kind in self.types.items()
         }

@@ -1,16 +1,19 @@
 """Gap-free numbers and ranks for tables of any size, without a window over the whole table."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import ColumnOrName
 from starloom.operators.joins import join_lookup
+from starloom.runtime.files import row_groups
+from starloom.runtime.parallel import run_together
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import tasks_for
-from starloom.sources.seeds import seed_table
 
 FEW_TASKS = 1000
 
@@ -44,7 +47,7 @@ def number_rows(
     as for `sort_rows`. Without an order, nothing is shuffled.
 
     There may be any number of groups, of any size. The shifts come from a window over one row per task
-    of the group. Only the counts of an ungrouped table of `FEW_TASKS` are collected, which saves two jobs.
+    of the group. Those of an ungrouped table of `FEW_TASKS` come from its files' footers, with no scan or join.
     """
     columns = rows.columns
     if order_by:
@@ -56,23 +59,37 @@ def number_rows(
     stored = materialize(
         rows.withColumns({_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
-    nullable = [column for column in within if rows.schema[column].nullable]
-    shifted = join_lookup(stored, _shifts(stored, within), [_BLOCK, *within], null_safe=nullable)
+    if within == [_ALL] and (shifts := _footer_shifts(stored)):
+        shifted = stored.withColumn(_SHIFT, F.get(F.lit(shifts), _BLOCK))
+    else:
+        nullable = [column for column in within if rows.schema[column].nullable]
+        shifted = join_lookup(stored, _shifts(stored, within), [_BLOCK, *within], null_safe=nullable)
     return shifted.select((F.col(_POSITION) + F.col(_SHIFT)).alias(name), *[f"`{kept}`" for kept in columns])
 
 
 def _shifts(stored: DataFrame, within: Sequence[str]) -> DataFrame:
     """For each task and group, what turns its positions into the group's next free numbers."""
     runs = stored.groupBy(_BLOCK, *within).agg(F.min(_POSITION).alias("_first"), F.count("*").alias("_size"))
-    if within == [_ALL] and len(stored.inputFiles()) <= FEW_TASKS:
-        counted = sorted(runs.collect())
-        next_free = accumulate((size for *_, size in counted), initial=1)
-        shifts = [(block, 0, number - first) for (block, _, first, _), number in zip(counted, next_free)]
-        return seed_table(stored.sparkSession, shifts, f"{_BLOCK} int, {_ALL} int, {_SHIFT} bigint")
     rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy(_BLOCK)) - F.col("_size")
     return runs.select(_BLOCK, *within, (rows_before + 1 - F.col("_first")).alias(_SHIFT))
 
 
+def _footer_shifts(stored: DataFrame) -> list[int] | None:
+    """The shifts of an ungrouped table, listed by task, unless there are too many tasks or no statistics."""
+    spark, files = stored.sparkSession, stored.inputFiles()
+    if len(files) > FEW_TASKS:
+        return None
+    reads = [partial(row_groups, spark, unquote(file), _BLOCK, _POSITION) for file in files]
+    runs = [(block, first, size) for size, block, first in chain(*run_together(spark, *reads))]
+    if any(None in (block, first) or block >= FEW_TASKS for block, first, _ in runs):
+        return None
+    shifts, next_free = {}, 1
+    for block, first, size in sorted(runs):
+        shifts[block] = next_free - first
+        next_free += size
+    return [shifts.get(block, 0) for block in range(max(shifts, default=0) + 1)]
+
+
 def rank_largest_first(totals: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger `value`, null being the largest, and sort by it."""
     numbered = number_rows(totals, "_place", order_by=[F.desc_nulls_first(value)], aggregated=True)

@@ -1,5 +1,7 @@
 """The star of crime reports, and the account of every report that does or doesn't enter it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from starloom.operators.hierarchy import level_spellings
 from starloom.operators.integrity import require_none
 from starloom.operators.joins import first_match, join_lookup, keep_listed
 from starloom.operators.reconciliation import missing_rows, reconcile_counts, repeat_rows
+from starloom.operators.stacking import stack_columns
 from starloom.plans.crime import REPORTED
 from starloom.plans.helpline.marts import REGIONS, SEXES, YEARS, load_province_regions, region_feed
 from starloom.plans.stars import (
@@ -22,8 +25,10 @@ from starloom.plans.stars import (
     replace_dimensions,
     store_fact,
     stored_members,
+    totals_note,
 )
 from starloom.runtime.parallel import run_together
+from starloom.runtime.scratch import materialize, materialize_all
 from starloom.sources.landing import Landing
 from starloom.sources.layout import AGE, INDICATOR, REGION, REPORTED_OFFENCE, SEX, TERRITORY, VALUE, YEAR
 from starloom.sources.seeds import seed_table
@@ -73,10 +78,10 @@ def report_spellings(members: Members, territories: DataFrame) -> Members:
     }
 
 
-def route_reports(reports: DataFrame, members: Members, territories: DataFrame) -> DataFrame:
+def route_reports(reports: DataFrame, members: Members, spellings: Members) -> DataFrame:
     """Add the shared keys and the `outcome`: loaded, or the first reason why the report is dropped."""
     roles = [_REGION_ROLE, _SEX_ROLE, role(YEARS)]
-    keyed = attach_keys(reports, roles, members, "left", report_spellings(members, territories))
+    keyed = attach_keys(reports, roles, members, "left", spellings)
     outcome = (
         F.when(F.isnull(_REGION_ROLE.key), "no_region")
         .when(is_total(SEX), "sex_total")
@@ -88,15 +93,18 @@ def route_reports(reports: DataFrame, members: Members, territories: DataFrame)
     return keyed.withColumn("outcome", outcome)
 
 
-def store_report_star(load: Load, reports: DataFrame, landing: Landing) -> DataFrame:
+def store_report_star(
+    load: Load, reports: DataFrame, landing: Landing, feeds: Sequence[Feed] = (), spellings: Members | None = None
+) -> DataFrame:
     """Store the dimensions and the fact of the given reports; `landing` supplies the shared lookups.
 
     Totals over the sexes are left out. Provinces and their regions both stay, under the region's key.
+    A caller that already has the dimensions' `feeds` or the `report_spellings` can pass them in.
     """
     load.drop(REPORTS.table)
-    replace_dimensions(load, (reports, OWN_DIMENSIONS), *missing_shared_feeds(load, landing))
+    replace_dimensions(load, *(feeds or [(reports, OWN_DIMENSIONS), *missing_shared_feeds(load, landing)]))
     members = stored_members(load, REPORTS.dimensions)
-    spellings = report_spellings(members, landing.territories)
+    spellings = spellings or report_spellings(members, landing.territories)
     fact = strict_fact(reports.where(~is_total(SEX)), REPORTS, members, spellings)
     return store_fact(load, REPORTS, fact, members)
 
@@ -106,17 +114,25 @@ def load_crime_reports(load: Load, landing: Landing) -> DataFrame:
 
     The expected rows are worked out afresh by routing the source. Both sides are reduced to a count and a
     checksum per offence, and are compared row by row, which shuffles both, only if those differ.
+    The routing scan also finds the labels of the star's own dimensions, so the source is read just twice.
     """
-    fact = store_report_star(load, landing.crime_reports, landing)
+    load.drop(REPORTS.table)
+    replace_dimensions(load, *missing_shared_feeds(load, landing))
+    shared = stored_members(load, SHARED_DIMENSIONS)
+    spellings = materialize_all(report_spellings(shared, landing.territories))
+    routed = route_reports(landing.crime_reports, shared, spellings)
+    offences, other_labels = _tally_labels(routed)
+    feeds = [(offences, [OFFENCES]), (other_labels, [INDICATORS, AGES])]
+    fact = store_report_star(load, landing.crime_reports, landing, feeds, spellings)
     members = stored_members(load, REPORTS.dimensions)
 
     def verify() -> None:
-        routed = route_reports(landing.crime_reports, members, landing.territories)
-        source_rows, fact_rows, balanced = _compare_checksums(routed, fact, members)
+        source_rows, fact_rows, total, balanced = _compare_checksums(offences, fact, members)
         if not balanced:
             require_none(missing_reports(routed, fact, members), f"{REPORTS.table} lacks rows")
         counts = seed_table(load.spark, [(source_rows, fact_rows)], "source_rows bigint, fact_rows bigint")
         load.replace(ROW_COUNTS, counts.withColumn("has_rows", F.lit(fact_rows > 0)))
+        load.notes[totals_note(REPORTS)] = [source_rows, fact_rows, None if total is None else int(total)]
 
     run_together(load.spark, verify, lambda: load_province_regions(load, landing))
     return fact
@@ -151,9 +167,10 @@ def reconcile_reports(warehouse: Warehouse, landing: Landing) -> DataFrame:
     with warehouse.load() as load:
         reports, fact = landing.crime_reports, load.read(REPORTS.table)
         members = _loadable_members(load, landing)
+        routed = route_reports(reports, members, report_spellings(members, landing.territories))
         missing, _ = load.replace_all(
             {
-                MISSING: missing_reports(route_reports(reports, members, landing.territories), fact, members),
+                MISSING: missing_reports(routed, fact, members),
                 ROW_COUNTS: reconcile_counts(reports, fact).drop("balanced"),
             }
         )
@@ -179,7 +196,8 @@ def crime_reports_drop_reasons(
     reports, warehouse = landing.crime_reports, Warehouse(spark, warehouse_dir)
     with warehouse.load() as load:
         replace_dimensions(load, *missing_shared_feeds(load, landing))
-    routed = route_reports(reports, stored_members(warehouse, SHARED_DIMENSIONS), landing.territories)
+    members = stored_members(warehouse, SHARED_DIMENSIONS)
+    routed = route_reports(reports, members, report_spellings(members, landing.territories))
     with warehouse.load() as load:
         load.replace(QUARANTINE, routed.where(F.col("outcome") != LOADED).select(*reports.columns, "outcome"))
     return routed.groupBy(YEAR, "outcome").agg(F.count("*").alias("n_rows"), F.sum(VALUE).alias("total"))
@@ -195,20 +213,44 @@ def _loadable_members(tables: Tables, landing: Landing) -> Members:
     return members
 
 
-def _compare_checksums(routed: DataFrame, fact: DataFrame, members: Members) -> Row:
-    """The rows of the source and of the fact, and whether every offence has the expected ones.
+def _content_hash() -> Column:
+    """All of a report but its offence. Indicator and age count by label, as their keys are given later."""
+    return row_hash(_REGION_ROLE.key, INDICATOR, SEXES.key, AGE, YEARS.key, REPORTED)
+
+
+def _count_and_sum(hashes: Column) -> Column:
+    """How many of the hashes are not null and what they add up to; null if there are none."""
+    sums = F.struct(F.count(hashes).alias("n_rows"), F.sum(hashes.cast("decimal(28,0)")).alias("checksum"))
+    return F.when(F.count(hashes) > 0, sums)
 
-    The offence is the one dimension that grows with the data, so only its totals are joined to it.
-    """
 
-    def per_offence(rows: DataFrame, offence: str, belongs: Column) -> DataFrame:
-        content = row_hash(*[column for column in REPORTS.content if column != OFFENCES.key]).cast("decimal(28,0)")
-        sums = F.struct(F.count_if(belongs).alias("n_rows"), F.sum(F.when(belongs, content)).alias("checksum"))
-        return rows.groupBy(offence).agg(F.count("*"), F.when(F.count_if(belongs) > 0, sums))
+def _tally_labels(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """In one scan, each offence with its `landed` rows and what is `due` in the fact, and the indicators and ages."""
+    content = F.when(F.col("outcome") == LOADED, _content_hash())
+    tally = materialize(
+        routed.withColumnRenamed(VALUE, REPORTED)
+        .withColumn("content", content)
+        .groupingSets([[REPORTED_OFFENCE], [INDICATOR, AGE]], REPORTED_OFFENCE, INDICATOR, AGE)
+        .agg(
+            (F.grouping(REPORTED_OFFENCE) == 0).alias("is_offence"),
+            F.count("*").alias("landed"),
+            _count_and_sum(F.col("content")).alias("due"),
+        )
+    )
+    return tally.where("is_offence"), tally.where(~F.col("is_offence"))
+
+
+def _compare_checksums(expected: DataFrame, fact: DataFrame, members: Members) -> Row:
+    """The rows of the source and of the fact, the fact's total, and whether every offence has the expected rows.
 
-    keyed = attach_keys(routed.withColumnRenamed(VALUE, REPORTED), [role(INDICATORS), role(AGES)], members, "left")
-    expected = per_offence(keyed, REPORTED_OFFENCE, F.col("outcome") == LOADED).toDF(REPORTED_OFFENCE, "landed", "due")
-    stored = per_offence(fact, OFFENCES.key, F.lit(True)).toDF(OFFENCES.key, "stored", "found")
+    The offence is the one dimension that grows with the data, so only its totals are joined to it.
+    """
+    labelled = with_labels(fact, [role(INDICATORS), role(AGES)], members)
+    stored = labelled.groupBy(OFFENCES.key).agg(
+        F.count("*").alias("stored"),
+        F.sum(F.col(REPORTED).cast("decimal(28,0)")).alias("total"),
+        _count_and_sum(_content_hash()).alias("found"),
+    )
     both = attach_keys(expected, [role(OFFENCES)], members, "left").join(stored, OFFENCES.key, "full")
-    differs = ~F.equal_null("due", "found")
-    return both.agg(F.zeroifnull(F.sum("landed")), F.zeroifnull(F.sum("stored")), F.count_if(differs) == 0).first()
+    counts = [F.zeroifnull(F.sum(rows)) for rows in ("landed", "stored")]
+    return both.agg(*counts, F.sum("total"), F.count_if(~F.equal_null("due", "found")) == 0).first()

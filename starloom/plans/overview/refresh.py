@@ -1,6 +1,6 @@
 """Rebuilding the whole warehouse in one run that can be resumed."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -18,9 +18,11 @@ from starloom.plans.helpline.marts import CALLED, CALLS, VICTIMS, load_calls, lo
 from starloom.plans.opinions.marts import FACTS, load_opinions
 from starloom.plans.questionnaire.mart import load_questionnaire
 from starloom.plans.questionnaire.star import RESPONSES
+from starloom.plans.stars import totals_note
 from starloom.runtime.parallel import run_together
 from starloom.sources import layout
 from starloom.sources.landing import Landing
+from starloom.sources.seeds import seed_table
 from starloom.sources.warehouse import Load, Tables, Warehouse
 
 REBUILT_LAYERS = ("transformation", "warehouse")
@@ -60,14 +62,15 @@ CHAINS = (
 MARTS = tuple(mart for chain in CHAINS for mart in chain)
 
 
-def refresh_warehouse(warehouse: Warehouse, landing: Landing, start_over: bool = False) -> None:
+def refresh_warehouse(warehouse: Warehouse, landing: Landing, start_over: bool = False) -> dict[str, Sequence]:
     """Finish the refresh that was stopped, or else empty the rebuilt layers and start a new one.
 
     A mart is published together with the note that it is finished, so a restart neither repeats nor
     skips one. The start time identifies the refresh and is the load time of all its rows.
     `start_over` abandons a stopped refresh, for instance because the sources have changed since.
+    Returns, by mart, the totals that this run's loads have counted along the way.
     """
-    started = warehouse.note(_STARTED)
+    started, counted = warehouse.note(_STARTED), {}
     if start_over or all(warehouse.note(mart.finished_note) == started for mart in MARTS):
         with warehouse.load() as load:
             for layer in REBUILT_LAYERS:
@@ -80,8 +83,11 @@ def refresh_warehouse(warehouse: Warehouse, landing: Landing, start_over: bool =
                 with warehouse.load(datetime.fromisoformat(started)) as load:
                     mart.build(load, landing)
                     load.notes[mart.finished_note] = started
+                if totals := load.notes.get(totals_note(mart.star)):
+                    counted[mart.name] = totals
 
     run_together(warehouse.spark, *[partial(finish, chain) for chain in CHAINS])
+    return counted
 
 
 def load_absent(warehouse: Warehouse, landing: Landing, stars: Collection[Star]) -> None:
@@ -96,14 +102,18 @@ def load_absent(warehouse: Warehouse, landing: Landing, stars: Collection[Star])
     run_together(warehouse.spark, *[partial(complete, chain) for chain in CHAINS])
 
 
-def mart_totals(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Each mart's source rows beside the rows and the total of its stored facts."""
-    totals = {
-        mart.name: warehouse.read(*mart.facts(warehouse))
-        .agg(F.count("*").alias("fact_rows"), F.sum(mart.measure or F.lit(None).cast("bigint")).alias("fact_total"))
-        .select(row_count(landing.read(mart.source)).alias("source_rows"), "*")
-        for mart in MARTS
-    }
+def mart_totals(warehouse: Warehouse, landing: Landing, counted: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Each mart's source rows beside the rows and the total of its stored facts, unless just `counted`."""
+
+    def totals_of(mart: Mart) -> DataFrame:
+        if counted and mart.name in counted:
+            columns = "source_rows bigint, fact_rows bigint not null, fact_total bigint"
+            return seed_table(warehouse.spark, [counted[mart.name]], columns)
+        total = F.sum(mart.measure or F.lit(None).cast("bigint"))
+        facts = warehouse.read(*mart.facts(warehouse)).agg(F.count("*").alias("fact_rows"), total.alias("fact_total"))
+        return facts.select(row_count(landing.read(mart.source)).alias("source_rows"), "*")
+
+    totals = {mart.name: totals_of(mart) for mart in MARTS}
     return stack_tables(totals, "mart").withColumn("has_rows", F.col("fact_rows") > 0)
 
 
@@ -112,5 +122,5 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild all six marts, or resume a stopped rebuild, and set each source's count beside its fact's."""
     landing, warehouse = Landing(spark, source_dir), Warehouse(spark, warehouse_dir)
-    refresh_warehouse(warehouse, landing, start_over)
-    return mart_totals(warehouse, landing)
+    counted = refresh_warehouse(warehouse, landing, start_over)
+    return mart_totals(warehouse, landing, counted)

@@ -81,6 +81,11 @@ def read_star(tables: Tables, star: Star, only: Collection[str] | None = None) -
     return with_labels(tables.read(star.table), roles, members)
 
 
+def totals_note(star: Star) -> str:
+    """Where a load that has counted them notes its source's rows, its fact's rows and their total."""
+    return f"{star.table}/totals"
+
+
 def keys_and_labels(star: Star) -> list[str]:
     return [column for role in star.roles for column in (role.key, role.label)]
 

@@ -17,6 +17,7 @@ from starloom.plans.crime.geography import regional_levels
 from starloom.plans.helpline.marts import CALLS, REASONS, VICTIMS
 from starloom.plans.places.cleaning import place_spellings, province_members, validated_places
 from starloom.plans.questionnaire.star import ROLES
+from starloom.runtime.scratch import materialize_all
 from starloom.sources.landing import Landing
 from starloom.sources.layout import HOME, PLACES, REASON, REGION, RESPONSE_ID, TENURE, TERRITORY, VALUE
 
@@ -80,14 +81,14 @@ def reports_per_region_and_level(spark: SparkSession, source_dir: str) -> DataFr
 def victim_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview the victims' fact, which drops every row that has a null label."""
     victims = Landing(spark, source_dir).victims
-    return strict_fact(victims, VICTIMS, build_dimensions((victims, VICTIMS.dimensions)))
+    return strict_fact(victims, VICTIMS, materialize_all(build_dimensions((victims, VICTIMS.dimensions))))
 
 
 def lenient_call_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key all calls by the victims' dimensions, with key -1 for each label that those lack."""
     landing = Landing(spark, source_dir)
     star = replace(CALLS, roles=VICTIMS.roles)
-    return lenient_fact(landing.calls, star, build_dimensions((landing.victims, star.dimensions)))
+    return lenient_fact(landing.calls, star, materialize_all(build_dimensions((landing.victims, star.dimensions))))
 
 
 def audited_calls(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,28 @@ def read_bytes(spark: SparkSession, location: str, at_most: int = 2**31 - 1) ->
         stream.close()
 
 
+def row_groups(spark: SparkSession, location: str, *columns: str) -> list[tuple]:
+    """From a Parquet footer, each row group's number of rows and its least value of each whole-number column.
+
+    A least value is None if the file was written without statistics.
+    """
+    _, path = hadoop_path(spark, location)
+    settings = spark._jsc.hadoopConfiguration()
+    file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings, path).build()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)
+    try:
+        groups = []
+        for group in reader.getRowGroups().toArray():
+            chunks = {chunk.getPath().toDotString(): chunk for chunk in group.getColumns().toArray()}
+            statistics = [chunks[column].getStatistics() for column in columns]
+            least = [each.genericGetMin() if each.hasNonNullValue() else None for each in statistics]
+            groups.append((group.getRowCount(), *least))
+        return groups
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     return read_bytes(spark, location).decode()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starloom.operators import numbering
 from starloom.operators.numbering import number_rows, rank_largest_first, sort_rows
 from starloom.sources.seeds import seed_table
-from tests.support import assert_gap_free, bag, lose_shuffle_output, rows_of
+from tests.support import assert_gap_free, bag, final_plan, lose_shuffle_output, rows_of, session_with
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,23 @@ def test_a_table_of_many_tasks_is_numbered_alike(spark, monkeypatch):
     assert bag(number_rows(spark.range(1000, numPartitions=7), "n")) == bag(enumerate(range(1000), 1))
 
 
+@pytest.mark.parametrize(
+    ("settings", "is_joined"),
+    [
+        ({}, False),
+        ({"spark.sql.files.maxRecordsPerFile": "70"}, False),
+        ({"parquet.block.size": "1024"}, False),
+        ({"parquet.column.statistics.enabled": "false"}, True),
+    ],
+    ids=["plain", "several files a task", "several row groups a file", "no statistics"],
+)
+def test_ungrouped_ids_come_from_the_footers_where_those_tell(spark, settings, is_joined):
+    rows = session_with(spark, settings).range(3000, numPartitions=6).where("id DIV 500 NOT IN (0, 3)")
+    numbered = number_rows(rows, "n")
+    assert ("Join" in final_plan(numbered)) == is_joined
+    assert bag(numbered) == bag(enumerate([*range(500, 1500), *range(2000, 3000)], 1))
+
+
 def test_sorted_rows_are_delivered_in_order(spark):
     rows = spark.range(300_000, numPartitions=5).select((F.xxhash64("id") % 50).alias("n"))
     delivered = sort_rows(rows, [F.desc("n")]).toArrow()["n"].to_pylist()
