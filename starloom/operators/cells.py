crime_reports_snapshot_diff: hold only the cells imported since

Symptom: Tasks kept every cell of their share in memory, before and after the shuffle, so they spill as the reports grow.
Evidence: On 6,298,556 reports the first aggregation passed on 6,177,136 rows and took 252 MB a task; the second took 168 MB a task to find 552,168 changes.
Fix: Reports are shuffled ungrouped into tasks sized by their rows, with only masses of copies merged first. Each task keeps the cells that were imported since the given day and streams past the others. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 962 -> 402 s, shuffle 4.15 -> 4.72 GB, spill 2.43 -> 0.00 GB, read 0.32 -> 0.81 GB, longest task 68 -> 13 s, peak JVM execution memory of a task 919 -> 137 MB; at 6 GB of input CPU 4617 -> 1591 s, shuffle 24.91 -> 28.30 GB, spill 15.23 -> 0.00 GB, read 1.92 -> 4.87 GB, longest task 74 -> 16 s, peak JVM execution memory of a task 1225 -> 226 MB; with hot keys, at 1 GB of input CPU 868 -> 379 s, shuffle 3.82 -> 4.63 GB, spill 2.28 -> 0.00 GB, read 0.31 -> 0.79 GB, longest task 60 -> 12 s, peak JVM execution memory of a task 919 -> 137 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.times import time_then_number
-from starloom.operators.grouping import merge_groups
+from starloom.operators.grouping import merge_groups, shuffle_groups
 from starloom.operators.joins import join_lookup
 from starloom.operators.label_codes import BLOCK, LabelCodes
 from starloom.operators.numbering import number_rows
@@ -37,12 +37,13 @@ def current_cells(
 
     `series` names labels that only a few cells share. Grouping the result by them takes no further shuffle.
     """
+    dated = rows.select(*labels, value, imported)
+    return merge_groups(dated, series or labels, lambda part: _winners(part, labels, value, imported))
 
-    def winners(part: DataFrame) -> DataFrame:
-        ranked = part.withColumn("_precedence", time_then_number(imported, value))
-        return ranked.groupBy(*labels).agg(F.max_by(value, "_precedence").alias(value), F.max(imported).alias(imported))
 
-    return merge_groups(rows.select(*labels, value, imported), series or labels, winners)
+def _winners(rows: DataFrame, labels: Sequence[str], value: str, imported: str) -> DataFrame:
+    ranked = rows.withColumn("_precedence", time_then_number(imported, value))
+    return ranked.groupBy(*labels).agg(F.max_by(value, "_precedence").alias(value), F.max(imported).alias(imported))
 
 
 def merge_cells(
@@ -121,12 +122,23 @@ def versions_at(history: DataFrame, instant: Column) -> DataFrame:
 def cell_changes(rows: DataFrame, labels: Sequence[str], value: str, imported: str, since: Column) -> DataFrame:
     """The cells `added` or `revised` from an instant on, with `old_value`, `new_value` and `delta`.
 
-    Both states come out of one aggregation, so no two snapshots are joined.
+    Only a cell that was imported since can have changed. A task holds its share of those cells and streams
+    past the rows of all others. Both states come out of one aggregation, so no two snapshots are joined.
     """
-    earlier = F.col(imported) < since
+    earlier, cell = F.col(imported) < since, ["_hash", *labels]
+
+    def winners_per_state(part: DataFrame) -> DataFrame:
+        return _winners(part.withColumn("_earlier", earlier), [*cell, "_earlier"], value, imported).drop("_earlier")
+
+    hashed = rows.select(F.xxhash64(*labels).alias("_hash"), *labels, value, imported)
+    shuffled = shuffle_groups(hashed, ["_hash"], winners_per_state)
+    # A cell whose hash merely collides with a touched one shows no change below, which does no harm.
+    touched = shuffled.where(~earlier).select("_hash").distinct()
     cells = (
-        rows.withColumn("_precedence", time_then_number(imported, value))
-        .groupBy(*labels)
+        # A merge join would sort, and so hold, all the rows of a task.
+        shuffled.join(touched.hint("shuffle_hash"), "_hash")
+        .withColumn("_precedence", time_then_number(imported, value))
+        .groupBy(*cell)
         .agg(
             F.max(earlier).alias("_existed"),
             F.max_by(value, F.when(earlier, F.col("_precedence"))).alias("old_value"),

@@ -24,9 +24,15 @@ def merge_groups(rows: DataFrame, by: Sequence[str], merge: Callable[[DataFrame]
 
     `merge` groups by those columns and any others. It keeps the column names, and merging some of the rows
     beforehand must not change its result. Later groups and windows that include `by` need no further shuffle.
+    """
+    return merge(shuffle_groups(rows, by, merge))
+
+
+def shuffle_groups(rows: DataFrame, by: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The shuffle of `merge_groups` alone, for a caller that drops rows before it groups them.
 
     The rows are first counted per hash bucket. A bucket that stands out holds a mass of copies, and its rows
-    are merged before the shuffle too, so that they don't all go to one task.
+    are merged before the shuffle, so that they don't all go to one task.
     """
     if needs_shuffle(rows):
         rows = materialize(rows)
@@ -35,7 +41,7 @@ def merge_groups(rows: DataFrame, by: Sequence[str], merge: Callable[[DataFrame]
     n_rows = sum(sizes.values())
     if crowded := [number for number, size in sizes.items() if size > 2 * n_rows / BUCKETS + TASK_ROWS]:
         rows = rows.where(~bucket.isin(crowded)).unionByName(merge(rows.where(bucket.isin(crowded))))
-    return merge(rows.repartition(_tasks(rows, n_rows), *by))
+    return rows.repartition(_tasks(rows, n_rows), *by)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -140,6 +140,43 @@ def test_a_history_stores_a_rare_label_once_and_shares_out_a_frequent_one(spark,
     assert list(n_files.values()) == [1] * 300
 
 
+def test_a_snapshot_difference_groups_only_touched_cells_in_small_tasks(spark, tmp_path):
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: crime_reports()})
+    changes = jobs()["crime_reports_snapshot_diff"](spark, source_dir)
+    after_join, before_join = plan_of(changes).split("ShuffledHashJoin")
+    assert " Exchange " not in after_join and not re.search("max_by|Sort|Broadcast", before_join)
+    n_tasks = str(len(crime_reports()) // TASK_ROWS)
+    assert re.findall(r" Exchange hashpartitioning\([^\n]*, (\d+)\)", before_join) == [n_tasks, n_tasks]
+    assert_matches_sql(changes, "crime_reports_snapshot_diff", source_dir)
+
+
+@pytest.mark.parametrize("copies", [1, 2 * TASK_ROWS])
+def test_a_snapshot_difference_of_nulls_ties_and_masses_of_copies(spark, tmp_path, copies):
+    old, older, new = datetime(2024, 12, 31), datetime(2020, 1, 1), datetime(2025, 1, 1)
+    # The first two cells have one hash, since Spark's skips nulls.
+    imports = {
+        ("a", None): [(9, older), (1, old), (2, old), (None, new), (5, new)],
+        (None, "a"): [(1, older), (2, old)],
+        (None, None): [(None, new)],
+        ("", ""): [(3, old), (None, new)],
+        ("equal", ""): [(None, old), (None, new)],
+        ("undated", ""): [(4, None)],
+        ("dated later", ""): [(8, None), (6, new)],
+    }
+    reports = [(*cell, "furto", "F", None, None, *each) for cell, figures in imports.items() for each in figures]
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: reports * copies})
+    changes = jobs()["crime_reports_snapshot_diff"](spark, source_dir)
+    assert ("Union" in plan_of(changes)) == (copies > 1)
+    assert bag(changes.drop(layout.REPORTED_OFFENCE, layout.SEX, layout.AGE, layout.YEAR)) == bag(
+        [
+            ("a", None, "revised", 2, 5, 3),
+            (None, None, "added", None, None, None),
+            ("", "", "revised", 3, None, None),
+            ("dated later", "", "added", None, 6, None),
+        ]
+    )
+
+
 def test_waves_are_compared_in_small_tasks(spark, tmp_path):
     shares = [
         ("ruoli", "Annuale", "Sud", "quota", "Totale", f"voce {statement}", None, year, Decimal(share), None)
