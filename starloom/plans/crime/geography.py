region_total_check: shuffle the reports once

Symptom: Comparing regions with their provinces shuffled 683 MB for 32 MB of reports.
Evidence: The reports moved twice with all their labels: 370 MB to find the current cells, then 314 MB to bring each region's cells together.
Fix: Reports get their region before the first shuffle and are partitioned by the comparison they belong to, so the same task finds the cells and compares them. Place names travel as numbers. Only the lists of provinces and regions are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 530 s, shuffle 7.21 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 277 -> 241 MB; at 6 GB of input CPU 2796 -> 1977 s, shuffle 43.15 -> 17.72 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 1409 -> 1275 MB; with hot keys, at 1 GB of input CPU 892 -> 396 s, shuffle 6.90 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 260 -> 224 MB.

@@ -8,7 +8,9 @@ from starloom.functions.text import fold_upper
 from starloom.operators.cells import current_cells
 from starloom.operators.hierarchy import resolve_hierarchy
 from starloom.operators.joins import join_lookup, keep_listed
+from starloom.operators.numbering import number_rows
 from starloom.plans.crime import CELL, REPORTED
+from starloom.runtime.scratch import materialize
 from starloom.sources.landing import Landing
 from starloom.sources.layout import (
     ABROAD,
@@ -106,23 +108,34 @@ def crime_reports_geo_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the cells in which a region's figure is not the sum of its provinces, all being published."""
+    """Find the cells in which a region's figure is not the sum of its provinces, all being published.
+
+    A region's reports and those of its provinces go to the same task, with numbers in place of their names.
+    So one shuffle serves both to find the current cells and to compare them.
+    """
     landing = Landing(spark, source_dir)
-    sized = landing.territories.withColumn("n_provinces", F.count("*").over(Window.partitionBy(REGION)).cast("int"))
-    provinces = sized.select(TERRITORY, REGION, "n_provinces", F.lit(True).alias("is_province"))
-    regions = sized.select(F.col(REGION).alias(TERRITORY), REGION, "n_provinces", F.lit(False)).distinct()
-    places = provinces.union(regions)
+    sized = landing.territories.groupBy(REGION).agg(F.count("*").cast("int").alias("n_provinces"))
+    regions = materialize(number_rows(sized, "region_no"))
+    # Within a region, place 0 is the region itself and its provinces count from 1.
+    place_no = F.row_number().over(Window.partitionBy("region_no").orderBy(TERRITORY)).alias("place_no")
+    provinces = join_lookup(landing.territories, regions, [REGION]).select(TERRITORY, "region_no", place_no)
+    places = materialize(provinces.union(regions.select(REGION, "region_no", F.lit(0))))
     reports = keep_listed(landing.crime_reports.where(all_present(*CELL)), TERRITORY, places, TERRITORY)
-    cells = join_lookup(current_cells(reports, CELL, VALUE, IMPORTED), places, [TERRITORY])
-    of_province = F.when(F.col("is_province"), F.col(VALUE))
-    compared = cells.groupBy(REGION, INDICATOR, REPORTED_OFFENCE, SEX, AGE, YEAR, "n_provinces").agg(
-        F.max(F.when(~F.col("is_province"), F.col(VALUE))).alias("region_value"),
+    # Shuffled rows compress better with their short labels in front of the long ones.
+    comparison = [YEAR, SEX, AGE, INDICATOR, REPORTED_OFFENCE, "region_no"]
+    placed = join_lookup(reports, places, [TERRITORY])
+    cells = current_cells(placed, [*comparison, "place_no"], VALUE, IMPORTED, series=comparison)
+    of_province = F.when(F.col("place_no") > 0, F.col(VALUE))
+    compared = cells.groupBy(*comparison).agg(
+        F.max(F.when(F.col("place_no") == 0, F.col(VALUE))).alias("region_value"),
         F.sum(of_province).alias("province_sum"),
         F.count(of_province).alias("n_published"),
     )
-    complete = compared.where(F.col("n_published") == F.col("n_provinces")).drop("n_published")
-    difference = F.col("region_value") - F.col("province_sum")
-    return complete.where(difference != 0).withColumn("difference", difference)
+    unequal = join_lookup(compared.where(F.col("region_value") != F.col("province_sum")), regions, ["region_no"])
+    difference = (F.col("region_value") - F.col("province_sum")).alias("difference")
+    return unequal.where(F.col("n_published") >= F.col("n_provinces")).select(
+        REGION, INDICATOR, REPORTED_OFFENCE, SEX, AGE, YEAR, "n_provinces", "region_value", "province_sum", difference
+    )
 
 
 def report_rates_per_100k(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -177,6 +177,50 @@ def test_a_snapshot_difference_of_nulls_ties_and_masses_of_copies(spark, tmp_pat
     )
 
 
+def test_regions_and_provinces_are_compared_in_one_shuffle_without_their_names(spark, tmp_path):
+    reports = crime_reports() + [("Valdoro", *report[1:6], 7, report[7]) for report in crime_reports()]
+    tables = {layout.CRIME_REPORTS: reports, layout.TERRITORIES: [(1, "VD", "Valdoro", "Sud", "Sud")]}
+    source_dir = write_landing(tmp_path, tables)
+    differences = jobs()["region_total_check"](spark, source_dir)
+    assert_one_sized_shuffle(differences, len(reports))
+    step = differences._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "RepartitionByExpression":
+        step = step.children().head()
+    assert not {layout.TERRITORY, layout.REGION} & set(step.schema().fieldNames())
+    assert_matches_sql(differences, "region_total_check", source_dir)
+
+
+@pytest.mark.parametrize(("settings", "copies"), [({}, 1), ({}, 2 * TASK_ROWS), (NO_BROADCAST, 1)])
+def test_regions_are_compared_despite_odd_places_and_figures(spark, tmp_path, settings, copies):
+    provinces = {
+        "namesake": ["namesake", "shared"],
+        "listed twice": ["twice", "twice"],
+        "sharing": ["shared"],
+        "nameless province": ["shared", None],
+        "withdrawn province": ["shared", "withdrawn"],
+        "equal": ["shared"],
+        "unpublished": ["shared"],
+        None: ["shared"],
+    }
+    figures = dict.fromkeys(provinces, 10) | {"shared": 3, "twice": 4, "withdrawn": None, "equal": 3}
+    reports = [
+        (place, "autori", "furto", "F", age, 2020, count, datetime(imported, 1, 1))
+        for place, figure in (figures | {"unpublished": None}).items()
+        for age in ("", None)
+        for imported, count in [(2021, 99), (2022, None), (2022, figure)]
+    ]
+    territories = [(1, "XX", name, region, "Sud") for region, names in provinces.items() for name in names]
+    source_dir = write_landing(tmp_path, {layout.CRIME_REPORTS: reports * copies, layout.TERRITORIES: territories})
+    labels = ("autori", "furto", "F", "", 2020)
+    assert bag(jobs()["region_total_check"](session_with(spark, settings), source_dir)) == bag(
+        [
+            ("namesake", *labels, 2, 10, 13, -3),
+            ("listed twice", *labels, 2, 10, 8, 2),
+            ("sharing", *labels, 1, 10, 3, 7),
+        ]
+    )
+
+
 def test_waves_are_compared_in_small_tasks(spark, tmp_path):
     shares = [
         ("ruoli", "Annuale", "Sud", "quota", "Totale", f"voce {statement}", None, year, Decimal(share), None)
