@@ -219,32 +219,29 @@ def _content_hash() -> Column:
 
 
 def _count_and_sum(hashes: Column) -> Column:
-    """How many of the hashes are not null and what they add up to; null if there are none."""
-    sums = F.struct(F.count(hashes).alias("n_rows"), F.sum(hashes.cast("decimal(28,0)")).alias("checksum"))
-    return F.when(F.count(hashes) > 0, sums)
+    return F.struct(F.count("*").alias("n_rows"), F.sum(hashes.cast("decimal(28,0)")).alias("checksum"))
 
 
 def _tally_labels(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """In one scan, each offence with its `landed` rows and what is `due` in the fact, and the indicators and ages."""
-    content = F.when(F.col("outcome") == LOADED, _content_hash())
+    """In one scan, the `sums` of each offence's loaded and of its dropped reports, and the indicators and ages."""
+    by_offence, by_others = [REPORTED_OFFENCE, "is_loaded"], [INDICATOR, AGE]
     tally = materialize(
         routed.withColumnRenamed(VALUE, REPORTED)
-        .withColumn("content", content)
-        .groupingSets([[REPORTED_OFFENCE], [INDICATOR, AGE]], REPORTED_OFFENCE, INDICATOR, AGE)
-        .agg(
-            (F.grouping(REPORTED_OFFENCE) == 0).alias("is_offence"),
-            F.count("*").alias("landed"),
-            _count_and_sum(F.col("content")).alias("due"),
-        )
+        .withColumns({"is_loaded": F.col("outcome") == LOADED, "content": _content_hash()})
+        .groupingSets([by_offence, by_others], *by_offence, *by_others)
+        .agg(_count_and_sum(F.col("content")).alias("sums"))
     )
-    return tally.where("is_offence"), tally.where(~F.col("is_offence"))
+    return tally.where(F.isnotnull("is_loaded")), tally.where(F.isnull("is_loaded"))
 
 
-def _compare_checksums(expected: DataFrame, fact: DataFrame, members: Members) -> Row:
+def _compare_checksums(offences: DataFrame, fact: DataFrame, members: Members) -> Row:
     """The rows of the source and of the fact, the fact's total, and whether every offence has the expected rows.
 
     The offence is the one dimension that grows with the data, so only its totals are joined to it.
     """
+    expected = offences.groupBy(REPORTED_OFFENCE).agg(
+        F.sum("sums.n_rows").alias("landed"), F.max(F.when(F.col("is_loaded"), F.col("sums"))).alias("due")
+    )
     labelled = with_labels(fact, [role(INDICATORS), role(AGES)], members)
     stored = labelled.groupBy(OFFENCES.key).agg(
         F.count("*").alias("stored"),
